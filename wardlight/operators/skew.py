@@ -21,7 +21,7 @@ class HotKeys:
     Which keys are hot decides only how work is spread, never what is computed.
     """
 
-    keys: Sequence[str]
+    keys: StructType
     fingerprints: Sequence[int]
     lanes: int
 
@@ -38,10 +38,11 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .limit(lanes)
         )
-        return cls(keys, [row.fingerprint for row in heaviest.collect()], lanes)
+        return cls(rows.select(*keys).schema, [row.fingerprint for row in heaviest.collect()], lanes)
 
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(list(self.fingerprints))
+        """Keys are cast to the types they were found with, as equal numbers of two types hash differently."""
+        return F.xxhash64(*[F.col(key.name).try_cast(key.dataType) for key in self.keys]).isin(*self.fingerprints)
 
     def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Give every row one lane. It depends on the row alone, so a task that runs again repeats it."""

@@ -1,10 +1,7 @@
 """Re-deriving hand-set weights, probabilities and bounds from the data."""
 
-import math
-
+import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +15,7 @@ from wardlight.presets import DEFAULT_SCORE
 from wardlight.schema import LABEL
 from wardlight.workspace import checkpoint
 
-_MAX_NEWTON_STEPS = 25
+_MAX_NEWTON_STEPS = 30
 # A bill that lies on a bound to within the error of the arithmetic is kept.
 _BOUND_TOLERANCE = 1e-12
 
@@ -26,29 +23,27 @@ _BOUND_TOLERANCE = 1e-12
 def refit_weights(records: DataFrame, card: ScoreCard = DEFAULT_SCORE) -> DataFrame:
     """The odds ratio of each of a card's steps and departments in an unpenalised logistic model.
 
-    The first department is the baseline. All terms are 0 or 1, so one scan reduces the records to a few
-    hundred weighted patterns, and the fit iterates on those. `odds_ratio` is null if it doesn't converge.
+    The first department is the baseline. All terms are 0 or 1, so one aggregation reduces any number of
+    records to the outcomes of a few patterns (160 for the default card), and these fix the likelihood.
+    `odds_ratio` is null if it has no single finite maximum.
     """
     _, *departments = card.departments
-    tests = {condition.column: condition.met() for condition in card.steps}
+    tests = {"intercept": F.lit(True)}
+    tests |= {condition.column: condition.met() for condition in card.steps}
     tests |= {name: F.col("department") == name for name in departments}
-    terms = F.array(*[F.when(test, 1.0).otherwise(0.0) for test in tests.values()])
-    patterns = checkpoint(
+    patterns = (
         records.where(has_binary_outcome() & F.col("department").isin(*card.departments))
-        .groupBy(*[terms[index].alias(f"term_{index}") for index in range(len(tests))], LABEL)
-        .count()
-        .select(F.array(*[f"term_{index}" for index in range(len(tests))]).alias("terms"), LABEL, "count")
-        .coalesce(1)
+        .groupBy(*[F.when(test, 1).otherwise(0).alias(name) for name, test in tests.items()])
+        .agg(F.count("*"), F.sum(LABEL))
     )
-    totals = patterns.agg(
-        F.sum("count"), *[F.sum(F.when(F.col("terms")[index] == 1, F.col("count"))) for index in range(len(tests))]
-    ).first()
-    odds_ratios = (totals[0] and _odds_ratios(patterns)) or [None] * len(totals)
+    table = np.array(sorted(patterns.collect()), dtype=float).reshape(-1, len(tests) + 2)
+    terms, sizes, readmitted = table[:, :-2], table[:, -2], table[:, -1]
+    odds_ratios = _most_likely_odds_ratios(terms, sizes, readmitted) or [None] * len(tests)
     return constant_rows(
         records.sparkSession,
         [
-            {"term": term, "records": F.lit(count or 0).cast("long"), "odds_ratio": F.lit(odds).cast("double")}
-            for term, count, odds in zip(["intercept", *tests], totals, odds_ratios, strict=True)
+            {"term": term, "records": F.lit(int(count)).cast("long"), "odds_ratio": F.lit(odds).cast("double")}
+            for term, count, odds in zip(tests, sizes @ terms, odds_ratios, strict=True)
         ],
     )
 
@@ -146,10 +141,16 @@ def _spread_of_kept_bills(bills: DataFrame, intervals: DataFrame) -> DataFrame:
     )
 
 
-def _odds_ratios(patterns: DataFrame) -> list[float] | None:
-    model = GeneralizedLinearRegression(
-        family="binomial", labelCol=LABEL, weightCol="count", maxIter=_MAX_NEWTON_STEPS, tol=1e-7
-    ).fit(patterns.withColumn("features", array_to_vector("terms")))
-    if model.summary.numIterations >= _MAX_NEWTON_STEPS:
-        return None
-    return [math.exp(coefficient) for coefficient in (model.intercept, *model.coefficients)]
+def _most_likely_odds_ratios(terms: np.ndarray, sizes: np.ndarray, readmitted: np.ndarray) -> list[float] | None:
+    """Newton's method from zero. MLlib's starts from the observed rates, and diverges on heavy patterns."""
+    coefficients = np.zeros(terms.shape[1])
+    for _ in range(_MAX_NEWTON_STEPS):
+        chance = (1 + np.tanh(terms @ coefficients / 2)) / 2
+        curvature = terms.T * (sizes * chance * (1 - chance)) @ terms
+        if np.linalg.matrix_rank(curvature) < len(coefficients):
+            return None
+        step = np.linalg.solve(curvature, terms.T @ (readmitted - sizes * chance))
+        coefficients += step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < 1e-9:
+            return np.exp(coefficients).tolist()
+    return None

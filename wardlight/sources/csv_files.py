@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Spark's own defaults escape with backslashes and trim fields when writing.
-RFC_4180 = {
+_FILE_FORMAT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "dateFormat": "yyyy-MM-dd",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_FILE_FORMAT = {**RFC_4180, "header": "true", "encoding": "UTF-8", "lineSep": "\n", "dateFormat": "yyyy-MM-dd"}
 
 # A file whose fields may hold line feeds can't be split between tasks, so files are kept small.
 _RECORDS_PER_FILE = 1_000_000

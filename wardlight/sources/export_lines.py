@@ -1,11 +1,12 @@
 """Strict reading of bulk CSV exports that are stored one line per row."""
 
+from collections.abc import Iterable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.frames import with_computed_once
-from wardlight.schema import DISCHARGE_COLUMNS, DISCHARGE_TYPES, ddl
-from wardlight.sources.csv_files import RFC_4180
+from wardlight.schema import DISCHARGE_COLUMNS, DISCHARGE_TYPES
 
 HEADER = ",".join(DISCHARGE_COLUMNS)
 
@@ -15,7 +16,6 @@ NULL_WORDS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA
 # Quantifiers are possessive, so a line of any length is matched in one pass without recursion.
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_DISCHARGE_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(DISCHARGE_COLUMNS) - 1}}}\z"
 
 # What a field must look like to be read as a type; the group is the part to convert.
 _READABLE = {
@@ -25,69 +25,75 @@ _READABLE = {
 }
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed discharge columns to every `line` that isn't blank or a header.
+def parse_lines(lines: DataFrame, schema: Mapping[str, str] = DISCHARGE_TYPES) -> DataFrame:
+    """Add the typed columns of the declared schema to every `line` that isn't blank or a header.
 
     `reason` is null for a line that can be loaded, and otherwise 'quoting', 'field_count' or 'value'.
     `bad_columns` names the number and date columns whose field can't be read.
     """
-    fields = F.col("fields")
+    complete = F.size("fields") == len(schema)
+    fields = {name: F.when(complete, F.get("fields", position)) for position, name in enumerate(schema)}
     typed = with_computed_once(
-        _with_fields(lines), **{name: _typed(fields[name], kind) for name, kind in DISCHARGE_TYPES.items()}
+        _with_fields(lines, schema), **{name: _typed(fields[name], kind) for name, kind in schema.items()}
     )
     unreadable = [
-        F.when(F.col(name).isNull() & _unless_null_word(fields[name]).isNotNull(), name)
-        for name, kind in DISCHARGE_TYPES.items()
+        F.when(F.col(name).isNull() & ~fields[name].isin(*NULL_WORDS), name)
+        for name, kind in schema.items()
         if kind in _READABLE
     ]
-    reason = F.when(
-        fields.isNull(), F.when(F.col("line").rlike(_RECORD), "field_count").otherwise("quoting")
-    ).when(F.coalesce(*unreadable).isNotNull(), "value")
+    reason = (
+        F.when(F.col("fields").isNull(), "quoting")
+        .when(~complete, "field_count")
+        .when(F.coalesce(*unreadable).isNotNull(), "value")
+    )
     return typed.withColumns({"reason": reason, "bad_columns": F.array_compact(F.array(*unreadable))}).drop("fields")
 
 
-def infer_column_types(lines: DataFrame) -> DataFrame:
+def infer_column_types(lines: DataFrame, columns: Sequence[str] = DISCHARGE_COLUMNS) -> DataFrame:
     """The type that a reader without a schema would give each column of each export.
 
     Such readers hold integers with gaps as floats, and leave dates as text.
     """
     value = F.col("value")
-    fields = (
-        _with_fields(lines)
-        .where(F.col("fields").isNotNull())
-        .select("export_id", "fields.*")
-        .unpivot("export_id", list(DISCHARGE_COLUMNS), "column_name", "value")
-        .withColumn("value", _unless_null_word(value))
-    )
+    missing = value.isin(*NULL_WORDS)
     inferred = (
-        F.when(F.bool_or(~value.rlike(_READABLE["double"])), "text")
-        .when(F.bool_or(value.isNull() | value.contains(".")), "float")
+        F.when(F.bool_or(~missing & ~value.rlike(_READABLE["double"])), "text")
+        .when(F.bool_or(missing | value.contains(".")), "float")
         .otherwise("integer")
     )
-    return fields.groupBy("export_id", "column_name").agg(
-        inferred.alias("inferred_type"),
-        F.count_if(value.isNull()).alias("null_count"),
-        F.count(value).alias("value_count"),
+    return (
+        _with_fields(lines, columns)
+        .where(F.size("fields") == len(columns))
+        .select("export_id", F.posexplode("fields").alias("position", "value"))
+        .groupBy("export_id", "position")
+        .agg(
+            inferred.alias("inferred_type"),
+            F.count_if(missing).alias("null_count"),
+            F.count_if(~missing).alias("value_count"),
+        )
+        .withColumn("position", F.lit(list(columns))[F.col("position")])
+        .withColumnRenamed("position", "column_name")
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Unquote data lines into `fields`, which is null unless the line is a well-formed discharge record.
+def _with_fields(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Cut data lines into unquoted `fields`, which is null unless the line is a well-formed RFC 4180 record.
 
-    Spark's CSV parser forgives broken quoting, so the shape of a line is checked before it is parsed.
+    `from_csv` won't do, as it forgives broken quoting and drops some control characters.
     """
     line = F.col("line")
-    as_text = F.from_csv(line, ddl(dict.fromkeys(DISCHARGE_COLUMNS, "string")), RFC_4180)
-    return with_computed_once(
-        lines.where(~line.isin("", HEADER)), fields=F.when(line.rlike(_DISCHARGE_RECORD), as_text)
-    )
+    plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
+    unquoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")), _unquote)
+    fields = F.when(plain, F.split(line, ",")).when(line.rlike(_RECORD), unquoted)
+    return with_computed_once(lines.where(~line.isin("", ",".join(columns))), fields=fields)
 
 
-def _unless_null_word(field: Column) -> Column:
-    return F.when(~field.isin(*NULL_WORDS), field)
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def _typed(field: Column, kind: str) -> Column:
     if kind not in _READABLE:
-        return _unless_null_word(field)
-    return F.nullif(F.regexp_extract(field, _READABLE[kind], 1), F.lit("")).try_cast(kind)
+        return F.when(~field.isin(*NULL_WORDS), field)
+    return F.regexp_extract(field, _READABLE[kind], 1).try_cast(kind)

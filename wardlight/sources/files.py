@@ -1,4 +1,4 @@
-"""The two file operations that the DataFrame API lacks, on any file system that the session can reach."""
+"""The few file operations that the DataFrame API lacks, on any file system that the session can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +9,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def empty_files(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The files of no bytes that match a glob or lie in a folder that does, with their times in milliseconds.
+
+    Spark's readers pass over such files without a word.
+    """
+    file_system, path = _resolve(spark, pattern)
+    files = [file for match in file_system.globStatus(path) or () for file in file_system.listStatus(match.getPath())]
+    return {
+        file.getPath().toString(): file.getModificationTime()
+        for file in files
+        if file.getLen() == 0 and file.isFile() and not file.getPath().getName().startswith(("_", "."))
+    }
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file under exactly this name."""
     file_system, target = _resolve(spark, path)

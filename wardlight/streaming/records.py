@@ -16,6 +16,7 @@ from wardlight.operators.scoring import tier_counts
 from wardlight.schema import PROBABILITY
 from wardlight.sources.incremental import AppendTable, KeyedTable
 from wardlight.streaming.runner import drain, drain_once_per_key
+from wardlight.workspace import checkpoint
 
 MONITOR_DAYS = 7
 LATE_FROM_DAYS = 2
@@ -70,7 +71,8 @@ def release_corrected(corrections: DataFrame, records: DataFrame, folder: str) -
     table = KeyedTable(records.sparkSession, f"{folder}/released_records", held_back.schema, ("record_id",))
 
     def release(fixes: DataFrame, batch_id: int) -> None:
-        table.upsert(apply_fixes(held_back, fixes, "inner"), batch_id, withdrawn=~is_clean())
+        # Spark skips one side of a join if the other is empty, and a batch that isn't run saves no state.
+        table.upsert(apply_fixes(held_back, checkpoint(fixes), "inner"), batch_id, withdrawn=~is_clean())
 
     drain(latest_fixes(corrections), folder, release, "update")
     return table.read()
