@@ -32,10 +32,10 @@ def test_group_positions_equal_those_of_a_window(skewed, as_if_large):
 
 
 def test_sliced_running_totals_equal_those_of_a_window(skewed, as_if_large):
-    sliced, windowed = (
-        ordering.with_running_totals(skewed, ["key"], [F.desc("id")], ["amount"], small) for small in (False, True)
-    )
-    assert_same_rows(sliced.collect(), windowed.collect())
+    rows = skewed.withColumn("value", F.when(F.col("id") == 0, float("inf")).otherwise(F.exp(F.col("id") / 1000)))
+    sliced = ordering.with_running_totals(rows, ["key"], "value", ["amount"])
+    assert max(sliced.rdd.glom().map(len).collect()) < ROWS / 6
+    assert_same_rows(sliced.collect(), ordering.with_window_totals(rows, ["key"], ["value"], ["amount"]).collect())
 
 
 def test_a_group_limit_is_applied_before_the_shuffle(skewed):

@@ -29,9 +29,12 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters and lambdas only refer to.
 
     Catalyst copies a projected expression into every filter that it pushes down and into lambda bodies,
-    which would parse a text once per use. It doesn't do so with the output of a generator.
+    which repeats the work and can make the generated code too long for the JVM to compile. It doesn't look
+    through a generator, so the values are passed through one that has a single row.
     """
-    return rows.select("*", as_rows([columns]))
+    staged = {f"_once_{name}": value for name, value in columns.items()}
+    passed_on = as_rows([{name: F.col(f"_once_{name}") for name in columns}])
+    return rows.withColumns(staged).drop(*columns).select("*", passed_on).drop(*staged)
 
 
 def with_every_key(report: DataFrame, keys: Sequence[Mapping[str, Any]], counts: Sequence[str] = ()) -> DataFrame:

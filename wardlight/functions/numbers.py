@@ -18,8 +18,13 @@ def finite(value: Column) -> Column:
 
 
 def clip(value: Column, low: float, high: float) -> Column:
-    """Hold a value between two bounds. `least` and `greatest` alone would turn null into a bound."""
-    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
+    """Hold a value between two bounds, evaluating it once.
+
+    `least` and `greatest` skip nulls, which would turn a missing value into a bound. So it travels as NaN,
+    which `greatest` keeps, and the upper bound is applied to the negated value.
+    """
+    raised = F.greatest(F.coalesce(value, F.lit(float("nan"))), F.lit(low))
+    return F.nanvl(-F.greatest(-raised, F.lit(-high)), F.lit(None))
 
 
 def round_half_even(value: Column, decimals: int) -> Column:

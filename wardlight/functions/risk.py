@@ -69,8 +69,10 @@ class ScoreCard:
         return held if self.decimals is None else round_half_even(held, self.decimals)
 
     def _weight_of(self, department: Column) -> Column:
-        listed = [F.when(department == name, weight) for name, weight in self.departments.items()]
-        return F.coalesce(*listed, F.lit(self.other_department).cast("double"))
+        weights = F.when(F.lit(False), 0.0)
+        for name, weight in self.departments.items():
+            weights = weights.when(department == name, weight)
+        return weights.otherwise(self.other_department)
 
 
 def threshold_tier(probability: Column) -> Column:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 # Tab to carriage return, and the characters of Unicode category Z.
 _ASCII_BREAKS = "\t\n\v\f\r"
 _SEPARATORS = " \u00a0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+_PADDING = _ASCII_BREAKS + _SEPARATORS + "\ufeff"
 
 UNKNOWN = "UNKNOWN"
 
 
 def strip_padding(text: Column) -> Column:
     """Strip what editors and spreadsheets put around feed text: breaks, spaces and byte order marks."""
-    return F.btrim(text, F.lit(_ASCII_BREAKS + _SEPARATORS + "\ufeff"))
+    return F.btrim(text, F.lit(_PADDING))
 
 
 def strip_white_space(text: Column) -> Column:

@@ -83,7 +83,7 @@ class RuleFallback:
 
     def score(self, records: DataFrame, decimals: int | None = 4) -> DataFrame:
         """Add `readmission_probability`, rounded as the card says."""
-        return records.withColumn(PROBABILITY, self.card.score())
+        return with_computed_once(records, **{PROBABILITY: self.card.score()})
 
     def typical_inputs(self) -> dict[str, float | str | None]:
         """A patient who meets none of the card's tests, in its lightest department."""

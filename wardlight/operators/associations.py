@@ -11,47 +11,45 @@ from wardlight.functions.numbers import finite
 from wardlight.operators.ordering import with_running_totals
 from wardlight.operators.profiling import bin_number, value_ranges
 from wardlight.operators.skew import lookup_join
-from wardlight.workspace import checkpoint
+from wardlight.workspace import checkpoint, checkpoint_as_table
 
 _PAIR = ["column_a", "column_b"]
 
 
 def correlations(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's and Spearman's correlation of every pair of columns, over the records where both are finite."""
+    """Pearson's and Spearman's correlation of every pair of columns, over the records where both are finite.
+
+    Ranks and means are worked out from the counts per distinct value, so the records only look up their
+    ranks and add up products. Only a column with too many values to broadcast needs a shuffle for that,
+    and such columns go first, while the records are still narrow.
+    """
     ranked = values = records.select("record_id", *[finite(F.col(name)).alias(name) for name in columns])
-    ranks = checkpoint(_centred_ranks(values, columns))
-    for name in columns:
+    ranks = checkpoint_as_table(_centred_ranks(values, columns))
+    summary = {row.column_name: row for row in _summarise_ranks(ranks, columns).collect()}
+    for name in sorted(summary, key=lambda name: -summary[name].distinct_values):
         own_ranks = ranks.where(F.col("column_name") == name).select(
-            F.col("value").alias(name), F.col("ranks").alias(f"{name}_ranks")
+            F.col("value").alias(name), *[F.col(f"rank_{other}").alias(f"{name}_rank_{other}") for other in columns]
         )
         ranked = lookup_join(ranked, own_ranks, [name], ["record_id"], probe=values)
 
-    pairs = list(combinations(columns, 2))
-    observations = ranked.select(
-        as_rows(
-            [
-                {
-                    "pair": number,
-                    "a": F.col(a),
-                    "b": F.col(b),
-                    "rank_a": F.col(f"{a}_ranks")[b],
-                    "rank_b": F.col(f"{b}_ranks")[a],
-                }
-                for number, (a, b) in enumerate(pairs)
-            ]
+    def measure(a: str, b: str) -> Column:
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        pearson = spearman = F.lit(None).cast("double")
+        # The centred ranks of a constant column are exactly 0, which its floating-point variance need not be.
+        if a in summary and b in summary and (rank_norm := summary[a][b].rank_norm * summary[b][a].rank_norm):
+            x, y = F.when(both, F.col(a) - summary[a][b].mean), F.when(both, F.col(b) - summary[b][a].mean)
+            pearson = F.try_divide(F.sum(x * y), F.sqrt(F.sum(x * x)) * F.sqrt(F.sum(y * y)))
+            spearman = F.sum(F.col(f"{a}_rank_{b}") * F.col(f"{b}_rank_{a}")) / rank_norm
+        return F.struct(
+            F.lit(a).alias("column_a"),
+            F.lit(b).alias("column_b"),
+            F.count_if(both).alias("pair_count"),
+            pearson.alias("pearson"),
+            spearman.alias("spearman"),
         )
-    ).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-
-    # The centred ranks of a constant column are exactly 0, which its floating-point variance need not be.
-    rank_a, rank_b = F.col("rank_a"), F.col("rank_b")
-    rank_spread = F.sqrt(F.sum(rank_a * rank_a) * F.sum(rank_b * rank_b))
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    report = observations.groupBy("pair").agg(
-        F.count("*").alias("pair_count"),
-        F.when(rank_spread > 0, pearson).alias("pearson"),
-        F.try_divide(F.sum(rank_a * rank_b), rank_spread).alias("spearman"),
-    )
-    return _with_every_pair(report, pairs)
+
+    pairs = F.array(*[measure(a, b) for a, b in combinations(columns, 2)])
+    return ranked.agg(pairs.alias("pairs")).select(F.inline("pairs"))
 
 
 def category_associations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -103,25 +101,36 @@ def interactions(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> Dat
 
 
 def _centred_ranks(values: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each value's mean rank less the middle rank, once for every column that it may be paired with.
+    """Per column and value, `count_<other>` and `rank_<other>` among the records that have the other column.
 
-    A value ranks differently in each pair, because a pair uses only the records that have both columns.
+    The rank is the mean rank of the value's records less the middle rank.
     """
-    beside = {name: f"beside_{name}" for name in columns}
-    counts = (
-        values.withColumns({flag: F.col(name).isNotNull() for name, flag in beside.items()})
-        .unpivot(list(beside.values()), list(columns), "column_name", "value")
+    counts = [f"count_{name}" for name in columns]
+    counted = (
+        values.withColumns({f"count_{name}": F.col(name).isNotNull() for name in columns})
+        .unpivot(counts, list(columns), "column_name", "value")
         .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
-        .agg(*[F.count_if(flag).alias(flag) for flag in beside.values()])
+        .agg(*[F.count_if(name).alias(name) for name in counts])
     )
 
     def centred(count: str) -> Column:
         return F.col(f"running_{count}") - (F.col(count) + F.col(f"total_{count}")) / 2
 
-    ranks = F.struct(*[centred(count).alias(name) for name, count in beside.items()])
-    ranked = with_running_totals(counts, ["column_name"], ["value"], list(beside.values()))
-    return ranked.select("column_name", "value", ranks.alias("ranks"))
+    return with_running_totals(checkpoint_as_table(counted), ["column_name"], "value", counts).select(
+        *counted.columns, *[centred(f"count_{name}").alias(f"rank_{name}") for name in columns]
+    )
+
+
+def _summarise_ranks(ranks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column: its `distinct_values`, and its `mean` and `rank_norm` beside each other column."""
+
+    def beside(other: str) -> Column:
+        count, rank = F.col(f"count_{other}"), F.col(f"rank_{other}")
+        mean = F.try_divide(F.sum(count * F.col("value")), F.sum(count))
+        return F.struct(mean.alias("mean"), F.sqrt(F.sum(count * rank * rank)).alias("rank_norm")).alias(other)
+
+    return ranks.groupBy("column_name").agg(F.count("*").alias("distinct_values"), *map(beside, columns))
 
 
 def _with_every_pair(report: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.defects import has_binary_outcome
 from wardlight.functions.numbers import nan_to_null, ratio_or_zero
-from wardlight.operators.ordering import with_group_positions, with_running_totals
+from wardlight.operators.ordering import with_group_positions, with_running_totals, with_window_totals
 from wardlight.schema import LABEL, PROBABILITY
+from wardlight.workspace import checkpoint_as_table
 
 OUTCOMES = ("positives", "negatives")
 CONFUSION_COUNTS = ("tp", "fp", "fn", "tn")
@@ -65,7 +66,10 @@ def roc_auc(outcomes: DataFrame, group_by: Sequence[str], *also: Column, few_sco
     It is null if an outcome is absent. `also` are further aggregates over the group's outcome counts.
     `few_scores` states that scores are rounded probabilities, of which a group has a bounded number.
     """
-    ranked = with_running_totals(_scored_only(outcomes), group_by, ["score"], ["negatives"], few_scores)
+    if few_scores:
+        ranked = with_window_totals(_scored_only(outcomes), group_by, ["score"], ["negatives"])
+    else:
+        ranked = with_running_totals(checkpoint_as_table(_scored_only(outcomes)), group_by, "score", ["negatives"])
     beaten = F.col("running_negatives") - F.col("negatives") / 2
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
     return ranked.groupBy(*group_by).agg(
@@ -77,7 +81,7 @@ def roc_auc(outcomes: DataFrame, group_by: Sequence[str], *also: Column, few_sco
 
 def cutoff_curves(outcomes: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     """The ROC and precision-recall point of every `cutoff` of a rounded score, of which there are few."""
-    swept = with_running_totals(_scored_only(outcomes), group_by, [F.desc("score")], OUTCOMES, small_groups=True)
+    swept = with_window_totals(_scored_only(outcomes), group_by, [F.desc("score")], OUTCOMES)
     tp, fp = F.col("running_positives"), F.col("running_negatives")
     return swept.select(
         *group_by,

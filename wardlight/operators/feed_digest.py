@@ -8,36 +8,54 @@ from wardlight.frames import with_computed_once
 from wardlight.functions.numbers import format_decimal, parse_decimal
 from wardlight.functions.risk import ScoreCard, alert_priority, threshold_tier
 from wardlight.functions.text import fill
-from wardlight.operators.feed_gate import BLOCKED, ERROR, OK, has_status
+from wardlight.operators.feed_gate import BLOCKED, ERROR, OK, has_status, is_from_yesterday
 from wardlight.operators.routing import channel
+from wardlight.operators.scoring import with_tiers
 from wardlight.presets import MORNING_SCORE
 from wardlight.schema import PROBABILITY
-from wardlight.sources.feed_text import field, once_per_file
+from wardlight.sources.feed_text import field, map_rows, once_per_file
 
 _NUMBERS = ("age", "length_of_stay", "prev_admissions_12m", "num_medications")
 
 
 def previous_day_scores(gated: DataFrame, card: ScoreCard = MORNING_SCORE) -> DataFrame:
     """One scored row per stay of an accepted file that ended on the day before the file's run."""
-    per_file = _with_scored_stays(gated.where(has_status(OK)), card).select("file_id", "stays")
-    return once_per_file(per_file).select("file_id", F.inline("stays"))
+    per_file = once_per_file(_with_scored_stays(gated.where(has_status(OK)), card).select("file_id", "stays"))
+    return with_tiers(per_file.select("file_id", F.inline("stays"))).select(
+        "file_id",
+        "line_no",
+        "patient_id",
+        _named(F.col("department")).alias("department"),
+        PROBABILITY,
+        "risk_tier",
+        "alert_priority",
+    )
 
 
 def digests(gated: DataFrame, card: ScoreCard = MORNING_SCORE) -> DataFrame:
     """One message per distinct file: a risk digest for the care team, or a notice for data operations."""
 
     def count(tier: str) -> Column:
-        return F.size(F.filter("stays", lambda stay: stay["risk_tier"] == tier))
+        return F.size("tiers") - F.size(F.array_remove("tiers", tier))
+
+    def is_urgent(stay: Column) -> Column:
+        return alert_priority(threshold_tier(stay[PROBABILITY]), stay["prev_admissions_12m"]) == "URGENT"
 
-    urgent = F.filter("stays", lambda stay: stay["alert_priority"] == "URGENT")
-    urgent_lines = F.array_join(F.transform(urgent, _urgent_line), "\n")
+    tiered = _with_scored_stays(gated, card).withColumns(
+        {
+            "tiers": F.transform(F.col("stays")[PROBABILITY], threshold_tier),
+            "urgent_lines": F.transform(F.filter("stays", is_urgent), _urgent_line),
+        }
+    )
     digest = fill(
         messages.DIGEST,
         high=count("High"),
         medium=count("Medium"),
         low=count("Low"),
-        urgent=F.size(urgent),
-        urgent_lines=F.when(F.size(urgent) > 0, urgent_lines).otherwise(messages.NO_URGENT_PATIENTS),
+        urgent=F.size("urgent_lines"),
+        urgent_lines=F.when(F.size("urgent_lines") == 0, messages.NO_URGENT_PATIENTS).otherwise(
+            F.array_join("urgent_lines", "\n")
+        ),
     )
     message = (
         F.when(has_status(ERROR), messages.EMPTY_FILE)
@@ -45,36 +63,27 @@ def digests(gated: DataFrame, card: ScoreCard = MORNING_SCORE) -> DataFrame:
         .otherwise(digest)
     )
     return once_per_file(
-        _with_scored_stays(gated, card).select(
-            "file_id", "facility_id", "run_date", "status", channel(), message.alias("message")
-        )
+        tiered.select("file_id", "facility_id", "run_date", "status", channel(), message.alias("message"))
     )
 
 
 def _with_scored_stays(gated: DataFrame, card: ScoreCard) -> DataFrame:
-    """Add `stays` to accepted files. 'Yesterday' follows from the file's run date, never from the clock."""
+    """Add `stays` to accepted files. Each step is a pass of its own, so that it is evaluated once per row."""
+    texts = {"patient_id", "department", *(condition.column for condition in card.steps)} - set(_NUMBERS)
 
     def read(row: Column, index: Column) -> Column:
-        department = field(row, "department")
-        stay = F.struct(
-            (index + 1).alias("line_no"),
-            F.when(department == "", "Unknown").otherwise(department).alias("department"),
-            *[field(row, name).alias(name) for name in ("patient_id", "discharge_disposition", "insurance_type")],
-            *[_number(field(row, name)).alias(name) for name in _NUMBERS],
-        )
-        return F.when(field(row, "discharge_date") == F.col("yesterday"), stay)
+        fields = [field(row, name).alias(name) for name in (*sorted(texts), *_NUMBERS)]
+        return F.when(is_from_yesterday(row), F.struct((index + 1).alias("line_no"), *fields))
+
+    def parse(stay: Column) -> Column:
+        kept = [stay[name].alias(name) for name in ("line_no", *sorted(texts))]
+        return F.struct(*kept, *[_number(stay[name]).alias(name) for name in _NUMBERS])
 
     def score(stay: Column) -> Column:
         return stay.withField(PROBABILITY, card.score(stay.getField))
 
-    def rank(stay: Column) -> Column:
-        tier = threshold_tier(stay[PROBABILITY])
-        priority = alert_priority(tier, stay["prev_admissions_12m"])
-        return stay.withField("risk_tier", tier).withField("alert_priority", priority)
-
-    dated = with_computed_once(gated, yesterday=F.date_sub("run_date", 1).cast("string"))
-    stays = F.transform(F.transform(F.array_compact(F.transform("rows", read)), score), rank)
-    return with_computed_once(dated, stays=F.when(has_status(OK), stays))
+    stays = F.transform(F.transform(F.array_compact(map_rows(read)), parse), score)
+    return with_computed_once(gated, stays=F.when(has_status(OK), stays))
 
 
 def _number(text: Column) -> Column:
@@ -82,10 +91,15 @@ def _number(text: Column) -> Column:
     return F.when(text == "", 0.0).otherwise(parse_decimal(text))
 
 
+def _named(department: Column) -> Column:
+    return F.when(department == "", "Unknown").otherwise(department)
+
+
 def _urgent_line(stay: Column) -> Column:
     reason = fill(
         messages.DIGEST_REASON,
         prev_admissions_12m=format_decimal(stay["prev_admissions_12m"]),
         length_of_stay=format_decimal(stay["length_of_stay"]),
     )
-    return fill(messages.URGENT_LINE, patient_id=stay["patient_id"], department=stay["department"], sentence=reason)
+    department = _named(stay["department"])
+    return fill(messages.URGENT_LINE, patient_id=stay["patient_id"], department=department, sentence=reason)

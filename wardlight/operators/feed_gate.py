@@ -1,7 +1,5 @@
 """The morning quality gate: a feed file is used whole or not at all."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from wardlight import messages
 from wardlight.frames import with_computed_once
 from wardlight.functions.text import fill
 from wardlight.schema import DISCHARGE_COLUMNS, LABEL
-from wardlight.sources.feed_text import explode_lines, field, once_per_file, split_files, split_line
+from wardlight.sources.feed_text import explode_lines, field, map_rows, once_per_file, split_files
 
 OK, BLOCKED, ERROR = "OK", "BLOCKED", "ERROR"
 
@@ -20,21 +18,27 @@ DEFECT_COUNTS = ("missing_patient_ids", "missing_readmission", "sentinel_bills")
 
 
 def gate(files: DataFrame) -> DataFrame:
-    """Split each file, and add its `rows` (the fields of each line), defect counts and `status`.
+    """Split each file, and add its `total_rows`, defect counts and `status`.
 
     The status is ERROR without rows, BLOCKED if any row has a defect, and otherwise OK.
     """
 
-    def count_rows(defective: Callable[[Column], Column]) -> Column:
-        return F.size(F.filter("rows", defective)).cast("long")
+    def defects(row: Column) -> Column:
+        return F.struct(
+            (field(row, "patient_id") == "").alias("missing_patient_ids"),
+            (field(row, LABEL) == "").alias("missing_readmission"),
+            field(row, "total_bill_usd").isin(*SENTINEL_SPELLINGS).alias("sentinel_bills"),
+        )
+
+    def count_rows(defect: str) -> Column:
+        return F.size(F.array_remove(F.col("defects")[defect], False)).cast("long")
 
     counted = with_computed_once(
-        split_files(files).withColumn("rows", F.transform("lines", split_line)),
-        total_rows=F.size("rows").cast("long"),
-        missing_patient_ids=count_rows(lambda row: field(row, "patient_id") == ""),
-        missing_readmission=count_rows(lambda row: field(row, LABEL) == ""),
-        sentinel_bills=count_rows(lambda row: field(row, "total_bill_usd").isin(*SENTINEL_SPELLINGS)),
-    )
+        split_files(files).withColumn("defects", map_rows(defects)),
+        yesterday=F.date_sub("run_date", 1).cast("string"),
+        total_rows=F.size("lines").cast("long"),
+        **{defect: count_rows(defect) for defect in DEFECT_COUNTS},
+    ).drop("defects")
     status = F.when(F.col("total_rows") == 0, ERROR).when(F.greatest(*DEFECT_COUNTS) > 0, BLOCKED).otherwise(OK)
     return counted.withColumn("status", status)
 
@@ -44,6 +48,11 @@ def has_status(status: str) -> Column:
     return F.col("status") == status
 
 
+def is_from_yesterday(row: Column) -> Column:
+    """Whether a row of a gated file was discharged on the day before the file's run. The clock plays no part."""
+    return field(row, "discharge_date") == F.col("yesterday")
+
+
 def issue_messages() -> Column:
     """What the gate found in a file, as a list of sentences."""
     findings = F.array(*[fill(template) for template in messages.GATE_ISSUES])

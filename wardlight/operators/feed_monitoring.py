@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.frames import with_computed_once
-from wardlight.operators.feed_gate import BLOCKED, OK, gate, has_status
-from wardlight.sources.feed_text import field
+from wardlight.operators.feed_gate import BLOCKED, OK, gate, has_status, is_from_yesterday
+from wardlight.sources.feed_text import map_rows
 
 
 def outages(files: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -52,8 +51,7 @@ def digest_coverage(files: DataFrame) -> DataFrame:
     A file is stale if the hospital sent the same body on an earlier day. Bodies are compared by their
     SHA-256, so only a digest and a few counts per file are shuffled.
     """
-    gated = with_computed_once(gate(files), yesterday=F.date_sub("run_date", 1).cast("string"))
-    from_yesterday = F.filter("rows", lambda row: field(row, "discharge_date") == F.col("yesterday"))
+    from_yesterday = F.array_remove(map_rows(is_from_yesterday), False)
     row_counts = {
         "total_rows": F.col("total_rows"),
         "blocked_rows": F.when(has_status(BLOCKED), F.col("total_rows")).otherwise(0),
@@ -61,7 +59,8 @@ def digest_coverage(files: DataFrame) -> DataFrame:
     }
     sums = [F.sum(name).alias(name) for name in row_counts]
     per_body = (
-        gated.withColumns({**row_counts, "content": F.unhex(F.sha2("body", 256))})
+        gate(files)
+        .withColumns({**row_counts, "content": F.unhex(F.sha2("body", 256))})
         .select("file_id", "facility_id", "run_date", "content", *row_counts)
         .distinct()
         .groupBy("facility_id", "content", "run_date")

@@ -9,7 +9,7 @@ from wardlight.functions.text import fill
 from wardlight.operators.feed_gate import BLOCKED, ERROR, OK, has_status, issue_messages
 from wardlight.operators.routing import channel
 from wardlight.schema import DISCHARGE_COLUMNS, LABEL
-from wardlight.sources.feed_text import field, once_per_file
+from wardlight.sources.feed_text import field, map_rows, once_per_file
 
 # Text that starts with the whole number 1, such as '1', '1.0', '01' or '+1', but not '10'.
 _STARTS_WITH_ONE = r"\A\+?0*+1(?![0-9])"
@@ -73,7 +73,7 @@ def _with_urgent_patients(gated: DataFrame) -> DataFrame:
         named = F.struct((index + 1).alias("line_no"), *[field(row, name).alias(name) for name in DISCHARGE_COLUMNS])
         return F.when(field(row, LABEL).rlike(_STARTS_WITH_ONE), named)
 
-    return with_computed_once(gated, urgent_patients=F.array_compact(F.transform("rows", if_urgent)))
+    return with_computed_once(gated, urgent_patients=F.array_compact(map_rows(if_urgent)))
 
 
 def _about(row: Column, template: str, **more: Column) -> Column:

@@ -1,32 +1,32 @@
 """Row numbers and running totals over orders that are too long for one task.
 
-A window sends all rows of a group to one task. Here the rows are cut into consecutive slices by range
-partitioning instead, and each slice only learns the totals of the slices before it. The slices are
-checkpointed because range boundaries come from a sample and would differ if they were computed again.
+A window sends all rows of a group to one task. Here the rows are cut into consecutive slices of the order
+instead, and each slice only learns the totals of the slices before it.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.operators.skew import lookup_join
-from wardlight.workspace import checkpoint
+from wardlight.workspace import checkpoint, shuffle_partitions
 
 Order = Sequence[Column | str]
 
+ONE_TASK_ROWS = 250_000
+_SLICES_PER_PARTITION = 16
+_MOST_SLICES = 20_000
+_SAMPLED_PER_SLICE = 200
+
 
 def with_row_index(rows: DataFrame, order_by: Order, name: str = "row_index") -> DataFrame:
     """Sort the rows and number them from 0 without gaps. `order_by` must leave no ties."""
-    # A monotonically increasing id holds the partition above, and the row's place in, its lower 33 bits.
-    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    sliced = checkpoint(
-        rows.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumns({"_slice": F.spark_partition_id(), "_place": place})
-    )
+    sliced = _sorted_slices(rows, order_by)
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
     start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col("_slice")]
@@ -35,39 +35,65 @@ def with_row_index(rows: DataFrame, order_by: Order, name: str = "row_index") ->
 
 def with_group_positions(rows: DataFrame, group_by: Sequence[str], order_by: Order) -> DataFrame:
     """Add each row's `position` in its group, from 0, and the `group_size`. Group keys must not be null."""
-    indexed = with_row_index(rows, [*group_by, *order_by], "_index")
-    groups = indexed.groupBy(*group_by).agg(F.min("_index").alias("_start"), F.count("*").alias("group_size"))
-    return lookup_join(indexed, checkpoint(groups), group_by, ["_index"], "inner").select(
-        *rows.columns, (F.col("_index") - F.col("_start")).alias("position"), "group_size"
+    keys = ["_slice", *group_by]
+    sliced = _sorted_slices(rows, [*group_by, *order_by])
+    group = Window.partitionBy(*group_by)
+    in_earlier_slices = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
+    shifts = (
+        sliced.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+        .withColumns({"_shift": in_earlier_slices - F.col("_first"), "group_size": F.sum("_rows").over(group)})
+    )
+    return lookup_join(sliced, checkpoint(shifts), keys, ["_place"], "inner").select(
+        *rows.columns, (F.col("_place") + F.col("_shift")).alias("position"), "group_size"
     )
 
 
 def with_running_totals(
-    rows: DataFrame, group_by: Sequence[str], order_by: Order, amounts: Sequence[str], small_groups: bool = False
+    rows: DataFrame, group_by: Sequence[str], value: str, amounts: Sequence[str], needed: Column | None = None
 ) -> DataFrame:
-    """For each amount add `running_<amount>`, up to and including the row, and the group's `total_<amount>`.
+    """By rising `value`, add each amount's `running_<amount>`, the row included, and `total_<amount>`.
 
-    Pass `small_groups` only if a group's size has a fixed bound, as the distinct values of a rounded score
-    have; a plain window is then enough. Group keys must not be null.
+    `rows` are stored counts per group and distinct number, without nulls. Unless they are measured to be few,
+    they are cut at quantiles of the values, into slices that are equally large for any distribution.
+    `needed` is a test of the new columns that can only hold for a row if it holds for the sums of the row's
+    whole slice. Only rows that pass are returned, and slices that fail aren't even shuffled.
     """
-    whole_group = Window.partitionBy(*group_by)
-    totals = {f"total_{name}": F.sum(name).over(whole_group) for name in amounts}
-    if small_groups:
-        so_far = whole_group.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-        return rows.withColumns(totals | {f"running_{name}": F.sum(name).over(so_far) for name in amounts})
-
-    keys = [*group_by, "_slice"]
-    sliced = checkpoint(rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id()))
-    carried = {f"_before_{name}": F.sum(name).over(whole_group.orderBy("_slice")) - F.col(name) for name in amounts}
-    per_slice = (
-        sliced.groupBy(*keys)
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-        .withColumns(totals | carried)
-        .drop(*amounts)
+    needed = F.lit(True) if needed is None else needed
+    count = rows.count()
+    if count <= ONE_TASK_ROWS:
+        return with_window_totals(rows, group_by, [value], amounts).where(needed)
+
+    partitions = shuffle_partitions(rows.sparkSession)
+    slices = min(partitions * _SLICES_PER_PARTITION, _MOST_SLICES)
+    sample = rows.where(F.abs(value) < math.inf).sample(min(slices * _SAMPLED_PER_SLICE / count, 1.0), seed=0)
+    cuts = sample.approxQuantile(value, [number / slices for number in range(1, slices)], 0.1 / slices)
+    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+    sliced = Bucketizer(splits=splits, inputCol=value, outputCol="_slice").transform(rows)
+
+    keys = ["_slice", *group_by]
+    per_slice = sliced.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in amounts])
+    carried = with_window_totals(per_slice, group_by, ["_slice"], amounts).where(needed).select(
+        *keys,
+        *[f"total_{name}" for name in amounts],
+        *[(F.col(f"running_{name}") - F.col(name)).alias(f"_before_{name}") for name in amounts],
     )
-    in_slice = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     running = {f"running_{name}": F.col(f"_before_{name}") + F.sum(name).over(in_slice) for name in amounts}
-    return sliced.join(per_slice, keys).withColumns(running).select(*rows.columns, *totals, *running)
+    return (
+        lookup_join(sliced, checkpoint(carried), keys, [value], "inner")
+        .withColumns(running)
+        .select(*rows.columns, *[f"total_{name}" for name in amounts], *running)
+        .where(needed)
+    )
+
+
+def with_window_totals(rows: DataFrame, group_by: Sequence[str], order_by: Order, amounts: Sequence[str]) -> DataFrame:
+    """The columns of `with_running_totals` from a plain window, for groups whose size has a fixed bound."""
+    group = Window.partitionBy(*group_by)
+    so_far = group.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {f"total_{name}": F.sum(name).over(group) for name in amounts}
+    return rows.withColumns(totals | {f"running_{name}": F.sum(name).over(so_far) for name in amounts})
 
 
 def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: Order, count: int) -> DataFrame:
@@ -77,3 +103,14 @@ def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: Order, cou
     """
     place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
     return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def _sorted_slices(rows: DataFrame, order_by: Order) -> DataFrame:
+    """Sort rows by range partitioning, and add each row's `_slice` and its `_place` there.
+
+    The result is checkpointed because range boundaries come from a sample and would differ next time.
+    """
+    # The lower 33 bits of a monotonically increasing id count the rows of the partition.
+    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return checkpoint(ordered.withColumns({"_slice": F.spark_partition_id(), "_place": place}))

@@ -4,6 +4,7 @@ Whatever needs distinct values or an order starts from the count of each value.
 before the shuffle, so a value that fills much of a column costs one row per task.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -14,7 +15,7 @@ from pyspark.sql.types import DateType, DoubleType, FloatType, IntegerType
 from wardlight.frames import as_rows, constant_rows, with_every_key
 from wardlight.functions.numbers import finite, nan_to_null
 from wardlight.operators.ordering import top_per_group, with_running_totals
-from wardlight.workspace import checkpoint
+from wardlight.workspace import checkpoint, checkpoint_as_table
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -75,7 +76,7 @@ def date_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def quantiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: exact, linearly interpolated quantiles and the median absolute deviation `mad`."""
-    counts = checkpoint(count_values(rows, {name: finite(F.col(name)) for name in columns}))
+    counts = checkpoint_as_table(count_values(rows, {name: finite(F.col(name)) for name in columns}))
     found = checkpoint(_quantiles_of_counts(counts, QUANTILES))
     distances = counts.join(F.broadcast(found), "column_name").select(
         "column_name", F.abs(F.col("value") - F.col("p50")).alias("value"), "records"
@@ -204,16 +205,17 @@ def count_values(rows: DataFrame, values: Mapping[str, Column], keep_null: bool
 
 
 def _quantiles_of_counts(counts: DataFrame, levels: Mapping[str, float]) -> DataFrame:
-    def quantile(level: float) -> Column:
-        position = level * (F.col("total_records") - 1)
-        below, above = (
-            F.min(F.when(F.col("running_records") > index, F.col("value")))
-            for index in (F.floor(position), F.ceil(position))
-        )
+    """In sorted order, a value fills the places from `first` to `last`, counted from 0."""
+    first, last = F.col("running_records") - F.col("records"), F.col("running_records") - 1
+    positions = {name: level * (F.col("total_records") - 1) for name, level in levels.items()}
+    is_neighbour = [(first <= F.ceil(position)) & (last >= F.floor(position)) for position in positions.values()]
+
+    def interpolated(position: Column) -> Column:
+        below, above = (F.min(F.when(last >= place, F.col("value"))) for place in (F.floor(position), F.ceil(position)))
         return below + F.max(position - F.floor(position)) * (above - below)
 
-    ranked = with_running_totals(counts, ["column_name"], ["value"], ["records"])
-    return _per_column(ranked, {name: quantile(level) for name, level in levels.items()})
+    neighbours = with_running_totals(counts, ["column_name"], "value", ["records"], reduce(operator.or_, is_neighbour))
+    return _per_column(neighbours, {name: interpolated(position) for name, position in positions.items()})
 
 
 def _per_column(counts: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.frames import with_computed_once
 from wardlight.functions.numbers import nan_to_null
 from wardlight.functions.risk import ScoreCard, alert_priority, threshold_tier
 from wardlight.operators.skew import lookup_join
@@ -29,7 +30,7 @@ def with_tiers(scored: DataFrame, tiering: Tiering = threshold_tier) -> DataFram
 
 def score_by_rules(records: DataFrame, card: ScoreCard = DEFAULT_SCORE) -> DataFrame:
     """Add `readmission_probability`, `risk_tier` and `alert_priority` by a score card."""
-    return with_tiers(records.withColumn(PROBABILITY, card.score()))
+    return with_tiers(with_computed_once(records, **{PROBABILITY: card.score()}))
 
 
 def score_by_facility_weights(
@@ -41,7 +42,7 @@ def score_by_facility_weights(
     """Score with each hospital's own `listed_weight` for the department, or the default where it has none."""
     weighted = lookup_join(records, _usable(weights), _WEIGHT_KEY, ["record_id"])
     score = card.score(department_weight=F.coalesce("listed_weight", F.lit(default_weight)))
-    return with_tiers(weighted.withColumn(PROBABILITY, score))
+    return with_tiers(with_computed_once(weighted, **{PROBABILITY: score}))
 
 
 def find_unmapped(records: DataFrame, weights: DataFrame, strict: bool = False) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joins and timelines that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,52 +8,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
+from wardlight.workspace import shuffle_partitions
+
 LANE = "_lane"
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-HOT_KEY_ROWS = 10_000
+MIN_LANE_ROWS = 5_000
+_LANES_PER_PARTITION = 16
 _PROBE_FRACTION = 0.01
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with too many rows for one task, whose rows are dealt over `lanes` tasks instead.
+    """The keys with too many rows for one task, by their hash, and the number of lanes that each is dealt over.
 
     Which keys are hot decides only how work is spread, never what is computed.
     """
 
     keys: StructType
-    fingerprints: Sequence[int]
-    lanes: int
+    lanes: dict[int, int]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Estimate the heaviest keys, one per shuffle partition. Any other fits in an average partition."""
-        lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        heaviest = (
-            rows.select(*keys)
+        """Estimate the heaviest keys, and give each enough lanes for a lane to be a small part of a partition.
+
+        Both the keys and their lanes are therefore bounded by a multiple of the shuffle partitions.
+        """
+        slots = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        heaviest = dict(
+            rows.select(F.xxhash64(*keys).alias("key"))
             .sample(_PROBE_FRACTION, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("fingerprint"))
+            .rollup("key")
             .count()
-            .where(F.col("count") >= HOT_KEY_ROWS * _PROBE_FRACTION)
             .orderBy(F.desc("count"))
-            .limit(lanes)
+            .take(slots + 1)
         )
-        return cls(rows.select(*keys).schema, [row.fingerprint for row in heaviest.collect()], lanes)
+        lane_size = max(heaviest.pop(None, 0) / slots, MIN_LANE_ROWS * _PROBE_FRACTION)
+        lanes = {key: math.ceil(count / lane_size) for key, count in heaviest.items() if count > lane_size}
+        return cls(rows.select(*keys).schema, lanes)
 
     def is_hot(self) -> Column:
-        """Keys are cast to the types they were found with, as equal numbers of two types hash differently."""
-        return F.xxhash64(*[F.col(key.name).try_cast(key.dataType) for key in self.keys]).isin(*self.fingerprints)
+        return self._hash().isin(*self.lanes)
 
     def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Give every row one lane. It depends on the row alone, so a task that runs again repeats it."""
-        lane = F.pmod(F.xxhash64(*spread_by), F.lit(self.lanes)).cast("int")
-        return rows.withColumn(LANE, F.when(self.is_hot(), lane).otherwise(0))
+        return rows.withColumn(LANE, F.pmod(F.xxhash64(*spread_by), self._lane_count()).cast("int"))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Put a copy of every row in each lane that its key has."""
-        last_lane = F.when(self.is_hot(), self.lanes - 1).otherwise(0)
-        return rows.withColumn(LANE, F.explode(F.sequence(F.lit(0), last_lane)))
+        return rows.withColumn(LANE, F.explode(F.sequence(F.lit(0), self._lane_count() - 1)))
+
+    def _hash(self) -> Column:
+        """Keys are cast to the types they were found with, as equal numbers of two types hash differently."""
+        return F.xxhash64(*[F.col(key.name).try_cast(key.dataType) for key in self.keys])
+
+    def _lane_count(self) -> Column:
+        counts = F.map_from_arrays(F.lit(list(self.lanes)), F.lit(list(self.lanes.values())))
+        return F.when(self.is_hot(), counts[self._hash()]).otherwise(1) if self.lanes else F.lit(1)
 
 
 def spread_join(
@@ -69,7 +81,7 @@ def spread_join(
     If `rows` is costly to compute, hot keys can be looked for in a cheaper `probe` with the same keys.
     """
     hot = HotKeys.find(rows if probe is None else probe, keys)
-    if not hot.fingerprints:
+    if not hot.lanes:
         return rows.join(table, list(keys), how)
     return hot.deal(rows, spread_by).join(hot.copy(table), [*keys, LANE], how).drop(LANE)
 
@@ -96,7 +108,7 @@ def spread_timelines(events: DataFrame, context: DataFrame, key: str, spread_by:
     """
     hot = HotKeys.find(events, [key])
     dealt = hot.deal(events, spread_by)
-    if not hot.fingerprints:
+    if not hot.lanes:
         return dealt
     return dealt.unionByName(hot.copy(context.where(hot.is_hot()).distinct()), allowMissingColumns=True)
 

@@ -13,7 +13,7 @@ from wardlight.operators.evaluation import count_outcomes
 from wardlight.operators.skew import lookup_join
 from wardlight.presets import DEFAULT_SCORE
 from wardlight.schema import LABEL
-from wardlight.workspace import checkpoint
+from wardlight.workspace import checkpoint, checkpoint_as_table
 
 _MAX_NEWTON_STEPS = 30
 # A bill that lies on a bound to within the error of the arithmetic is kept.
@@ -82,7 +82,7 @@ def refit_bill_bounds(records: DataFrame, deviations: float = 3.0) -> DataFrame:
     reads the counts per distinct bill instead of the records. Settled departments drop out of later passes.
     """
     bill = finite(F.col("total_bill_usd"))
-    bills = checkpoint(
+    bills = checkpoint_as_table(
         records.where(F.col("department").isNotNull() & (bill > 0))
         .groupBy("department", F.log(bill).alias("log_bill"))
         .count()

@@ -63,9 +63,7 @@ def feed_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and tier yesterday's discharges in each accepted file with the morning weights."""
-    return feed_digest.previous_day_scores(gate(_read_files(spark, data_dir))).select(
-        "file_id", "line_no", "patient_id", "department", "readmission_probability", "risk_tier", "alert_priority"
-    )
+    return feed_digest.previous_day_scores(gate(_read_files(spark, data_dir)))
 
 
 def blocked_notice_rewrite(

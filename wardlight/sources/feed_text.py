@@ -4,6 +4,8 @@ A body is trimmed and cut at every line feed and comma; quotes are ordinary char
 in arrays on the file's own row, so anything that concerns one file needs no shuffle and no join.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,36 +25,38 @@ def split_files(files: DataFrame) -> DataFrame:
     `layout` holds the position of each discharge column in a line, or null if the header lacks it.
     Of a repeated name the last one counts.
     """
-    text = F.col("text")
-    header = F.col("header")
-    cut = with_computed_once(files, text=F.split(strip_padding(F.coalesce("body", F.lit(""))), "\n"))
-    named = cut.withColumns(
-        {
-            "header": F.transform(split_line(text[0]), strip_padding),
-            "lines": F.slice(text, 2, F.size(text) - 1),
-        }
+    text, header = F.col("text"), F.col("header")
+
+    def position(name: str) -> Column:
+        from_the_end = F.array_position(F.reverse(header), name)
+        return F.when(from_the_end > 0, F.size(header) - from_the_end).cast("int").alias(name)
+
+    cut = files.withColumn("text", F.split(strip_padding(F.coalesce("body", F.lit(""))), "\n"))
+    return with_computed_once(
+        cut.withColumn("header", F.transform(_split_line(text[0]), strip_padding)),
+        header=header,
+        lines=F.slice(text, 2, F.size(text) - 1),
+        layout=F.struct(*map(position, DISCHARGE_COLUMNS)),
     ).drop("text")
-    positions = [
-        (F.size(header) - F.nullif(F.array_position(F.reverse(header), name), F.lit(0))).cast("int").alias(name)
-        for name in DISCHARGE_COLUMNS
-    ]
-    return with_computed_once(named, layout=F.struct(*positions))
 
 
-def split_line(line: Column) -> Column:
-    """The untrimmed fields of a line."""
-    return F.split(line, ",")
+def map_rows(function: Callable[..., Column]) -> Column:
+    """An array with `function` of the fields, and optionally the index, of each line of a split file.
+
+    Lines are cut anew on every call, which is cheaper than handing nested arrays from operator to operator.
+    """
+    return F.transform(F.transform("lines", _split_line), function)
 
 
 def field(fields: Column, name: str) -> Column:
     """The trimmed text of a discharge column in a split line; '' if the header or the line lacks it."""
-    return strip_padding(F.coalesce(F.get(fields, F.col("layout")[name]), F.lit("")))
+    return strip_padding(F.coalesce(F.get(fields, F.col(f"layout.{name}")), F.lit("")))
 
 
 def explode_lines(split: DataFrame, *keep: str) -> DataFrame:
     """One row per line of split files: the `keep` columns, `line_no` from 1 and the discharge columns as text."""
     lines = split.select(*keep, "layout", F.posexplode("lines").alias("index", "line"))
-    return lines.withColumn("fields", split_line(F.col("line"))).select(
+    return lines.withColumn("fields", _split_line(F.col("line"))).select(
         *keep,
         (F.col("index") + 1).alias("line_no"),
         *[field(F.col("fields"), name).alias(name) for name in DISCHARGE_COLUMNS],
@@ -67,7 +71,7 @@ def check_headers(files: DataFrame) -> DataFrame:
     measured = with_computed_once(
         split_files(files).where(has_text),
         names=F.sort_array(header),
-        widths=F.transform("lines", lambda line: F.size(split_line(line))),
+        widths=map_rows(lambda fields: F.size(fields)),
     )
     repeats = F.filter("names", lambda name, index: name == F.get("names", index + 1))
     return once_per_file(
@@ -81,3 +85,7 @@ def check_headers(files: DataFrame) -> DataFrame:
             F.size(F.filter("widths", lambda width: width > F.size(header))).cast("long").alias("long_lines"),
         )
     )
+
+
+def _split_line(line: Column) -> Column:
+    return F.split(line, ",")

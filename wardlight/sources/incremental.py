@@ -41,12 +41,15 @@ class KeyedTable:
     A version holds only the rows that it changes, so a small change to a large table is a small write.
     Every `snapshot_every`-th version holds the whole table instead, which bounds what a reader has to merge.
     Versions before the newest snapshot are no longer read and may be left to the storage's expiry rules.
+
+    A key's row is the one written last or, with `sequence_by`, the one that is highest in those columns.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: tuple[str, ...]
+    sequence_by: tuple[str, ...] = ()
     snapshot_every: int = 16
 
     def upsert(self, rows: DataFrame, version: int | None = None, withdrawn: Column | None = None) -> None:
@@ -57,7 +60,7 @@ class KeyedTable:
         changes = rows.select(*self.schema.names, (F.lit(False) if withdrawn is None else withdrawn).alias("withdrawn"))
         is_snapshot = not 0 < len(stored) < self.snapshot_every
         if is_snapshot:
-            changes = self._overlay(self._merge(stored), changes).withColumn("withdrawn", F.lit(False))
+            changes = self._overlay(self._merge(stored), changes) if stored else self._live(changes)
         (
             changes.write.mode("overwrite")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -87,18 +90,26 @@ class KeyedTable:
         rows = read_output(self.spark, snapshot, self.schema)
         if not later:
             return rows
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
         changes = (
             self.spark.read.schema(_extended(self.schema, "withdrawn boolean, version bigint"))
             .option("basePath", f"{self.path}/changes")
             .parquet(*later)
-            .withColumn("_age", F.row_number().over(newest_first))
         )
-        return self._overlay(rows, changes.where("_age = 1"))
+        return self._overlay(rows, self._highest(changes, *self.sequence_by, "version").drop("version"))
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = rows.join(changes, list(self.key), "left_anti").select(*self.schema.names)
-        return unchanged.union(changes.where(~F.col("withdrawn")).select(*self.schema.names))
+        if self.sequence_by:
+            contenders = rows.withColumn("withdrawn", F.lit(False)).unionByName(changes)
+            return self._live(self._highest(contenders, *self.sequence_by))
+        return self._live(changes).unionByName(rows.join(changes, list(self.key), "left_anti"))
+
+    def _highest(self, rows: DataFrame, *order_by: str) -> DataFrame:
+        """One row per key. A key has at most one per version, so the window is small."""
+        place = F.row_number().over(Window.partitionBy(*self.key).orderBy(*map(F.desc, order_by)))
+        return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+    def _live(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col("withdrawn")).select(*self.schema.names)
 
 
 def _extended(schema: StructType, more: str) -> StructType:

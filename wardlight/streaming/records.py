@@ -12,6 +12,7 @@ from wardlight.functions.defects import defect_counts, is_clean
 from wardlight.operators.alerts import is_high_risk
 from wardlight.operators.audit import discharge_month
 from wardlight.operators.corrections import CORRECTABLE, apply_fixes, latest_fixes
+from wardlight.operators.ordering import top_per_group
 from wardlight.operators.scoring import tier_counts
 from wardlight.schema import PROBABILITY
 from wardlight.sources.incremental import AppendTable, KeyedTable
@@ -54,15 +55,19 @@ def count_tiers(scored: DataFrame, folder: str) -> DataFrame:
 
 
 def register_patients(scored: DataFrame, folder: str) -> DataFrame:
-    """Keep each patient's most recent discharge and its risk in `patient_register`."""
-    stay = F.struct("discharge_date", "received_at", "record_id", "facility_id", PROBABILITY, "risk_tier")
-    latest = (
-        scored.groupBy("patient_id")
-        .agg(F.max(stay).alias("stay"))
-        .select("patient_id", "stay.*")
-        .select("patient_id", "record_id", "facility_id", "discharge_date", PROBABILITY, "risk_tier")
-    )
-    return _keep_current(latest, folder, "patient_register", "patient_id")
+    """Keep each patient's most recent discharge and its risk in `patient_register`.
+
+    The table itself lets the most recent stay win, so the stream needs no second copy of it as state.
+    """
+    recency = ("discharge_date", "received_at", "record_id")
+    stays = scored.select("patient_id", "record_id", "facility_id", "discharge_date", PROBABILITY, "risk_tier", "received_at")
+    table = KeyedTable(scored.sparkSession, f"{folder}/patient_register", stays.schema, ("patient_id",), recency)
+
+    def register(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(top_per_group(batch, ["patient_id"], [F.desc(name) for name in recency], 1), batch_id)
+
+    drain(stays, folder, register)
+    return table.read().drop("received_at")
 
 
 def release_corrected(corrections: DataFrame, records: DataFrame, folder: str) -> DataFrame:

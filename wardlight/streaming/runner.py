@@ -58,7 +58,7 @@ def drain_once_per_key(
 
 @contextmanager
 def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Keep state in RocksDB, since one entry per patient outgrows the heap, unless the session has chosen."""
+    """Keep state in RocksDB, since one entry per corrected record outgrows the heap, unless the session has chosen."""
     if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
         yield
         return

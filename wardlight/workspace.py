@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight.sources.tables import write_table
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -40,6 +42,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: slower to start, and several times faster to scan again and again."""
+    return write_table(rows, output_folder(rows.sparkSession, None))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many ways the session splits a shuffle, which is also how far a hot group is worth spreading."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lineage is kept, so lost blocks are computed again."""
