@@ -16,22 +16,29 @@ from wardlight.schema import DISCHARGE_COLUMNS
 HEADER = ",".join(DISCHARGE_COLUMNS)
 LARGEST_INT = 2**31 - 1
 
+# The emoji comes after U+FFEE by code point, but before it in UTF-16.
+SORT_TRAP = ["😀", "\uffee"]
+
 ODD_VALUES = {
-    "patient_id": [None, None, "", " ", "p12", " P0000000007 ", "P0000000007\n", "P00000000001", "P١٢", "Mr. X", "😀", "\uffee"],
+    "patient_id": [None, None, "", " ", "p12", " P0000000007 ", "P0000000007\n", "P00000000001", "P١٢", "Mr. X"]
+    + SORT_TRAP,
     "age": [None, -1, 0, 999, LARGEST_INT],
-    "department": [None, "", "cardiology", "Oncology ", "Orthopédie", "Orthope\u0301die", "😀", "\uffee", "ÉTAGE", "étage"],
+    "department": [None, "", "cardiology", "Oncology ", "Orthopédie", "Orthope\u0301die", *SORT_TRAP, "ÉTAGE", "étage"],
     "admit_date": [None, datetime.date(1970, 1, 1), datetime.date(2030, 1, 1)],
     "discharge_date": [None, datetime.date(2021, 2, 28)],
     "length_of_stay": [None, -1, 0, 365, LARGEST_INT, -LARGEST_INT],
-    "discharge_disposition": [None, "", "ama", "NA", 'Home, "family" \\', "Home\nwith son\u2003", "a\r\nb\r", '"', "#1", "x" * 5000],
+    "discharge_disposition": [None, "", "ama", "NA", 'Home, "family" \\', "Home\nwith son\u2003", "a\r\nb\r"]
+    + ['"', "#1", "x" * 5000],
     "insurance_type": [None, "", "  ", " Private", "Privé", "\\N", "null", "\t"],
     "prev_admissions_12m": [None, -1, 99, LARGEST_INT],
     "num_medications": [None, -3],
     "total_bill_usd": [None, -9999.0, -9999.0, math.nan, math.inf, -math.inf, 0.0, -5.5, 500.0, 200000.0, 1e-7, 3.5e9],
     "readmission_30d": [None, None, None, -1, 2, 9],
 }
+WEIGHTS = [0.11, 0.2, 0.0, None, math.nan, -3.0, math.inf]
 ODD_FIELDS = [
-    *["", " ", "NA", "null", "#N/A", " NA", "1.0", "01", "+1", "1?", "10", "-1", "-0", "2.50", "5.", ".5", "1e1", "NaN"],
+    *["", " ", "NA", "null", "#N/A", " NA", "1.0", "01", "+1", "1?", "10", "-1", "-0", "2.50", "5.", ".5"],
+    *["1e1", "NaN"],
     *[" 7 ", "\t7", "٧", "2147483648", "-2147483648", "1.00", "-9999", "-9999.0", "-9999.00", "-9999.000", "Infinity"],
     *["2023-02-29", "2024-02-29", "2023-1-5", "0000-01-01", "2023-01-05 ", "2023-01-05T00", "\u00a0x\ufeff", "12d"],
     *['"a,b"', '"say ""hi"""', '""', '""""', '"open', 'in"side', '"shut"x', '" 7"', '"NA"', "back\\", '"back\\"'],
@@ -51,7 +58,7 @@ def tables() -> dict[str, list[dict]]:
             for number, network in {1: "East", 2: "east", 3: None, 4: "UNKNOWN", 5: "East", 77: "Idle"}.items()
         ],
         "department_weights": [
-            {"facility_id": number, "department": name, "weight": rng.choice([0.11, 0.2, 0.0, None, math.nan, -3.0, math.inf])}
+            {"facility_id": number, "department": name, "weight": rng.choice(WEIGHTS)}
             for number in (1, 2, 3, 77)
             for name in (*DEPARTMENTS[1:], "cardiology")
         ],
@@ -86,11 +93,8 @@ def _discharges(rng: random.Random) -> list[dict]:
         day = datetime.date(2023, 1, 1) + datetime.timedelta(rng.randrange(730))
         received_at = datetime.datetime.combine(day, rng.choice([datetime.time.min, datetime.time.max]))
         odd = {name: rng.choice(values) for name, values in ODD_VALUES.items() if rng.random() < 0.12}
-        rows.append(
-            _stay(rng, day)
-            | odd
-            | {"facility_id": rng.randrange(1, 9), "received_at": received_at + datetime.timedelta(rng.choice([1, 1, 2, 40]))}
-        )
+        stay = _stay(rng, day) | odd | {"facility_id": rng.randrange(1, 9)}
+        rows.append(stay | {"received_at": received_at + datetime.timedelta(rng.choice([1, 1, 2, 40]))})
     rows.append(ORDINARY_STAY | dict.fromkeys(DISCHARGE_COLUMNS) | {"facility_id": 50})
     rows.append(ORDINARY_STAY | {"facility_id": 51, "received_at": datetime.datetime(2024, 12, 1)} | HIGH_RISK)
     rng.shuffle(rows)
@@ -108,7 +112,7 @@ def _feed_files(rng: random.Random) -> list[dict]:
         run_date = datetime.date(2025, 1, 2) + datetime.timedelta(rng.randrange(12))
         names = list(DISCHARGE_COLUMNS)
         if rng.random() < 0.4:
-            names = rng.sample([*names, "ward", "", "age", "age", "AGE", "😀", "\uffee"], rng.randrange(15, 20))
+            names = rng.sample([*names, "ward", "", "age", "age", "AGE", *SORT_TRAP], rng.randrange(15, 20))
         rows = [
             _fields(rng, run_date - datetime.timedelta(rng.choice([1, 1, 1, 2])), names, 0.1)
             for _ in range(rng.randrange(9))
@@ -122,8 +126,8 @@ def _feed_files(rng: random.Random) -> list[dict]:
         elif files and rng.random() < 0.15:
             body = files[len(files) % 3 - 1]["body"]
         pulled_at = datetime.datetime.combine(run_date, datetime.time(7, 30))
-        facility_id = rng.choice([1, 1, 1, 2, 3, 4, 5, 9])
-        files.append({"file_id": file_id, "facility_id": facility_id, "run_date": run_date, "pulled_at": pulled_at, "body": body})
+        pull = {"facility_id": rng.choice([1, 1, 1, 2, 3, 4, 5, 9]), "run_date": run_date, "pulled_at": pulled_at}
+        files.append({"file_id": file_id, **pull, "body": body})
     return files + rng.sample(files, 40) + [files[3]] * 100
 
 
@@ -161,7 +165,8 @@ def _replies(rng: random.Random) -> list[dict]:
     good = reply('Held "today".\né😀 ')
     bodies = [
         *[good, f" {good}\n", reply("first", "second"), reply(" "), reply("null"), reply("7"), reply("ok", 7)],
-        *[None, "", "null", "<html>", reply(), reply(None), reply(""), reply("", "second"), reply(7), reply({"a": "b"})],
+        *[None, "", "null", "<html>", reply(), reply(None), reply(""), reply("", "second")],
+        *[reply(7), reply({"a": "b"})],
         *[good[:-1], good[:-14], good + "}", good + " x", good + good, f"[{good}]", reply("quoted").replace('"', "'")],
         *['{"choices": {"message": {"content": "no list"}}}', '{"choices": [{"message": {"content": "ok"}}, 3]}'],
     ]

@@ -43,7 +43,7 @@ def status(code: int) -> HTTPError:
 
 
 def test_the_service_is_asked_again_after_a_temporary_failure_and_once_per_distinct_prompt(service_replies):
-    requests = service_replies(status(429), TimeoutError(), json.dumps({"choices": [{"message": {"content": "Fine."}}]}))
+    requests = service_replies(status(429), TimeoutError(), '{"choices": [{"message": {"content": "Fine."}}]}')
     assert SERVICE(["How?", "How?"]) == ["Fine.", "Fine."]
     assert len(requests) == 3
     assert requests[0].get_header("Authorization") == "Bearer made-up-key"

@@ -6,7 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import HEADER
-from tests.support import HIGH_RISK, assert_matches_sql, assert_same_rows, deliver, plan_of, query, read_csv_folder, stays
+from tests.support import (
+    HIGH_RISK,
+    assert_matches_sql,
+    assert_same_rows,
+    deliver,
+    plan_of,
+    query,
+    read_csv_folder,
+    stays,
+)
 from wardlight.operators import validation
 from wardlight.operators.alerts import ALERT_COLUMNS
 from wardlight.operators.scoring import UnmappedDepartmentError
@@ -26,7 +35,8 @@ def three_hundred(tmp_path) -> str:
 
 def test_the_main_job_stores_its_reports_and_alerts(spark, three_hundred, tmp_path):
     alert_jobs.regenerate_alerts_job_rules(spark, three_hundred, tmp_path)
-    assert list(read_csv_folder(tmp_path / "audit_summary")[0].values()) == ["300", "25", "8.33", "30", "15", "Oncology"]
+    (audit,) = read_csv_folder(tmp_path / "audit_summary")
+    assert list(audit.values()) == ["300", "25", "8.33", "30", "15", "Oncology"]
     assert [list(row.values()) for row in read_csv_folder(tmp_path / "rule_report")] == [
         ["patient_id present", "FAIL", "275", "25", "FAIL"],
         ["readmission_30d present", "FAIL", "270", "30", "FAIL"],
@@ -69,14 +79,16 @@ def test_passing_and_quarantined_records_make_up_the_table(spark, awkward_dir, t
 def test_skipped_accepted_and_rejected_lines_make_up_the_export(spark, awkward_dir, tmp_path):
     accepted = [row.line_id for row in exports.csv_ingest_job(spark, awkward_dir, tmp_path).collect()]
     rejected = dict(spark.read.parquet(str(tmp_path / "rejected_lines")).select("line_id", "line").collect())
-    lines = dict(query(f"SELECT line_id, line FROM export_lines WHERE line NOT IN ('', '{HEADER}')", awkward_dir).fetchall())
+    data_lines = f"SELECT line_id, line FROM export_lines WHERE line NOT IN ('', '{HEADER}')"
+    lines = dict(query(data_lines, awkward_dir).fetchall())
     assert sorted([*accepted, *rejected]) == sorted(lines)
     assert rejected.items() < lines.items()
 
 
 def test_a_long_rule_table_takes_several_scans(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(validation, "RULES_PER_SCAN", 8)
-    assert_matches_sql(quality.configured_expectations(spark, awkward_dir), quality_sql.CONFIGURED_RULE_RESULTS, awkward_dir)
+    results = quality.configured_expectations(spark, awkward_dir)
+    assert_matches_sql(results, quality_sql.CONFIGURED_RULE_RESULTS, awkward_dir)
 
 
 def test_an_oversized_rule_table_is_refused_before_it_is_collected(spark, awkward_dir, monkeypatch):
@@ -96,7 +108,10 @@ def test_strict_scoring_names_an_unmapped_pair(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "table", "expected"),
-    [(feeds.daily_gate_job, "patient_alerts", feeds_sql.PATIENT_ALERTS), (feeds.daily_digest_job, "digests", feeds_sql.DIGESTS)],
+    [
+        (feeds.daily_gate_job, "patient_alerts", feeds_sql.PATIENT_ALERTS),
+        (feeds.daily_digest_job, "digests", feeds_sql.DIGESTS),
+    ],
     ids=["alerts", "digests"],
 )
 def test_rerunning_one_morning_leaves_every_message_once(spark, awkward_dir, tmp_path, job, table, expected):
@@ -111,8 +126,10 @@ def test_rerunning_one_morning_leaves_every_message_once(spark, awkward_dir, tmp
 
 def test_corrections_may_be_merged_in_any_parts_and_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     def merge(name: str, corrections: str):
-        tables = {"discharges": "FROM discharges", "discharge_corrections": f"FROM discharge_corrections WHERE {corrections}"}
-        rows = {table: query(sql, awkward_dir).to_arrow_table().to_pylist() for table, sql in tables.items()}
+        rows = {
+            table: query(f"FROM {table} WHERE {condition}", awkward_dir).to_arrow_table().to_pylist()
+            for table, condition in {"discharges": "true", "discharge_corrections": corrections}.items()
+        }
         return updates.corrections_upsert(spark, deliver(tmp_path / name, **rows), tmp_path / "out")
 
     upsert = KeyedTable.upsert

@@ -1,4 +1,4 @@
-"""The readmission model and the jobs built on it, judged on records that it hasn't seen."""
+"""The readmission model and the jobs built on it, measured on records that it hasn't seen."""
 
 import datetime
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support import HIGH_RISK, assert_same_rows, deliver, frame, query, read_csv_folder, stays
 from wardlight.model import training
-from wardlight.model.features import INPUTS, MODEL_CATEGORIES_PER_INPUT, Encoding
+from wardlight.model.encoding import CODES_PER_INPUT, Encoding
+from wardlight.model.features import INPUTS
 from wardlight.operators.cleaning import clean
 from wardlight.plans import alert_jobs, alert_jobs_sql, modelling, streams, streams_sql
 from wardlight.plans.shared_sql import ALL_SCORED, CLEAN
@@ -57,7 +58,7 @@ def test_held_out_records_are_ranked_well_and_calibrated(spark, medium_dir, fitt
 def test_holdout_metrics_equal_a_direct_count(spark, medium_dir, fitted_once, unrounded):
     held_out = unrounded[unrounded.split == "test"]
     actual, flagged = held_out.readmission_30d == 1, held_out.readmission_probability > 0.5
-    tp, fp, fn, tn = (int(cell.sum()) for cell in (actual & flagged, ~actual & flagged, actual & ~flagged, ~actual & ~flagged))
+    tp, fp, fn, tn = (int((said & was).sum()) for said in (flagged, ~flagged) for was in (actual, ~actual))
     rates = [(tp + tn) / len(held_out), tp / (tp + fp), tp / (tp + fn), 2 * tp / (2 * tp + fp + fn)]
     area = float(auc(held_out.readmission_30d, held_out.readmission_probability))
     expected = (int((unrounded.split != "none").sum()), tp, fp, fn, tn, *rates, area)
@@ -99,17 +100,16 @@ def test_importances_agree_with_shuffling_each_column_in_memory(spark, medium_di
         assert importance[name] == pytest.approx(fall, rel=0.2, abs=0.007)
 
 
-def test_patient_factors_are_the_inputs_whose_typical_value_lowers_the_risk_most(spark, medium_dir, fitted, fitted_once):
+def test_factors_are_the_inputs_whose_typical_value_lowers_the_risk_most(spark, medium_dir, fitted, fitted_once):
     model, split = fitted
     factors = modelling.model_patient_factors(spark, medium_dir).toPandas().set_index("record_id")
 
     def probabilities(records) -> pd.Series:
-        return model.score(records).select("record_id", "readmission_probability").toPandas().set_index("record_id").squeeze()
+        return pd.Series(dict(model.score(records).select("record_id", "readmission_probability").collect()))
 
     actual = probabilities(split)
-    falls = pd.DataFrame(
-        {name: actual - probabilities(split.withColumn(name, F.lit(value))) for name, value in model.typical_inputs().items()}
-    )
+    variants = {name: split.withColumn(name, F.lit(value)) for name, value in model.typical_inputs().items()}
+    falls = pd.DataFrame({name: actual - probabilities(variant) for name, variant in variants.items()})
     assert sorted(factors.index) == sorted(actual.index[actual >= 0.65])
     for row in factors.itertuples():
         own = falls.loc[row.Index]
@@ -140,7 +140,7 @@ def test_a_model_of_earlier_months_holds_up_in_later_ones(spark, medium_dir):
         (alert_jobs.language_model_alerts_job, "is at High risk of readmission"),
     ],
 )
-def test_model_alerts_mostly_reach_patients_who_came_back(spark, medium_dir, fitted_once, unrounded, tmp_path, job, wording):
+def test_most_alerted_patients_came_back(spark, medium_dir, fitted_once, unrounded, tmp_path, job, wording):
     alerts = job(spark, medium_dir, tmp_path).toPandas().set_index("record_id")
     alerted = unrounded.loc[alerts.index]
     came_back = (alerted.readmission_30d == 1).sum()
@@ -158,7 +158,8 @@ def test_model_alerts_mostly_reach_patients_who_came_back(spark, medium_dir, fit
 
 def test_streamed_rows_are_scored_well(spark, medium_dir, fitted_once):
     scored = streams.stream_model_scoring(spark, medium_dir).toPandas()
-    rows = query(streams_sql.CARE_ROWS, medium_dir).df().merge(scored, on=["file_id", "line_no", "patient_id"], how="outer")
+    accepted = query(streams_sql.CARE_ROWS, medium_dir).df()
+    rows = accepted.merge(scored, on=["file_id", "line_no", "patient_id"], how="outer")
     assert len(rows) == len(scored) and rows.readmission_probability.between(0, 1).all()
     assert auc(rows.readmission_30d.map({"0": 0, "1": 1}), rows.readmission_probability) >= 0.72
 
@@ -171,9 +172,9 @@ def test_a_fit_does_not_depend_on_the_layout_of_the_records(spark, awkward_dir):
 
 def test_the_encoding_keeps_the_commonest_categories(spark):
     spellings = [{"department": f"ward {number}"} for number in range(100)]
-    encoding = Encoding.learn(frame(spark, stays({}, {}, *spellings)).withColumn("count", F.lit(1)))
-    assert len(encoding.categories["department"]) == MODEL_CATEGORIES_PER_INPUT
-    assert encoding.typical_inputs()["department"] == "Cardiology"
+    encoding = Encoding.learn(frame(spark, stays({}, {}, *spellings)))
+    assert len(encoding.categories["department"]) == CODES_PER_INPUT
+    assert encoding.typical["department"] == "Cardiology"
 
 
 @pytest.mark.parametrize(
@@ -210,6 +211,7 @@ def test_model_jobs_run_on_empty_tables(spark, empty_dir, job, rows):
 
 def test_a_month_with_one_outcome_has_no_auc(spark, tmp_path):
     later = {"discharge_date": datetime.date(2024, 10, 1)}
-    data_dir = deliver(tmp_path, discharges=stays({}, HIGH_RISK | {"readmission_30d": 1}, later, {"discharge_date": None}))
+    records = stays({}, HIGH_RISK | {"readmission_30d": 1}, later, {"discharge_date": None})
+    data_dir = deliver(tmp_path, discharges=records)
     (month,) = modelling.model_time_backtest(spark, data_dir, boosting=FEW_TREES).collect()
     assert (month.records, month.readmitted, month.roc_auc) == (1, 0, None)

@@ -53,7 +53,8 @@ def test_frequent_values_are_all_found_and_rare_ones_never(spark, data_dir):
 def test_patient_totals_count_a_returning_patient_once(spark, data_dir):
     exact = query(
         """SELECT network, month, count(*), count(DISTINCT patient_id)
-        FROM (SELECT coalesce(f.network, 'UNKNOWN') AS network, date_trunc('month', discharge_date)::DATE AS month, patient_id
+        FROM (SELECT coalesce(f.network, 'UNKNOWN') AS network, patient_id,
+                date_trunc('month', discharge_date)::DATE AS month
               FROM discharges LEFT JOIN facilities f USING (facility_id))
         WHERE patient_id IS NOT NULL AND month IS NOT NULL GROUP BY ROLLUP (network, month) HAVING count(*) > 0""",
         data_dir,

@@ -20,7 +20,8 @@ LABEL_COUNTS = f"WITH {CLEAN} SELECT readmission_30d, count(*) FROM clean WHERE
 def test_the_test_rows_are_exactly_a_fifth_of_each_outcome(spark, medium_dir):
     split = samples.stratified_split(spark, medium_dir).toPandas()
     for label, records in query(LABEL_COUNTS, medium_dir).fetchall():
-        assert Counter(split[split.label == label].split) == {"test": round(records / 5), "train": records - round(records / 5)}
+        fifth = round(records / 5)
+        assert Counter(split[split.label == label].split) == {"test": fifth, "train": records - fifth}
     assert abs(split.record_id.corr(split.split == "test")) < 0.03
 
 
@@ -49,7 +50,7 @@ def test_outcomes_with_very_few_records_are_split_too(spark):
         lambda records, seed: sampling.with_stratified_split(records, seed=seed).select("record_id", "split"),
         lambda records, seed: sampling.plant_defects(records, seed).select("record_id", "defect"),
         lambda records, seed: sampling.bernoulli_sample(records, 0.2, seed).select("record_id"),
-        lambda records, seed: sampling.disjoint_samples(records, ["facility_id"], seed=seed).select("record_id", "sample_no"),
+        lambda records, seed: sampling.disjoint_samples(records["record_id", "age"], ["age"], seed=seed),
     ],
     ids=["split", "defects", "bernoulli", "audit"],
 )
@@ -85,14 +86,24 @@ def test_cleaning_finds_exactly_the_planted_defects(spark, small_dir):
     assert Counter(row.defect for row in rows) == sizes | {"none": count - sum(sizes.values())}
     assert set(clean(planted).collect()) == {row for row in rows if row.defect == "none"}
 
-    damage = {"missing_id": {"patient_id": None}, "missing_label": {"readmission_30d": None}, "sentinel_bill": {"total_bill_usd": -9999}}
+    damage = {
+        "missing_id": {"patient_id": None},
+        "missing_label": {"readmission_30d": None},
+        "sentinel_bill": {"total_bill_usd": -9999},
+    }
     for row in rows:
         changed = {name: row[name] for name in planted.columns[2:] if row[name] != originals[row.record_id][name]}
         assert changed == damage.get(row.defect, {})
 
 
 @pytest.mark.parametrize(
-    "job", [samples.stratified_split, samples.approx_stratified_sample, samples.disjoint_audit_samples, samples.defect_injection_drill]
+    "job",
+    [
+        samples.stratified_split,
+        samples.approx_stratified_sample,
+        samples.disjoint_audit_samples,
+        samples.defect_injection_drill,
+    ],
 )
 def test_nothing_is_drawn_from_an_empty_table(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()

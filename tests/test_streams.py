@@ -77,7 +77,8 @@ def test_a_keyed_table_follows_a_dictionary_through_changes_and_snapshots(spark,
     expected = {}
     assert table.read().isEmpty()
     for step in range(7):
-        table.upsert(spark.range(step, step + 4).withColumn("step", F.lit(step)), withdrawn=F.col("id") == step + step % 2)
+        changes = spark.range(step, step + 4).withColumn("step", F.lit(step))
+        table.upsert(changes, withdrawn=F.col("id") == step + step % 2)
         expected |= dict.fromkeys(range(step, step + 4), step)
         del expected[step + step % 2]
         assert sorted(table.read().collect()) == sorted(expected.items())
@@ -88,7 +89,8 @@ def test_a_half_written_version_is_not_read(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("id bigint"), ("id",))
     table.upsert(spark.range(2))
     unfinished = spark.range(2, 9).withColumn("withdrawn", F.lit(False)).write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_path}/changes/version=1")
+    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.parquet(f"{tmp_path}/changes/version=1")
     assert table.read().count() == 2
     table.upsert(spark.range(3))
     assert table.read().count() == 3

@@ -25,6 +25,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).limit(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema])
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal freshly read rows over all cores if their files have too few splits; a large input is left alone.
+
+    Splits are sized for cheap rows, so a few megabytes of text that is costly to parse would get one task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters and lambdas only refer to.
 

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.frames import as_rows, constant_rows
@@ -26,7 +26,8 @@ def permutation_importance(scorer: Scorer, records: DataFrame, seed: int = SEED)
     circle = Window.partitionBy(F.pmod(random_draw("circle", seed), F.lit(circles))).orderBy(random_draw("seat", seed))
     inputs = F.struct(*INPUTS)
     seated = records.withColumn("neighbour", F.coalesce(F.lead(inputs).over(circle), F.first(inputs).over(circle)))
-    variants = _vary_inputs(seated, {name: F.col("neighbour")[name] for name in INPUTS}, LABEL)
+    shuffled = _each_input_replaced({name: F.col("neighbour")[name] for name in INPUTS})
+    variants = seated.select(LABEL, as_rows([_variant(_UNCHANGED), *shuffled]))
 
     outcomes = count_outcomes(scorer.score(variants, decimals=None), ["varied"])
     auc = dict(roc_auc(outcomes, ["varied"]).select("varied", "roc_auc").collect())
@@ -49,9 +50,9 @@ def leading_inputs(scorer: Scorer, scored: DataFrame) -> DataFrame:
     """
     typical = {name: F.lit(value) for name, value in scorer.typical_inputs().items()}
     record = ["record_id", "patient_id", "actual"]
-    variants = _vary_inputs(scored.withColumnRenamed(PROBABILITY, "actual"), typical, *record)
+    variants = scored.withColumnRenamed(PROBABILITY, "actual").select(*record, as_rows(_each_input_replaced(typical)))
     lowest_first = F.sort_array(F.collect_list(F.struct(PROBABILITY, "varied")))
-    ranked = scorer.score(variants.where(F.col("varied") != _UNCHANGED)).groupBy(*record).agg(lowest_first.alias("ranked"))
+    ranked = scorer.score(variants).groupBy(*record).agg(lowest_first.alias("ranked"))
     factors = []
     for place in (1, 2):
         variant = F.col("ranked")[place - 1]
@@ -60,8 +61,9 @@ def leading_inputs(scorer: Scorer, scored: DataFrame) -> DataFrame:
     return ranked.select("record_id", "patient_id", F.col("actual").alias(PROBABILITY), *factors)
 
 
-def _vary_inputs(records: DataFrame, replacements: dict, *keep: str) -> DataFrame:
-    """Each record as it is, and once with each input replaced; `varied` names the input."""
-    own = {name: F.col(name) for name in INPUTS}
-    variants = [{"varied": name, **own, name: replacements[name]} for name in INPUTS]
-    return records.select(*keep, as_rows([{"varied": _UNCHANGED, **own}, *variants]))
+def _each_input_replaced(replacements: dict[str, Column]) -> list[dict]:
+    return [_variant(name) | {name: replacements[name]} for name in INPUTS]
+
+
+def _variant(varied: str) -> dict:
+    return {"varied": varied} | {name: F.col(name) for name in INPUTS}

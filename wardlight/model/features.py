@@ -1,56 +1,16 @@
-"""The model's seven inputs, and their encoding as four numbers and one indicator per category."""
-
-from dataclasses import dataclass
+"""The model's seven inputs, and their one-hot form: four numbers and one indicator per category."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.frames import as_rows
-from wardlight.operators.ordering import top_per_group, with_row_index
+from wardlight.operators.ordering import with_row_index
 from wardlight.operators.skew import lookup_join
 
 NUMERIC_INPUTS = ("age", "length_of_stay", "prev_admissions_12m", "num_medications")
 CATEGORICAL_INPUTS = ("department", "discharge_disposition", "insurance_type")
 INPUTS = NUMERIC_INPUTS + CATEGORICAL_INPUTS
 
-# Free text makes the number of spellings unbounded, and a spelling this rare can't carry a split.
-MODEL_CATEGORIES_PER_INPUT = 32
-
-
-@dataclass(frozen=True)
-class Encoding:
-    """What a model remembers of its training data: each number's mean, and categories by falling frequency."""
-
-    means: dict[str, float]
-    categories: dict[str, list[str]]
-
-    @classmethod
-    def learn(cls, patterns: DataFrame) -> "Encoding":
-        """Learn from distinct combinations of inputs, each with its `count` of records."""
-
-        def mean(name: str) -> Column:
-            weight = F.when(F.col(name).isNotNull(), F.col("count"))
-            return F.coalesce(F.sum(F.col(name).cast("double") * weight) / F.sum(weight), F.lit(0.0)).alias(name)
-
-        counts = _count_categories(patterns, F.col("count"))
-        common = top_per_group(counts, ["input_no"], [F.desc("records"), "value"], MODEL_CATEGORIES_PER_INPUT)
-        categories = {name: [] for name in CATEGORICAL_INPUTS}
-        for row in sorted(common.collect(), key=lambda row: row.place):
-            categories[CATEGORICAL_INPUTS[row.input_no]].append(row.value)
-        return cls(patterns.agg(*map(mean, NUMERIC_INPUTS)).first().asDict(), categories)
-
-    def features(self) -> Column:
-        """The encoded inputs. A missing number takes the mean; a missing or unknown category sets no indicator."""
-        numbers = [F.coalesce(F.col(name).cast("double"), F.lit(self.means[name])) for name in NUMERIC_INPUTS]
-        indicators = [
-            F.col(name).eqNullSafe(value).cast("double") for name in CATEGORICAL_INPUTS for value in self.categories[name]
-        ]
-        return F.array(*numbers, *indicators)
-
-    def typical_inputs(self) -> dict[str, float | str | None]:
-        """The mean of each number and the commonest value of each category."""
-        return self.means | {name: next(iter(values), None) for name, values in self.categories.items()}
-
 
 def vocabulary(records: DataFrame) -> DataFrame:
     """Every feature of `with_features`: its `feature_index`, `feature_name` and the `records` that have it."""
@@ -92,16 +52,8 @@ def _one_hot(slot: Column, width: int) -> Column:
     return F.coalesce(marked, F.array_repeat(zero, width))
 
 
-def _count_categories(rows: DataFrame, weight: Column) -> DataFrame:
-    stacked = as_rows([{"input_no": number, "value": F.col(name)} for number, name in enumerate(CATEGORICAL_INPUTS)])
-    return (
-        rows.select(stacked, weight.alias("weight"))
-        .where(F.col("value").isNotNull())
-        .groupBy("input_no", "value")
-        .agg(F.sum("weight").alias("records"))
-    )
-
-
 def _indexed_categories(records: DataFrame) -> DataFrame:
-    indexed = with_row_index(_count_categories(records, F.lit(1)), ["input_no", "value"], "slot")
-    return indexed.withColumn("slot", F.col("slot").cast("int"))
+    """Free text makes the number of categories unbounded, so they are numbered without collecting them."""
+    stacked = as_rows([{"input_no": number, "value": F.col(name)} for number, name in enumerate(CATEGORICAL_INPUTS)])
+    counts = records.select(stacked).dropna().groupBy("input_no", "value").agg(F.count("*").alias("records"))
+    return with_row_index(counts, ["input_no", "value"], "slot").withColumn("slot", F.col("slot").cast("int"))

@@ -7,14 +7,15 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.frames import constant_rows, with_computed_once
 from wardlight.functions.defects import has_binary_outcome
 from wardlight.functions.numbers import round_half_even
 from wardlight.functions.risk import ScoreCard
-from wardlight.model.features import INPUTS, Encoding
+from wardlight.model.encoding import CODE_COLUMNS, CODES_PER_INPUT, Encoding
+from wardlight.model.features import INPUTS
 from wardlight.operators.sampling import SEED, with_stratified_split
 from wardlight.presets import DEFAULT_SCORE
 from wardlight.schema import LABEL, PROBABILITY
@@ -50,7 +51,7 @@ class ReadmissionModel:
 
     def score(self, records: DataFrame, decimals: int | None = 4) -> DataFrame:
         """Add `readmission_probability`. Missing values and unknown categories don't prevent a score."""
-        predicted = self.trees.transform(records.withColumn("_features", array_to_vector(self.encoding.features())))
+        predicted = self.trees.transform(self.encoding.with_codes(records).select("*", _feature_vector()))
         probability = vector_to_array("_probabilities")[1]
         if decimals is not None:
             probability = round_half_even(probability, decimals)
@@ -58,7 +59,7 @@ class ReadmissionModel:
 
     def typical_inputs(self) -> dict[str, float | str | None]:
         """The inputs of the patient whom explanations compare with."""
-        return self.encoding.typical_inputs()
+        return self.encoding.typical
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the model at `path`. The encoding is written last and marks the model as complete."""
@@ -96,20 +97,21 @@ Scorer = ReadmissionModel | RuleFallback
 def fit(training: DataFrame, boosting: Boosting = DEFAULT_BOOSTING, fallback: ScoreCard = DEFAULT_SCORE) -> Scorer:
     """Fit the trees on the records with outcome 0 or 1, or fall back on a score card unless both occur.
 
-    Records with equal inputs and outcome become one weighted pattern. The inputs are small counts and
-    categories, so the patterns stop growing long before the records do, and only they are iterated over.
+    Records with equal codes and outcome become one weighted pattern. Patterns stop growing long before the
+    records do, and only they are iterated over.
     """
-    patterns = checkpoint(training.where(has_binary_outcome()).groupBy(*INPUTS, LABEL).count())
+    labelled = training.where(has_binary_outcome())
+    encoding = Encoding.learn(labelled)
+    patterns = checkpoint(encoding.with_codes(labelled).groupBy(*CODE_COLUMNS, LABEL).count())
     patterns_by_outcome = dict(patterns.groupBy(LABEL).count().collect())
     if len(patterns_by_outcome) < 2:
         logger.warning("The training records don't have both outcomes; scoring by rules instead of a model.")
         return RuleFallback(fallback)
 
-    encoding = Encoding.learn(patterns)
     tasks = _training_tasks(training.sparkSession, sum(patterns_by_outcome.values()))
     # Boosting pairs rows with their residuals by position, so a partition that is lost and computed
     # again has to come back in the same order.
-    ordered = patterns.repartition(tasks, *INPUTS).sortWithinPartitions(*INPUTS, LABEL)
+    ordered = patterns.repartition(tasks, *CODE_COLUMNS).sortWithinPartitions(*CODE_COLUMNS, LABEL)
     trees = GBTClassifier(
         featuresCol="_features",
         labelCol=LABEL,
@@ -117,9 +119,10 @@ def fit(training: DataFrame, boosting: Boosting = DEFAULT_BOOSTING, fallback: Sc
         predictionCol="_class",
         maxIter=boosting.trees,
         maxDepth=boosting.depth,
+        maxBins=CODES_PER_INPUT,
         stepSize=boosting.learning_rate,
         seed=boosting.seed,
-    ).fit(ordered.select(array_to_vector(encoding.features()).alias("_features"), LABEL, "count"))
+    ).fit(ordered.select(_feature_vector(), LABEL, "count"))
     return ReadmissionModel(encoding, trees.setRawPredictionCol("_margins").setProbabilityCol("_probabilities"))
 
 
@@ -143,6 +146,10 @@ def load_or_fit(records: DataFrame, path: str, boosting: Boosting = DEFAULT_BOOS
     return ReadmissionModel.load(spark, path)
 
 
+def _feature_vector() -> Column:
+    return array_to_vector(F.array(*CODE_COLUMNS)).alias("_features")
+
+
 def _training_tasks(spark: SparkSession, patterns: int) -> int:
     one_per_core = min(spark.sparkContext.defaultParallelism, math.ceil(patterns / _FEWEST_PATTERNS_PER_TASK))
     return max(one_per_core, math.ceil(patterns / _MOST_PATTERNS_PER_TASK))

@@ -49,7 +49,8 @@ def annotated_alerts(
     """
     answered = scored.where(is_high_risk()).withColumn("answer", answer(fill(prompt), annotator))
     note, source = _answer_or(wording.note())
-    return answered.withColumn("intervention_note", note).select("record_id", *ALERT_COLUMNS, source.alias("note_source"))
+    noted = answered.withColumns({"intervention_note": note, "note_source": source})
+    return noted.select("record_id", *ALERT_COLUMNS, "note_source")
 
 
 def rewrite_blocked_notices(gated: DataFrame, annotator: Annotator) -> DataFrame:

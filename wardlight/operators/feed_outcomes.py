@@ -31,9 +31,11 @@ def patient_alerts(gated: DataFrame) -> DataFrame:
     outbox = F.when(has_status(OK) & (urgent_count > 0), alerts).otherwise(
         F.array(F.struct(F.lit(0).alias("line_no"), notice.alias("message")))
     )
-    per_file = once_per_file(_with_urgent_patients(gated).select("file_id", "run_date", "status", outbox.alias("outbox")))
-    return per_file.select("*", F.inline("outbox")).select(
-        "file_id", "line_no", "run_date", "status", channel(), "message"
+    per_file = _with_urgent_patients(gated).select("file_id", "run_date", "status", outbox.alias("outbox"))
+    return (
+        once_per_file(per_file)
+        .select("*", F.inline("outbox"))
+        .select("file_id", "line_no", "run_date", "status", channel(), "message")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, IntegerType
 
-from wardlight.frames import as_rows, constant_rows, with_every_key
+from wardlight.frames import constant_rows, with_every_key
 from wardlight.functions.numbers import finite, nan_to_null
 from wardlight.operators.ordering import top_per_group, with_running_totals
 from wardlight.workspace import checkpoint, checkpoint_as_table
@@ -130,7 +130,8 @@ def top_values(rows: DataFrame, columns: Sequence[str], count: int = 10) -> Data
     """Per text column, its most frequent values and their share of its non-null values."""
     counts = count_values(rows, {name: F.col(name) for name in columns})
     top = top_per_group(counts, ["column_name"], [F.desc("records"), F.asc("value")], count)
-    totals = rows.agg(*[F.count(name).alias(name) for name in columns]).unpivot([], list(columns), "column_name", "total")
+    filled = rows.agg(*[F.count(name).alias(name) for name in columns])
+    totals = filled.unpivot([], list(columns), "column_name", "total")
     return top.join(F.broadcast(totals), "column_name").select(
         "column_name",
         "place",

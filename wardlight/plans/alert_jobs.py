@@ -6,7 +6,6 @@ the same `output_dir` replaces everything.
 """
 
 import logging
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from wardlight.annotators import Annotator, offline_notes
 from wardlight.frames import constant_rows
 from wardlight.functions.risk import ScoreCard, interval_tier
 from wardlight.model.assessment import METRICS, holdout_metrics
-from wardlight.model.training import DEFAULT_BOOSTING, Boosting, ReadmissionModel, RuleFallback, Scorer, fit_with_holdout
+from wardlight.model.training import DEFAULT_BOOSTING, Boosting, RuleFallback, Scorer, fit_with_holdout
 from wardlight.operators.alerts import ALERT_COLUMNS, high_risk_alerts
 from wardlight.operators.annotation import annotated_alerts
 from wardlight.operators.audit import count_defects
@@ -45,7 +44,7 @@ def regenerate_alerts_job(
     records = clean(read_discharges(spark, data_dir))
 
     def raise_alerts() -> DataFrame:
-        scorer, _ = _scorer(records, boosting, presets.DEFAULT_SCORE, folder)
+        scorer, _ = _fit(records, boosting, presets.DEFAULT_SCORE)
         return _export(high_risk_alerts(with_tiers(scorer.score(records))), scorer, folder)
 
     alerts, *_ = run_together(
@@ -78,8 +77,7 @@ def build_alerts_job(
         defects = checkpoint(count_defects(raw))
         write_report(defects, f"{folder}/defect_counts", "Discharge defect counts")
         counts = defects.first()
-        scorer, report_metrics = _scorer(records, boosting, presets.FIRST_BUILD_SCORE, folder)
-        report_metrics()
+        scorer = _fit_and_evaluate(records, boosting, presets.FIRST_BUILD_SCORE, folder)
         alerts = high_risk_alerts(with_tiers(scorer.score(records)), presets.FIRST_BUILD_NOTE)
         return _export(alerts, scorer, folder, raw_rows=counts.total_rows, clean_rows=counts.clean_rows)
 
@@ -107,8 +105,7 @@ def notebook_alerts_job(
     """
     folder = output_folder(spark, output_dir)
     records = clean(read_discharges(spark, data_dir))
-    scorer, report_metrics = _scorer(records, boosting, presets.DEFAULT_SCORE, folder)
-    report_metrics()
+    scorer = _fit_and_evaluate(records, boosting, presets.DEFAULT_SCORE, folder)
     scored = with_tiers(scorer.score(records, decimals=None), interval_tier)
     return _export(high_risk_alerts(scored, presets.NOTEBOOK_NOTE), scorer, folder)
 
@@ -127,33 +124,34 @@ def language_model_alerts_job(
     """
     folder = output_folder(spark, output_dir)
     records = clean(read_discharges(spark, data_dir))
-    scorer, report_metrics = _scorer(records, boosting, presets.DEFAULT_SCORE, folder)
-    report_metrics()
+    scorer = _fit_and_evaluate(records, boosting, presets.DEFAULT_SCORE, folder)
     return _export(annotated_alerts(with_tiers(scorer.score(records)), annotator), scorer, folder)
 
 
-def _scorer(
-    records: DataFrame, boosting: Boosting | None, card: ScoreCard, folder: str
-) -> tuple[Scorer, Callable[[], None]]:
-    """What a job scores with, and the step that stores its metrics on the held-out records."""
-    scorer, split = fit_with_holdout(records, boosting, card) if boosting else (RuleFallback(card), None)
+def _fit(records: DataFrame, boosting: Boosting | None, card: ScoreCard) -> tuple[Scorer, DataFrame]:
+    return fit_with_holdout(records, boosting, card) if boosting else (RuleFallback(card), records)
 
-    def report_metrics() -> None:
-        if isinstance(scorer, ReadmissionModel):
-            metrics = checkpoint(holdout_metrics(scorer, split).select(*METRICS))
-            logger.info("Held-out metrics: %s", metrics.first().asDict())
-        else:
-            metrics = constant_rows(records.sparkSession, [dict.fromkeys(METRICS, F.lit(None).cast("double"))])
-        write_csv(metrics, f"{folder}/model_metrics")
 
-    return scorer, report_metrics
+def _fit_and_evaluate(records: DataFrame, boosting: Boosting | None, card: ScoreCard, folder: str) -> Scorer:
+    scorer, split = _fit(records, boosting, card)
+    if isinstance(scorer, RuleFallback):
+        metrics = dict.fromkeys(METRICS)
+    else:
+        metrics = holdout_metrics(scorer, split).select(*METRICS).first().asDict()
+    _report(records.sparkSession, folder, "model_metrics", metrics)
+    return scorer
 
 
 def _export(alerts: DataFrame, scorer: Scorer, folder: str, **counts: int) -> DataFrame:
     """Everything after the first write reads the stored alerts, so records are scored and annotated once."""
     stored = write_table(alerts, f"{folder}/alerts")
     write_csv(stored.select(*ALERT_COLUMNS), f"{folder}/alerts_csv")
-    summary = {"scored_by": "model" if isinstance(scorer, ReadmissionModel) else "rules", **counts, "alerts": stored.count()}
-    write_csv(constant_rows(alerts.sparkSession, [summary]), f"{folder}/run_summary")
-    logger.info("Exported alerts to %s: %s", folder, summary)
+    scored_by = "rules" if isinstance(scorer, RuleFallback) else "model"
+    _report(alerts.sparkSession, folder, "run_summary", {"scored_by": scored_by, **counts, "alerts": stored.count()})
     return stored
+
+
+def _report(spark: SparkSession, folder: str, name: str, figures: dict) -> None:
+    logger.info("%s: %s", name, figures)
+    as_text = {figure: F.lit(value).cast("string") for figure, value in figures.items()}
+    write_csv(constant_rows(spark, [as_text]), f"{folder}/{name}")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.frames import on_all_cores
 from wardlight.schema import DISCHARGE_COLUMNS
 from wardlight.sources import export_lines
 from wardlight.sources.csv_files import read_csv, write_csv
@@ -17,7 +18,7 @@ def csv_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = output_folder(spark, output_dir)
     accepted = F.col("reason").isNull()
-    with cached(export_lines.parse_lines(read_table(spark, data_dir, "export_lines"))) as parsed:
+    with cached(export_lines.parse_lines(_read_lines(spark, data_dir))) as parsed:
         typed = parsed.where(accepted).select("line_id", *DISCHARGE_COLUMNS)
         rejected = parsed.where(~accepted).select("line_id", "export_id", "line", "reason", "bad_columns")
         stored, _ = run_together(
@@ -30,13 +31,13 @@ def csv_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell data operations which export lines can't be loaded, and why."""
-    parsed = export_lines.parse_lines(read_table(spark, data_dir, "export_lines"))
+    parsed = export_lines.parse_lines(_read_lines(spark, data_dir))
     return parsed.where(F.col("reason").isNotNull()).select("line_id", "export_id", "reason", "bad_columns")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each export's column types as a reader without a schema would, to reveal exports that drift."""
-    return export_lines.infer_column_types(read_table(spark, data_dir, "export_lines"))
+    return export_lines.infer_column_types(_read_lines(spark, data_dir))
 
 
 def csv_export_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,3 +49,7 @@ def csv_export_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
     records = read_discharges(spark, data_dir).select("record_id", *DISCHARGE_COLUMNS)
     write_csv(records, path)
     return read_csv(spark, path, records.schema)
+
+
+def _read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "export_lines"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlight import messages
 from wardlight.annotators import Annotator, offline_notices
+from wardlight.frames import on_all_cores
 from wardlight.operators import feed_digest, feed_monitoring, feed_outcomes, routing
 from wardlight.operators.annotation import rewrite_blocked_notices
 from wardlight.operators.feed_gate import gate, gate_report
@@ -42,7 +43,7 @@ def daily_digest_job(
 
 def feed_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each file's text into rows by its own header, as the morning workflow reads it."""
-    files = feed_text.once_per_file(_read_files(spark, data_dir))
+    files = feed_text.once_per_file(read_table(spark, data_dir, "feed_files"))
     return feed_text.explode_lines(feed_text.split_files(files), "file_id")
 
 
@@ -99,7 +100,7 @@ def digest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_files")
+    return on_all_cores(read_table(spark, data_dir, "feed_files"))
 
 
 def _on(rows: DataFrame, run_date: datetime.date | None) -> DataFrame:
@@ -112,5 +113,5 @@ def _send(outgoing: DataFrame, folder: str, table: str) -> DataFrame:
     paths = {channel: f"{folder}/{channel}/{table}" for channel in routing.CHANNELS}
     with cached(outgoing):
         routed = routing.by_channel(outgoing)
-        run_together(spark, *[partial(replace_partitions, routed[name], path, "run_date") for name, path in paths.items()])
+        run_together(spark, *[partial(replace_partitions, routed[name], paths[name], "run_date") for name in paths])
     return reduce(DataFrame.union, [read_output(spark, path, outgoing.schema) for path in paths.values()])

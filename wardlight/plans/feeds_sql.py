@@ -2,7 +2,8 @@
 
 from wardlight.plans.shared_sql import COLUMN_LIST, COLUMNS, FEED, NUMBERS, for_each, morning_score, tier
 
-_NUMBER = r"CASE WHEN @ = '' THEN 0 WHEN regexp_full_match(@, '[+-]?(\d+\.?\d*|\.\d+)') THEN try_cast(@ AS DOUBLE) END AS @"
+_NUMBER = r"""CASE WHEN @ = '' THEN 0
+    WHEN regexp_full_match(@, '[+-]?(\d+\.?\d*|\.\d+)') THEN try_cast(@ AS DOUBLE) END AS @"""
 _YESTERDAY = "discharge_date = strftime(run_date - 1, '%Y-%m-%d')"
 _STAYS = f"""{FEED}, stays AS (
     SELECT *,

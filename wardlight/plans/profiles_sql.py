@@ -5,13 +5,14 @@ from itertools import combinations
 from wardlight.plans.shared_sql import COLUMN_LIST, COLUMNS, NUMBERS, TEXTS, for_each
 
 _FINITE = "(SELECT @::DOUBLE AS x FROM discharges WHERE isfinite(@::DOUBLE))"
+_WITHOUT_NAN = "(SELECT * REPLACE (nullif(total_bill_usd, 'NaN'::DOUBLE) AS total_bill_usd) FROM discharges)"
 
-COLUMN_COUNTS = "WITH known AS (SELECT * REPLACE (nullif(total_bill_usd, 'NaN'::DOUBLE) AS total_bill_usd) FROM discharges) " + for_each(
+COLUMN_COUNTS = for_each(
     COLUMNS,
-    """SELECT '@' AS column_name, count(*) AS total_rows, count(*) - count(@) AS null_count,
+    f"""SELECT '@' AS column_name, count(*) AS total_rows, count(*) - count(@) AS null_count,
         100e0 * null_count / nullif(total_rows, 0) AS null_pct, count(DISTINCT @) AS distinct_count,
         count(@) FILTER (WHERE copies = 1) AS single_count
-    FROM (SELECT @, count(*) OVER (PARTITION BY @) AS copies FROM known)""",
+    FROM (SELECT @, count(*) OVER (PARTITION BY @) AS copies FROM {_WITHOUT_NAN})""",
 )
 
 NUMERIC_STATS = for_each(

@@ -13,5 +13,7 @@ def build_session(app_name: str = "wardlight", master: str | None = None) -> Spa
         .config("spark.checkpoint.compress", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
+        # Recording the Python call site of every expression takes longer than most small jobs run.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -21,16 +21,16 @@ class AppendTable:
 
     spark: SparkSession
     path: str
-    schema: StructType
+    schema: str
     date_column: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        numbered = rows.select(*self.schema.names, F.lit(batch_id).alias("batch_id"))
+        numbered = rows.to(StructType.fromDDL(self.schema)).withColumn("batch_id", F.lit(batch_id))
         replace_partitions(numbered, self.path, self.date_column, "batch_id")
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The table or, with `before_batch`, what it held when that batch first started."""
-        rows = read_output(self.spark, self.path, _extended(self.schema, "batch_id bigint"))
+        rows = read_output(self.spark, self.path, StructType.fromDDL(f"{self.schema}, batch_id bigint"))
         return (rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)).drop("batch_id")
 
 
@@ -73,15 +73,16 @@ class KeyedTable:
 
     def _versions(self, before: int | None = None) -> dict[int, str]:
         """The folders of the newest complete snapshot and of the complete changes since, oldest first."""
-
-        def complete(kind: str) -> dict[int, str]:
-            markers = matching_paths(self.spark, f"{self.path}/{kind}/version=*/_SUCCESS")
-            folders = {int(folder.rpartition("=")[2]): folder for folder in (path.rpartition("/")[0] for path in markers)}
-            return {number: folder for number, folder in folders.items() if before is None or number < before}
-
-        snapshots = complete("snapshots")
-        newest = max(snapshots, default=0)
-        return {number: folder for number, folder in sorted((complete("changes") | snapshots).items()) if number >= newest}
+        markers = matching_paths(self.spark, f"{self.path}/*/version=*/_SUCCESS")
+        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        current = {}
+        for number, folder in sorted((int(folder.rpartition("=")[2]), folder) for folder in folders):
+            if before is not None and number >= before:
+                break
+            if folder.endswith(f"/snapshots/version={number}"):
+                current.clear()
+            current[number] = folder
+        return current
 
     def _merge(self, versions: dict[int, str]) -> DataFrame:
         if not versions:
@@ -91,7 +92,7 @@ class KeyedTable:
         if not later:
             return rows
         changes = (
-            self.spark.read.schema(_extended(self.schema, "withdrawn boolean, version bigint"))
+            self.spark.read.schema(StructType([*self.schema, *StructType.fromDDL("withdrawn boolean, version bigint")]))
             .option("basePath", f"{self.path}/changes")
             .parquet(*later)
         )
@@ -110,7 +111,3 @@ class KeyedTable:
 
     def _live(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("withdrawn")).select(*self.schema.names)
-
-
-def _extended(schema: StructType, more: str) -> StructType:
-    return StructType([*schema, *StructType.fromDDL(more)])

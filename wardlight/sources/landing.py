@@ -16,7 +16,7 @@ def read_as_feed_files(spark: SparkSession, path: str, facility_id: int, run_dat
     """One `feed_files` row per file. An empty file has one too, since data operations must hear of it."""
     files = _read_text(spark, path, whole_files=True)
     if empty := empty_files(spark, path):
-        rows = [{"value": "", "path": name, "modified": F.timestamp_millis(F.lit(time))} for name, time in empty.items()]
+        rows = [{"value": "", "path": name, "modified": F.timestamp_millis(F.lit(empty[name]))} for name in empty]
         files = files.unionByName(constant_rows(spark, rows))
     return files.select(
         F.xxhash64("path", "modified", F.lit(run_date)).alias("file_id"),

@@ -1,6 +1,6 @@
 """Reports: small summary tables, stored as CSV for programs and as a page for people."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from html import escape
 
 from pyspark.sql import DataFrame
@@ -33,7 +33,8 @@ def _html_table(table: DataFrame) -> str:
     if len(rows) > MAX_ROWS_PER_PAGE_TABLE:
         raise ValueError(f"A page holds summaries of up to {MAX_ROWS_PER_PAGE_TABLE} rows; store this as a table.")
 
-    def line(tag: str, values) -> str:
-        return "<tr>" + "".join(f"<{tag}>{'' if value is None else escape(str(value))}</{tag}>" for value in values) + "</tr>"
+    def line(tag: str, values: Iterable) -> str:
+        texts = ["" if value is None else escape(str(value)) for value in values]
+        return "<tr>" + "".join(f"<{tag}>{text}</{tag}>" for text in texts) + "</tr>"
 
     return "\n".join(["<table>", line("th", table.columns), *[line("td", row) for row in rows], "</table>"])

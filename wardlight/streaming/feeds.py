@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.frames import on_all_cores
 from wardlight.functions.numbers import parse_decimal
 from wardlight.model.features import NUMERIC_INPUTS
 from wardlight.model.training import Scorer
@@ -12,55 +13,64 @@ from wardlight.operators.feed_digest import digests
 from wardlight.operators.feed_gate import OK, accepted_rows, gate, gate_report, has_status
 from wardlight.operators.routing import CHANNELS, by_channel
 from wardlight.operators.scoring import with_tiers
-from wardlight.schema import PROBABILITY
+from wardlight.schema import DISCHARGE_COLUMNS, ddl
+from wardlight.sources.feed_text import once_per_file
 from wardlight.sources.incremental import AppendTable
-from wardlight.streaming.runner import drain_once_per_key
-from wardlight.workspace import cached, run_together
+from wardlight.streaming.runner import drain, not_yet_handled
+from wardlight.workspace import run_together
+
+_MESSAGES = "file_id bigint, facility_id bigint, run_date date, status string, channel string, message string"
+_CARE_ROWS = "file_id bigint, line_no int, run_date date, " + ddl(dict.fromkeys(DISCHARGE_COLUMNS, "string"))
+_FAILED_FILES = (
+    "file_id bigint, facility_id bigint, run_date date, status string, total_rows bigint, missing_patient_ids bigint, "
+    "missing_readmission bigint, sentinel_bills bigint, data_quality_issues array<string>"
+)
+_SCORED_ROWS = (
+    "file_id bigint, line_no int, run_date date, patient_id string, readmission_probability double, risk_tier string"
+)
 
 
 def send_digests(files: DataFrame, folder: str) -> DataFrame:
     """Append each file's digest or notice, once, to the table of its channel. Returns both channels."""
-    spark, schema = files.sparkSession, digests(gate(files)).schema
-    tables = {name: AppendTable(spark, f"{folder}/{name}", schema, "run_date") for name in CHANNELS}
+    spark = files.sparkSession
+    tables = {name: AppendTable(spark, f"{folder}/{name}", _MESSAGES, "run_date") for name in CHANNELS}
 
-    def send(new_files: DataFrame, batch_id: int) -> None:
-        with cached(digests(gate(new_files))) as outgoing:
-            run_together(spark, *[partial(tables[name].append, rows, batch_id) for name, rows in by_channel(outgoing).items()])
+    def send(batch: DataFrame, batch_id: int) -> None:
+        outgoing = digests(gate(on_all_cores(batch)))
+        with not_yet_handled(outgoing, ["file_id"], list(tables.values()), batch_id) as unsent:
+            routed = by_channel(unsent)
+            run_together(spark, *[partial(table.append, routed[name], batch_id) for name, table in tables.items()])
 
-    drain_once_per_key(files, folder, ["file_id"], list(tables.values()), send)
+    drain(files, folder, send)
     return reduce(DataFrame.union, [table.read() for table in tables.values()])
 
 
 def take_in(files: DataFrame, folder: str) -> DataFrame:
     """Append the rows of accepted files to `care_rows`, and what was wrong with the others to `failed_files`."""
-
-    def route(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-        gated = gate(files)
-        return accepted_rows(gated), gate_report(gated.where(~has_status(OK)), "facility_id", "run_date")
-
     spark = files.sparkSession
-    care, failed = (
-        AppendTable(spark, f"{folder}/{name}", rows.schema, "run_date")
-        for name, rows in zip(("care_rows", "failed_files"), route(files), strict=True)
-    )
-
-    def append(new_files: DataFrame, batch_id: int) -> None:
-        rows, failures = route(new_files)
-        run_together(spark, partial(care.append, rows, batch_id), partial(failed.append, failures, batch_id))
-
-    drain_once_per_key(files, folder, ["file_id"], [care, failed], append)
+    care = AppendTable(spark, f"{folder}/care_rows", _CARE_ROWS, "run_date")
+    failed = AppendTable(spark, f"{folder}/failed_files", _FAILED_FILES, "run_date")
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        gated = gate(once_per_file(batch)).drop("body", "header")
+        with not_yet_handled(gated, ["file_id"], [care, failed], batch_id) as new:
+            failures = gate_report(new.where(~has_status(OK)), "facility_id", "run_date")
+            run_together(
+                spark, partial(care.append, accepted_rows(new), batch_id), partial(failed.append, failures, batch_id)
+            )
+
+    drain(files, folder, route)
     return care.read()
 
 
 def score_rows(files: DataFrame, scorer: Scorer, folder: str) -> DataFrame:
     """Append the rows of accepted files, with probability and tier, to `scored_rows`."""
+    table = AppendTable(files.sparkSession, f"{folder}/scored_rows", _SCORED_ROWS, "run_date")
 
-    def scored(files: DataFrame) -> DataFrame:
-        typed = accepted_rows(gate(files)).withColumns({name: parse_decimal(F.col(name)) for name in NUMERIC_INPUTS})
-        return with_tiers(scorer.score(typed)).select(
-            "file_id", "line_no", "run_date", "patient_id", PROBABILITY, "risk_tier"
-        )
+    def score(batch: DataFrame, batch_id: int) -> None:
+        with not_yet_handled(once_per_file(batch), ["file_id"], [table], batch_id) as new:
+            rows = accepted_rows(gate(new)).withColumns({name: parse_decimal(F.col(name)) for name in NUMERIC_INPUTS})
+            table.append(with_tiers(scorer.score(rows)), batch_id)
 
-    table = AppendTable(files.sparkSession, f"{folder}/scored_rows", scored(files).schema, "run_date")
-    drain_once_per_key(files, folder, ["file_id"], [table], lambda new, batch_id: table.append(scored(new), batch_id))
+    drain(files, folder, score)
     return table.read()

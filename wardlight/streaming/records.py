@@ -16,7 +16,7 @@ from wardlight.operators.ordering import top_per_group
 from wardlight.operators.scoring import tier_counts
 from wardlight.schema import PROBABILITY
 from wardlight.sources.incremental import AppendTable, KeyedTable
-from wardlight.streaming.runner import drain, drain_once_per_key
+from wardlight.streaming.runner import drain, not_yet_handled
 from wardlight.workspace import checkpoint
 
 MONITOR_DAYS = 7
@@ -27,8 +27,13 @@ def raise_alerts_once(scored: DataFrame, folder: str) -> DataFrame:
     """Append High-risk alerts to `alerts`, unless an equal one was raised before."""
     key = ["facility_id", "patient_id", "discharge_date", PROBABILITY, "alert_priority"]
     alerts = scored.where(is_high_risk()).select(*key, discharge_month())
-    table = AppendTable(scored.sparkSession, f"{folder}/alerts", alerts.schema, "month_start")
-    drain_once_per_key(alerts, folder, key, [table], table.append)
+    table = AppendTable(scored.sparkSession, f"{folder}/alerts", alerts.schema.toDDL(), "month_start")
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        with not_yet_handled(batch.distinct(), key, [table], batch_id) as new:
+            table.append(new, batch_id)
+
+    drain(alerts, folder, append_new)
     return table.read().select(*key)
 
 
@@ -60,7 +65,9 @@ def register_patients(scored: DataFrame, folder: str) -> DataFrame:
     The table itself lets the most recent stay win, so the stream needs no second copy of it as state.
     """
     recency = ("discharge_date", "received_at", "record_id")
-    stays = scored.select("patient_id", "record_id", "facility_id", "discharge_date", PROBABILITY, "risk_tier", "received_at")
+    stays = scored.select(
+        "patient_id", "record_id", "facility_id", "discharge_date", "received_at", PROBABILITY, "risk_tier"
+    )
     table = KeyedTable(scored.sparkSession, f"{folder}/patient_register", stays.schema, ("patient_id",), recency)
 
     def register(batch: DataFrame, batch_id: int) -> None:

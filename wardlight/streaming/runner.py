@@ -31,29 +31,25 @@ def drain(stream: DataFrame, folder: str, handle: BatchHandler, output_mode: str
             query.stop()
 
 
-def drain_once_per_key(
-    stream: DataFrame, folder: str, key: Sequence[str], outputs: Sequence[AppendTable], handle: BatchHandler
-) -> None:
-    """Like `drain`, but `handle` gets one row per key, and none whose key an earlier batch wrote to `outputs`.
+@contextmanager
+def not_yet_handled(
+    rows: DataFrame, key: Sequence[str], outputs: Sequence[AppendTable], batch_id: int
+) -> Iterator[DataFrame]:
+    """The rows of a batch, computed once, whose key no earlier batch has written to any of the `outputs`.
 
     A repeat may come any time later, so state with a watermark can't catch it, and state without one would
-    grow for ever. The outputs already say what was handled. Repeats share their date, so only the dates of
-    the batch are read; and unlike a stateful operator, a batch merges repeats before it shuffles them.
+    grow for ever. The outputs already say what was handled, and since repeats share their date, only the
+    partitions of the batch's own dates are read.
     """
     date = F.col(outputs[0].date_column)
-
-    def handle_new(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.dropDuplicates(list(key))) as arrived:
-            fresh = arrived
-            if batch_id > 0:
-                dates = [row[0] for row in arrived.select(date).distinct().collect()]
-                for table in outputs:
-                    handled = table.read(before_batch=batch_id).where(date.isin(dates) | date.isNull())
-                    handled = handled.select(*key).distinct()
-                    fresh = fresh.join(handled, [fresh[name].eqNullSafe(handled[name]) for name in key], "left_anti")
-            handle(fresh, batch_id)
-
-    drain(stream, folder, handle_new)
+    with cached(rows) as fresh:
+        if batch_id > 0:
+            dates = [row[0] for row in rows.select(date).distinct().collect()]
+            for table in outputs:
+                handled = table.read(before_batch=batch_id).where(date.isin(dates) | date.isNull())
+                handled = handled.select(*key).distinct()
+                fresh = fresh.join(handled, [fresh[name].eqNullSafe(handled[name]) for name in key], "left_anti")
+        yield fresh
 
 
 @contextmanager

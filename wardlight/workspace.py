@@ -33,7 +33,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The caller's output folder or, without one, a new folder in the shared one."""
     if output_dir is not None:
         return str(output_dir).rstrip("/")
-    return f"{shared_folder(spark)}/wardlight-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/wardlight-output/{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_as_table(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: slower to start, and several times faster to scan again and again."""
-    return write_table(rows, output_folder(rows.sparkSession, None))
+    return write_table(rows, f"{shared_folder(rows.sparkSession)}/wardlight-scratch/{uuid.uuid4().hex}")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
