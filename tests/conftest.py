@@ -35,7 +35,7 @@ def as_if_large(spark, monkeypatch):
     """Make small inputs take the routes of large ones: many partitions, no broadcasts, and hot keys."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     monkeypatch.setattr("wardlight.operators.skew.BROADCAST_LIMIT_BYTES", 0)
-    monkeypatch.setattr("wardlight.operators.skew.MIN_LANE_ROWS", 100)
+    monkeypatch.setattr("wardlight.operators.skew.MIN_HOT_ROWS", 100)
     monkeypatch.setattr("wardlight.operators.ordering.ONE_TASK_ROWS", 0)
     for name, value in settings.items():
         spark.conf.set(name, value)

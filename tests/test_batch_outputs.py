@@ -78,7 +78,8 @@ def test_passing_and_quarantined_records_make_up_the_table(spark, awkward_dir, t
 
 def test_skipped_accepted_and_rejected_lines_make_up_the_export(spark, awkward_dir, tmp_path):
     accepted = [row.line_id for row in exports.csv_ingest_job(spark, awkward_dir, tmp_path).collect()]
-    rejected = dict(spark.read.parquet(str(tmp_path / "rejected_lines")).select("line_id", "line").collect())
+    quarantine = spark.read.parquet(str(tmp_path / "loaded_exports" / "outcome=rejected"))
+    rejected = dict(quarantine.select("line_id", "line").collect())
     data_lines = f"SELECT line_id, line FROM export_lines WHERE line NOT IN ('', '{HEADER}')"
     lines = dict(query(data_lines, awkward_dir).fetchall())
     assert sorted([*accepted, *rejected]) == sorted(lines)

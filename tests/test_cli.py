@@ -26,13 +26,23 @@ def test_a_raw_csv_file_becomes_alerts(spark, tmp_path, capsys, caplog):
     assert [(row["patient_id"], row["alert_priority"]) for row in read_csv_folder(tmp_path / "out" / "alerts_csv")] == [
         ("P0001", "URGENT")
     ]
-    assert "'alerts': 1" in caplog.text
+    assert "1 lines couldn't be loaded" in caplog.text and "'alerts': 1" in caplog.text
 
     run(f"csv_reject_report --data-dir {tmp_path}/data --save-as {tmp_path}/rejects")
     assert "[age]" in capsys.readouterr().out
     assert spark.read.parquet(f"{tmp_path}/rejects").count() == 1
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_that_span_lines_are_imported_whole(spark, tmp_path, caplog, line_end):
+    spanning = LINES[1].replace("Home", '"Home\nwith ""Ann"", a niece"')
+    (tmp_path / "raw.csv").write_text(line_end.join([HEADER, spanning, "too,short", LINES[2]]))
+    run(f"import_discharges --data-dir {tmp_path}/data --csv-path {tmp_path}/raw.csv --multi-line")
+    imported = spark.read.parquet(f"{tmp_path}/data/discharges.parquet").select("patient_id", "discharge_disposition")
+    assert imported.collect() == [("P0002", 'Home\nwith "Ann", a niece'), (None, "AMA")]
+    assert "1 lines couldn't be loaded" in caplog.text
+
+
 def test_pulled_files_become_one_message_each(spark, tmp_path):
     (tmp_path / "pulled").mkdir()
     (tmp_path / "pulled" / "good.csv").write_text("\n".join([HEADER, *LINES[:2]]))

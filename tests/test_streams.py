@@ -94,3 +94,10 @@ def test_a_half_written_version_is_not_read(spark, tmp_path):
     assert table.read().count() == 2
     table.upsert(spark.range(3))
     assert table.read().count() == 3
+
+
+def test_a_stream_keeps_its_settings_to_itself(spark, small_dir, tmp_path):
+    before = spark.conf.getAll
+    streams.stream_tier_counts(spark, small_dir, tmp_path)
+    assert spark.conf.getAll == before
+    assert "RocksDB" in (tmp_path / "tier_stream" / "stream_progress" / "offsets" / "0").read_text()

@@ -1,6 +1,7 @@
 """Joins and timelines that stay balanced when one key holds a large share of the rows."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,58 +14,58 @@ from wardlight.workspace import shuffle_partitions
 LANE = "_lane"
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-MIN_LANE_ROWS = 5_000
+MIN_HOT_ROWS = 10_000
 _LANES_PER_PARTITION = 16
 _PROBE_FRACTION = 0.01
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with too many rows for one task, by their hash, and the number of lanes that each is dealt over.
+    """The keys with too many rows for one task: their hashes, by the number of lanes that they are dealt over.
 
     Which keys are hot decides only how work is spread, never what is computed.
     """
 
     keys: StructType
-    lanes: dict[int, int]
+    by_lanes: dict[int, list[int]]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Estimate the heaviest keys, and give each enough lanes for a lane to be a small part of a partition.
+        """Estimate which keys would fill half a shuffle partition, of which there are at most two per partition.
 
-        Both the keys and their lanes are therefore bounded by a multiple of the shuffle partitions.
+        Each gets a power of two of lanes, enough for a lane to be a small part of a partition.
         """
-        slots = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        partitions = shuffle_partitions(rows.sparkSession)
         heaviest = dict(
             rows.select(F.xxhash64(*keys).alias("key"))
             .sample(_PROBE_FRACTION, seed=0)
             .rollup("key")
             .count()
             .orderBy(F.desc("count"))
-            .take(slots + 1)
+            .take(2 * partitions + 1)
         )
-        lane_size = max(heaviest.pop(None, 0) / slots, MIN_LANE_ROWS * _PROBE_FRACTION)
-        lanes = {key: math.ceil(count / lane_size) for key, count in heaviest.items() if count > lane_size}
-        return cls(rows.select(*keys).schema, lanes)
+        per_partition = heaviest.pop(None, 0) / partitions
+        by_lanes = defaultdict(list)
+        for key, count in heaviest.items():
+            if count > max(per_partition / 2, MIN_HOT_ROWS * _PROBE_FRACTION):
+                by_lanes[2 ** math.ceil(math.log2(_LANES_PER_PARTITION * count / per_partition))].append(key)
+        return cls(rows.select(*keys).schema, by_lanes)
 
-    def is_hot(self) -> Column:
-        return self._hash().isin(*self.lanes)
+    def __bool__(self) -> bool:
+        return bool(self.by_lanes)
+
+    def lanes(self) -> Column:
+        """The number of lanes of a row's key. Keys are cast, as equal numbers of two types hash differently."""
+        key = F.xxhash64(*[F.col(key.name).try_cast(key.dataType) for key in self.keys])
+        return F.coalesce(*[F.when(key.isin(hashes), lanes) for lanes, hashes in self.by_lanes.items()], F.lit(1))
 
     def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Give every row one lane. It depends on the row alone, so a task that runs again repeats it."""
-        return rows.withColumn(LANE, F.pmod(F.xxhash64(*spread_by), self._lane_count()).cast("int"))
+        return rows.withColumn(LANE, F.pmod(F.xxhash64(*spread_by), self.lanes()).cast("int"))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Put a copy of every row in each lane that its key has."""
-        return rows.withColumn(LANE, F.explode(F.sequence(F.lit(0), self._lane_count() - 1)))
-
-    def _hash(self) -> Column:
-        """Keys are cast to the types they were found with, as equal numbers of two types hash differently."""
-        return F.xxhash64(*[F.col(key.name).try_cast(key.dataType) for key in self.keys])
-
-    def _lane_count(self) -> Column:
-        counts = F.map_from_arrays(F.lit(list(self.lanes)), F.lit(list(self.lanes.values())))
-        return F.when(self.is_hot(), counts[self._hash()]).otherwise(1) if self.lanes else F.lit(1)
+        return rows.withColumn(LANE, F.explode(F.sequence(F.lit(0), self.lanes() - 1)))
 
 
 def spread_join(
@@ -81,7 +82,7 @@ def spread_join(
     If `rows` is costly to compute, hot keys can be looked for in a cheaper `probe` with the same keys.
     """
     hot = HotKeys.find(rows if probe is None else probe, keys)
-    if not hot.lanes:
+    if not hot:
         return rows.join(table, list(keys), how)
     return hot.deal(rows, spread_by).join(hot.copy(table), [*keys, LANE], how).drop(LANE)
 
@@ -108,9 +109,9 @@ def spread_timelines(events: DataFrame, context: DataFrame, key: str, spread_by:
     """
     hot = HotKeys.find(events, [key])
     dealt = hot.deal(events, spread_by)
-    if not hot.lanes:
+    if not hot:
         return dealt
-    return dealt.unionByName(hot.copy(context.where(hot.is_hot()).distinct()), allowMissingColumns=True)
+    return dealt.unionByName(hot.copy(context.where(hot.lanes() > 1).distinct()), allowMissingColumns=True)
 
 
 def size_in_bytes(table: DataFrame) -> int:

@@ -8,25 +8,21 @@ from wardlight.schema import DISCHARGE_COLUMNS
 from wardlight.sources import export_lines
 from wardlight.sources.csv_files import read_csv, write_csv
 from wardlight.sources.tables import read_discharges, read_table, write_table
-from wardlight.workspace import cached, output_folder, run_together
+from wardlight.workspace import output_folder
 
 
 def csv_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load export lines into a typed table, reading null words as null and setting unreadable lines aside.
 
-    Stores `typed_discharges`, and `rejected_lines` with their text and the reason.
+    One pass stores both under `loaded_exports`: the typed table as `outcome=accepted`, and the quarantined
+    lines, with their text and the reason, as `outcome=rejected`.
     """
-    folder = output_folder(spark, output_dir)
-    accepted = F.col("reason").isNull()
-    with cached(export_lines.parse_lines(_read_lines(spark, data_dir))) as parsed:
-        typed = parsed.where(accepted).select("line_id", *DISCHARGE_COLUMNS)
-        rejected = parsed.where(~accepted).select("line_id", "export_id", "line", "reason", "bad_columns")
-        stored, _ = run_together(
-            spark,
-            lambda: write_table(typed, f"{folder}/typed_discharges"),
-            lambda: write_table(rejected, f"{folder}/rejected_lines"),
-        )
-    return stored
+    rejected = F.col("reason").isNotNull()
+    parsed = export_lines.parse_lines(_read_lines(spark, data_dir)).withColumns(
+        {"line": F.when(rejected, F.col("line")), "outcome": F.when(rejected, "rejected").otherwise("accepted")}
+    )
+    stored = write_table(parsed, f"{output_folder(spark, output_dir)}/loaded_exports", "outcome")
+    return stored.where(F.col("outcome") == "accepted").select("line_id", *DISCHARGE_COLUMNS)
 
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from wardlight.operators.annotation import rewrite_blocked_notices
 from wardlight.operators.feed_gate import gate, gate_report
 from wardlight.sources import feed_text
 from wardlight.sources.tables import read_output, read_table, replace_partitions, write_table
-from wardlight.workspace import cached, output_folder, run_together
+from wardlight.workspace import checkpoint, output_folder, run_together
 
 
 def daily_gate_job(
@@ -111,7 +111,6 @@ def _send(outgoing: DataFrame, folder: str, table: str) -> DataFrame:
     """Store each channel's messages by run date. A rerun replaces its own dates, so nothing is there twice."""
     spark = outgoing.sparkSession
     paths = {channel: f"{folder}/{channel}/{table}" for channel in routing.CHANNELS}
-    with cached(outgoing):
-        routed = routing.by_channel(outgoing)
-        run_together(spark, *[partial(replace_partitions, routed[name], paths[name], "run_date") for name in paths])
+    routed = routing.by_channel(checkpoint(outgoing))
+    run_together(spark, *[partial(replace_partitions, routed[name], paths[name], "run_date") for name in paths])
     return reduce(DataFrame.union, [read_output(spark, path, outgoing.schema) for path in paths.values()])

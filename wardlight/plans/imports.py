@@ -1,8 +1,9 @@
 """Building the input tables from plain CSV files, for sites that have no loader of their own."""
 
 import datetime
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.schema import TABLE_TYPES
@@ -10,21 +11,30 @@ from wardlight.sources import landing
 from wardlight.sources.export_lines import parse_lines
 from wardlight.sources.tables import read_discharges, read_output, read_table, table_path
 
+logger = logging.getLogger(__name__)
 
-def import_discharges(spark: SparkSession, data_dir: str, csv_path: str, facility_id: int = 1) -> DataFrame:
-    """Create `discharges` from CSV files with the twelve discharge columns. An existing table is an error.
 
-    The lines are kept as `export_lines`, so `csv_reject_report` tells which of them couldn't be loaded.
+def import_discharges(
+    spark: SparkSession, data_dir: str, csv_path: str, facility_id: int = 1, multi_line: bool = False
+) -> DataFrame:
+    """Create `discharges` from CSV files with the twelve discharge columns in order. It must not exist yet.
+
+    Set `multi_line` if quoted fields may hold line feeds. The text is kept as `export_lines`, so
+    `csv_reject_report` tells which records couldn't be loaded.
     """
-    lines = landing.read_as_export_lines(spark, csv_path)
+    lines = landing.read_as_export_lines(spark, csv_path, multi_line)
     lines.write.parquet(table_path(data_dir, "export_lines"))
+    parsed = parse_lines(read_output(spark, table_path(data_dir, "export_lines"), lines.schema))
+    counts = Observation()
     (
-        parse_lines(read_output(spark, table_path(data_dir, "export_lines"), lines.schema))
+        parsed.observe(counts, F.count("reason").alias("rejected"))
         .where(F.col("reason").isNull())
         .withColumns({"record_id": F.col("line_id"), "facility_id": F.lit(facility_id).cast("long")})
         .select(*TABLE_TYPES["discharges"])
         .write.parquet(table_path(data_dir, "discharges"))
     )
+    if counts.get["rejected"]:
+        logger.warning("%d lines couldn't be loaded; csv_reject_report lists them.", counts.get["rejected"])
     return read_discharges(spark, data_dir)
 
 

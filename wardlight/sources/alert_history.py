@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlight.sources.tables import read_output
-from wardlight.workspace import cached
+from wardlight.workspace import checkpoint
 
 _SCHEMA = (
     "record_id bigint, facility_id bigint, patient_id string, discharge_date date, "
@@ -31,17 +31,16 @@ class AlertHistory:
         """Append the alerts that aren't stored yet, so a repeated, overlapping or resumed load is harmless."""
         stored = self._read()
         month = F.col("month_start")
-        dated = alerts.withColumn("month_start", F.trunc("discharge_date", "month")).select(*stored.columns)
-        with cached(dated) as arrived:
-            months = [row.month_start for row in arrived.select(month).distinct().collect()]
-            (
-                arrived.join(stored.where(month.isin(months) | month.isNull()), "record_id", "left_anti")
-                .hint("rebalance", "discharge_date")
-                .sortWithinPartitions("month_start", "discharge_date")
-                .write.mode("append")
-                .partitionBy("month_start")
-                .parquet(self.path)
-            )
+        dated = checkpoint(alerts.withColumn("month_start", F.trunc("discharge_date", "month")).select(*stored.columns))
+        months = [row.month_start for row in dated.select(month).distinct().collect()]
+        (
+            dated.join(stored.where(month.isin(months) | month.isNull()), "record_id", "left_anti")
+            .hint("rebalance", "discharge_date")
+            .sortWithinPartitions("month_start", "discharge_date")
+            .write.mode("append")
+            .partitionBy("month_start")
+            .parquet(self.path)
+        )
 
     def read(self) -> DataFrame:
         """All stored alerts."""

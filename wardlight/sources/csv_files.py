@@ -1,13 +1,17 @@
 """CSV folders with a header, RFC 4180 quoting and ISO dates, which load back without loss."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlight.schema import ddl
+
 # Spark's own defaults escape with backslashes and trim fields when writing.
 _FILE_FORMAT = {
     "header": "true",
     "encoding": "UTF-8",
-    "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "quote": '"',
     "escape": '"',
@@ -21,13 +25,28 @@ _RECORDS_PER_FILE = 1_000_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at `path`. Files are numbered in row order; null and empty text are empty fields."""
-    rows.write.mode("overwrite").options(**_FILE_FORMAT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
+    (
+        rows.write.mode("overwrite")
+        .options(**_FILE_FORMAT, lineSep="\n", emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE)
+        .csv(path)
+    )
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` wrote. A wrong header or an unreadable field is an error, not a null."""
     return (
         spark.read.schema(schema)
-        .options(**_FILE_FORMAT, multiLine="true", enforceSchema="false", mode="FAILFAST")
+        .options(**_FILE_FORMAT, lineSep="\n", multiLine="true", enforceSchema="false", mode="FAILFAST")
+        .csv(path)
+    )
+
+
+def read_records_as_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """One `value` of CSV text per record, however many lines it spans. A broken record stays as it was."""
+    records = (
+        spark.read.schema(ddl(dict.fromkeys([*columns, "broken"], "string")))
+        .options(**_FILE_FORMAT, multiLine="true", columnNameOfCorruptRecord="broken")
         .csv(path)
     )
+    quoted = [F.format_string('"%s"', F.replace(F.concat_ws("", name), F.lit('"'), F.lit('""'))) for name in columns]
+    return records.select(F.coalesce("broken", F.concat_ws(",", *quoted)).alias("value"))

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.frames import constant_rows
+from wardlight.schema import DISCHARGE_COLUMNS
+from wardlight.sources.csv_files import read_records_as_text
 from wardlight.sources.files import empty_files
 
 
 def read_as_feed_files(spark: SparkSession, path: str, facility_id: int, run_date: datetime.date) -> DataFrame:
     """One `feed_files` row per file. An empty file has one too, since data operations must hear of it."""
-    files = _read_text(spark, path, whole_files=True)
+    files = _with_origin(spark.read.text(path, wholetext=True))
     if empty := empty_files(spark, path):
         rows = [{"value": "", "path": name, "modified": F.timestamp_millis(F.lit(empty[name]))} for name in empty]
         files = files.unionByName(constant_rows(spark, rows))
@@ -27,9 +29,13 @@ def read_as_feed_files(spark: SparkSession, path: str, facility_id: int, run_dat
     )
 
 
-def read_as_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One `export_lines` row per line, with the file's time as `received_at`. Large files are read in parallel."""
-    return _read_text(spark, path, whole_files=False).select(
+def read_as_export_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """One `export_lines` row per record, with the file's time as `received_at`.
+
+    With `multi_line`, quoted fields may hold line feeds; but then a large file can't be split between tasks.
+    """
+    records = read_records_as_text(spark, path, DISCHARGE_COLUMNS) if multi_line else spark.read.text(path)
+    return _with_origin(records).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.xxhash64("path", "modified").alias("export_id"),
         F.col("value").alias("line"),
@@ -37,7 +43,7 @@ def read_as_export_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _read_text(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
-    return spark.read.text(path, wholetext=whole_files).select(
+def _with_origin(texts: DataFrame) -> DataFrame:
+    return texts.select(
         "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified")
     )

@@ -7,6 +7,9 @@ from wardlight.frames import no_rows
 from wardlight.schema import TABLE_TYPES, ddl
 from wardlight.sources.files import matching_paths
 
+# A backlog is worked off in batches of this size, which bounds what a stream caches and has to repeat.
+_BYTES_PER_BATCH = 256 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies. It may be one Parquet file or a folder of them."""
@@ -25,9 +28,8 @@ def read_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the Parquet files that arrive in it, with its declared schema."""
-    reader = spark.readStream.schema(ddl(TABLE_TYPES[name]))
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+    reader = spark.readStream.schema(ddl(TABLE_TYPES[name])).options(**limit)
     # A stream source takes a single file only through a pattern; this one matches just the table.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
@@ -39,9 +41,9 @@ def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at `path` and return what is now stored, so that nothing is computed twice."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return read_output(rows.sparkSession, path, rows.schema)
 
 

@@ -91,6 +91,7 @@ def release_corrected(corrections: DataFrame, records: DataFrame, folder: str) -
 
 
 def _keep_current(aggregate: DataFrame, folder: str, name: str, *key: str) -> DataFrame:
+    """Store an aggregate by day, or by hospital and day, whose state therefore stays small."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/{name}", aggregate.schema, key)
-    drain(aggregate, folder, table.upsert, "update")
+    drain(aggregate, folder, table.upsert, "update", state_stores=16)
     return table.read()

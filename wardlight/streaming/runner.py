@@ -1,23 +1,41 @@
 """Running a stream over whatever has arrived, and skipping deliveries that were already handled."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.sources.incremental import AppendTable
-from wardlight.workspace import cached
+from wardlight.workspace import cached, shuffle_partitions
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Settings for a stream whose session hasn't made its own choice.
+_STREAM_DEFAULTS = {
+    # One state entry per corrected record would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Otherwise a small cached batch is spread over all shuffle partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
-def drain(stream: DataFrame, folder: str, handle: BatchHandler, output_mode: str = "append") -> None:
-    """Process everything that has arrived since the last run with this `folder`, then stop."""
-    with _state_off_heap(stream.sparkSession):
+def drain(
+    stream: DataFrame, folder: str, handle: BatchHandler, output_mode: str = "append", state_stores: int | None = None
+) -> None:
+    """Process everything that has arrived since the last run with this `folder`, then stop.
+
+    Every shuffle partition has a state store to commit in every batch; `state_stores` limits their number
+    for a stream whose state is small.
+    """
+    spark = stream.sparkSession
+    settings = {name: spark.conf.get(name, default) for name, default in _STREAM_DEFAULTS.items()}
+    if state_stores is not None:
+        settings["spark.sql.shuffle.partitions"] = str(min(state_stores, shuffle_partitions(spark)))
+    # A stream copies the session's settings when it starts.
+    with _session_settings(spark, settings):
         query = (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(handle)
@@ -25,10 +43,10 @@ def drain(stream: DataFrame, folder: str, handle: BatchHandler, output_mode: str
             .trigger(availableNow=True)
             .start()
         )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 @contextmanager
@@ -53,13 +71,15 @@ def not_yet_handled(
 
 
 @contextmanager
-def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Keep state in RocksDB, since one entry per corrected record outgrows the heap, unless the session has chosen."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
