@@ -25,7 +25,7 @@ ODD_VALUES = {
     "age": [None, -1, 0, 999, LARGEST_INT],
     "department": [None, "", "cardiology", "Oncology ", "Orthopédie", "Orthope\u0301die", *SORT_TRAP, "ÉTAGE", "étage"],
     "admit_date": [None, datetime.date(1970, 1, 1), datetime.date(2030, 1, 1)],
-    "discharge_date": [None, datetime.date(2021, 2, 28)],
+    "discharge_date": [None, datetime.date(2021, 2, 28), datetime.date(1, 2, 1)],
     "length_of_stay": [None, -1, 0, 365, LARGEST_INT, -LARGEST_INT],
     "discharge_disposition": [None, "", "ama", "NA", 'Home, "family" \\', "Home\nwith son\u2003", "a\r\nb\r"]
     + ['"', "#1", "x" * 5000],

@@ -34,6 +34,15 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
+def on_dates_of(rows: DataFrame, date_column: str) -> Column:
+    """A filter for the dates that occur in `rows`, and for no date, which prunes another table's partitions.
+
+    Only distinct day numbers are collected, so their count is bounded by the calendar.
+    """
+    day = F.unix_date(date_column)
+    return day.isin([row[0] for row in rows.select(day).distinct().collect()]) | day.isNull()
+
+
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters and lambdas only refer to.
 

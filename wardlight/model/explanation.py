@@ -11,9 +11,10 @@ from wardlight.model.training import Scorer
 from wardlight.operators.evaluation import count_outcomes, roc_auc
 from wardlight.operators.sampling import SEED, random_draw
 from wardlight.schema import LABEL, PROBABILITY
+from wardlight.workspace import shuffle_partitions
 
 _UNCHANGED = "unchanged"
-_RECORDS_PER_CIRCLE = 50_000
+_RECORDS_PER_CIRCLE = 5_000
 
 
 def permutation_importance(scorer: Scorer, records: DataFrame, seed: int = SEED) -> DataFrame:
@@ -23,9 +24,14 @@ def permutation_importance(scorer: Scorer, records: DataFrame, seed: int = SEED)
     That is a true permutation, and it needs neither a global order nor a join.
     """
     circles = max(math.ceil(records.count() / _RECORDS_PER_CIRCLE), 1)
-    circle = Window.partitionBy(F.pmod(random_draw("circle", seed), F.lit(circles))).orderBy(random_draw("seat", seed))
+    seats = Window.partitionBy("circle").orderBy(random_draw("seat", seed))
     inputs = F.struct(*INPUTS)
-    seated = records.withColumn("neighbour", F.coalesce(F.lead(inputs).over(circle), F.first(inputs).over(circle)))
+    # The rows are narrow but each is scored eight times, so their partitions mustn't be merged by size.
+    seated = (
+        records.withColumn("circle", F.pmod(random_draw("circle", seed), F.lit(circles)))
+        .repartition(shuffle_partitions(records.sparkSession), "circle")
+        .withColumn("neighbour", F.coalesce(F.lead(inputs).over(seats), F.first(inputs).over(seats)))
+    )
     shuffled = _each_input_replaced({name: F.col("neighbour")[name] for name in INPUTS})
     variants = seated.select(LABEL, as_rows([_variant(_UNCHANGED), *shuffled]))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlight.frames import on_dates_of
 from wardlight.sources.tables import read_output
 from wardlight.workspace import checkpoint
 
@@ -30,11 +31,9 @@ class AlertHistory:
     def add(self, alerts: DataFrame) -> None:
         """Append the alerts that aren't stored yet, so a repeated, overlapping or resumed load is harmless."""
         stored = self._read()
-        month = F.col("month_start")
         dated = checkpoint(alerts.withColumn("month_start", F.trunc("discharge_date", "month")).select(*stored.columns))
-        months = [row.month_start for row in dated.select(month).distinct().collect()]
         (
-            dated.join(stored.where(month.isin(months) | month.isNull()), "record_id", "left_anti")
+            dated.join(stored.where(on_dates_of(dated, "month_start")), "record_id", "left_anti")
             .hint("rebalance", "discharge_date")
             .sortWithinPartitions("month_start", "discharge_date")
             .write.mode("append")

@@ -4,8 +4,8 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wardlight.frames import on_dates_of
 from wardlight.sources.incremental import AppendTable
 from wardlight.workspace import cached, shuffle_partitions
 
@@ -59,13 +59,11 @@ def not_yet_handled(
     grow for ever. The outputs already say what was handled, and since repeats share their date, only the
     partitions of the batch's own dates are read.
     """
-    date = F.col(outputs[0].date_column)
     with cached(rows) as fresh:
         if batch_id > 0:
-            dates = [row[0] for row in rows.select(date).distinct().collect()]
+            same_dates = on_dates_of(rows, outputs[0].date_column)
             for table in outputs:
-                handled = table.read(before_batch=batch_id).where(date.isin(dates) | date.isNull())
-                handled = handled.select(*key).distinct()
+                handled = table.read(before_batch=batch_id).where(same_dates).select(*key).distinct()
                 fresh = fresh.join(handled, [fresh[name].eqNullSafe(handled[name]) for name in key], "left_anti")
         yield fresh
 
