@@ -50,6 +50,7 @@ EXPECTED = {
     profiles.profile_text_columns: profiles_sql.TEXT_STATS,
     profiles.profile_correlations: profiles_sql.CORRELATIONS,
     profiles.profile_category_association: profiles_sql.CATEGORY_ASSOCIATIONS,
+    profiles.profile_interactions: profiles_sql.INTERACTIONS,
     profiles.profile_duplicate_rows: profiles_sql.DUPLICATE_ROWS,
     profiles.profile_missing_patterns: profiles_sql.MISSING_PATTERNS,
     scores.risk_scores: scores_sql.RISK_SCORES,

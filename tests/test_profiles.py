@@ -4,8 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.support import assert_matches_sql, deliver, query, stays
-from wardlight.operators.associations import interactions
+from tests.support import deliver, query, stays
 from wardlight.plans import profiles, profiles_sql
 from wardlight.plans.shared_sql import TEXTS, for_each
 from wardlight.sources.tables import read_discharges
@@ -66,16 +65,6 @@ def test_patient_totals_count_a_returning_patient_once(spark, data_dir):
         assert abs(estimates[network, month].patient_estimate - patients) <= max(2, 0.05 * patients)
 
 
-def test_interactions_count_each_pair_on_a_grid(spark, small_dir):
-    grid = interactions(read_discharges(spark, small_dir), ["age", "readmission_30d"], bins=4)
-    expected = """SELECT 'age' AS column_a, 'readmission_30d' AS column_b, bin_a, bin_b, count(*) AS records
-        FROM (SELECT *, least(3, (age - min(age) OVER ()) * 4 // (max(age) OVER () - min(age) OVER ())) AS bin_a,
-                least(3, (label - min(label) OVER ()) * 4 // (max(label) OVER () - min(label) OVER ())) AS bin_b
-              FROM (SELECT age, readmission_30d AS label FROM discharges))
-        WHERE age IS NOT NULL AND label IS NOT NULL GROUP BY ALL"""
-    assert_matches_sql(grid, expected, small_dir)
-
-
 def test_the_report_has_every_section_and_warns_of_what_stands_out(spark, tmp_path):
     varied = [{"age": 30 + number, "num_medications": number, "patient_id": f"P{number}"} for number in range(20)]
     rows = stays(*varied, varied[0], {"patient_id": None, "department": "<b>ward</b>", "total_bill_usd": -9999.0})

@@ -1,5 +1,7 @@
 """Streams give the same tables for any batch boundaries, and survive a stop at the worst moment."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -51,6 +53,13 @@ def test_a_stream_that_stops_after_writing_resumes_without_loss_or_repeats(spark
     assert set((tmp_path / "out").rglob("*.parquet")) == written
 
 
+@pytest.mark.parametrize("job", [streams.stream_tier_counts, streams.stream_patient_latest_risk])
+def test_a_stream_carries_on_through_a_snapshot(spark, awkward_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("wardlight.streaming.records.KeyedTable", partial(KeyedTable, snapshot_every=2))
+    assert_matches_sql(job(spark, awkward_dir, tmp_path, files_per_batch=1), STREAMS[job][1], awkward_dir)
+    assert len(list(tmp_path.glob("*/*/snapshots/version=*"))) == 2
+
+
 def test_each_failed_file_is_reported_once(spark, awkward_dir, tmp_path):
     streams.stream_feed_intake(spark, awkward_dir, tmp_path, files_per_batch=1)
     expected = query(f"FROM ({feeds_sql.GATE_REPORT}) WHERE status <> 'OK'", awkward_dir)

@@ -6,6 +6,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from fractions import Fraction
+from textwrap import shorten
 
 from pyspark.sql import DataFrame
 
@@ -110,5 +111,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     else:
         parse = next(parse for kind, parse in _PARSERS.items() if parameter.annotation in (kind, kind | None))
         required = parameter.default is parameter.empty
-        about = None if required or parameter.default is None else f"default: {parameter.default}"
+        about = None if required or parameter.default is None else shorten(f"default: {parameter.default}", 60)
         command.add_argument(flag, type=parse, required=required, help=about)

@@ -10,9 +10,7 @@ from pyspark.sql.types import StructType
 
 def as_rows(rows: Sequence[Mapping[str, Any]]) -> Column:
     """A generator with one output row per mapping; its values are columns or constants."""
-    return F.inline(
-        F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows])
-    )
+    return F.inline(F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]))
 
 
 def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]]) -> DataFrame:
@@ -56,7 +54,10 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def with_every_key(report: DataFrame, keys: Sequence[Mapping[str, Any]], counts: Sequence[str] = ()) -> DataFrame:
-    """Give a report with one row per fixed key the rows it lacks: `counts` are 0 there, the rest null."""
+    """Give a report the rows that it lacks for some fixed keys: `counts` are 0 there, and the rest null.
+
+    The report must have at most one row per key, which bounds the broadcast.
+    """
     wanted = constant_rows(report.sparkSession, keys)
     complete = wanted.join(F.broadcast(report), wanted.columns, "left")
     return complete.fillna(0, list(counts)) if counts else complete

@@ -11,14 +11,9 @@ DIGEST_REASON = (
     "Patient is High risk mainly due to prior admissions ({prev_admissions_12m}) "
     "and length of stay ({length_of_stay} days)"
 )
-DIGEST = (
-    "Daily readmission summary (previous-day discharges)\n"
-    "High: {high}\n"
-    "Medium: {medium}\n"
-    "Low: {low}\n"
-    "URGENT count: {urgent}\n"
-    "{urgent_lines}"
-)
+DIGEST_TITLE = "Daily readmission summary (previous-day discharges)"
+FIRST_BUILD_DIGEST_TITLE = "Daily readmission risk digest:"
+DIGEST = "{title}\nHigh: {high}\nMedium: {medium}\nLow: {low}\nURGENT count: {urgent}\n{urgent_lines}"
 PATIENT_ALERT = (
     "*URGENT Patient Alert*\n"
     "• Patient: {patient_id}\n"
@@ -48,12 +43,7 @@ FALLBACK_NOTICE = "Data feed blocked. Please investigate source quality issues b
 
 # Prompts for a language model.
 REWRITE_PROMPT = DIGEST_BLOCKED + " Rewrite into 2 plain-language sentences for clinical ops."
-NOTE_PROMPT = (
-    "You are a hospital care coordinator. Write exactly 3 sentences in a clinical, non-alarmist tone. "
-    "Sentence 1: state that the patient is High risk and name the top two contributing factors based on "
-    "the provided fields. Sentence 2: recommend one specific follow-up action a care coordinator can "
-    "execute immediately. Sentence 3: include a clear timeframe and coordination detail.\n"
-    "\n"
+_PATIENT_FIELDS = (
     "patient_id: {patient_id}\n"
     "age: {age}\n"
     "department: {department}\n"
@@ -62,3 +52,15 @@ NOTE_PROMPT = (
     "num_medications: {num_medications}\n"
     "discharge_disposition: {discharge_disposition}"
 )
+NOTE_PROMPT = (
+    "You are a hospital care coordinator. Write exactly 3 sentences in a clinical, non-alarmist tone. "
+    "Sentence 1: state that the patient is High risk and name the top two contributing factors based on "
+    "the provided fields. Sentence 2: recommend one specific follow-up action a care coordinator can "
+    "execute immediately. Sentence 3: include a clear timeframe and coordination detail.\n\n"
+) + _PATIENT_FIELDS
+NOTEBOOK_PROMPT = (
+    "You are a clinical care coordinator. Write exactly 3 sentences in a clinical but non-alarmist tone. "
+    "Sentence 1: state this patient is High risk and include the top two likely contributing factors based "
+    "on provided fields. Sentence 2: recommend one specific follow-up action that can be executed "
+    "immediately. Sentence 3: reinforce timeframe and coordination details.\n\n"
+) + _PATIENT_FIELDS

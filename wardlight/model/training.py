@@ -25,7 +25,7 @@ from wardlight.workspace import checkpoint
 logger = logging.getLogger(__name__)
 
 # Boosting runs three Spark jobs per tree, so tasks should be neither trivial nor too large to cache.
-_FEWEST_PATTERNS_PER_TASK = 10_000
+_FEWEST_PATTERNS_PER_TASK = 20_000
 _MOST_PATTERNS_PER_TASK = 1_000_000
 
 
@@ -109,8 +109,7 @@ def fit(training: DataFrame, boosting: Boosting = DEFAULT_BOOSTING, fallback: Sc
         return RuleFallback(fallback)
 
     tasks = _training_tasks(training.sparkSession, sum(patterns_by_outcome.values()))
-    # Boosting pairs rows with their residuals by position, so a partition that is lost and computed
-    # again has to come back in the same order.
+    # Boosting pairs rows with their residuals by position, so a lost partition must come back in the same order.
     ordered = patterns.repartition(tasks, *CODE_COLUMNS).sortWithinPartitions(*CODE_COLUMNS, LABEL)
     trees = GBTClassifier(
         featuresCol="_features",
@@ -122,7 +121,7 @@ def fit(training: DataFrame, boosting: Boosting = DEFAULT_BOOSTING, fallback: Sc
         maxBins=CODES_PER_INPUT,
         stepSize=boosting.learning_rate,
         seed=boosting.seed,
-    ).fit(ordered.select(_feature_vector(), LABEL, "count"))
+    ).fit(checkpoint(ordered.select(_feature_vector(), LABEL, "count")))
     return ReadmissionModel(encoding, trees.setRawPredictionCol("_margins").setProbabilityCol("_probabilities"))
 
 

@@ -32,7 +32,7 @@ def previous_day_scores(gated: DataFrame, card: ScoreCard = MORNING_SCORE) -> Da
     )
 
 
-def digests(gated: DataFrame, card: ScoreCard = MORNING_SCORE) -> DataFrame:
+def digests(gated: DataFrame, card: ScoreCard = MORNING_SCORE, title: str = messages.DIGEST_TITLE) -> DataFrame:
     """One message per distinct file: a risk digest for the care team, or a notice for data operations."""
 
     def count(tier: str) -> Column:
@@ -49,6 +49,7 @@ def digests(gated: DataFrame, card: ScoreCard = MORNING_SCORE) -> DataFrame:
     )
     digest = fill(
         messages.DIGEST,
+        title=F.lit(title),
         high=count("High"),
         medium=count("Medium"),
         low=count("Low"),

@@ -27,8 +27,10 @@ _SAMPLED_PER_SLICE = 200
 def with_row_index(rows: DataFrame, order_by: Order, name: str = "row_index") -> DataFrame:
     """Sort the rows and number them from 0 without gaps. `order_by` must leave no ties."""
     sliced = _sorted_slices(rows, order_by)
+    # One count per shuffle partition.
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    # As JSON, the array is a single literal however many slices there are.
     start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col("_slice")]
     return sliced.select(*rows.columns, (start + F.col("_place")).alias(name))
 
@@ -73,7 +75,8 @@ def with_running_totals(
 
     keys = ["_slice", *group_by]
     per_slice = sliced.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in amounts])
-    carried = with_window_totals(per_slice, group_by, ["_slice"], amounts).where(needed).select(
+    needed_slices = with_window_totals(per_slice, group_by, ["_slice"], amounts).where(needed)
+    carried = needed_slices.select(
         *keys,
         *[f"total_{name}" for name in amounts],
         *[(F.col(f"running_{name}") - F.col(name)).alias(f"_before_{name}") for name in amounts],
@@ -99,7 +102,7 @@ def with_window_totals(rows: DataFrame, group_by: Sequence[str], order_by: Order
 def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: Order, count: int) -> DataFrame:
     """Each group's first `count` rows with their `place` from 1.
 
-    Spark applies such a limit in every task before the shuffle, so a large group never meets in one task.
+    Spark applies a limit of up to 1000 in every task before the shuffle, so a large group never meets in one task.
     """
     place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
     return rows.withColumn("place", place).where(F.col("place") <= count)

@@ -1,6 +1,6 @@
 """The explorative report on raw discharges: every profile, and warnings about what stands out in them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,8 @@ from wardlight.frames import as_rows, constant_rows
 from wardlight.functions.defects import sentinel_bill
 from wardlight.operators import associations, profiling
 from wardlight.operators.audit import count_defects
-from wardlight.schema import DISCHARGE_COLUMNS, DISCHARGE_TYPES, LABEL, NUMERIC_COLUMNS, TEXT_COLUMNS
+from wardlight.schema import DATE_COLUMNS, DISCHARGE_COLUMNS, DISCHARGE_TYPES, LABEL, NUMERIC_COLUMNS, TEXT_COLUMNS
+from wardlight.workspace import checkpoint, run_together
 
 CATEGORICAL_COLUMNS = ("department", "discharge_disposition", "insurance_type", LABEL)
 
@@ -44,27 +45,37 @@ def missing_value_tests() -> dict[str, Column]:
     return tests
 
 
-def report_sections(records: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """How to compute each section. Sections are independent, and their size doesn't grow with the records."""
-    dates = [name for name, kind in DISCHARGE_TYPES.items() if kind == "date"]
+def report_sections(records: DataFrame) -> dict[str, DataFrame]:
+    """Compute all sections side by side. None grows with the records, and values are counted only once."""
+    spark = records.sparkSession
+    numbers, texts = run_together(
+        spark,
+        profiling.ValueCounts.of_numbers(records, NUMERIC_COLUMNS + DATE_COLUMNS).stored,
+        profiling.ValueCounts.of_texts(records, TEXT_COLUMNS).stored,
+    )
     types = [{"column_name": name, "type": kind} for name, kind in DISCHARGE_TYPES.items()]
-    return {
-        "overview": partial(count_defects, records),
-        "column_types": partial(constant_rows, records.sparkSession, types),
-        "column_counts": partial(profiling.column_counts, records, DISCHARGE_COLUMNS),
-        "numeric_stats": partial(profiling.numeric_stats, records, NUMERIC_COLUMNS),
-        "quantiles": partial(profiling.quantiles, records, NUMERIC_COLUMNS),
-        "histograms": partial(profiling.histograms, records, NUMERIC_COLUMNS),
-        "date_ranges": partial(profiling.date_ranges, records, dates),
-        "text_stats": partial(profiling.text_stats, records, TEXT_COLUMNS),
-        "top_values": partial(profiling.top_values, records, TEXT_COLUMNS),
-        "correlations": partial(associations.correlations, records, NUMERIC_COLUMNS),
-        "category_associations": partial(associations.category_associations, records, CATEGORICAL_COLUMNS),
-        "interactions": partial(associations.interactions, records, NUMERIC_COLUMNS),
-        "missing_patterns": partial(profiling.missing_patterns, records, missing_value_tests()),
-        "duplicates": partial(_duplicate_summary, records),
+    sections = {
+        "overview": lambda: count_defects(records),
+        "column_types": lambda: constant_rows(spark, types),
+        "column_counts": lambda: profiling.column_counts(numbers).union(profiling.column_counts(texts)),
+        "numeric_stats": lambda: profiling.numeric_stats(records, NUMERIC_COLUMNS),
+        "quantiles": lambda: profiling.quantiles(numbers, NUMERIC_COLUMNS),
+        "histograms": lambda: profiling.histograms(records, NUMERIC_COLUMNS),
+        "date_ranges": lambda: profiling.date_ranges(records, DATE_COLUMNS),
+        "text_stats": lambda: profiling.text_stats(texts),
+        "top_values": lambda: profiling.top_values(texts),
+        "correlations": lambda: associations.correlations(records, NUMERIC_COLUMNS),
+        "category_associations": lambda: associations.category_associations(records, CATEGORICAL_COLUMNS),
+        "interactions": lambda: associations.interactions(records, NUMERIC_COLUMNS),
+        "missing_patterns": lambda: profiling.missing_patterns(records, missing_value_tests()),
+        "duplicates": lambda: _duplicate_summary(records),
     }
 
+    def compute(name: str) -> tuple[str, DataFrame]:
+        return name, checkpoint(sections[name]())
+
+    return dict(run_together(spark, *[partial(compute, name) for name in sections]))
+
 
 def combine_sections(sections: Mapping[str, DataFrame]) -> DataFrame:
     """All sections and their warnings as one table of `section`, `column_name`, `item`, `metric` and figure.

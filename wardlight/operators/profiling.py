@@ -6,11 +6,12 @@ before the shuffle, so a value that fills much of a column costs one row per tas
 
 import operator
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, FloatType, IntegerType
+from pyspark.sql.types import DateType
 
 from wardlight.frames import constant_rows, with_every_key
 from wardlight.functions.numbers import finite, nan_to_null
@@ -20,28 +21,53 @@ from wardlight.workspace import checkpoint, checkpoint_as_table
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
-def column_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: its nulls (NaN included), distinct values and values that occur only once."""
-    numbers, texts = {}, {}
-    for name in columns:
-        kind = rows.schema[name].dataType
-        if isinstance(kind, DateType):
-            numbers[name] = F.unix_date(name).cast("double")
-        elif isinstance(kind, (IntegerType, FloatType, DoubleType)):
-            numbers[name] = nan_to_null(F.col(name).cast("double"))
-        else:
-            texts[name] = F.col(name).cast("string")
+@dataclass(frozen=True)
+class ValueCounts:
+    """The number of `records` per `column_name` and `value`, null included, for some columns of a table."""
 
-    # Numbers and dates are counted apart from text, which spares printing each of them.
+    columns: Sequence[str]
+    table: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, values: Mapping[str, Column]) -> "ValueCounts":
+        """Count named expressions of one type."""
+        stacked = rows.withColumns(dict(values)).unpivot([], list(values), "column_name", "value")
+        return cls(list(values), stacked.groupBy("column_name", "value").agg(F.count("*").alias("records")))
+
+    @classmethod
+    def of_numbers(cls, rows: DataFrame, columns: Sequence[str]) -> "ValueCounts":
+        """Count numbers as doubles with NaN as null, and dates as day numbers."""
+
+        def number(name: str) -> Column:
+            value = F.unix_date(name) if isinstance(rows.schema[name].dataType, DateType) else F.col(name)
+            return nan_to_null(value.cast("double"))
+
+        return cls.of(rows, {name: number(name) for name in columns})
+
+    @classmethod
+    def of_texts(cls, rows: DataFrame, columns: Sequence[str]) -> "ValueCounts":
+        """Count text exactly as it is spelled."""
+        return cls.of(rows, {name: F.col(name) for name in columns})
+
+    def stored(self) -> "ValueCounts":
+        """The same counts, computed now, for statistics that read them more than once."""
+        return replace(self, table=checkpoint_as_table(self.table))
+
+    def known(self) -> DataFrame:
+        """The counts of the values that aren't null."""
+        return self.table.where(F.col("value").isNotNull())
+
+
+def column_counts(counts: ValueCounts) -> DataFrame:
+    """Per column: its nulls, distinct values and values that occur only once."""
     present = F.col("value").isNotNull()
-    counts = {
+    figures = {
         "total_rows": F.sum("records"),
         "null_count": F.sum(F.when(present, 0).otherwise(F.col("records"))),
         "distinct_count": F.count_if(present),
         "single_count": F.count_if(present & (F.col("records") == 1)),
     }
-    parts = [_per_column(count_values(rows, values, keep_null=True), counts) for values in (numbers, texts) if values]
-    report = _with_every_column(reduce(DataFrame.union, parts), columns, list(counts))
+    report = _with_every_column(_per_column(counts.table, figures), counts.columns, list(figures))
     null_pct = F.try_divide(100.0 * F.col("null_count"), F.col("total_rows")).alias("null_pct")
     return report.select("column_name", "total_rows", "null_count", null_pct, "distinct_count", "single_count")
 
@@ -74,16 +100,15 @@ def date_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.agg(F.array(*ranges).alias("ranges")).select(F.inline("ranges"))
 
 
-def quantiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def quantiles(stored: ValueCounts, columns: Sequence[str]) -> DataFrame:
     """Per column: exact, linearly interpolated quantiles and the median absolute deviation `mad`."""
-    counts = checkpoint_as_table(count_values(rows, {name: finite(F.col(name)) for name in columns}))
-    found = checkpoint(_quantiles_of_counts(counts, QUANTILES))
-    distances = counts.join(F.broadcast(found), "column_name").select(
+    counts = stored.table.where(F.col("column_name").isin(*columns) & finite(F.col("value")).isNotNull())
+    one_row_per_column = F.broadcast(checkpoint(_quantiles_of_counts(counts, QUANTILES)))
+    distances = counts.join(one_row_per_column, "column_name").select(
         "column_name", F.abs(F.col("value") - F.col("p50")).alias("value"), "records"
     )
-    spreads = _quantiles_of_counts(distances, {"mad": 0.5})
-    report = spreads.join(F.broadcast(found), "column_name").select("column_name", *QUANTILES, "mad")
-    return _with_every_column(report, columns)
+    report = _quantiles_of_counts(distances, {"mad": 0.5}).join(one_row_per_column, "column_name")
+    return _with_every_column(report.select("column_name", *QUANTILES, "mad"), columns)
 
 
 def value_ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -104,7 +129,7 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 50) -> DataF
     """Per column, its equal-width bins, empty ones too. A constant column has one bin, an empty one none."""
     ranges = value_ranges(rows, columns)
     spans = {name: ranges.get(name, (0.0, 0.0)) for name in columns}
-    counts = count_values(rows, {name: bin_number(name, *span, bins) for name, span in spans.items()})
+    one_row_per_bin = ValueCounts.of(rows, {name: bin_number(name, *spans[name], bins) for name in columns}).table
     layout = constant_rows(
         rows.sparkSession,
         [
@@ -117,7 +142,7 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 50) -> DataF
         return F.col("low") + number * F.col("span") / bins
 
     every_bin = layout.withColumn("value", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)))
-    return every_bin.join(F.broadcast(counts), ["column_name", "value"], "left").select(
+    return every_bin.join(F.broadcast(one_row_per_bin), ["column_name", "value"], "left").select(
         "column_name",
         F.col("value").alias("bin_no"),
         edge(F.col("value")).alias("lower_edge"),
@@ -126,13 +151,11 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 50) -> DataF
     )
 
 
-def top_values(rows: DataFrame, columns: Sequence[str], count: int = 10) -> DataFrame:
+def top_values(texts: ValueCounts, count: int = 10) -> DataFrame:
     """Per text column, its most frequent values and their share of its non-null values."""
-    counts = count_values(rows, {name: F.col(name) for name in columns})
-    top = top_per_group(counts, ["column_name"], [F.desc("records"), F.asc("value")], count)
-    filled = rows.agg(*[F.count(name).alias(name) for name in columns])
-    totals = filled.unpivot([], list(columns), "column_name", "total")
-    return top.join(F.broadcast(totals), "column_name").select(
+    top = top_per_group(texts.known(), ["column_name"], [F.desc("records"), F.asc("value")], count)
+    one_row_per_column = _per_column(texts.known(), {"total": F.sum("records")})
+    return top.join(F.broadcast(one_row_per_column), "column_name").select(
         "column_name",
         "place",
         F.col("value").alias("field_value"),
@@ -141,7 +164,7 @@ def top_values(rows: DataFrame, columns: Sequence[str], count: int = 10) -> Data
     )
 
 
-def text_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def text_stats(texts: ValueCounts) -> DataFrame:
     """Per text column: lengths, blank, padded and non-ASCII values, and spellings that differ only in form."""
     value, length = F.col("value"), F.length("value")
     bare = F.trim(value)
@@ -164,8 +187,7 @@ def text_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "non_ascii_count": records_where(non_ascii),
         "variant_count": F.count("*") - F.count_distinct(folded),
     }
-    report = _per_column(count_values(rows, {name: F.col(name) for name in columns}), lengths | counts)
-    return _with_every_column(report, columns, list(counts))
+    return _with_every_column(_per_column(texts.known(), lengths | counts), texts.columns, list(counts))
 
 
 def duplicate_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -196,15 +218,6 @@ def missing_patterns(rows: DataFrame, missing: Mapping[str, Column]) -> DataFram
     )
 
 
-def count_values(rows: DataFrame, values: Mapping[str, Column], keep_null: bool = False) -> DataFrame:
-    """The number of `records` per `column_name` and `value`, for named expressions of one type."""
-    stacked = rows.select(*[value.alias(name) for name, value in values.items()]).unpivot(
-        [], list(values), "column_name", "value"
-    )
-    wanted = stacked if keep_null else stacked.where(F.col("value").isNotNull())
-    return wanted.groupBy("column_name", "value").agg(F.count("*").alias("records"))
-
-
 def _quantiles_of_counts(counts: DataFrame, levels: Mapping[str, float]) -> DataFrame:
     """In sorted order, a value fills the places from `first` to `last`, counted from 0."""
     first, last = F.col("running_records") - F.col("records"), F.col("running_records") - 1

@@ -1,15 +1,14 @@
 """Profiles of the raw discharge columns: exact ones, cheaper estimates, and the full report."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.operators import associations, profile_report, profiling, sketches
-from wardlight.schema import DISCHARGE_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
+from wardlight.operators.profiling import ValueCounts
+from wardlight.schema import DATE_COLUMNS, DISCHARGE_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
 from wardlight.sources.reports import write_page
 from wardlight.sources.tables import read_discharges, read_table, write_table
-from wardlight.workspace import checkpoint, output_folder, run_together
+from wardlight.workspace import output_folder
 
 
 def explorative_profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -18,9 +17,7 @@ def explorative_profile_report(spark: SparkSession, data_dir: str, output_dir: s
     Returns one row per figure, and stores them as the table `profile` and the page `profile.html`.
     """
     folder = output_folder(spark, output_dir)
-    builders = profile_report.report_sections(read_discharges(spark, data_dir))
-    computed = run_together(spark, *[partial(lambda build: checkpoint(build()), build) for build in builders.values()])
-    sections = dict(zip(builders, computed, strict=True))
+    sections = profile_report.report_sections(read_discharges(spark, data_dir))
     report = write_table(profile_report.combine_sections(sections).hint("rebalance"), f"{folder}/profile")
     warnings = report.where(F.col("section") == "warnings").select("metric", "column_name", "item", "value")
     write_page(f"{folder}/profile.html", "Discharge data profile", {"warnings": warnings, **sections})
@@ -29,7 +26,9 @@ def explorative_profile_report(spark: SparkSession, data_dir: str, output_dir: s
 
 def profile_column_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each column's nulls, distinct values and values seen only once."""
-    return profiling.column_counts(read_discharges(spark, data_dir), DISCHARGE_COLUMNS)
+    records = read_discharges(spark, data_dir)
+    numbers = profiling.column_counts(ValueCounts.of_numbers(records, NUMERIC_COLUMNS + DATE_COLUMNS))
+    return numbers.union(profiling.column_counts(ValueCounts.of_texts(records, TEXT_COLUMNS)))
 
 
 def profile_numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,8 @@ def profile_numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each numeric column's exact quantiles and median absolute deviation."""
-    return profiling.quantiles(read_discharges(spark, data_dir), NUMERIC_COLUMNS)
+    counts = ValueCounts.of_numbers(read_discharges(spark, data_dir), NUMERIC_COLUMNS)
+    return profiling.quantiles(counts.stored(), NUMERIC_COLUMNS)
 
 
 def profile_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
@@ -49,12 +49,12 @@ def profile_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> Da
 
 def profile_top_values(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List the most frequent values of each text column."""
-    return profiling.top_values(read_discharges(spark, data_dir), TEXT_COLUMNS, count)
+    return profiling.top_values(ValueCounts.of_texts(read_discharges(spark, data_dir), TEXT_COLUMNS), count)
 
 
 def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each text column's lengths, blanks, padding, non-ASCII values and spelling variants."""
-    return profiling.text_stats(read_discharges(spark, data_dir), TEXT_COLUMNS)
+    return profiling.text_stats(ValueCounts.of_texts(read_discharges(spark, data_dir), TEXT_COLUMNS))
 
 
 def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +67,11 @@ def profile_category_association(spark: SparkSession, data_dir: str) -> DataFram
     return associations.category_associations(read_discharges(spark, data_dir), profile_report.CATEGORICAL_COLUMNS)
 
 
+def profile_interactions(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Count every pair of numeric columns on a grid, which shows what a scatter plot of all records would."""
+    return associations.interactions(read_discharges(spark, data_dir), NUMERIC_COLUMNS, bins)
+
+
 def profile_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the discharges that were delivered more than once."""
     return profiling.duplicate_records(read_discharges(spark, data_dir), DISCHARGE_COLUMNS)

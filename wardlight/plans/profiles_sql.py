@@ -89,6 +89,19 @@ CATEGORY_ASSOCIATIONS = " UNION ALL ".join(
     for a, b in combinations(["department", "discharge_disposition", "insurance_type", "readmission_30d"], 2)
 )
 
+_TENTH = """if(@ IS NULL, NULL, if(max(@) OVER () > min(@) OVER (),
+    least(9, floor((@ - min(@) OVER ()) * 10 / (max(@) OVER () - min(@) OVER ()))), 0))::INT AS @"""
+
+INTERACTIONS = f"""
+WITH binned AS (
+    SELECT {for_each(NUMBERS, _TENTH, ", ")}
+    FROM (SELECT {for_each(NUMBERS, "if(isfinite(@::DOUBLE), @::DOUBLE, NULL) AS @", ", ")} FROM discharges))
+""" + " UNION ALL ".join(
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b, {a} AS bin_a, {b} AS bin_b, count(*) AS records
+    FROM binned WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY {a}, {b}"""
+    for a, b in combinations(NUMBERS, 2)
+)
+
 DUPLICATE_ROWS = f"""
 SELECT min(record_id) AS first_record_id, count(*) AS copies, {COLUMN_LIST}
 FROM discharges GROUP BY {COLUMN_LIST} HAVING count(*) > 1

@@ -85,10 +85,10 @@ def intervention_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return noted.select("record_id", "risk_tier", "factor_1", "factor_2", "intervention_note")
 
 
-def note_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+def note_prompts(spark: SparkSession, data_dir: str, template: str = messages.NOTE_PROMPT) -> DataFrame:
     """Render the prompt that asks a language model for each High-risk patient's note."""
     high = read_scored(spark, data_dir).where(alerts.is_high_risk())
-    return high.select("record_id", fill(messages.NOTE_PROMPT).alias("prompt"))
+    return high.select("record_id", fill(template).alias("prompt"))
 
 
 def batch_annotated_notes(spark: SparkSession, data_dir: str, annotator: Annotator = echo_fields) -> DataFrame:

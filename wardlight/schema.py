@@ -19,6 +19,7 @@ DISCHARGE_TYPES = {
 }
 DISCHARGE_COLUMNS = tuple(DISCHARGE_TYPES)
 NUMERIC_COLUMNS = tuple(name for name, kind in DISCHARGE_TYPES.items() if kind in ("int", "double"))
+DATE_COLUMNS = tuple(name for name, kind in DISCHARGE_TYPES.items() if kind == "date")
 TEXT_COLUMNS = tuple(name for name, kind in DISCHARGE_TYPES.items() if kind == "string")
 
 LABEL = "readmission_30d"

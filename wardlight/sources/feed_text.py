@@ -71,7 +71,7 @@ def check_headers(files: DataFrame) -> DataFrame:
     measured = with_computed_once(
         split_files(files).where(has_text),
         names=F.sort_array(header),
-        widths=map_rows(lambda fields: F.size(fields)),
+        widths=map_rows(F.size),
     )
     repeats = F.filter("names", lambda name, index: name == F.get("names", index + 1))
     return once_per_file(

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from wardlight.frames import no_rows
 from wardlight.sources.files import matching_paths
 from wardlight.sources.tables import read_output, replace_partitions
+from wardlight.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,7 @@ class AppendTable:
     date_column: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, in place of anything that an earlier attempt at it stored."""
         numbered = rows.to(StructType.fromDDL(self.schema)).withColumn("batch_id", F.lit(batch_id))
         replace_partitions(numbered, self.path, self.date_column, "batch_id")
 
@@ -58,9 +60,10 @@ class KeyedTable:
         if version is None:
             version = max(stored, default=-1) + 1
         changes = rows.select(*self.schema.names, (F.lit(False) if withdrawn is None else withdrawn).alias("withdrawn"))
-        is_snapshot = not 0 < len(stored) < self.snapshot_every
+        is_snapshot = not stored or len(stored) >= self.snapshot_every
         if is_snapshot:
-            changes = self._overlay(self._merge(stored), changes) if stored else self._live(changes)
+            # Overlaying reads the changes twice, and a stateful micro-batch must only be run once.
+            changes = self._overlay(self._merge(stored), checkpoint(changes)) if stored else self._live(changes)
         (
             changes.write.mode("overwrite")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -1,5 +1,6 @@
 """Running a stream over whatever has arrived, and skipping deliveries that were already handled."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -20,6 +21,7 @@ _STREAM_DEFAULTS = {
     # Otherwise a small cached batch is spread over all shuffle partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+_starting = threading.Lock()
 
 
 def drain(
@@ -35,7 +37,7 @@ def drain(
     if state_stores is not None:
         settings["spark.sql.shuffle.partitions"] = str(min(state_stores, shuffle_partitions(spark)))
     # A stream copies the session's settings when it starts.
-    with _session_settings(spark, settings):
+    with _starting, _session_settings(spark, settings):
         query = (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(handle)
