@@ -1,6 +1,6 @@
 """Rule scores, notes, prompts and worklists, in DuckDB SQL."""
 
-from wardlight.plans.shared_sql import BUILD_SCORED, CLEAN, DEFAULT_POINTS, NOTED, SCORED, for_each, morning_score, tier
+from wardlight.plans.shared_sql import BUILD_SCORED, CLEAN, DEFAULT_STEPS, NOTED, SCORED, for_each, morning_score, tier
 
 _PROMPT_COLUMNS = [
     "patient_id",
@@ -26,7 +26,7 @@ FIRST_BUILD_SCORES = f"WITH {BUILD_SCORED} SELECT record_id, readmission_probabi
 FACILITY_WEIGHTED_SCORES = f"""
 WITH {_WEIGHTED}
 SELECT record_id, listed_weight,
-    round_even(least(0.95e0, greatest(0.05e0, {DEFAULT_POINTS} / 100e0 + coalesce(listed_weight, 0.08e0))), 4)
+    round_even(least(0.95e0, greatest(0.05e0, {DEFAULT_STEPS} + coalesce(listed_weight, 0.08e0))), 4)
         AS readmission_probability,
     {tier("readmission_probability")} AS risk_tier
 FROM weighted

@@ -49,14 +49,14 @@ def morning_score(prev: str, stay: str, medications: str, age: str) -> str:
 
 CLEAN = f"clean AS (SELECT * FROM discharges WHERE {IS_CLEAN})"
 
-# Scores are added up in whole hundredths, so no rounding is involved.
-DEFAULT_POINTS = f"""(10 + if(age >= 75, 12, 0) + if(length_of_stay >= 14, 10, 0)
-    + if(prev_admissions_12m >= 3, 12, 0) + if(num_medications >= 12, 10, 0) + if({RISKY}, 7, 0))"""
+# The weights of the default score. DuckDB adds such literals as exact decimals, so nothing needs rounding.
+DEFAULT_STEPS = f"""(0.10 + if(age >= 75, 0.12, 0) + if(length_of_stay >= 14, 0.10, 0)
+    + if(prev_admissions_12m >= 3, 0.12, 0) + if(num_medications >= 12, 0.10, 0) + if({RISKY}, 0.07, 0))"""
 
 ALL_SCORED = f"""all_scored AS (
     SELECT *,
-        ({DEFAULT_POINTS} + CASE department WHEN 'Cardiology' THEN 10 WHEN 'Oncology' THEN 20
-            WHEN 'Orthopedics' THEN 16 WHEN 'Neurology' THEN 13 WHEN 'General Medicine' THEN 18 END) / 100e0
+        ({DEFAULT_STEPS} + CASE department WHEN 'Cardiology' THEN 0.10 WHEN 'Oncology' THEN 0.20
+            WHEN 'Orthopedics' THEN 0.16 WHEN 'Neurology' THEN 0.13 WHEN 'General Medicine' THEN 0.18 END)::DOUBLE
             AS readmission_probability,
         {tier("readmission_probability")} AS risk_tier,
         if(risk_tier = 'High' AND prev_admissions_12m >= 2, 'URGENT', 'STANDARD') AS alert_priority
@@ -64,6 +64,7 @@ ALL_SCORED = f"""all_scored AS (
 
 SCORED = f"{ALL_SCORED}, scored AS (SELECT * FROM all_scored WHERE {IS_CLEAN})"
 
+# The default note wording.
 NOTED = f"""{SCORED}, noted AS (
     SELECT *,
         list_filter([
@@ -79,12 +80,13 @@ NOTED = f"""{SCORED}, noted AS (
             || 'unresolved issues to the attending team by next business day.', '') AS intervention_note
     FROM scored)"""
 
+# The weights of the first-build score.
 BUILD_SCORED = f"""{CLEAN}, build_scored AS (
     SELECT *,
-        8 + 11 * prev_admissions_12m::BIGINT + if(length_of_stay >= 8, 8, 0) + if(num_medications >= 10, 7, 0)
-            + if(age >= 70, 5, 0) + CASE department WHEN 'Cardiology' THEN 20 WHEN 'Oncology' THEN 16
-            WHEN 'Orthopedics' THEN 9 WHEN 'Neurology' THEN 12 WHEN 'General Medicine' THEN 14 END AS points,
-        CASE WHEN points < 1 THEN 1 WHEN points > 95 THEN 95 ELSE points END / 100e0 AS readmission_probability,
+        0.08 + 0.11 * prev_admissions_12m + if(length_of_stay >= 8, 0.08, 0) + if(num_medications >= 10, 0.07, 0)
+            + if(age >= 70, 0.05, 0) + CASE department WHEN 'Cardiology' THEN 0.20 WHEN 'Oncology' THEN 0.16
+            WHEN 'Orthopedics' THEN 0.09 WHEN 'Neurology' THEN 0.12 WHEN 'General Medicine' THEN 0.14 END AS total,
+        CASE WHEN total < 0.01 THEN 0.01 WHEN total > 0.95 THEN 0.95 ELSE total END::DOUBLE AS readmission_probability,
         {tier("readmission_probability")} AS risk_tier
     FROM clean)"""
 
