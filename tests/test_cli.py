@@ -20,7 +20,7 @@ def run(command: str) -> None:
 
 
 def test_a_raw_csv_file_becomes_alerts(spark, tmp_path, capsys, caplog):
-    (tmp_path / "raw.csv").write_text("\r\n".join([HEADER, *LINES]))
+    (tmp_path / "raw.csv").write_text("\r\n".join([HEADER, *LINES]), encoding="utf-8-sig")
     run(f"import_discharges --data-dir {tmp_path}/data --csv-path {tmp_path}/raw.csv")
     run(f"regenerate_alerts_job_rules --data-dir {tmp_path}/data --output-dir {tmp_path}/out")
     assert [(row["patient_id"], row["alert_priority"]) for row in read_csv_folder(tmp_path / "out" / "alerts_csv")] == [
@@ -36,13 +36,22 @@ def test_a_raw_csv_file_becomes_alerts(spark, tmp_path, capsys, caplog):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_records_that_span_lines_are_imported_whole(spark, tmp_path, caplog, line_end):
     spanning = LINES[1].replace("Home", '"Home\nwith ""Ann"", a niece"')
-    (tmp_path / "raw.csv").write_text(line_end.join([HEADER, spanning, "too,short", LINES[2]]))
+    (tmp_path / "raw.csv").write_text(line_end.join([HEADER, spanning, "too,short", LINES[2]]), encoding="utf-8-sig")
     run(f"import_discharges --data-dir {tmp_path}/data --csv-path {tmp_path}/raw.csv --multi-line")
     imported = spark.read.parquet(f"{tmp_path}/data/discharges.parquet").select("patient_id", "discharge_disposition")
     assert imported.collect() == [("P0002", 'Home\nwith "Ann", a niece'), (None, "AMA")]
     assert "1 lines couldn't be loaded" in caplog.text
 
 
+@pytest.mark.parametrize("flag", ["", "--multi-line"])
+def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path, flag):
+    swapped = HEADER.replace("prev_admissions_12m,num_medications", "num_medications,prev_admissions_12m")
+    (tmp_path / "raw.csv").write_text("\n".join([swapped, *LINES]))
+    with pytest.raises(ValueError, match="raw.csv doesn't have the header"):
+        run(f"import_discharges --data-dir {tmp_path}/data --csv-path {tmp_path}/raw.csv {flag}")
+    assert not (tmp_path / "data").exists()
+
+
 def test_pulled_files_become_one_message_each(spark, tmp_path):
     (tmp_path / "pulled").mkdir()
     (tmp_path / "pulled" / "good.csv").write_text("\n".join([HEADER, *LINES[:2]]))

@@ -62,7 +62,7 @@ class ReadmissionModel:
         return self.encoding.typical
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the model at `path`. The encoding is written last and marks the model as complete."""
+        """Save to a path that holds no complete model yet. The encoding is written last and marks it as complete."""
         self.trees.write().overwrite().save(f"{path}/trees")
         encoding = constant_rows(spark, [{"json": json.dumps(asdict(self.encoding))}])
         encoding.write.mode("overwrite").text(f"{path}/encoding")

@@ -42,11 +42,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def read_records_as_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """One `value` of CSV text per record, however many lines it spans. A broken record stays as it was."""
+    """One `value` of CSV text per record or header, however many lines it spans. A broken one stays as it was."""
     records = (
         spark.read.schema(ddl(dict.fromkeys([*columns, "broken"], "string")))
         .options(**_FILE_FORMAT, multiLine="true", columnNameOfCorruptRecord="broken")
-        .csv(path)
+        .csv(path, header=False)
     )
     quoted = [F.format_string('"%s"', F.replace(F.concat_ws("", name), F.lit('"'), F.lit('""'))) for name in columns]
     return records.select(F.coalesce("broken", F.concat_ws(",", *quoted)).alias("value"))

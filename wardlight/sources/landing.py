@@ -33,12 +33,18 @@ def read_as_export_lines(spark: SparkSession, path: str, multi_line: bool = Fals
     """One `export_lines` row per record, with the file's time as `received_at`.
 
     With `multi_line`, quoted fields may hold line feeds; but then a large file can't be split between tasks.
+    Fields are later read by position, so a file without exactly the expected header is an error.
     """
-    records = read_records_as_text(spark, path, DISCHARGE_COLUMNS) if multi_line else spark.read.text(path)
-    return _with_origin(records).select(
+    header = ",".join(DISCHARGE_COLUMNS)
+    is_header = F.replace("value", F.lit('"')) == header
+    texts = read_records_as_text(spark, path, DISCHARGE_COLUMNS) if multi_line else spark.read.text(path)
+    records = _with_origin(texts)
+    if unlike := records.groupBy("path").agg(F.bool_or(is_header).alias("known")).where("NOT known").first():
+        raise ValueError(f"{unlike.path} doesn't have the header {header}")
+    return records.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.xxhash64("path", "modified").alias("export_id"),
-        F.col("value").alias("line"),
+        F.when(is_header, header).otherwise(F.col("value")).alias("line"),
         F.col("modified").cast("timestamp_ntz").alias("received_at"),
     )
 

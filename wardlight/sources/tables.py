@@ -43,7 +43,7 @@ def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at `path` and return what is now stored, so that nothing is computed twice."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return read_output(rows.sparkSession, path, rows.schema)
 
 
