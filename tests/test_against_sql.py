@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, deliver, stays
 from wardlight.plans import (
     alert_jobs,
     alert_jobs_sql,
@@ -120,3 +120,12 @@ def test_on_odd_and_skewed_rows(spark, awkward_dir, as_if_large, job):
 @every_job
 def test_on_empty_tables(spark, empty_dir, job):
     assert_matches_sql(job(spark, empty_dir), EXPECTED[job], empty_dir)
+
+
+@pytest.mark.parametrize(
+    "job", [job for job in EXPECTED if job.__module__ == profiles.__name__], ids=lambda job: job.__name__
+)
+def test_on_columns_that_are_null_or_constant(spark, tmp_path, job):
+    gaps = dict.fromkeys(["department", "admit_date", "num_medications"]) | {"total_bill_usd": 0.1}
+    data_dir = deliver(tmp_path, discharges=stays(gaps, gaps | {"age": 60}, gaps | {"age": 70, "length_of_stay": 9}))
+    assert_matches_sql(job(spark, data_dir), EXPECTED[job], data_dir)
