@@ -65,6 +65,15 @@ def test_pulled_files_become_one_message_each(spark, tmp_path):
     assert "High: 1\nMedium: 0\nLow: 1\nURGENT count: 1\n⚠️ Patient P0001 — Oncology" in sent[2].message
 
 
+def test_a_chat_service_named_on_the_command_line_is_asked_from_the_tasks(spark, small_dir, tmp_path):
+    # A made-up reply in a file stands in for the service.
+    reply = tmp_path / "reply.json"
+    reply.write_text('{"choices": [{"message": {"content": " The file is held. Please wait. "}}]}')
+    run(f"blocked_notice_rewrite --data-dir {small_dir} --output-dir {tmp_path} --chat {reply.as_uri()} some-model")
+    notices = spark.read.parquet(f"{tmp_path}/data-ops/plain_notices")
+    assert {row.message for row in notices.collect()} == {"The file is held. Please wait."}
+
+
 @pytest.mark.parametrize("command", ["--help", "language_model_alerts_job --help", "recall_target_cutoffs --help"])
 def test_help(command, capsys):
     with pytest.raises(SystemExit, match="0"):
