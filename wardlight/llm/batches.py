@@ -11,7 +11,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,8 @@ Results = Mapping[str, Any] | list[Mapping[str, Any]]
 
 CHUNK_BYTES = 2**20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column as the operators read it: never null, and valid UTF-8."""
@@ -44,6 +46,7 @@ def with_results(docs: DataFrame, compute: Callable[..., Results], schema: str,
 
     No other column reaches Python.
     """
+    limit_batches(docs.sparkSession)
     columns = arrow_schema(schema)
 
     @F.arrow_udf(schema)
@@ -58,6 +61,7 @@ def with_results(docs: DataFrame, compute: Callable[..., Results], schema: str,
 
 def map_chunks(rows: DataFrame, compute: Callable[[pa.RecordBatch], Results], schema: str) -> DataFrame:
     """Turn each chunk of rows with a `text` column into any number of rows of `schema`."""
+    limit_batches(rows.sparkSession)
     columns = arrow_schema(schema)
 
     def over_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,6 +72,12 @@ def map_chunks(rows: DataFrame, compute: Callable[[pa.RecordBatch], Results], sc
     return rows.mapInArrow(over_chunks, schema)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches to a few chunks, unless the session sets its own limit. Results can be far larger."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 4 * CHUNK_BYTES)
+
+
 def chunks(sizes: pa.Array) -> Iterator[tuple[int, int]]:
     """Consecutive row ranges whose sizes add up to about `CHUNK_BYTES`."""
     chunk_of_row = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // CHUNK_BYTES
