@@ -17,10 +17,9 @@ from wardlight.operators.ordering import top_per_group
 from wardlight.operators.skew import lookup_join
 from wardlight.workspace import checkpoint_as_table
 
-# Character classes, commonest first. What is in none of them makes one more class, of symbols.
+# Character classes, commonest first. White space is a class before them, and all the rest, the symbols, one after.
 CHARACTER_CLASSES = (
     r"[a-z\p{Ll}]",
-    r"[\x20\x09-\x0D\p{Z}]",
     r"[\p{Lu}\p{Lt}]",
     r"""[.,;:?'"()\-‐-‟、。]""",
     r"[\p{L}\p{M}]",
@@ -58,7 +57,7 @@ def judge_quality(
     """
     references = language_references(docs, rules) if references is None else references
     rows = lookup_join(docs.select("doc_id", "lang", "text"), references, ["lang"], ["doc_id"])
-    rows = _with_distances(_with_base_counts(with_computed_once(rows, text=whole_text())), rules)
+    rows = _with_distances(_with_base_counts(_with_classes(_with_spaced_text(rows))), rules)
 
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
@@ -79,10 +78,10 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     The histograms hold counts. The last bin of `usual_words` is that of all other words.
     """
-    texts = with_computed_once(docs.where(F.col("lang").isNotNull()).select("lang", "text"), text=whole_text())
-    usual_classes = F.array(*[F.sum(F.col("classes")[place]) for place in range(len(CHARACTER_CLASSES) + 1)])
+    texts = _with_spaced_text(docs.where(F.col("lang").isNotNull()).select("lang", "text"))
+    usual_classes = F.array(*[F.sum(F.col("classes")[place]) for place in range(len(CHARACTER_CLASSES) + 2)])
     totals = _with_classes(texts).groupBy("lang").agg(usual_classes.alias("usual_classes"))
-    words = texts.select("lang", F.explode(_words(F.lower("text"))).alias("word"))
+    words = texts.select("lang", F.explode(_words(F.lower("spaced"))).alias("word"))
     counts = checkpoint_as_table(words.groupBy("lang", "word").count())
     sizes = counts.groupBy("lang").agg(F.sum("count").alias("n_words"))
     commonest = top_per_group(counts, ["lang"], [F.desc("count"), "word"], rules.common_words)
@@ -112,7 +111,7 @@ def jensen_shannon_distance(shares: Column, other_shares: Column) -> Column:
 def _with_base_counts(rows: DataFrame) -> DataFrame:
     rows = with_computed_once(
         rows,
-        words=_words(F.col("text")),
+        words=_words(F.col("spaced")),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
     )
     last_start = F.size("words") - REPEAT_WINDOW + 1
@@ -137,27 +136,35 @@ def _with_base_counts(rows: DataFrame) -> DataFrame:
     return with_computed_once(
         rows,
         n_words=F.size("words").cast("bigint"),
-        word_chars=F.length(F.array_join("words", "")),
-        n_symbols=F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")),
+        word_chars=F.col("n_characters") - F.col("classes")[0],
+        n_symbols=F.length(F.regexp_replace("rest", r"[^#*$%&|<>]+", "")),
         n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")),
         n_repeat_words=F.coalesce(_total(F.transform("repeats", newly_covered)), F.lit(0)),
     )
 
 
+def _with_spaced_text(rows: DataFrame) -> DataFrame:
+    """Add `spaced`, the text with all white space as spaces, which can be split without a regular expression."""
+    spaced = F.col("text")
+    for other in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(other), F.lit(" "))
+    return with_computed_once(with_computed_once(rows, text=whole_text()), spaced=spaced)
+
+
 def _with_classes(rows: DataFrame) -> DataFrame:
-    """Add the histogram `classes`. Each class is stripped in turn, so the later ones search little text."""
-    rows = rows.withColumns({"rest": F.col("text"), "left_0": F.length("text")})
-    for number, members in enumerate(CHARACTER_CLASSES, 1):
-        rows = with_computed_once(rows, rest=F.regexp_replace("rest", members + "+", ""))
-        rows = rows.withColumn(f"left_{number}", F.length("rest"))
-    left = [F.col(f"left_{number}") for number in range(len(CHARACTER_CLASSES) + 1)]
+    """Add the histogram `classes`, and the symbols as `rest`. Classes are stripped in turn, to search less text."""
+    rows = rows.withColumns({"rest": F.col("spaced"), "left_0": F.length("spaced")})
+    strips = [F.replace("rest", F.lit(" ")), *[F.regexp_replace("rest", kind + "+", "") for kind in CHARACTER_CLASSES]]
+    for number, stripped in enumerate(strips, 1):
+        rows = with_computed_once(rows, rest=stripped).withColumn(f"left_{number}", F.length("rest"))
+    left = [F.col(f"left_{number}") for number in range(len(strips) + 1)]
     classes = F.array(*[before - after for before, after in zip(left, [*left[1:], 0], strict=True)])
     return with_computed_once(rows, classes=classes, n_characters=left[0])
 
 
 def _with_distances(rows: DataFrame, rules: QualityRules) -> DataFrame:
-    ranks = F.transform(_words(F.lower("text")), lambda word: F.array_position("common_words", word))
-    rows = with_computed_once(_with_classes(rows), ranks=F.array_remove(ranks, 0))
+    ranks = F.transform(_words(F.lower("spaced")), lambda word: F.array_position("common_words", word))
+    rows = with_computed_once(rows, ranks=F.array_remove(ranks, 0))
     by_rank = F.transform("common_words", lambda _, place: F.size("ranks") - F.size(F.array_remove("ranks", place + 1)))
     rows = with_computed_once(
         rows,
@@ -184,8 +191,8 @@ def _exceeds(distance: str, limit: float, histogram: str, draws: str) -> Column:
     return F.coalesce(F.col(distance) ** 2 > limit**2 + by_chance, F.lit(False))
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+def _words(spaced: Column) -> Column:
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _window(start: Column) -> Column:
