@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlight.frames import with_every_key
 from wardlight.functions.risk import HIGH_FROM
-from wardlight.model.training import Scorer
+from wardlight.model.training import ReadmissionModel
 from wardlight.operators.audit import discharge_month
 from wardlight.operators.evaluation import (
     CONFUSION_COUNTS,
@@ -21,7 +21,7 @@ CLASS_CUTOFF = 0.5
 METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
 
 
-def holdout_metrics(scorer: Scorer, split: DataFrame) -> DataFrame:
+def holdout_metrics(scorer: ReadmissionModel, split: DataFrame) -> DataFrame:
     """One row with the confusion counts and the five metrics on the records whose `split` is 'test'."""
     outcomes = count_outcomes(scorer.score(split.where(F.col("split") == "test"), decimals=None), ["split"])
     measured = roc_auc(outcomes, ["split"], *confusion_counts(F.col("score") > CLASS_CUTOFF))
@@ -29,7 +29,7 @@ def holdout_metrics(scorer: Scorer, split: DataFrame) -> DataFrame:
     return with_classification_metrics(complete).select(*CONFUSION_COUNTS, *METRICS)
 
 
-def monthly_metrics(scorer: Scorer, records: DataFrame) -> DataFrame:
+def monthly_metrics(scorer: ReadmissionModel, records: DataFrame) -> DataFrame:
     """Per discharge month, the predicted and the real readmissions and the ROC-AUC, which show drift."""
     scored = scorer.score(records.select("*", discharge_month()), decimals=None)
     count = F.col("positives") + F.col("negatives")

@@ -1,86 +1,141 @@
 """The inputs as the trees see them: one of a few ordered codes each.
 
-Trees split a number only at a few quantiles, and split categories best in the order of their outcome rates.
-Coding the inputs that way up front lets records with equal codes be merged before training, and gives seven
-features where indicators would give dozens.
+Trees split a number only at a few points, and split categories best in the order of their outcome rates. So every
+category stands for its own rate, and numbers and rates are cut into bins. Records with equal codes can then be
+merged before training, and there are seven features however many spellings the columns hold.
 """
 
+import json
 import math
-from bisect import bisect_right
 from dataclasses import dataclass
-from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.frames import constant_rows
 from wardlight.model.features import CATEGORICAL_INPUTS, INPUTS, NUMERIC_INPUTS
-from wardlight.operators.ordering import top_per_group
+from wardlight.operators.ordering import with_running_totals
+from wardlight.operators.skew import lookup_join
 from wardlight.schema import LABEL
+from wardlight.sources.tables import write_table
+from wardlight.workspace import checkpoint
 
 CODES_PER_INPUT = 32
 CODE_COLUMNS = tuple(f"_{name}_code" for name in INPUTS)
 
-_VALUES_TO_LEARN_FROM = 1_000
+# A category's rate counts this many average records besides its own, so that a rare one isn't taken at its word.
+_PRIOR_RECORDS = 5
+_CELLS_PER_INPUT = 8 * CODES_PER_INPUT
+
+
+class _Cell(NamedTuple):
+    start: float
+    records: int
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """Where each number's bins start, each column's categories by rising readmission rate, and typical values.
+    """Where each input's bins start, and the table of every category's `rate` by `input` and `value`.
 
-    A value that is missing, or a category that is rare or new, is coded as the typical one: the median or
-    the commonest category.
+    A missing number is coded as the median, and a missing or new category as the overall rate; those are the
+    `stand_ins`. `typical` has the medians and the commonest categories.
     """
 
+    category_rates: DataFrame
     bin_starts: dict[str, list[float]]
-    categories: dict[str, list[str]]
+    stand_ins: dict[str, float]
     typical: dict[str, float | str]
 
     @classmethod
     def learn(cls, labelled: DataFrame) -> "Encoding":
-        """Learn from exact counts of each input's commonest values, so the records' layout plays no part."""
-        bin_starts, categories, typical = {}, {}, {}
-        for name, values in _commonest_values(labelled).items():
-            if name in NUMERIC_INPUTS:
-                quantiles = _quantiles({float(row.value): row.records for row in values})
-                bin_starts[name], typical[name] = sorted(set(quantiles)), quantiles[len(quantiles) // 2]
-            else:
-                by_rate = sorted(values[:CODES_PER_INPUT], key=lambda row: row.rate)
-                categories[name], typical[name] = [row.value for row in by_rate], values[0].value
-        return cls(bin_starts, categories, typical)
+        """Learn from exact counts of all values, so the records' layout plays no part."""
+        counts = checkpoint(
+            labelled.select(LABEL, *[F.col(name).cast("string") for name in INPUTS])
+            .unpivot(LABEL, list(INPUTS), "input", "value")
+            .groupBy("input", "value")
+            .agg(F.count("*").alias("records"), F.sum(LABEL).alias("readmitted"))
+        )
+        commonest = F.min(F.when(F.col("value").isNotNull(), F.struct(-F.col("records"), "value")))["value"]
+        summary = counts.groupBy("input").agg(commonest, F.sum("readmitted") / F.sum("records")).collect()
+        overall = summary[0][2] if summary else 0.5
+
+        is_category = F.col("input").isin(*CATEGORICAL_INPUTS)
+        rate = (F.col("readmitted") + _PRIOR_RECORDS * overall) / (F.col("records") + _PRIOR_RECORDS)
+        known = counts.dropna().withColumn("number", F.when(is_category, rate).otherwise(F.col("value").cast("double")))
+        cells = _fine_cells(known)
+        medians = {name: _median(cells[name]) for name in NUMERIC_INPUTS}
+        return cls(
+            category_rates=known.where(is_category).select("input", "value", F.col("number").alias("rate")),
+            bin_starts={name: _bin_starts(cells[name], name in CATEGORICAL_INPUTS) for name in INPUTS},
+            stand_ins=dict.fromkeys(INPUTS, overall) | medians,
+            typical=dict.fromkeys(INPUTS, "") | {name: value or "" for name, value, _ in summary} | medians,
+        )
 
     def with_codes(self, records: DataFrame) -> DataFrame:
         """Add `CODE_COLUMNS`."""
-        numbers = {f"_{name}": F.coalesce(name, F.lit(self.typical[name])) for name in NUMERIC_INPUTS}
+        rows = records.withColumns({f"_{name}": F.col(name) for name in NUMERIC_INPUTS})
+        for name in CATEGORICAL_INPUTS:
+            rates = self.category_rates.where(F.col("input") == name).drop("input").toDF(name, f"_{name}")
+            rows = lookup_join(rows, rates, [name], records.columns, probe=records)
+        numbers = {f"_{name}": F.coalesce(f"_{name}", F.lit(self.stand_ins[name])) for name in INPUTS}
         coded = Bucketizer(
-            splitsArray=[[-math.inf, *self.bin_starts[name], math.inf] for name in NUMERIC_INPUTS],
+            splitsArray=[[-math.inf, *self.bin_starts[name], math.inf] for name in INPUTS],
             inputCols=list(numbers),
-            outputCols=[f"{name}_code" for name in numbers],
-        ).transform(records.withColumns(numbers))
-        for name in CATEGORICAL_INPUTS:
-            codes = {value: code for code, value in enumerate(self.categories[name])}
-            lookup = F.map_from_arrays(F.lit(list(codes)), F.lit(list(codes.values())))
-            coded = coded.withColumn(f"_{name}_code", F.coalesce(lookup[F.col(name)], F.lit(codes[self.typical[name]])))
+            outputCols=list(CODE_COLUMNS),
+        ).transform(rows.withColumns(numbers))
         return coded.drop(*numbers)
 
+    def save(self, path: str) -> None:
+        write_table(self.category_rates, f"{path}/category_rates")
+        bins = json.dumps([self.bin_starts, self.stand_ins, self.typical])
+        write_table(constant_rows(self.category_rates.sparkSession, [{"json": bins}]), f"{path}/bins")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Encoding":
+        bins = json.loads(spark.read.parquet(f"{path}/bins").first().json)
+        return cls(spark.read.parquet(f"{path}/category_rates"), *bins)
+
+
+def _fine_cells(counts: DataFrame) -> dict[str, list[_Cell]]:
+    """Per input, ranges of `number` with their exact counts, cut at even steps of both records and distinct values."""
+
+    def passes_a_step(amount: str) -> Column:
+        steps = F.col(f"running_{amount}") * _CELLS_PER_INPUT
+        return steps % F.col(f"total_{amount}") < F.col(amount) * _CELLS_PER_INPUT
+
+    numbers = counts.groupBy("input", "number").agg(F.sum("records").alias("records"), F.lit(1).alias("values"))
+    opens_cell = passes_a_step("records") | passes_a_step("values") | (F.col("running_values") == F.col("values"))
+    starts = with_running_totals(checkpoint(numbers), ["input"], "number", ["records", "values"], opens_cell)
+    from_here_on = F.col("total_records") - F.col("running_records") + F.col("records")
+
+    cells, later = {name: [] for name in INPUTS}, dict.fromkeys(INPUTS, 0)
+    for name, start, records in sorted(starts.select("input", "number", from_here_on).collect(), reverse=True):
+        cells[name].insert(0, _Cell(start, records - later[name]))
+        later[name] = records
+    return cells
+
+
+def _bin_starts(cells: list[_Cell], are_rates: bool) -> list[float]:
+    """Join neighbours only while there are more than codes: the lightest or, for rates, those that differ least."""
+
+    def loss(place: int) -> float:
+        low, high = cells[place : place + 2]
+        both = low.records + high.records
+        return low.records * high.records / both * (high.start - low.start) ** 2 if are_rates else both
+
+    cells = list(cells)
+    while len(cells) > CODES_PER_INPUT:
+        place = min(range(len(cells) - 1), key=loss)
+        cells[place : place + 2] = [_Cell(cells[place].start, cells[place].records + cells[place + 1].records)]
+    return [cell.start for cell in cells[1:]] or [0.0]
+
 
-def _commonest_values(labelled: DataFrame) -> dict[str, list[Row]]:
-    """Per input, its values as text by falling frequency. An input without any gets the single value '0'."""
-    counts = (
-        labelled.select(LABEL, *[F.col(name).cast("string") for name in INPUTS])
-        .unpivot(LABEL, list(INPUTS), "input", "value")
-        .dropna()
-        .groupBy("input", "value")
-        .agg(F.count("*").alias("records"), F.avg(LABEL).alias("rate"))
-    )
-    top = top_per_group(counts, ["input"], [F.desc("records"), "value"], _VALUES_TO_LEARN_FROM)
-    rows = sorted(top.collect(), key=lambda row: row.place)
-    stand_in = Row(value="0", records=1, rate=0.0)
-    return {name: [row for row in rows if row.input == name] or [stand_in] for name in INPUTS}
-
-
-def _quantiles(counts: dict[float, int]) -> list[float]:
-    """The values that cut the counted records into equal shares."""
-    values = sorted(counts)
-    ends = list(accumulate(counts[value] for value in values))
-    return [values[bisect_right(ends, ends[-1] * share / CODES_PER_INPUT)] for share in range(1, CODES_PER_INPUT)]
+def _median(cells: list[_Cell]) -> float:
+    left = sum(cell.records for cell in cells) / 2
+    for cell in cells:
+        left -= cell.records
+        if left <= 0:
+            return cell.start
+    return 0.0

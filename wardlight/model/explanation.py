@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlight.frames import as_rows, constant_rows
 from wardlight.model.features import INPUTS
-from wardlight.model.training import Scorer
+from wardlight.model.training import ReadmissionModel
 from wardlight.operators.evaluation import count_outcomes, roc_auc
 from wardlight.operators.sampling import SEED, random_draw
 from wardlight.schema import LABEL, PROBABILITY
@@ -17,7 +17,7 @@ _UNCHANGED = "unchanged"
 _RECORDS_PER_CIRCLE = 5_000
 
 
-def permutation_importance(scorer: Scorer, records: DataFrame, seed: int = SEED) -> DataFrame:
+def permutation_importance(scorer: ReadmissionModel, records: DataFrame, seed: int = SEED) -> DataFrame:
     """Rank the inputs by how far the ROC-AUC falls when each alone is shuffled among the records.
 
     Records are seated at random in circles of a bounded size, and each takes the value of its neighbour.
@@ -49,7 +49,7 @@ def permutation_importance(scorer: Scorer, records: DataFrame, seed: int = SEED)
     )
 
 
-def leading_inputs(scorer: Scorer, scored: DataFrame) -> DataFrame:
+def leading_inputs(scorer: ReadmissionModel, scored: DataFrame) -> DataFrame:
     """For each scored record, the two inputs that raise its probability most.
 
     An input's contribution is how much lower the probability would be if that input alone were typical.

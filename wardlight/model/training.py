@@ -1,9 +1,8 @@
 """Fitting, saving and applying the gradient-boosted readmission model."""
 
-import json
 import logging
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,11 +14,10 @@ from wardlight.functions.defects import has_binary_outcome
 from wardlight.functions.numbers import round_half_even
 from wardlight.functions.risk import ScoreCard
 from wardlight.model.encoding import CODE_COLUMNS, CODES_PER_INPUT, Encoding
-from wardlight.model.features import INPUTS
 from wardlight.operators.sampling import SEED, with_stratified_split
-from wardlight.presets import DEFAULT_SCORE
 from wardlight.schema import LABEL, PROBABILITY
 from wardlight.sources.files import matching_paths
+from wardlight.sources.tables import write_table
 from wardlight.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -44,41 +42,50 @@ DEFAULT_BOOSTING = Boosting()
 
 @dataclass(frozen=True)
 class ReadmissionModel:
-    """Fitted trees, with the encoding that their inputs must have."""
+    """Fitted trees, with the encoding that their inputs must have.
+
+    If the training records didn't have both outcomes there are no trees, and every record gets `base_rate`.
+    """
 
     encoding: Encoding
-    trees: GBTClassificationModel
+    trees: GBTClassificationModel | None
+    base_rate: float
 
     def score(self, records: DataFrame, decimals: int | None = 4) -> DataFrame:
         """Add `readmission_probability`. Missing values and unknown categories don't prevent a score."""
-        predicted = self.trees.transform(self.encoding.with_codes(records).select("*", _feature_vector()))
-        probability = vector_to_array("_probabilities")[1]
+        predicted, probability = records, F.lit(self.base_rate)
+        if self.trees is not None:
+            predicted = self.trees.transform(self.encoding.with_codes(records).select("*", _feature_vector()))
+            probability = vector_to_array("_probabilities")[1]
         if decimals is not None:
             probability = round_half_even(probability, decimals)
         return with_computed_once(predicted, **{PROBABILITY: probability}).select(*records.columns, PROBABILITY)
 
-    def typical_inputs(self) -> dict[str, float | str | None]:
+    def typical_inputs(self) -> dict[str, float | str]:
         """The inputs of the patient whom explanations compare with."""
         return self.encoding.typical
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save to a path that holds no complete model yet. The encoding is written last and marks it as complete."""
-        self.trees.write().overwrite().save(f"{path}/trees")
-        encoding = constant_rows(spark, [{"json": json.dumps(asdict(self.encoding))}])
-        encoding.write.mode("overwrite").text(f"{path}/encoding")
+        """Save to a path that holds no complete model yet. The summary is written last and marks it as complete."""
+        self.encoding.save(f"{path}/encoding")
+        if self.trees is not None:
+            self.trees.write().overwrite().save(f"{path}/trees")
+        summary = {"has_trees": self.trees is not None, "base_rate": self.base_rate}
+        write_table(constant_rows(spark, [summary]), f"{path}/summary")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ReadmissionModel | None":
         """The model saved at `path`, or None if there is no complete one."""
-        if not matching_paths(spark, f"{path}/encoding/part-*"):
+        if not matching_paths(spark, f"{path}/summary/part-*"):
             return None
-        encoding = Encoding(**json.loads(spark.read.text(f"{path}/encoding").first().value))
-        return cls(encoding, GBTClassificationModel.load(f"{path}/trees"))
+        has_trees, base_rate = spark.read.parquet(f"{path}/summary").first()
+        trees = GBTClassificationModel.load(f"{path}/trees") if has_trees else None
+        return cls(Encoding.load(spark, f"{path}/encoding"), trees, base_rate)
 
 
 @dataclass(frozen=True)
 class RuleFallback:
-    """Stands in for the model when there is nothing to learn from."""
+    """Stands in for the model in the jobs that must raise alerts even when there is nothing to learn from."""
 
     card: ScoreCard
 
@@ -86,16 +93,12 @@ class RuleFallback:
         """Add `readmission_probability`, rounded as the card says."""
         return with_computed_once(records, **{PROBABILITY: self.card.score()})
 
-    def typical_inputs(self) -> dict[str, float | str | None]:
-        """A patient who meets none of the card's tests, in its lightest department."""
-        return dict.fromkeys(INPUTS) | {"department": min(self.card.departments, key=self.card.departments.get)}
-
 
 Scorer = ReadmissionModel | RuleFallback
 
 
-def fit(training: DataFrame, boosting: Boosting = DEFAULT_BOOSTING, fallback: ScoreCard = DEFAULT_SCORE) -> Scorer:
-    """Fit the trees on the records with outcome 0 or 1, or fall back on a score card unless both occur.
+def fit(training: DataFrame, boosting: Boosting = DEFAULT_BOOSTING) -> ReadmissionModel:
+    """Fit the trees on the records with outcome 0 or 1. Unless both occur, the model is a constant.
 
     Records with equal codes and outcome become one weighted pattern. Patterns stop growing long before the
     records do, and only they are iterated over.
@@ -103,12 +106,13 @@ def fit(training: DataFrame, boosting: Boosting = DEFAULT_BOOSTING, fallback: Sc
     labelled = training.where(has_binary_outcome())
     encoding = Encoding.learn(labelled)
     patterns = checkpoint(encoding.with_codes(labelled).groupBy(*CODE_COLUMNS, LABEL).count())
-    patterns_by_outcome = dict(patterns.groupBy(LABEL).count().collect())
-    if len(patterns_by_outcome) < 2:
-        logger.warning("The training records don't have both outcomes; scoring by rules instead of a model.")
-        return RuleFallback(fallback)
+    outcomes = patterns.groupBy(LABEL).agg(F.count("*").alias("patterns"), F.sum("count").alias("records")).collect()
+    base_rate = (1 + sum(row.records * row[LABEL] for row in outcomes)) / (2 + sum(row.records for row in outcomes))
+    if len(outcomes) < 2:
+        logger.warning("The training records don't have both outcomes, so no trees can be fitted.")
+        return ReadmissionModel(encoding, None, base_rate)
 
-    tasks = _training_tasks(training.sparkSession, sum(patterns_by_outcome.values()))
+    tasks = _training_tasks(training.sparkSession, sum(row.patterns for row in outcomes))
     # Boosting pairs rows with their residuals by position, so a lost partition must come back in the same order.
     ordered = patterns.repartition(tasks, *CODE_COLUMNS).sortWithinPartitions(*CODE_COLUMNS, LABEL)
     trees = GBTClassifier(
@@ -122,26 +126,23 @@ def fit(training: DataFrame, boosting: Boosting = DEFAULT_BOOSTING, fallback: Sc
         stepSize=boosting.learning_rate,
         seed=boosting.seed,
     ).fit(checkpoint(ordered.select(_feature_vector(), LABEL, "count")))
-    return ReadmissionModel(encoding, trees.setRawPredictionCol("_margins").setProbabilityCol("_probabilities"))
+    trees.setRawPredictionCol("_margins").setProbabilityCol("_probabilities")
+    return ReadmissionModel(encoding, trees, base_rate)
 
 
-def fit_with_holdout(
-    records: DataFrame, boosting: Boosting = DEFAULT_BOOSTING, fallback: ScoreCard = DEFAULT_SCORE
-) -> tuple[Scorer, DataFrame]:
-    """Fit on 80% of each outcome. Returns the scorer, and the records with their `split`."""
+def fit_with_holdout(records: DataFrame, boosting: Boosting = DEFAULT_BOOSTING) -> tuple[ReadmissionModel, DataFrame]:
+    """Fit on 80% of each outcome. Returns the model, and the records with their `split`."""
     split = with_stratified_split(records, seed=boosting.seed)
-    return fit(split.where(F.col("split") == "train"), boosting, fallback), split
+    return fit(split.where(F.col("split") == "train"), boosting), split
 
 
-def load_or_fit(records: DataFrame, path: str, boosting: Boosting = DEFAULT_BOOSTING) -> Scorer:
+def load_or_fit(records: DataFrame, path: str, boosting: Boosting = DEFAULT_BOOSTING) -> ReadmissionModel:
     """The model saved at `path`. If there is none yet, one is fitted on 80% of the records and saved first."""
     spark = records.sparkSession
     if saved := ReadmissionModel.load(spark, path):
         return saved
-    scorer, _ = fit_with_holdout(records, boosting)
-    if isinstance(scorer, RuleFallback):
-        return scorer
-    scorer.save(spark, path)
+    model, _ = fit_with_holdout(records, boosting)
+    model.save(spark, path)
     return ReadmissionModel.load(spark, path)
 
 
