@@ -6,19 +6,25 @@ from pyspark.sql import functions as F
 from wardlight.functions.defects import defect_counts, has_binary_outcome, is_clean
 from wardlight.functions.text import UNKNOWN
 from wardlight.operators.ordering import top_per_group, with_row_index
-from wardlight.schema import LABEL
+from wardlight.operators.skew import lookup_join
+from wardlight.schema import LABEL, PROBABILITY
+from wardlight.workspace import checkpoint
 
 
-def count_defects(records: DataFrame) -> DataFrame:
-    """One row with the number of records, of each defect and of clean records."""
-    return records.agg(F.count("*").alias("total_rows"), *defect_counts(), F.count_if(is_clean()).alias("clean_rows"))
+def count_defects(records: DataFrame, *also: Column) -> DataFrame:
+    """One row with the number of records, of each defect and of clean records, and any further aggregates."""
+    clean_rows = F.count_if(is_clean()).alias("clean_rows")
+    return records.agg(F.count("*").alias("total_rows"), *defect_counts(), clean_rows, *also)
 
 
-def audit_summary(records: DataFrame) -> DataFrame:
-    """One row with the defect counts and the department with the highest readmission rate, from one scan."""
-    by_department = records.groupBy("department").agg(
-        F.count("*").alias("total_rows"), *defect_counts(), F.avg(LABEL).alias("rate")
-    )
+def audit_departments(records: DataFrame, *also: Column) -> DataFrame:
+    """Per department: its records, defects and readmission rate, and any further aggregates."""
+    totals = F.count("*").alias("total_rows"), *defect_counts(), F.avg(LABEL).alias("rate")
+    return records.groupBy("department").agg(*totals, *also)
+
+
+def audit_summary(by_department: DataFrame) -> DataFrame:
+    """From `audit_departments`: one row with the defect counts and the department that readmits most."""
 
     def total(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0)).alias(name)
@@ -84,6 +90,27 @@ def cleaning_loss(scored: DataFrame) -> DataFrame:
     )
 
 
+def risk_adjusted_rates(scored: DataFrame) -> DataFrame:
+    """Each hospital's readmissions against those `expected` if its patients fared like all others of equal score."""
+    labelled = scored.where(has_binary_outcome()).withColumn("level", F.coalesce(PROBABILITY, F.lit(-1.0)))
+    counts = F.count("*").alias("records"), F.sum(LABEL).alias("readmitted")
+    cells = checkpoint(labelled.groupBy("facility_id", "level").agg(*counts))
+    rate = F.sum("readmitted") / F.sum("records")
+    records, chance = F.col("records"), F.col("chance")
+    return (
+        lookup_join(cells, cells.groupBy("level").agg(rate.alias("chance")), ["level"], ["facility_id"])
+        .groupBy("facility_id")
+        .agg(
+            F.sum(records).alias("records"),
+            F.sum("readmitted").alias("readmitted"),
+            F.sum(records * chance).alias("expected"),
+            F.sqrt(F.sum(records * chance * (1 - chance))).alias("expected_std"),
+        )
+        .withColumn("excess_ratio", F.try_divide("readmitted", "expected"))
+        .withColumn("adjusted_rate", F.col("excess_ratio") * cells.agg(rate).scalar())
+    )
+
+
 def discharge_month() -> Column:
     """`month_start`, the first day of the discharge month."""
     return F.trunc("discharge_date", "month").alias("month_start")

@@ -1,5 +1,7 @@
 """Re-deriving hand-set weights, probabilities and bounds from the data."""
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,6 +17,8 @@ from wardlight.presets import DEFAULT_SCORE
 from wardlight.schema import LABEL
 from wardlight.workspace import checkpoint, checkpoint_as_table
 
+logger = logging.getLogger(__name__)
+
 _MAX_NEWTON_STEPS = 30
 # A bill that lies on a bound to within the error of the arithmetic is kept.
 _BOUND_TOLERANCE = 1e-12
@@ -25,7 +29,7 @@ def refit_weights(records: DataFrame, card: ScoreCard = DEFAULT_SCORE) -> DataFr
 
     The first department is the baseline. All terms are 0 or 1, so one aggregation reduces any number of
     records to the outcomes of a few patterns (160 for the default card), and these fix the likelihood.
-    `odds_ratio` is null if it has no single finite maximum.
+    `odds_ratio` is null if it has no single finite maximum. A search that doesn't settle is also logged.
     """
     _, *departments = card.departments
     tests = {"intercept": F.lit(True)}
@@ -153,4 +157,9 @@ def _most_likely_odds_ratios(terms: np.ndarray, sizes: np.ndarray, readmitted: n
         coefficients += step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-9:
             return np.exp(coefficients).tolist()
+    logger.warning(
+        "The weights were still moving by %.2g after %d Newton steps; some term probably separates the outcomes.",
+        np.abs(step).max(),
+        _MAX_NEWTON_STEPS,
+    )
     return None

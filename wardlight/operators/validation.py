@@ -1,33 +1,35 @@
 """Running quality suites. However many rules a suite has, they are counted in the same scan."""
 
-import math
 from collections.abc import Hashable, Mapping
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from wardlight.frames import as_rows
-from wardlight.functions.expectations import Between, InSet, NotNull, Rule
+from wardlight.functions.expectations import Rule
 from wardlight.functions.numbers import nan_to_null
-from wardlight.operators.skew import size_in_bytes
-from wardlight.schema import DISCHARGE_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
 
 Suite = Mapping[Hashable, Rule]
 
-# A rule table is configuration and becomes part of the query; more rules than this take further scans.
-RULES_PER_SCAN = 200
-MAX_RULE_TABLE_BYTES = 2**20
-
 
 def validate(rows: DataFrame, suite: Suite, missing_passes: bool = True) -> DataFrame:
     """One row per `rule` with `success`, `passed`, `failed`, `total` and the overall `suite_success`.
 
     With `missing_passes`, a missing value breaks only not-null rules; without, it breaks every rule.
     """
-    failures = [F.count_if(breaks(rows, rule, missing_passes)) for rule in suite.values()]
-    counted = rows.agg(F.count("*").alias("total"), F.array(*failures).alias("failures"))
+    return rule_report(rows.agg(F.count("*").alias("total_rows"), failure_counts(rows, suite, missing_passes)), suite)
+
+
+def failure_counts(rows: DataFrame, suite: Suite, missing_passes: bool = True) -> Column:
+    """The aggregate `failures`, with a count for each rule, so that a suite can ride along on another scan."""
+    return F.array(*[F.count_if(breaks(rows, rule, missing_passes)) for rule in suite.values()]).alias("failures")
+
+
+def rule_report(parts: DataFrame, suite: Suite) -> DataFrame:
+    """The result of `validate` from the `total_rows` and `failures` of any parts of a table."""
+    failures = [F.coalesce(F.sum(F.col("failures")[index]), F.lit(0)) for index in range(len(suite))]
+    counted = parts.agg(F.coalesce(F.sum("total_rows"), F.lit(0)).alias("total"), F.array(*failures).alias("failures"))
     per_rule = counted.select(
         as_rows([{"rule": name, "failed": F.col("failures")[index]} for index, name in enumerate(suite)]),
         "total",
@@ -57,29 +59,6 @@ def split_by_suite(rows: DataFrame, suite: Mapping[str, Rule]) -> tuple[DataFram
     return rows.where(passes), rows.where(~passes).withColumn("broken_rules", F.array_compact(F.array(*broken)))
 
 
-def validate_configured(records: DataFrame, rule_table: DataFrame) -> DataFrame:
-    """Check discharges against rules kept in a table. A rule that can't apply has the result 'INVALID'."""
-    if size_in_bytes(rule_table) > MAX_RULE_TABLE_BYTES:
-        raise ValueError(f"The rule table holds more than {MAX_RULE_TABLE_BYTES} bytes; split it into suites.")
-    rules = [(row.rule_id, rule) for row in rule_table.collect() if (rule := _configured_rule(row))]
-    ids = rule_table.select("rule_id")
-    nothing = F.lit(None).cast("long")
-    reports = [ids.select(F.col("rule_id").alias("rule"), nothing.alias("passed"), nothing.alias("failed"))]
-    for start in range(0, len(rules), RULES_PER_SCAN):
-        report = validate(records, dict(rules[start : start + RULES_PER_SCAN]))
-        reports.append(report.select("rule", "passed", "failed"))
-    failed = F.max("failed")
-    return (
-        reduce(DataFrame.unionByName, reports)
-        .groupBy(F.col("rule").alias("rule_id"))
-        .agg(
-            F.coalesce(pass_or_fail(failed == 0), F.lit("INVALID")).alias("result"),
-            F.max("passed").alias("passed"),
-            failed.alias("failed"),
-        )
-    )
-
-
 def breaks(rows: DataFrame, rule: Rule, missing_passes: bool = True) -> Column:
     """Whether a row of `rows` breaks the rule; never null. NaN counts as a missing value."""
     value = F.col(rule.column)
@@ -91,18 +70,3 @@ def breaks(rows: DataFrame, rule: Rule, missing_passes: bool = True) -> Column:
 def pass_or_fail(success: Column) -> Column:
     """A verdict as reports print it."""
     return F.when(success, "PASS").when(~success, "FAIL")
-
-
-def _configured_rule(row: Row) -> Rule | None:
-    column = row.column_name
-    if row.kind == "not_null" and column in DISCHARGE_COLUMNS:
-        return NotNull(column)
-    if row.kind == "between" and column in NUMERIC_COLUMNS:
-        return Between(column, _bound(row.min_value, -math.inf), _bound(row.max_value, math.inf))
-    if row.kind == "in_set" and column in TEXT_COLUMNS:
-        return InSet(column, tuple(value for value in row.allowed_values or () if value is not None))
-    return None
-
-
-def _bound(value: float | None, open_end: float) -> float:
-    return open_end if value is None or math.isnan(value) else value

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.defects import is_clean
-from wardlight.operators import audit, cleaning, validation
+from wardlight.operators import audit, cleaning, configured_rules, validation
 from wardlight.operators.ordering import with_row_index
 from wardlight.operators.scoring import score_by_rules
 from wardlight.presets import QUALITY_SUITE
 from wardlight.schema import DISCHARGE_COLUMNS
-from wardlight.sources.reports import write_report
+from wardlight.sources import quality_reports
 from wardlight.sources.tables import read_discharges, read_table, write_table
-from wardlight.workspace import checkpoint, output_folder, run_together
+from wardlight.workspace import output_folder, run_together
 
 # What a failure of each rule of the suite is called in the report by delivery.
 _FAILURE_COLUMNS = ("missing_patient_id", "missing_readmission", "bad_readmission", "bad_bill", "bad_department")
@@ -22,9 +22,8 @@ def data_audit_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Stores the one-row summary as `audit_summary`.
     """
-    summary = checkpoint(audit.audit_summary(read_discharges(spark, data_dir)))
-    write_report(summary, f"{output_folder(spark, output_dir)}/audit_summary", "Discharge data audit")
-    return summary
+    by_department = audit.audit_departments(read_discharges(spark, data_dir))
+    return quality_reports.write_audit_summary(by_department, output_folder(spark, output_dir))
 
 
 def quality_checkpoint_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,16 +31,8 @@ def quality_checkpoint_job(spark: SparkSession, data_dir: str, output_dir: str |
 
     Stores PASS or FAIL for each rule and for the whole suite as `rule_report`.
     """
-    report = checkpoint(validation.validate(read_discharges(spark, data_dir), QUALITY_SUITE).drop("total"))
-    verdicts = report.select(
-        "rule",
-        validation.pass_or_fail(F.col("success")).alias("result"),
-        "passed",
-        "failed",
-        validation.pass_or_fail(F.col("suite_success")).alias("suite_result"),
-    )
-    write_report(verdicts, f"{output_folder(spark, output_dir)}/rule_report", "Discharge quality checkpoint")
-    return report
+    results = validation.validate(read_discharges(spark, data_dir), QUALITY_SUITE)
+    return quality_reports.write_rule_report(results, output_folder(spark, output_dir))
 
 
 def rule_pass_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,9 +41,7 @@ def rule_pass_totals(spark: SparkSession, data_dir: str, output_dir: str | None
     Stores the counts as `rule_totals`.
     """
     report = validation.validate(read_discharges(spark, data_dir), QUALITY_SUITE, missing_passes=False)
-    totals = checkpoint(report.select("rule", "passed", "total"))
-    write_report(totals, f"{output_folder(spark, output_dir)}/rule_totals", "Discharge quality totals")
-    return totals
+    return quality_reports.write_rule_totals(report, output_folder(spark, output_dir))
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,7 +62,7 @@ def quarantine_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
 def configured_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the not-null, range and set rules that data stewards keep in the `expectation_rules` table."""
     rules = read_table(spark, data_dir, "expectation_rules")
-    return validation.validate_configured(read_discharges(spark, data_dir), rules)
+    return configured_rules.validate_configured(read_discharges(spark, data_dir), rules)
 
 
 def quality_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,12 +29,15 @@ def write_page(path: str, title: str, tables: Mapping[str, DataFrame]) -> None:
 
 
 def _html_table(table: DataFrame) -> str:
+    """A page is for reading, so it shows the start of a long table and says so; the stored table has all rows."""
     rows = table.take(MAX_ROWS_PER_PAGE_TABLE + 1)
+    opening = "<table>"
     if len(rows) > MAX_ROWS_PER_PAGE_TABLE:
-        raise ValueError(f"A page holds summaries of up to {MAX_ROWS_PER_PAGE_TABLE} rows; store this as a table.")
+        opening += f"<caption>The first {MAX_ROWS_PER_PAGE_TABLE} of {table.count()} rows</caption>"
+        rows.pop()
 
     def line(tag: str, values: Iterable) -> str:
         texts = ["" if value is None else escape(str(value)) for value in values]
         return "<tr>" + "".join(f"<{tag}>{text}</{tag}>" for text in texts) + "</tr>"
 
-    return "\n".join(["<table>", line("th", table.columns), *[line("td", row) for row in rows], "</table>"])
+    return "\n".join([opening, line("th", table.columns), *[line("td", row) for row in rows], "</table>"])
