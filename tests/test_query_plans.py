@@ -4,11 +4,16 @@ import datetime
 import re
 import time
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import HEADER
 from tests.support import deliver, plan_of
+from wardlight.operators.profile_report import report_sections
 from wardlight.plans import exports, feeds, outcomes, quality, samples, scores
+from wardlight.sources import quality_reports
+from wardlight.sources.tables import read_discharges
 
 
 @pytest.mark.parametrize(
@@ -54,3 +59,26 @@ def test_a_very_long_feed_file_is_digested_whole_and_not_in_quadratic_time(spark
     (digest,) = feeds.daily_digest_job(spark, deliver(tmp_path, feed_files=[file])).collect()
     assert time.monotonic() - started < 120
     assert re.findall(r"Patient P(\d+)", digest.message) == list(map(str, range(100_000)))
+
+
+def passes_over_discharges(spark, data_dir: str, work) -> float:
+    """How often `work` reads each record, as counted by a filter that every read has to pass."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("boolean")
+    def note(ids: pd.Series) -> pd.Series:
+        seen.add(len(ids))
+        return ids.notna()
+
+    records = read_discharges(spark, data_dir)
+    work(records.where(note.asNondeterministic()("record_id")))
+    return seen.value / records.count()
+
+
+def test_the_profile_report_reads_the_records_six_times(spark, small_dir):
+    assert passes_over_discharges(spark, small_dir, report_sections) == 6
+
+
+@pytest.mark.parametrize("report", [quality_reports.audit_and_check, quality_reports.count_and_total])
+def test_defects_and_rules_are_counted_in_one_scan(spark, small_dir, tmp_path, report):
+    assert passes_over_discharges(spark, small_dir, lambda records: report(records, str(tmp_path))) == 1

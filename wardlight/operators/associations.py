@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlight.frames import as_rows, with_every_key
 from wardlight.functions.numbers import finite
 from wardlight.operators.ordering import with_running_totals
-from wardlight.operators.profiling import bin_number, value_ranges
+from wardlight.operators.profiling import Ranges, bin_number, value_ranges
 from wardlight.operators.skew import lookup_join
 from wardlight.workspace import checkpoint, checkpoint_as_table
 
@@ -52,10 +52,11 @@ def correlations(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.agg(pairs.alias("pairs")).select(F.inline("pairs"))
 
 
-def category_associations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def category_associations(rows: DataFrame, columns: Sequence[str], weight: Column | int = 1) -> DataFrame:
     """Pearson's chi-square and Cramér's V of every pair of categorical columns.
 
     The statistic equals n * (sum of cell^2 / (row total * column total) - 1), so empty cells aren't needed.
+    A row stands for `weight` records.
     """
     pairs = list(combinations(columns, 2))
     labels = [
@@ -64,7 +65,7 @@ def category_associations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ]
     cells = checkpoint(
         rows.groupBy(*columns)
-        .count()
+        .agg(F.sum(F.lit(weight)).alias("count"))
         .select(as_rows(labels), "count")
         .dropna()
         .groupBy("pair", "a", "b")
@@ -88,12 +89,22 @@ def category_associations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def interactions(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """For every pair of numeric columns, the occupied cells of a grid of equal-width bins."""
-    ranges = value_ranges(rows, columns)
-    binned = rows.groupBy(*[bin_number(name, *ranges.get(name, (0.0, 0.0)), bins).alias(name) for name in columns])
-    grid = [{"column_a": a, "column_b": b, "bin_a": F.col(a), "bin_b": F.col(b)} for a, b in combinations(columns, 2)]
+    return grid_cells(rows.groupBy(*grid_bins(columns, value_ranges(rows, columns), bins)).count(), columns)
+
+
+def grid_bins(columns: Sequence[str], ranges: Ranges, bins: int = 10) -> list[Column]:
+    """Each column's bin on the grid of `interactions`, as `<column>_bin`."""
+    return [bin_number(name, *ranges.get(name, (0.0, 0.0)), bins).alias(f"{name}_bin") for name in columns]
+
+
+def grid_cells(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The result of `interactions` from a `count` by `grid_bins`."""
+    grid = [
+        {"column_a": a, "column_b": b, "bin_a": F.col(f"{a}_bin"), "bin_b": F.col(f"{b}_bin")}
+        for a, b in combinations(columns, 2)
+    ]
     return (
-        binned.count()
-        .select(as_rows(grid), "count")
+        counted.select(as_rows(grid), "count")
         .dropna()
         .groupBy(*_PAIR, "bin_a", "bin_b")
         .agg(F.sum("count").alias("records"))

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from wardlight.frames import as_rows, constant_rows
-from wardlight.functions.defects import sentinel_bill
+from wardlight.functions.defects import defect_counts, is_clean, sentinel_bill
 from wardlight.operators import associations, profiling
-from wardlight.operators.audit import count_defects
 from wardlight.schema import DATE_COLUMNS, DISCHARGE_COLUMNS, DISCHARGE_TYPES, LABEL, NUMERIC_COLUMNS, TEXT_COLUMNS
 from wardlight.workspace import checkpoint, run_together
 
@@ -33,6 +32,8 @@ WARNINGS = {
     "billing_error_code": ("overview", "sentinel_bills", "sentinel_bills > 0"),
 }
 
+_OVERVIEW = ("total_rows", "missing_patient_id", "missing_readmission", "sentinel_bills", "clean_rows")
+
 # Section columns that say which table column a row is about, and which part of it.
 _SUBJECTS = ("column_name", "column_a")
 _ITEMS = ("column_b", "bin_no", "bin_a", "bin_b", "field_value", "pattern")
@@ -46,28 +47,37 @@ def missing_value_tests() -> dict[str, Column]:
 
 
 def report_sections(records: DataFrame) -> dict[str, DataFrame]:
-    """Compute all sections side by side. None grows with the records, and values are counted only once."""
+    """Compute all sections side by side. None grows with the records.
+
+    The records are read six times: twice for the value counts that give all figures on single columns, once for the
+    patterns that give most figures on several, twice for rank correlations and once for duplicates.
+    """
     spark = records.sparkSession
     numbers, texts = run_together(
         spark,
         profiling.ValueCounts.of_numbers(records, NUMERIC_COLUMNS + DATE_COLUMNS).stored,
         profiling.ValueCounts.of_texts(records, TEXT_COLUMNS).stored,
     )
+    stats = checkpoint(profiling.counted_stats(numbers, NUMERIC_COLUMNS))
+    ranges = {row.column_name: (row.min_value, row.max_value) for row in stats.collect() if row.value_count}
+    patterns, weight = _count_patterns(records, ranges), F.col("count")
+    missing = {name: F.col("missing")[name] for name in DISCHARGE_COLUMNS}
+    totals = [F.coalesce(F.sum(F.col("totals")[name]), F.lit(0)).alias(name) for name in _OVERVIEW]
     types = [{"column_name": name, "type": kind} for name, kind in DISCHARGE_TYPES.items()]
     sections = {
-        "overview": lambda: count_defects(records),
+        "overview": lambda: patterns.agg(*totals),
         "column_types": lambda: constant_rows(spark, types),
         "column_counts": lambda: profiling.column_counts(numbers).union(profiling.column_counts(texts)),
-        "numeric_stats": lambda: profiling.numeric_stats(records, NUMERIC_COLUMNS),
+        "numeric_stats": lambda: stats,
         "quantiles": lambda: profiling.quantiles(numbers, NUMERIC_COLUMNS),
-        "histograms": lambda: profiling.histograms(records, NUMERIC_COLUMNS),
-        "date_ranges": lambda: profiling.date_ranges(records, DATE_COLUMNS),
+        "histograms": lambda: profiling.counted_histograms(numbers, NUMERIC_COLUMNS, ranges),
+        "date_ranges": lambda: profiling.date_ranges(numbers, DATE_COLUMNS),
         "text_stats": lambda: profiling.text_stats(texts),
         "top_values": lambda: profiling.top_values(texts),
         "correlations": lambda: associations.correlations(records, NUMERIC_COLUMNS),
-        "category_associations": lambda: associations.category_associations(records, CATEGORICAL_COLUMNS),
-        "interactions": lambda: associations.interactions(records, NUMERIC_COLUMNS),
-        "missing_patterns": lambda: profiling.missing_patterns(records, missing_value_tests()),
+        "category_associations": lambda: associations.category_associations(patterns, CATEGORICAL_COLUMNS, weight),
+        "interactions": lambda: associations.grid_cells(patterns, NUMERIC_COLUMNS),
+        "missing_patterns": lambda: profiling.missing_patterns(patterns, missing, weight),
         "duplicates": lambda: _duplicate_summary(records),
     }
 
@@ -90,6 +100,14 @@ def combine_sections(sections: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _count_patterns(records: DataFrame, ranges: profiling.Ranges) -> DataFrame:
+    """The stored `count` and overview `totals` of each combination of categories, bins and missing columns."""
+    missing = F.struct(*[test.alias(name) for name, test in missing_value_tests().items()]).alias("missing")
+    totals = F.struct(F.count("*").alias("total_rows"), *defect_counts(), F.count_if(is_clean()).alias("clean_rows"))
+    patterns = records.groupBy(*CATEGORICAL_COLUMNS, *associations.grid_bins(NUMERIC_COLUMNS, ranges), missing)
+    return checkpoint(patterns.agg(F.count("*").alias("count"), totals.alias("totals")))
+
+
 def _duplicate_summary(records: DataFrame) -> DataFrame:
     return profiling.duplicate_records(records, DISCHARGE_COLUMNS).agg(
         F.count("*").alias("repeated_records"), F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("extra_copies")

@@ -18,6 +18,8 @@ from wardlight.functions.numbers import finite, nan_to_null
 from wardlight.operators.ordering import top_per_group, with_running_totals
 from wardlight.workspace import checkpoint, checkpoint_as_table
 
+Ranges = Mapping[str, tuple[float, float]]
+
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
@@ -91,13 +93,29 @@ def numeric_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.agg(F.array(*map(stats, columns)).alias("stats")).select(F.inline("stats"))
 
 
-def date_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per date column: its earliest and latest day."""
-    ranges = [
-        F.struct(F.lit(name).alias("column_name"), F.min(name).alias("earliest"), F.max(name).alias("latest"))
-        for name in columns
-    ]
-    return rows.agg(F.array(*ranges).alias("ranges")).select(F.inline("ranges"))
+def counted_stats(stored: ValueCounts, columns: Sequence[str]) -> DataFrame:
+    """The figures of `numeric_stats` from counts that are already at hand."""
+    value, records = F.col("value"), F.col("records")
+    counts = stored.table.where(F.col("column_name").isin(*columns) & finite(value).isNotNull())
+    one_row_per_column = _per_column(counts, {"mean": F.sum(value * records) / F.sum(records)})
+    figures = {
+        "value_count": F.sum(records),
+        "min_value": F.min(value),
+        "max_value": F.max(value),
+        "mean_value": F.max("mean"),
+        "std_value": F.sqrt(F.try_divide(F.sum(records * (value - F.col("mean")) ** 2), F.sum(records) - 1)),
+        "zeros": F.sum(F.when(value == 0, records)),
+        "negatives": F.sum(F.when(value < 0, records)),
+    }
+    report = _per_column(counts.join(F.broadcast(one_row_per_column), "column_name"), figures)
+    return _with_every_column(report, columns, ["value_count", "zeros", "negatives"])
+
+
+def date_ranges(counts: ValueCounts, columns: Sequence[str]) -> DataFrame:
+    """Per date column, counted as day numbers: its earliest and latest day."""
+    day = F.date_from_unix_date(F.col("value").cast("int"))
+    days = counts.table.where(F.col("column_name").isin(*columns))
+    return _with_every_column(_per_column(days, {"earliest": F.min(day), "latest": F.max(day)}), columns)
 
 
 def quantiles(stored: ValueCounts, columns: Sequence[str]) -> DataFrame:
@@ -111,7 +129,7 @@ def quantiles(stored: ValueCounts, columns: Sequence[str]) -> DataFrame:
     return _with_every_column(report.select("column_name", *QUANTILES, "mad"), columns)
 
 
-def value_ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
+def value_ranges(rows: DataFrame, columns: Sequence[str]) -> Ranges:
     """The lowest and highest finite value of each column that has any."""
     values = [finite(F.col(name)) for name in columns]
     found = rows.agg(*[F.array(F.min(value), F.max(value)) for value in values]).first()
@@ -129,9 +147,21 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 50) -> DataF
     """Per column, its equal-width bins, empty ones too. A constant column has one bin, an empty one none."""
     ranges = value_ranges(rows, columns)
     spans = {name: ranges.get(name, (0.0, 0.0)) for name in columns}
-    one_row_per_bin = ValueCounts.of(rows, {name: bin_number(name, *spans[name], bins) for name in columns}).table
+    binned = ValueCounts.of(rows, {name: bin_number(name, *spans[name], bins) for name in columns})
+    return _with_every_bin(binned.table, columns, ranges, bins)
+
+
+def counted_histograms(counts: ValueCounts, columns: Sequence[str], ranges: Ranges, bins: int = 50) -> DataFrame:
+    """The result of `histograms` from counts and ranges that are already at hand."""
+    own_bin = [F.when(F.col("column_name") == name, bin_number("value", *span, bins)) for name, span in ranges.items()]
+    binned = counts.table.groupBy("column_name", F.coalesce(*own_bin, F.lit(-1)).alias("value"))
+    return _with_every_bin(binned.agg(F.sum("records").alias("records")), columns, ranges, bins)
+
+
+def _with_every_bin(one_row_per_bin: DataFrame, columns: Sequence[str], ranges: Ranges, bins: int) -> DataFrame:
+    spans = {name: ranges.get(name, (0.0, 0.0)) for name in columns}
     layout = constant_rows(
-        rows.sparkSession,
+        one_row_per_bin.sparkSession,
         [
             {"column_name": name, "low": low, "span": high - low, "bins": bins if high > low else 1}
             for name, (low, high) in spans.items()
@@ -200,16 +230,17 @@ def duplicate_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def missing_patterns(rows: DataFrame, missing: Mapping[str, Column]) -> DataFrame:
+def missing_patterns(rows: DataFrame, missing: Mapping[str, Column], weight: Column | int = 1) -> DataFrame:
     """How often each combination of columns is missing together, given each column's test for missing.
 
     Rows are counted by a bit mask. There are at most 2^columns of those, and only they are spelled out.
+    A row stands for `weight` records.
     """
     mask = sum(F.when(test, 1 << bit).otherwise(0) for bit, test in enumerate(missing.values()))
     names = [F.when(F.col("mask").bitwiseAND(1 << bit) != 0, name) for bit, name in enumerate(missing)]
     return (
         rows.groupBy(mask.alias("mask"))
-        .agg(F.count("*").alias("records"))
+        .agg(F.sum(F.lit(weight)).alias("records"))
         .select(
             F.concat_ws(",", *names).alias("pattern"),
             "records",

@@ -15,8 +15,8 @@ from wardlight.operators.skew import lookup_join
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
-_QUANTILE_ACCURACY = 2_000
-# Whole-table sketches are merged in this many groups first, so that no task merges one per input split.
+_QUANTILE_SKETCH_SIZE = 6_000
+# Sketches are merged in this many groups first, so that no task merges one per input split.
 _MERGE_GROUPS = 64
 
 
@@ -41,13 +41,16 @@ def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def bill_quantiles(records: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
-    """Per hospital and percentile, one of its real bills whose rank is off by at most 0.05% of them."""
+    """Per hospital and percentile, one of its real bills whose rank is off by under 0.05%, 99 times in 100."""
     bill = finite(F.col("total_bill_usd"))
-    estimates = F.percentile_approx(bill, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit([percent / 100 for percent in percents]))
     return (
         records.where(bill.isNotNull() & ~sentinel_bill())
+        .groupBy("facility_id", _merge_group())
+        .agg(F.count("*").alias("bills"), F.kll_sketch_agg_double(bill, _QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy("facility_id")
-        .agg(F.count("*").alias("bills"), estimates.alias("estimates"))
+        .agg(F.sum("bills").alias("bills"), estimates.alias("estimates"))
         .select("facility_id", "bills", F.posexplode("estimates").alias("index", "bill_estimate"))
         .select("facility_id", F.lit(list(percents))[F.col("index")].alias("pct"), "bills", "bill_estimate")
     )
@@ -83,7 +86,7 @@ def patient_counts(records: DataFrame, facilities: DataFrame) -> DataFrame:
     dated = records.where(F.col("patient_id").isNotNull() & F.col("discharge_date").isNotNull())
     return (
         lookup_join(dated, facilities.select("facility_id", "network"), ["facility_id"], ["record_id"])
-        .groupBy(network_or_unknown(), discharge_month())
+        .groupBy(network_or_unknown(), discharge_month(), _merge_group())
         .agg(F.count("*").alias("records"), _distinct_sketch(F.col("patient_id")).alias("sketch"))
         .rollup("network", "month_start")
         .agg(F.sum("records").alias("records"), _distinct_estimate("sketch").alias("patient_estimate"))
