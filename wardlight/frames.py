@@ -1,6 +1,9 @@
 """Small DataFrame idioms used throughout the package."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +44,27 @@ def on_dates_of(rows: DataFrame, date_column: str) -> Column:
     return day.isin([row[0] for row in rows.select(day).distinct().collect()]) | day.isNull()
 
 
+def in_ranges_of(rows: DataFrame, id_column: str, ranges: int = 32) -> Column:
+    """A filter for a few ranges that hold all ids of `rows`. It lets a table stored in id order skip the rest.
+
+    The span of the ids is looked at in 4,096 equal parts, and the widest gaps between them are left out.
+    """
+    ids = F.col(id_column)
+    low, high = rows.agg(F.min(ids), F.max(ids)).first()
+    if low is None:
+        return F.lit(False)
+    part = F.shiftright(ids, max((high - low).bit_length() - 12, 0))
+    used = sorted(row[1:] for row in rows.groupBy(part).agg(F.min(ids), F.max(ids)).collect())
+    gaps = sorted(((before[1], after[0]) for before, after in pairwise(used)), key=lambda gap: gap[0] - gap[1])
+    edges = [low, *sorted(edge for gap in gaps[: ranges - 1] for edge in gap), high]
+    return reduce(operator.or_, map(ids.between, edges[::2], edges[1::2]))
+
+
+def in_id_order(rows: DataFrame, *id_columns: str) -> DataFrame:
+    """Lay rows out so that each file and row group written from them holds one range of ids."""
+    return rows.repartitionByRange(*id_columns).sortWithinPartitions(*id_columns)
+
+
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters and lambdas only refer to.
 

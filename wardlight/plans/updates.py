@@ -2,9 +2,10 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.frames import in_id_order, in_ranges_of
 from wardlight.functions.defects import is_clean
 from wardlight.operators.alerts import is_high_risk
 from wardlight.operators.corrections import CORRECTABLE, alert_changes, apply_fixes, latest_fixes
@@ -12,9 +13,9 @@ from wardlight.operators.scoring import score_by_rules
 from wardlight.operators.skew import spread_join
 from wardlight.plans.scores import read_scored
 from wardlight.sources.alert_history import AlertHistory
-from wardlight.sources.incremental import KeyedTable
-from wardlight.sources.tables import read_discharges, read_table, write_table
-from wardlight.workspace import output_folder, run_together
+from wardlight.sources.incremental import FileLedger, KeyedTable
+from wardlight.sources.tables import read_discharges, read_output, read_table, table_path
+from wardlight.workspace import checkpoint, checkpoint_as_table, output_folder
 
 BACKLOG_UNTIL = datetime.date(2024, 12, 1)
 
@@ -24,27 +25,28 @@ def corrections_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     New corrections first join the `correction_log`, and records are derived from that whole log. So a merge
     may bring any part of the corrections in any order, and one that was stopped is finished by the next.
-    Only new and changed records are written. Corrections without a record go to `unknown_corrections`.
+    Only new and rewritten input files are opened, both tables are kept in `record_id` order and read only in the
+    ranges touched, and only records that differ are written. Corrections without a record wait in
+    `unknown_corrections`.
     """
     folder = output_folder(spark, output_dir)
-    records, arrived = read_discharges(spark, data_dir), read_table(spark, data_dir, "discharge_corrections")
-
-    log = KeyedTable(spark, f"{folder}/correction_log", arrived.schema, ("correction_id",))
-    log.upsert(arrived.distinct().join(log.read(), "correction_id", "left_anti"))
-    corrections = log.read()
-
-    fixes = latest_fixes(corrections, F.count("*").alias("corrections"))
-    corrected = apply_fixes(records, fixes).fillna(0, ["corrections"])
-    table = KeyedTable(spark, f"{folder}/corrected_discharges", corrected.schema, ("record_id",))
-
-    def merge() -> None:
-        table.upsert(corrected.join(table.read(), ["record_id", "corrections"], "left_anti"))
-
-    def set_aside_unknown() -> None:
-        unknown = spread_join(corrections, records.select("record_id"), ["record_id"], ["correction_id"], "left_anti")
-        write_table(unknown, f"{folder}/unknown_corrections")
-
-    run_together(spark, merge, set_aside_unknown)
+    ledger, log_path = FileLedger(spark, f"{folder}/merged_files"), f"{folder}/correction_log"
+    loaded, arrived = (
+        ledger.new_rows(table_path(data_dir, name), read_table(spark, data_dir, name).schema)
+        for name in ("discharges", "discharge_corrections")
+    )
+    if not arrived.isEmpty():
+        in_id_order(arrived.distinct(), "record_id", "correction_id").write.mode("append").parquet(log_path)
+
+    schema = loaded.withColumn("corrections", F.lit(0).cast("long")).schema
+    table = KeyedTable(spark, f"{folder}/corrected_discharges", schema, ("record_id",))
+    touched = loaded.select("record_id").union(ledger.new_rows(log_path, arrived.schema).select("record_id"))
+    if not touched.isEmpty():
+        nearby = in_ranges_of(touched, "record_id")
+        corrections = checkpoint(read_output(spark, log_path, arrived.schema).where(nearby).distinct())
+        _merge(table, loaded, corrections, nearby)
+        _set_aside_unknown(corrections, table.read().where(nearby), nearby, f"{folder}/unknown_corrections")
+    ledger.record()
     return table.read().select("record_id", *CORRECTABLE, "corrections", is_clean().alias("is_clean"))
 
 
@@ -83,3 +85,25 @@ def alerts_incremental_load(
     load_alert_history(spark, data_dir, folder, received_before=backlog_until)
     load_alert_history(spark, data_dir, folder, received_from=backlog_until)
     return load_alert_history(spark, data_dir, folder, received_from=backlog_until)
+
+
+def _merge(table: KeyedTable, loaded: DataFrame, corrections: DataFrame, nearby: Column) -> None:
+    """Correct the newly `loaded` records and the other stored ones, and write those that now differ."""
+    stored, fixes = table.read().where(nearby), latest_fixes(corrections, F.count("*").alias("corrections"))
+    earlier = apply_fixes(stored.drop("corrections"), fixes, "inner").join(loaded, "record_id", "left_anti")
+    corrected = apply_fixes(loaded, fixes).fillna(0, ["corrections"]).unionByName(earlier)
+    unchanged = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in stored.columns]
+    changed = checkpoint_as_table(corrected.alias("new").join(stored.alias("old"), unchanged, "left_anti"))
+    if not changed.isEmpty():
+        table.upsert(in_id_order(changed, "record_id"))
+
+
+def _set_aside_unknown(corrections: DataFrame, records: DataFrame, nearby: Column, path: str) -> None:
+    """Add the corrections whose record is missing, and withdraw those whose record has come."""
+    waiting = KeyedTable(corrections.sparkSession, path, corrections.schema, ("correction_id",))
+    ids, listed = records.select("record_id"), waiting.read().where(nearby)
+    unknown = spread_join(corrections, ids, ["record_id"], ["correction_id"], "left_anti")
+    added = unknown.join(listed, "correction_id", "left_anti").withColumn("resolved", F.lit(False))
+    changes = checkpoint(added.unionByName(listed.join(ids, "record_id").withColumn("resolved", F.lit(True))))
+    if not changes.isEmpty():
+        waiting.upsert(changes, None, F.col("resolved"))

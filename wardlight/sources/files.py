@@ -23,6 +23,12 @@ def empty_files(spark: SparkSession, pattern: str) -> dict[str, int]:
     }
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.getContentSummary(resolved).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file under exactly this name."""
     file_system, target = _resolve(spark, path)

@@ -5,13 +5,14 @@ tables store each step under its number, so the repeat replaces whatever the fir
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlight.frames import no_rows
-from wardlight.sources.files import matching_paths
+from wardlight.sources.files import matching_paths, stored_bytes
 from wardlight.sources.tables import read_output, replace_partitions
 from wardlight.workspace import checkpoint
 
@@ -41,7 +42,8 @@ class KeyedTable:
     """A table with one row per key that takes inserts, updates and withdrawals.
 
     A version holds only the rows that it changes, so a small change to a large table is a small write.
-    Every `snapshot_every`-th version holds the whole table instead, which bounds what a reader has to merge.
+    Once `snapshot_every` versions have gathered changes of `snapshot_share` of the table's bytes, the next holds
+    the whole table instead, which bounds what a reader has to merge.
     Versions before the newest snapshot are no longer read and may be left to the storage's expiry rules.
 
     A key's row is the one written last or, with `sequence_by`, the one that is highest in those columns.
@@ -53,6 +55,7 @@ class KeyedTable:
     key: tuple[str, ...]
     sequence_by: tuple[str, ...] = ()
     snapshot_every: int = 16
+    snapshot_share: float = 0.1
 
     def upsert(self, rows: DataFrame, version: int | None = None, withdrawn: Column | None = None) -> None:
         """Store rows with distinct keys as `version`, by default the next. `withdrawn` rows leave the table."""
@@ -60,7 +63,7 @@ class KeyedTable:
         if version is None:
             version = max(stored, default=-1) + 1
         changes = rows.select(*self.schema.names, (F.lit(False) if withdrawn is None else withdrawn).alias("withdrawn"))
-        is_snapshot = not stored or len(stored) >= self.snapshot_every
+        is_snapshot = not stored or self._has_changed_much(stored)
         if is_snapshot:
             # Overlaying reads the changes twice, and a stateful micro-batch must only be run once.
             changes = self._overlay(self._merge(stored), checkpoint(changes)) if stored else self._live(changes)
@@ -74,6 +77,12 @@ class KeyedTable:
         """The current rows."""
         return self._merge(self._versions())
 
+    def _has_changed_much(self, versions: dict[int, str]) -> bool:
+        if len(versions) < self.snapshot_every:
+            return False
+        snapshot, *changes = (stored_bytes(self.spark, folder) for folder in versions.values())
+        return sum(changes) >= self.snapshot_share * snapshot
+
     def _versions(self, before: int | None = None) -> dict[int, str]:
         """The folders of the newest complete snapshot and of the complete changes since, oldest first."""
         markers = matching_paths(self.spark, f"{self.path}/*/version=*/_SUCCESS")
@@ -114,3 +123,31 @@ class KeyedTable:
 
     def _live(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("withdrawn")).select(*self.schema.names)
+
+
+class FileLedger:
+    """Remembers which Parquet files a job has dealt with, so that a later run opens only new and rewritten ones."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._schema = StructType.fromDDL("path string, modificationTime timestamp, length bigint")
+        self._handled = KeyedTable(spark, path, self._schema, ("path",))
+        self._opened: list[DataFrame] = []
+
+    def new_rows(self, table_path: str, schema: StructType) -> DataFrame:
+        """The rows of a table's files that aren't recorded as they are now. Only file names are collected."""
+        if not matching_paths(self._spark, table_path):
+            return no_rows(self._spark, schema)
+        listing = self._spark.read.format("binaryFile").load(table_path).select(*self._schema.names)
+        new = checkpoint(listing.join(self._handled.read(), self._schema.names, "left_anti"))
+        if not (paths := [file.path for file in new.collect()]):
+            return no_rows(self._spark, schema)
+        self._opened.append(new)
+        is_folder = paths != matching_paths(self._spark, table_path)
+        reader = self._spark.read.schema(schema).options(**{"basePath": table_path} if is_folder else {})
+        return reader.parquet(*paths).select(*schema.names)
+
+    def record(self) -> None:
+        """Mark the files given out so far as dealt with. Until then, a later run gets them again."""
+        if self._opened:
+            self._handled.upsert(reduce(DataFrame.union, self._opened))

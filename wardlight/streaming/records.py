@@ -5,9 +5,12 @@ maxima: they are combined before the shuffle, keep one small state entry per key
 for any arrival order. In update mode they emit only the keys that a batch touched.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.frames import in_id_order, in_ranges_of
 from wardlight.functions.defects import defect_counts, is_clean
 from wardlight.operators.alerts import is_high_risk
 from wardlight.operators.audit import discharge_month
@@ -17,7 +20,7 @@ from wardlight.operators.scoring import tier_counts
 from wardlight.schema import PROBABILITY
 from wardlight.sources.incremental import AppendTable, KeyedTable
 from wardlight.streaming.runner import drain, not_yet_handled
-from wardlight.workspace import checkpoint
+from wardlight.workspace import checkpoint, checkpoint_as_table
 
 MONITOR_DAYS = 7
 LATE_FROM_DAYS = 2
@@ -78,13 +81,22 @@ def register_patients(scored: DataFrame, folder: str) -> DataFrame:
 
 
 def release_corrected(corrections: DataFrame, records: DataFrame, folder: str) -> DataFrame:
-    """Keep in `released_records` the held-back records that corrections have made clean, as long as they are."""
+    """Keep in `released_records` the held-back records that corrections have made clean, as long as they are.
+
+    A run reads the records once and stores the held-back ones in id order; a batch reads only the ranges it names.
+    """
     held_back = records.where(~is_clean()).select("record_id", *CORRECTABLE)
     table = KeyedTable(records.sparkSession, f"{folder}/released_records", held_back.schema, ("record_id",))
 
+    @cache
+    def stored_held_back() -> DataFrame:
+        return checkpoint_as_table(in_id_order(checkpoint(held_back), "record_id"))
+
     def release(fixes: DataFrame, batch_id: int) -> None:
         # Spark skips one side of a join if the other is empty, and a batch that isn't run saves no state.
-        table.upsert(apply_fixes(held_back, checkpoint(fixes), "inner"), batch_id, withdrawn=~is_clean())
+        fixes = checkpoint(fixes)
+        named = stored_held_back().where(in_ranges_of(fixes, "record_id"))
+        table.upsert(apply_fixes(named, fixes, "inner"), batch_id, withdrawn=~is_clean())
 
     drain(latest_fixes(corrections), folder, release, "update")
     return table.read()
