@@ -73,7 +73,9 @@ def test_each_high_risk_prompt_reaches_the_annotator_once_and_no_other(spark, aw
         asked.add(len(prompts))
         return [f" <{prompt}>\n" for prompt in prompts]
 
-    notes = scores.batch_annotated_notes(spark, awkward_dir, repeat).collect()
+    noted = scores.batch_annotated_notes(spark, awkward_dir, repeat)
+    notes = noted.collect()
+    assert sorted(noted.collect()) == sorted(notes)
     prompts = dict(query(scores_sql.NOTE_PROMPTS, awkward_dir).fetchall())
     assert asked.value == len(prompts)
     assert {row.record_id: row.intervention_note[1:-1] for row in notes if row.intervention_note} == prompts
@@ -123,3 +125,21 @@ def test_offline_notices_are_two_sentences_about_what_is_wrong(spark, small_dir)
     for row in feeds.blocked_notice_rewrite(spark, small_dir).collect():
         assert row.message.count(".") == 2
         assert ("missing outcomes" in row.message) == ("Missing outcomes: 0." not in row.notice)
+
+
+def test_without_an_annotator_a_note_names_two_factors_and_says_that_it_is_fixed(spark):
+    (alert,) = annotated_alerts(score_by_rules(frame(spark, stays(HIGH_RISK))), None).collect()
+    assert alert.intervention_note.count(".") == 3 and alert.note_source == "fixed sentences"
+    assert "frequent admissions in the last 12 months and high medication complexity" in alert.intervention_note
+
+
+def test_only_blocked_files_reach_the_text_service_once_each(spark, awkward_dir):
+    asked = spark.sparkContext.accumulator(0)
+
+    def shout(prompts):
+        asked.add(len(prompts))
+        return [prompt.upper() for prompt in prompts]
+
+    notices = feeds.rewrite_morning(spark, awkward_dir, annotator=shout).collect()
+    assert asked.value == len(notices) == len(query(feeds_sql.MORNING_NOTICES, awkward_dir).fetchall())
+    assert all(row.message == row.prompt.upper() for row in notices)

@@ -16,13 +16,14 @@ from tests.support import (
     read_csv_folder,
     stays,
 )
-from wardlight.operators import validation
+from wardlight.frames import in_id_order, in_ranges_of
 from wardlight.operators.alerts import ALERT_COLUMNS
 from wardlight.operators.scoring import UnmappedDepartmentError
-from wardlight.plans import alert_jobs, exports, feeds, feeds_sql, quality, quality_sql, scores, updates, updates_sql
+from wardlight.plans import alert_jobs, exports, feeds, feeds_sql, quality, scores, updates, updates_sql
 from wardlight.schema import DISCHARGE_COLUMNS, TABLE_TYPES
 from wardlight.sources.alert_history import AlertHistory
 from wardlight.sources.incremental import KeyedTable
+from wardlight.sources.tables import read_table, write_table
 
 
 @pytest.fixture
@@ -86,16 +87,13 @@ def test_skipped_accepted_and_rejected_lines_make_up_the_export(spark, awkward_d
     assert rejected.items() < lines.items()
 
 
-def test_a_long_rule_table_takes_several_scans(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(validation, "RULES_PER_SCAN", 8)
-    results = quality.configured_expectations(spark, awkward_dir)
-    assert_matches_sql(results, quality_sql.CONFIGURED_RULE_RESULTS, awkward_dir)
-
-
-def test_an_oversized_rule_table_is_refused_before_it_is_collected(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(validation, "MAX_RULE_TABLE_BYTES", 100)
-    with pytest.raises(ValueError, match="rule table"):
-        quality.configured_expectations(spark, awkward_dir)
+def test_thousands_of_rules_and_a_very_long_list_are_counted_exactly(spark, tmp_path):
+    even_ids = [f"P{number}" for number in range(0, 400_000, 2)]
+    rules = [{"rule_id": -1, "kind": "in_set", "column_name": "patient_id", "allowed_values": even_ids}]
+    rules += [{"rule_id": age, "kind": "between", "column_name": "age", "min_value": age} for age in range(3000)]
+    records = stays(*[{"patient_id": f"P{399_990 + number}", "age": number} for number in range(20)])
+    results = quality.configured_expectations(spark, deliver(tmp_path, discharges=records, expectation_rules=rules))
+    assert dict(results.select("rule_id", "failed").collect()) == {-1: 15} | {age: min(age, 20) for age in range(3000)}
 
 
 def test_strict_scoring_names_an_unmapped_pair(spark, tmp_path):
@@ -147,12 +145,47 @@ def test_corrections_may_be_merged_in_any_parts_and_after_a_stop(spark, awkward_
     assert_matches_sql(merge("some again", "correction_id < 100"), updates_sql.CORRECTED_RECORDS, awkward_dir)
 
     unknown = "SELECT DISTINCT * FROM discharge_corrections WHERE record_id NOT IN (SELECT record_id FROM discharges)"
-    set_aside = spark.read.parquet(str(tmp_path / "out" / "unknown_corrections"))
+    schema = read_table(spark, awkward_dir, "discharge_corrections").schema
+    set_aside = KeyedTable(spark, f"{tmp_path}/out/unknown_corrections", schema, ("correction_id",)).read()
     assert_matches_sql(set_aside.select(*TABLE_TYPES["discharge_corrections"]), unknown, awkward_dir)
     changes = spark.read.parquet(str(tmp_path / "out" / "corrected_discharges" / "changes"))
     assert set(TABLE_TYPES["discharges"]) < set(changes.columns) and changes.where("corrections = 0").isEmpty()
 
 
+def test_a_merge_writes_only_what_has_changed(spark, tmp_path):
+    fix = {"correction_id": 1, "record_id": 3, "corrected_at": datetime.datetime(2025, 1, 1), "patient_id": "P3"}
+    data_dir, out = deliver(tmp_path / "data", discharges=stays({}, {}), discharge_corrections=[fix]), tmp_path / "out"
+    updates.corrections_upsert(spark, data_dir, out)
+    written = set(out.rglob("*.parquet"))
+    updates.corrections_upsert(spark, data_dir, out)
+    assert set(out.rglob("*.parquet")) == written
+
+    records = stays({}, {"total_bill_usd": -9999.0}, {})
+    reloaded = deliver(tmp_path / "new", discharges=records, discharge_corrections=[])
+    merged = sorted(updates.corrections_upsert(spark, reloaded, out).collect())
+    assert [(row.is_clean, row.corrections) for row in merged] == [(True, 0), (False, 0), (True, 1)]
+    assert sorted(pq.read_table(out / "corrected_discharges" / "changes")["record_id"].to_pylist()) == [2, 3]
+
+
+def test_a_small_batch_reads_only_its_own_ranges_of_a_table_in_id_order(spark, tmp_path, as_if_large):
+    table = write_table(in_id_order(spark.range(80_000).repartition(4), "id"), str(tmp_path))
+    named = table.where(in_ranges_of(spark.range(5, 80_000, 79_990), "id"))
+    assert sorted(row.id for row in named.collect()) == [5, 79_995]
+    scan = named._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 30_000
+
+
+def test_rerunning_a_morning_whose_file_was_fixed_withdraws_its_notices(spark, tmp_path):
+    line = "{},80,Oncology,2024-12-01,2025-01-01,31,Home,Private,5,15,900,1"
+    first, second = datetime.date(2025, 1, 2), datetime.date(2025, 1, 3)
+    files = [{"file_id": day.day, "run_date": day, "body": f"{HEADER}\n{line.format('')}"} for day in (first, second)]
+    fixed = [files[0], files[1] | {"body": f"{HEADER}\n{line.format('P1')}"}]
+    for job, table in ((feeds.daily_digest_job, "digests"), (feeds.rewrite_morning, "morning_notices")):
+        job(spark, deliver(tmp_path / "broken", feed_files=files, rewrite_replies=[]), tmp_path)
+        job(spark, deliver(tmp_path / "fixed", feed_files=fixed, rewrite_replies=[]), tmp_path, run_date=second)
+        assert [row.run_date for row in spark.read.parquet(f"{tmp_path}/data-ops/{table}").collect()] == [first]
+
+
 def test_overlapping_and_half_stored_loads_leave_each_alert_once(spark, awkward_dir, tmp_path):
     first = updates.load_alert_history(spark, awkward_dir, tmp_path, received_before=datetime.date(2024, 12, 1))
     early = "SELECT record_id FROM discharges WHERE received_at < '2024-12-01'"

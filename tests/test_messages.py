@@ -5,7 +5,7 @@ import datetime
 import pytest
 
 from tests.support import HIGH_RISK, deliver, frame, stays
-from wardlight import messages, presets
+from wardlight import presets
 from wardlight.operators.feed_digest import digests
 from wardlight.operators.feed_gate import gate
 from wardlight.operators.feed_outcomes import outcome_summaries, patient_alerts
@@ -42,9 +42,9 @@ def test_the_digest_lists_yesterdays_urgent_patients(gated):
 
 
 def test_a_digest_takes_any_score_card_and_title(gated):
-    digest = digests(gated(BODY), presets.DEFAULT_SCORE, messages.FIRST_BUILD_DIGEST_TITLE).first()
+    digest = digests(gated(BODY), presets.DEFAULT_SCORE, "A made-up title").first()
     assert digest.message == (
-        "Daily readmission risk digest:\nHigh: 0\nMedium: 1\nLow: 2\nURGENT count: 0\nNo URGENT patients today."
+        "A made-up title\nHigh: 0\nMedium: 1\nLow: 2\nURGENT count: 0\nNo URGENT patients today."
     )
 
 
@@ -73,6 +73,5 @@ def test_one_bad_row_keeps_the_whole_file_from_the_care_team(gated):
 
 def test_prompts_take_another_template(spark, tmp_path):
     data_dir = deliver(tmp_path, discharges=stays({}, HIGH_RISK | {"discharge_disposition": None}))
-    (row,) = scores.note_prompts(spark, data_dir, messages.NOTEBOOK_PROMPT).collect()
-    assert row.prompt.startswith("You are a clinical care coordinator.")
-    assert row.prompt.endswith("\nnum_medications: 15\ndischarge_disposition: UNKNOWN")
+    (row,) = scores.note_prompts(spark, data_dir, "Made up: {num_medications}, {discharge_disposition}").collect()
+    assert row.prompt == "Made up: 15, UNKNOWN"

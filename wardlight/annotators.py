@@ -1,7 +1,6 @@
 """Annotators: functions from a batch of prompts to one answer each, which run inside Spark tasks.
 
-`ChatService` asks a language model. The others need no network, for dry runs and for sites whose patient
-data may not leave the cluster.
+`ChatService` asks a language model. `echo_fields` needs no network, and is meant for dry runs.
 """
 
 import json
@@ -80,30 +79,6 @@ def echo_fields(prompts: list[str]) -> list[str]:
     return [" " + _patient_fields(prompt) + "\n" for prompt in prompts]
 
 
-def offline_notes(prompts: list[str]) -> list[str]:
-    """Answer a note prompt with three fixed sentences around the patient's fields. No model is involved."""
-    return [
-        f"This patient is at High risk of readmission ({_patient_fields(prompt)}). "
-        "Call the patient to confirm medication access and a follow-up appointment. "
-        "Do so within 48 hours and tell the attending team about any barrier."
-        for prompt in prompts
-    ]
-
-
-def offline_notices(prompts: list[str]) -> list[str]:
-    """Answer a rewrite prompt with two fixed sentences around its non-zero counts. No model is involved."""
-
-    def findings(prompt: str) -> str:
-        counts = (sentence.partition(": ") for sentence in prompt.split(". "))
-        return " and ".join(f"{what[0].lower()}{what[1:]} ({count})" for what, _, count in counts if count.strip("0"))
-
-    return [
-        f"Today's discharge file is on hold because it has {findings(prompt)}. "
-        "Please don't rely on today's risk list until data operations has a corrected file."
-        for prompt in prompts
-    ]
-
-
 def _patient_fields(prompt: str) -> str:
     return prompt.partition("\n\n")[2].replace("\n", "; ")
 

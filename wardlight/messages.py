@@ -12,7 +12,6 @@ DIGEST_REASON = (
     "and length of stay ({length_of_stay} days)"
 )
 DIGEST_TITLE = "Daily readmission summary (previous-day discharges)"
-FIRST_BUILD_DIGEST_TITLE = "Daily readmission risk digest:"
 DIGEST = "{title}\nHigh: {high}\nMedium: {medium}\nLow: {low}\nURGENT count: {urgent}\n{urgent_lines}"
 PATIENT_ALERT = (
     "*URGENT Patient Alert*\n"
@@ -42,7 +41,9 @@ DIGEST_BLOCKED = (
 FALLBACK_NOTICE = "Data feed blocked. Please investigate source quality issues before morning huddle."
 
 # Prompts for a language model.
-REWRITE_PROMPT = DIGEST_BLOCKED + " Rewrite into 2 plain-language sentences for clinical ops."
+_REWRITE = " Rewrite into 2 plain-language sentences for clinical ops."
+REWRITE_PROMPT = DIGEST_BLOCKED + _REWRITE
+MORNING_REWRITE_PROMPT = GATE_BLOCKED + _REWRITE
 _PATIENT_FIELDS = (
     "patient_id: {patient_id}\n"
     "age: {age}\n"
@@ -58,9 +59,19 @@ NOTE_PROMPT = (
     "the provided fields. Sentence 2: recommend one specific follow-up action a care coordinator can "
     "execute immediately. Sentence 3: include a clear timeframe and coordination detail.\n\n"
 ) + _PATIENT_FIELDS
-NOTEBOOK_PROMPT = (
-    "You are a clinical care coordinator. Write exactly 3 sentences in a clinical but non-alarmist tone. "
-    "Sentence 1: state this patient is High risk and include the top two likely contributing factors based "
-    "on provided fields. Sentence 2: recommend one specific follow-up action that can be executed "
-    "immediately. Sentence 3: reinforce timeframe and coordination details.\n\n"
-) + _PATIENT_FIELDS
+
+# What stands in for a language model's answers where none is asked.
+FIXED_NOTE = (
+    "This patient is at High risk of readmission, mainly because of {first} and {second}. "
+    "Call the patient to confirm medication access and a follow-up appointment. "
+    "Do so within 48 hours and tell the attending team about any barrier."
+)
+FIXED_NOTICE = (
+    "Today's discharge file is on hold because it has {findings}. "
+    "Please don't rely on today's risk list until data operations has a corrected file."
+)
+FIXED_FINDINGS = {
+    "missing_patient_ids": "missing patient IDs ({missing_patient_ids})",
+    "missing_readmission": "missing outcomes ({missing_readmission})",
+    "sentinel_bills": "bad billing codes ({sentinel_bills})",
+}

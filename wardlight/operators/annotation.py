@@ -16,7 +16,7 @@ from wardlight.operators.feed_gate import BLOCKED, DEFECT_COUNTS, has_status
 from wardlight.operators.skew import lookup_join
 from wardlight.presets import DEFAULT_NOTE
 from wardlight.sources.feed_text import once_per_file
-from wardlight.workspace import checkpoint
+from wardlight.workspace import checkpoint, checkpoint_as_table
 
 
 def answer(prompt: Column, annotator: Annotator) -> Column:
@@ -34,26 +34,35 @@ def answer(prompt: Column, annotator: Annotator) -> Column:
 
 
 def with_annotated_notes(scored: DataFrame, annotator: Annotator, prompt: str = messages.NOTE_PROMPT) -> DataFrame:
-    """Add `intervention_note`: the annotator's answer for a High-risk record, and '' for any other."""
+    """Add `intervention_note`: the annotator's answer for a High-risk record, and '' for any other.
+
+    The answers are stored at once, so using the result again asks nothing again.
+    """
     note = F.coalesce(answer(fill(prompt), annotator), F.lit(""))
-    high = scored.where(is_high_risk()).withColumn("intervention_note", note)
+    high = checkpoint_as_table(scored.where(is_high_risk()).withColumn("intervention_note", note))
     return high.unionByName(scored.where(~is_high_risk()).withColumn("intervention_note", F.lit("")))
 
 
 def annotated_alerts(
-    scored: DataFrame, annotator: Annotator, prompt: str = messages.NOTE_PROMPT, wording: NoteWording = DEFAULT_NOTE
+    scored: DataFrame,
+    annotator: Annotator | None,
+    prompt: str = messages.NOTE_PROMPT,
+    wording: NoteWording = DEFAULT_NOTE,
 ) -> DataFrame:
     """Alerts with notes by the annotator. No alert goes out empty: without an answer it gets the template's.
 
-    `note_source` is 'annotator' or 'template'.
+    Without an annotator, a note is three fixed sentences that name the two leading factors. `note_source` is
+    a chat service's model, or 'annotator', 'fixed sentences' or 'template'.
     """
-    answered = scored.where(is_high_risk()).withColumn("answer", answer(fill(prompt), annotator))
-    note, source = _answer_or(wording.note())
+    first, second = wording.leading_factors()
+    written = answer(fill(prompt), annotator) if annotator else fill(messages.FIXED_NOTE, first=first, second=second)
+    answered = scored.where(is_high_risk()).withColumn("answer", written)
+    note, source = _answer_or(wording.note(), annotator)
     noted = answered.withColumns({"intervention_note": note, "note_source": source})
     return noted.select("record_id", *ALERT_COLUMNS, "note_source")
 
 
-def rewrite_blocked_notices(gated: DataFrame, annotator: Annotator) -> DataFrame:
+def rewrite_blocked_notices(gated: DataFrame, annotator: Annotator | None) -> DataFrame:
     """Each blocked file's `notice` and a plain-language `message`, with a fixed text where none was written.
 
     A notice holds only three counts, which many files share, so each distinct notice is reworded once.
@@ -61,11 +70,15 @@ def rewrite_blocked_notices(gated: DataFrame, annotator: Annotator) -> DataFrame
     blocked = checkpoint(
         once_per_file(gated.where(has_status(BLOCKED)).select("file_id", "facility_id", "run_date", *DEFECT_COUNTS))
     )
-    answers = checkpoint(
-        blocked.select(*DEFECT_COUNTS).distinct().withColumn("answer", answer(fill(messages.REWRITE_PROMPT), annotator))
-    )
-    message, source = _answer_or(F.lit(messages.FALLBACK_NOTICE))
-    return lookup_join(blocked, answers, DEFECT_COUNTS, ["file_id"]).select(
+    if annotator is None:
+        findings = [F.when(F.col(name) > 0, fill(finding)) for name, finding in messages.FIXED_FINDINGS.items()]
+        answered = blocked.withColumn("answer", fill(messages.FIXED_NOTICE, findings=F.concat_ws(" and ", *findings)))
+    else:
+        notices = blocked.select(*DEFECT_COUNTS).distinct()
+        answers = checkpoint(notices.withColumn("answer", answer(fill(messages.REWRITE_PROMPT), annotator)))
+        answered = lookup_join(blocked, answers, DEFECT_COUNTS, ["file_id"])
+    message, source = _answer_or(F.lit(messages.FALLBACK_NOTICE), annotator)
+    return answered.select(
         "file_id",
         "facility_id",
         "run_date",
@@ -75,7 +88,14 @@ def rewrite_blocked_notices(gated: DataFrame, annotator: Annotator) -> DataFrame
     )
 
 
-def _answer_or(template_text: Column) -> tuple[Column, Column]:
+def with_live_replies(prompts: DataFrame, annotator: Annotator) -> DataFrame:
+    """Add `message`, the annotator's answer to each `prompt` or else the fixed notice, and a null `reply_id`."""
+    message, _ = _answer_or(F.lit(messages.FALLBACK_NOTICE), annotator)
+    answered = prompts.withColumn("answer", answer(F.col("prompt"), annotator))
+    return answered.withColumns({"reply_id": F.lit(None).cast("long"), "message": message}).drop("answer")
+
+
+def _answer_or(template_text: Column, annotator: Annotator | None) -> tuple[Column, Column]:
     answered = F.col("answer") != ""
-    text = F.when(answered, F.col("answer")).otherwise(template_text)
-    return text, F.when(answered, "annotator").otherwise("template")
+    author = getattr(annotator, "model", "annotator") if annotator else "fixed sentences"
+    return F.when(answered, F.col("answer")).otherwise(template_text), F.when(answered, author).otherwise("template")

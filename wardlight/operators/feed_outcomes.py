@@ -39,6 +39,14 @@ def patient_alerts(gated: DataFrame) -> DataFrame:
     )
 
 
+def rewrite_prompts(gated: DataFrame) -> DataFrame:
+    """For each distinct blocked file, the `prompt` that asks for its notice in plain words."""
+    issues = F.array_join(issue_messages(), ". ")
+    prompt = fill(messages.MORNING_REWRITE_PROMPT, issues=issues, urgent=F.size("urgent_patients"))
+    blocked = _with_urgent_patients(gated.where(has_status(BLOCKED)))
+    return once_per_file(blocked.select("file_id", "facility_id", "run_date", prompt.alias("prompt")))
+
+
 def outcome_summaries(gated: DataFrame) -> DataFrame:
     """One nested row per distinct file, blocked ones too: its issues, outcome counts and urgent patients.
 

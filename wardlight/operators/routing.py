@@ -23,7 +23,11 @@ def by_channel(outgoing: DataFrame) -> dict[str, DataFrame]:
 
 def reworded_notices(gated: DataFrame, replies: DataFrame) -> DataFrame:
     """For every file that failed the gate, the text service's latest usable wording, or a fixed notice."""
-    failed = once_per_file(gated.where(~has_status(OK)).select("file_id", "status"))
-    return failed.join(latest_usable_replies(replies), "file_id", "left").select(
-        "file_id", "status", "reply_id", F.coalesce("content", F.lit(messages.FALLBACK_NOTICE)).alias("message")
-    )
+    failed = once_per_file(gated.where(~has_status(OK)).select("file_id", "run_date", "status"))
+    return with_stored_replies(failed, replies)
+
+
+def with_stored_replies(files: DataFrame, replies: DataFrame) -> DataFrame:
+    """Add the `reply_id` and `message` of each file's latest usable reply, or null and the fixed notice."""
+    message = F.coalesce("content", F.lit(messages.FALLBACK_NOTICE))
+    return files.join(latest_usable_replies(replies), "file_id", "left").withColumn("message", message).drop("content")

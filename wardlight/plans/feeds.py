@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight import messages
-from wardlight.annotators import Annotator, offline_notices
+from wardlight.annotators import Annotator
 from wardlight.frames import on_all_cores
 from wardlight.operators import feed_digest, feed_monitoring, feed_outcomes, routing
-from wardlight.operators.annotation import rewrite_blocked_notices
+from wardlight.operators.annotation import rewrite_blocked_notices, with_live_replies
 from wardlight.operators.feed_gate import gate, gate_report
 from wardlight.sources import feed_text
-from wardlight.sources.tables import read_output, read_table, replace_partitions, write_table
+from wardlight.sources.tables import days_of, read_table, replace_days
 from wardlight.workspace import checkpoint, output_folder, run_together
 
 
@@ -24,8 +24,8 @@ def daily_gate_job(
 
     Handles one `run_date` or all, and stores `patient_alerts` under each channel's folder.
     """
-    alerts = feed_outcomes.patient_alerts(gate(_on(_read_files(spark, data_dir), run_date)))
-    sent = _send(alerts, output_folder(spark, output_dir), "patient_alerts")
+    files = _on(_read_files(spark, data_dir), run_date)
+    sent = _send(feed_outcomes.patient_alerts(gate(files)), files, output_folder(spark, output_dir), "patient_alerts")
     return _on(sent, run_date).drop("run_date")
 
 
@@ -36,14 +36,14 @@ def daily_digest_job(
 
     Handles one `run_date` or all, and stores `digests` under each channel's folder.
     """
-    digests = feed_digest.digests(gate(_on(_read_files(spark, data_dir), run_date)))
-    sent = _send(digests, output_folder(spark, output_dir), "digests")
+    files = _on(_read_files(spark, data_dir), run_date)
+    sent = _send(feed_digest.digests(gate(files)), files, output_folder(spark, output_dir), "digests")
     return _on(sent, run_date).select("file_id", "status", "channel", "message")
 
 
 def feed_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each file's text into rows by its own header, as the morning workflow reads it."""
-    files = feed_text.once_per_file(read_table(spark, data_dir, "feed_files"))
+    files = feed_text.distinct_files(_read_files(spark, data_dir))
     return feed_text.explode_lines(feed_text.split_files(files), "file_id")
 
 
@@ -68,25 +68,67 @@ def previous_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocked_notice_rewrite(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, annotator: Annotator = offline_notices
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    annotator: Annotator | None = None,
+    run_date: datetime.date | None = None,
 ) -> DataFrame:
     """Have an annotator reword each blocked file's notice into two plain sentences for clinical operations.
 
     Pass a `ChatService` to use a language model; the default writes fixed sentences without one.
-    Stores `plain_notices` under the data operations folder.
+    Handles one `run_date` or all, and stores `plain_notices` under the data operations folder.
     """
-    notices = rewrite_blocked_notices(gate(_read_files(spark, data_dir)), annotator)
-    return write_table(notices, f"{output_folder(spark, output_dir)}/{messages.DATA_OPS_CHANNEL}/plain_notices")
+    files = _on(_read_files(spark, data_dir), run_date)
+    notices = rewrite_blocked_notices(gate(files), annotator)
+    return _on(_notify(notices, files, output_folder(spark, output_dir), "plain_notices"), run_date)
 
 
-def data_ops_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def data_ops_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date | None = None
+) -> DataFrame:
     """Pick each failed file's reworded notice from the text service's stored replies, with a fixed fallback.
 
-    Stores `reworded_notices` under the data operations folder.
+    Handles one `run_date` or all, and stores `reworded_notices` under the data operations folder.
+    """
+    files = _on(_read_files(spark, data_dir), run_date)
+    notices = routing.reworded_notices(gate(files), read_table(spark, data_dir, "rewrite_replies"))
+    stored = _notify(notices, files, output_folder(spark, output_dir), "reworded_notices")
+    return _on(stored, run_date).drop("run_date")
+
+
+def rewrite_morning(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    annotator: Annotator | None = None,
+    run_date: datetime.date | None = None,
+    before: datetime.date | None = None,
+) -> DataFrame:
+    """Build each blocked file's prompt, with its urgent count, and store it with the text service's answer.
+
+    Handles one `run_date`, those `before` a date, or all, and returns all of `morning_notices` under the data
+    operations folder. The service is the `annotator` or, without one, the stored `rewrite_replies`.
     """
-    replies = read_table(spark, data_dir, "rewrite_replies")
-    notices = routing.reworded_notices(gate(_read_files(spark, data_dir)), replies)
-    return write_table(notices, f"{output_folder(spark, output_dir)}/{messages.DATA_OPS_CHANNEL}/reworded_notices")
+    files = _on(_read_files(spark, data_dir), run_date)
+    files = files if before is None else files.where(F.col("run_date") < before)
+    prompts = feed_outcomes.rewrite_prompts(gate(files))
+    if annotator is None:
+        notices = routing.with_stored_replies(prompts, read_table(spark, data_dir, "rewrite_replies"))
+    else:
+        notices = with_live_replies(prompts, annotator)
+    return _notify(notices, files, output_folder(spark, output_dir), "morning_notices")
+
+
+def morning_rewrite_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, annotator: Annotator | None = None
+) -> DataFrame:
+    """Catch up with `rewrite_morning`: the earlier mornings, then the latest, then that again for late files."""
+    folder = output_folder(spark, output_dir)
+    latest = read_table(spark, data_dir, "feed_files").agg(F.max("run_date")).first()[0]
+    rewrite_morning(spark, data_dir, folder, annotator, before=latest)
+    rewrite_morning(spark, data_dir, folder, annotator, run_date=latest)
+    return rewrite_morning(spark, data_dir, folder, annotator, run_date=latest)
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +149,17 @@ def _on(rows: DataFrame, run_date: datetime.date | None) -> DataFrame:
     return rows if run_date is None else rows.where(F.col("run_date") == run_date)
 
 
-def _send(outgoing: DataFrame, folder: str, table: str) -> DataFrame:
-    """Store each channel's messages by run date. A rerun replaces its own dates, so nothing is there twice."""
-    spark = outgoing.sparkSession
-    paths = {channel: f"{folder}/{channel}/{table}" for channel in routing.CHANNELS}
-    routed = routing.by_channel(checkpoint(outgoing))
-    run_together(spark, *[partial(replace_partitions, routed[name], paths[name], "run_date") for name in paths])
-    return reduce(DataFrame.union, [read_output(spark, path, outgoing.schema) for path in paths.values()])
+def _send(outgoing: DataFrame, files: DataFrame, folder: str, table: str) -> DataFrame:
+    """Store each channel's messages by run date. The dates of `files` are replaced in both channels."""
+    days = days_of(files, "run_date")
+    writes = [
+        partial(replace_days, routed, f"{folder}/{channel}/{table}", "run_date", days)
+        for channel, routed in routing.by_channel(checkpoint(outgoing)).items()
+    ]
+    return reduce(DataFrame.union, run_together(outgoing.sparkSession, *writes))
+
+
+def _notify(notices: DataFrame, files: DataFrame, folder: str, table: str) -> DataFrame:
+    """Store notices for data operations, in place of all that the dates of `files` had before."""
+    path = f"{folder}/{messages.DATA_OPS_CHANNEL}/{table}"
+    return replace_days(checkpoint(notices), path, "run_date", days_of(files, "run_date"))

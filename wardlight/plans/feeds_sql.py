@@ -140,3 +140,15 @@ SELECT facility_id, run_date, count(DISTINCT file_id) AS files,
     count(*) FILTER (WHERE status = 'OK' AND NOT {_YESTERDAY}) AS other_day_rows
 FROM gated LEFT JOIN feed_rows USING (file_id) GROUP BY facility_id, run_date
 """
+
+MORNING_NOTICES = rf"""
+WITH {FEED}, urgent AS (
+    SELECT file_id, count(*) FILTER (WHERE regexp_matches(readmission_30d, '^\+?0*1($|[^0-9])')) AS patients
+    FROM feed_rows GROUP BY file_id)
+SELECT file_id, facility_id, run_date,
+    'Today''s data feed is blocked. ' || array_to_string(data_quality_issues, '. ') || '. Total urgent patients: '
+        || patients || '. Rewrite into 2 plain-language sentences for clinical ops.' AS prompt,
+    reply_id, message
+FROM gated JOIN urgent USING (file_id) JOIN ({REWORDED_NOTICES}) reworded USING (file_id, status)
+WHERE status = 'BLOCKED'
+"""

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from wardlight.frames import with_computed_once
 from wardlight.functions.text import strip_padding
+from wardlight.operators import skew
 from wardlight.schema import DISCHARGE_COLUMNS
+from wardlight.workspace import checkpoint
 
 
 def once_per_file(files: DataFrame) -> DataFrame:
@@ -19,6 +21,15 @@ def once_per_file(files: DataFrame) -> DataFrame:
     return files.dropDuplicates(["file_id"])
 
 
+def distinct_files(files: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of whole files. The ids are counted first, so only repeated bodies are shuffled."""
+    repeated = checkpoint(files.groupBy("file_id").count().where("count > 1").select("file_id"))
+    if skew.size_in_bytes(repeated) > skew.BROADCAST_LIMIT_BYTES:
+        return once_per_file(files)
+    single, copied = (files.join(F.broadcast(repeated), "file_id", how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(once_per_file(copied))
+
+
 def split_files(files: DataFrame) -> DataFrame:
     """Add `header` (the names), `lines` (the text of every later line) and `layout`.
 

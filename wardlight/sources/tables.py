@@ -1,6 +1,9 @@
 """Parquet tables: the inputs by name, and the outputs of jobs."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlight.frames import no_rows
@@ -59,3 +62,21 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def replace_days(rows: DataFrame, path: str, date_column: str, days: Iterable[str]) -> DataFrame:
+    """Make `rows`, which should be stored, all that the table holds for the given ISO days; return the whole table.
+
+    A day for which there is no row any more is replaced by an empty partition.
+    """
+    spark = rows.sparkSession
+    replace_partitions(rows, path, date_column)
+    for day in set(days) - set(days_of(rows, date_column)):
+        for partition in matching_paths(spark, f"{path}/{date_column}={day}"):
+            write_table(no_rows(spark, rows.drop(date_column).schema), partition)
+    return read_output(spark, path, rows.schema)
+
+
+def days_of(rows: DataFrame, date_column: str) -> list[str]:
+    """The distinct days of a column, as ISO text. The calendar bounds their number."""
+    return [day for (day,) in rows.select(F.col(date_column).cast("string")).distinct().dropna().collect()]

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from wardlight.frames import on_all_cores
 from wardlight.functions.numbers import parse_decimal
 from wardlight.model.features import NUMERIC_INPUTS
-from wardlight.model.training import Scorer
+from wardlight.model.training import ReadmissionModel
 from wardlight.operators.feed_digest import digests
 from wardlight.operators.feed_gate import OK, accepted_rows, gate, gate_report, has_status
 from wardlight.operators.routing import CHANNELS, by_channel
 from wardlight.operators.scoring import with_tiers
 from wardlight.schema import DISCHARGE_COLUMNS, ddl
-from wardlight.sources.feed_text import once_per_file
+from wardlight.sources.feed_text import distinct_files
 from wardlight.sources.incremental import AppendTable
 from wardlight.streaming.runner import drain, not_yet_handled
 from wardlight.workspace import run_together
@@ -52,7 +52,7 @@ def take_in(files: DataFrame, folder: str) -> DataFrame:
     failed = AppendTable(spark, f"{folder}/failed_files", _FAILED_FILES, "run_date")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        gated = gate(once_per_file(batch)).drop("body", "header")
+        gated = gate(distinct_files(batch)).drop("body", "header")
         with not_yet_handled(gated, ["file_id"], [care, failed], batch_id) as new:
             failures = gate_report(new.where(~has_status(OK)), "facility_id", "run_date")
             run_together(
@@ -63,12 +63,12 @@ def take_in(files: DataFrame, folder: str) -> DataFrame:
     return care.read()
 
 
-def score_rows(files: DataFrame, scorer: Scorer, folder: str) -> DataFrame:
+def score_rows(files: DataFrame, scorer: ReadmissionModel, folder: str) -> DataFrame:
     """Append the rows of accepted files, with probability and tier, to `scored_rows`."""
     table = AppendTable(files.sparkSession, f"{folder}/scored_rows", _SCORED_ROWS, "run_date")
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        with not_yet_handled(once_per_file(batch), ["file_id"], [table], batch_id) as new:
+        with not_yet_handled(distinct_files(batch), ["file_id"], [table], batch_id) as new:
             rows = accepted_rows(gate(new)).withColumns({name: parse_decimal(F.col(name)) for name in NUMERIC_INPUTS})
             table.append(with_tiers(scorer.score(rows)), batch_id)
 
