@@ -44,11 +44,22 @@ def test_records_that_span_lines_are_imported_whole(spark, tmp_path, caplog, lin
 
 
 @pytest.mark.parametrize("flag", ["", "--multi-line"])
-def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path, flag):
-    swapped = HEADER.replace("prev_admissions_12m,num_medications", "num_medications,prev_admissions_12m")
-    (tmp_path / "raw.csv").write_text("\n".join([swapped, *LINES]))
-    with pytest.raises(ValueError, match="raw.csv doesn't have the header"):
-        run(f"import_discharges --data-dir {tmp_path}/data --csv-path {tmp_path}/raw.csv {flag}")
+def test_a_second_delivery_with_other_columns_is_added_by_name_and_only_once(spark, tmp_path, flag):
+    def reversed_with(extra: str, line: str) -> str:
+        return ",".join([extra, *line.split(",")[::-1]])
+
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, LINES[0]]))
+    (tmp_path / "b.csv").write_text("\n".join([reversed_with("ward", HEADER), reversed_with("7", LINES[0]), LINES[1]]))
+    for name in "abb":
+        run(f"import_discharges --data-dir {tmp_path}/data --csv-path {tmp_path}/{name}.csv {flag}")
+    first, second = spark.read.parquet(f"{tmp_path}/data/discharges.parquet").collect()
+    assert first.record_id != second.record_id and first[3:] == second[3:]
+
+
+def test_a_file_that_lacks_a_column_is_refused(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("\n".join([HEADER.replace("age", "Age"), *LINES]))
+    with pytest.raises(ValueError, match="raw.csv doesn't name all"):
+        run(f"import_discharges --data-dir {tmp_path}/data --csv-path {tmp_path}/raw.csv")
     assert not (tmp_path / "data").exists()
 
 

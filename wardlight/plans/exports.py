@@ -1,5 +1,7 @@
 """Loading bulk CSV exports, and exporting discharges as CSV."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,12 @@ from wardlight.frames import on_all_cores
 from wardlight.schema import DISCHARGE_COLUMNS
 from wardlight.sources import export_lines
 from wardlight.sources.csv_files import read_csv, write_csv
+from wardlight.sources.deliveries import DeliveryTable
 from wardlight.sources.tables import read_discharges, read_table, write_table
 from wardlight.workspace import output_folder
 
+BACKLOG_UNTIL = datetime.date(2025, 1, 17)
+
 
 def csv_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load export lines into a typed table, reading null words as null and setting unreadable lines aside.
@@ -47,5 +52,36 @@ def csv_export_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
     return read_csv(spark, path, records.schema)
 
 
+def load_csv_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pulled_from: datetime.date | None = None,
+    pulled_before: datetime.date | None = None,
+) -> DataFrame:
+    """Add the feed files pulled in a span of days to `delivered_discharges`, typed by their header names.
+
+    Returns all accepted lines. Refused files and rejected lines are stored beside them with their text.
+    """
+    files = read_table(spark, data_dir, "feed_files")
+    if pulled_from is not None:
+        files = files.where(F.col("pulled_at") >= F.lit(pulled_from).cast("timestamp_ntz"))
+    if pulled_before is not None:
+        files = files.where(F.col("pulled_at") < F.lit(pulled_before).cast("timestamp_ntz"))
+    table = DeliveryTable(spark, f"{output_folder(spark, output_dir)}/delivered_discharges")
+    table.add(files)
+    return table.read()
+
+
+def csv_deliveries_load_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, backlog_until: datetime.date = BACKLOG_UNTIL
+) -> DataFrame:
+    """Load deliveries in steps: the backlog, then the recent files, then whatever of those has come meanwhile."""
+    folder = output_folder(spark, output_dir)
+    load_csv_deliveries(spark, data_dir, folder, pulled_before=backlog_until)
+    load_csv_deliveries(spark, data_dir, folder, pulled_from=backlog_until)
+    return load_csv_deliveries(spark, data_dir, folder, pulled_from=backlog_until)
+
+
 def _read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "export_lines"))

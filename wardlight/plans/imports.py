@@ -5,7 +5,9 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wardlight.operators.skew import lookup_join
 from wardlight.schema import TABLE_TYPES
 from wardlight.sources import landing
 from wardlight.sources.export_lines import parse_lines
@@ -17,21 +19,35 @@ logger = logging.getLogger(__name__)
 def import_discharges(
     spark: SparkSession, data_dir: str, csv_path: str, facility_id: int = 1, multi_line: bool = False
 ) -> DataFrame:
-    """Create `discharges` from CSV files with the twelve discharge columns in order. It must not exist yet.
+    """Add CSV files to `discharges`, by the column names in their headers. A file imported before is skipped.
 
     Set `multi_line` if quoted fields may hold line feeds. The text is kept as `export_lines`, so
-    `csv_reject_report` tells which records couldn't be loaded.
+    `csv_reject_report` tells which records couldn't be loaded. An import that was stopped is finished by the next.
     """
-    lines = landing.read_as_export_lines(spark, csv_path, multi_line)
-    lines.write.parquet(table_path(data_dir, "export_lines"))
-    parsed = parse_lines(read_output(spark, table_path(data_dir, "export_lines"), lines.schema))
+
+    def stored(name: str, schema: str) -> DataFrame:
+        return read_output(spark, table_path(data_dir, name), StructType.fromDDL(schema))
+
+    def next_id(name: str, column: str) -> int:
+        return stored(name, f"{column} bigint").agg(F.coalesce(F.max(column) + 1, F.lit(0))).first()[0]
+
+    next_record = next_id("discharges", "record_id")
+    first_id = max(next_record, next_id("export_lines", "line_id"))
+    lines = landing.read_as_export_lines(spark, csv_path, multi_line, first_id)
+    known = stored("export_lines", "export_id bigint").distinct()
+    new = lookup_join(lines, known, ["export_id"], ["line_id"], "left_anti")
+    new.write.mode("append").parquet(table_path(data_dir, "export_lines"))
+
+    waiting = (F.col("line_id") >= next_record) & F.col("received_at").isNotNull()
     counts = Observation()
     (
-        parsed.observe(counts, F.count("reason").alias("rejected"))
+        parse_lines(stored("export_lines", lines.schema.toDDL()).where(waiting))
+        .observe(counts, F.count_if(F.col("reason").isNotNull() & (F.col("line_id") >= first_id)).alias("rejected"))
         .where(F.col("reason").isNull())
         .withColumns({"record_id": F.col("line_id"), "facility_id": F.lit(facility_id).cast("long")})
         .select(*TABLE_TYPES["discharges"])
-        .write.parquet(table_path(data_dir, "discharges"))
+        .write.mode("append")
+        .parquet(table_path(data_dir, "discharges"))
     )
     if counts.get["rejected"]:
         logger.warning("%d lines couldn't be loaded; csv_reject_report lists them.", counts.get["rejected"])

@@ -1,8 +1,8 @@
 """CSV folders with a header, RFC 4180 quoting and ISO dates, which load back without loss."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,5 +48,10 @@ def read_records_as_text(spark: SparkSession, path: str, columns: Sequence[str])
         .options(**_FILE_FORMAT, multiLine="true", columnNameOfCorruptRecord="broken")
         .csv(path, header=False)
     )
-    quoted = [F.format_string('"%s"', F.replace(F.concat_ws("", name), F.lit('"'), F.lit('""'))) for name in columns]
-    return records.select(F.coalesce("broken", F.concat_ws(",", *quoted)).alias("value"))
+    return records.select(F.coalesce("broken", quoted_record(map(F.col, columns))).alias("value"))
+
+
+def quoted_record(fields: Iterable[Column]) -> Column:
+    """Text fields as one CSV record, each in quotes. A null field is empty."""
+    escaped = (F.replace(F.concat_ws("", field), F.lit('"'), F.lit('""')) for field in fields)
+    return F.concat_ws(",", *[F.format_string('"%s"', field) for field in escaped])

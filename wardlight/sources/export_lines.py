@@ -33,20 +33,48 @@ def parse_lines(lines: DataFrame, schema: Mapping[str, str] = DISCHARGE_TYPES) -
     """
     complete = F.size("fields") == len(schema)
     fields = {name: F.when(complete, F.get("fields", position)) for position, name in enumerate(schema)}
-    typed = with_computed_once(
-        _with_fields(lines, schema), **{name: _typed(fields[name], kind) for name, kind in schema.items()}
+    reason = (
+        F.when(F.col("fields").isNull(), "quoting")
+        .when(~complete, "field_count")
+        .when(F.col("has_bad_value"), "value")
     )
+    typed = with_typed_columns(_with_fields(lines, schema), fields, schema).withColumn("reason", reason)
+    return typed.drop("fields", "has_bad_value")
+
+
+def with_typed_columns(
+    lines: DataFrame, fields: Mapping[str, Column], schema: Mapping[str, str] = DISCHARGE_TYPES
+) -> DataFrame:
+    """Add the schema's columns from their unquoted fields, `bad_columns` for the unreadable, and `has_bad_value`."""
+    typed = with_computed_once(lines, **{name: _typed(fields[name], kind) for name, kind in schema.items()})
     unreadable = [
         F.when(F.col(name).isNull() & ~fields[name].isin(*NULL_WORDS), name)
         for name, kind in schema.items()
         if kind in _READABLE
     ]
-    reason = (
-        F.when(F.col("fields").isNull(), "quoting")
-        .when(~complete, "field_count")
-        .when(F.coalesce(*unreadable).isNotNull(), "value")
+    return typed.withColumns(
+        {"has_bad_value": F.coalesce(*unreadable).isNotNull(), "bad_columns": F.array_compact(F.array(*unreadable))}
     )
-    return typed.withColumns({"reason": reason, "bad_columns": F.array_compact(F.array(*unreadable))}).drop("fields")
+
+
+def split_record(line: Column) -> Column:
+    """A line's unquoted fields, or null unless it is a well-formed RFC 4180 record.
+
+    `from_csv` won't do, as it forgives broken quoting and drops some control characters.
+    """
+    plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
+    unquoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")), _unquote)
+    return F.when(plain, F.split(line, ",")).when(line.rlike(_RECORD), unquoted)
+
+
+def names_all_columns(header: Column) -> Column:
+    """Whether a split header has every discharge column, spelled exactly. Never null."""
+    return F.coalesce(F.array_size(F.array_except(F.lit(list(DISCHARGE_COLUMNS)), header)) == 0, F.lit(False))
+
+
+def field_named(name: str) -> Column:
+    """The one of `fields` that stands below the first such name of `header`; null if the line is too short."""
+    return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
 
 
 def infer_column_types(lines: DataFrame, columns: Sequence[str] = DISCHARGE_COLUMNS) -> DataFrame:
@@ -77,15 +105,9 @@ def infer_column_types(lines: DataFrame, columns: Sequence[str] = DISCHARGE_COLU
 
 
 def _with_fields(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Cut data lines into unquoted `fields`, which is null unless the line is a well-formed RFC 4180 record.
-
-    `from_csv` won't do, as it forgives broken quoting and drops some control characters.
-    """
+    """Drop blank and header lines, and cut the others into `fields`."""
     line = F.col("line")
-    plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
-    unquoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")), _unquote)
-    fields = F.when(plain, F.split(line, ",")).when(line.rlike(_RECORD), unquoted)
-    return with_computed_once(lines.where(~line.isin("", ",".join(columns))), fields=fields)
+    return with_computed_once(lines.where(~line.isin("", ",".join(columns))), fields=split_record(line))
 
 
 def _unquote(field: Column) -> Column:

@@ -8,15 +8,18 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.frames import constant_rows
+from wardlight.frames import constant_rows, with_computed_once
+from wardlight.operators.skew import lookup_join
 from wardlight.schema import DISCHARGE_COLUMNS
-from wardlight.sources.csv_files import read_records_as_text
+from wardlight.sources.csv_files import quoted_record, read_records_as_text
+from wardlight.sources.export_lines import HEADER, field_named, names_all_columns, split_record
 from wardlight.sources.files import empty_files
+from wardlight.workspace import checkpoint_as_table
 
 
 def read_as_feed_files(spark: SparkSession, path: str, facility_id: int, run_date: datetime.date) -> DataFrame:
     """One `feed_files` row per file. An empty file has one too, since data operations must hear of it."""
-    files = _with_origin(spark.read.text(path, wholetext=True))
+    files = _with_origin(spark.read.text(path, wholetext=True)).drop("block")
     if empty := empty_files(spark, path):
         rows = [{"value": "", "path": name, "modified": F.timestamp_millis(F.lit(empty[name]))} for name in empty]
         files = files.unionByName(constant_rows(spark, rows))
@@ -29,27 +32,40 @@ def read_as_feed_files(spark: SparkSession, path: str, facility_id: int, run_dat
     )
 
 
-def read_as_export_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """One `export_lines` row per record, with the file's time as `received_at`.
+def read_as_export_lines(spark: SparkSession, path: str, multi_line: bool = False, first_id: int = 0) -> DataFrame:
+    """One `export_lines` row per record, with ids from `first_id` up and the file's time as `received_at`.
 
+    Fields are put into schema order by the names in each file's first line, and further columns are left out.
+    A file that lacks a discharge column is an error; a record that doesn't fit its header stays unreadable.
     With `multi_line`, quoted fields may hold line feeds; but then a large file can't be split between tasks.
-    Fields are later read by position, so a file without exactly the expected header is an error.
     """
-    header = ",".join(DISCHARGE_COLUMNS)
-    is_header = F.replace("value", F.lit('"')) == header
     texts = read_records_as_text(spark, path, DISCHARGE_COLUMNS) if multi_line else spark.read.text(path)
-    records = _with_origin(texts)
-    if unlike := records.groupBy("path").agg(F.bool_or(is_header).alias("known")).where("NOT known").first():
-        raise ValueError(f"{unlike.path} doesn't have the header {header}")
-    return records.select(
-        F.monotonically_increasing_id().alias("line_id"),
+    numbered = _with_origin(texts).withColumn("line_id", first_id + F.monotonically_increasing_id())
+    records = checkpoint_as_table(numbered.where(F.col("value") != ""))
+    tops = records.groupBy("path").agg(F.min(F.struct("block", "line_id", "value")).alias("top"))
+    header = split_record(F.btrim("top.value", F.lit("\ufeff\r\n")))
+    headers = checkpoint_as_table(tops.select("path", F.col("top.value").alias("header_line"), header.alias("header")))
+    if unlike := headers.where(~names_all_columns(F.col("header"))).first():
+        raise ValueError(f"The header of {unlike.path} doesn't name all of {HEADER}")
+
+    headed = lookup_join(records, headers, ["path"], ["line_id"])
+    split = with_computed_once(headed, fields=split_record(F.col("value")))
+    line = (
+        F.when(F.col("value") == F.col("header_line"), HEADER)
+        .when(F.col("header") == F.lit(list(DISCHARGE_COLUMNS)), F.col("value"))
+        .when(F.size("fields") == F.size("header"), quoted_record(map(field_named, DISCHARGE_COLUMNS)))
+        # One more field keeps a short line of a wider file from passing for a record in schema order.
+        .when(F.size("fields") == len(DISCHARGE_COLUMNS), F.concat("value", F.lit(",")))
+        .otherwise(F.col("value"))
+    )
+    return split.select(
+        "line_id",
         F.xxhash64("path", "modified").alias("export_id"),
-        F.when(is_header, header).otherwise(F.col("value")).alias("line"),
+        line.alias("line"),
         F.col("modified").cast("timestamp_ntz").alias("received_at"),
     )
 
 
 def _with_origin(texts: DataFrame) -> DataFrame:
-    return texts.select(
-        "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified")
-    )
+    origin = {"path": "file_path", "modified": "file_modification_time", "block": "file_block_start"}
+    return texts.select("value", *[F.col(f"_metadata.{field}").alias(name) for name, field in origin.items()])
