@@ -31,6 +31,7 @@ from wardlight.plans import (
 EXPECTED = {
     alert_jobs.regenerate_alerts_job_rules: alert_jobs_sql.DEFAULT_RULE_ALERTS,
     alert_jobs.build_alerts_job_rules: alert_jobs_sql.FIRST_BUILD_RULE_ALERTS,
+    alert_jobs.followup_schedule_job: alert_jobs_sql.FOLLOWUP_SCHEDULE,
     quality.data_audit_job: quality_sql.AUDIT_SUMMARY,
     quality.quality_checkpoint_job: quality_sql.RULE_REPORT,
     quality.rule_pass_totals: quality_sql.RULE_PASS_TOTALS,
@@ -69,6 +70,8 @@ EXPECTED = {
     outcomes.monthly_readmission_trend: outcomes_sql.MONTHLY_TREND,
     outcomes.missing_outcome_recovery: outcomes_sql.RECOVERED_OUTCOMES,
     outcomes.prior_admissions_check: outcomes_sql.PRIOR_ADMISSIONS,
+    outcomes.readmission_episodes: outcomes_sql.EPISODES,
+    outcomes.risk_adjusted_readmissions: outcomes_sql.RISK_ADJUSTED_RATES,
     evaluation.rule_score_metrics: evaluation_sql.METRICS_AT_CUTOFFS,
     evaluation.threshold_sweep: evaluation_sql.CUTOFF_CURVES,
     evaluation.rule_score_auc_by_facility: evaluation_sql.AUC_BY_FACILITY,
@@ -78,6 +81,7 @@ EXPECTED = {
     evaluation.score_monotone_calibration: evaluation_sql.CALIBRATED_SCORES,
     modelling.one_hot_vocabulary: modelling_sql.VOCABULARY,
     modelling.feature_vectors: modelling_sql.FEATURE_VECTORS,
+    modelling.model_input_drift: modelling_sql.INPUT_DRIFT,
     feeds.daily_gate_job: feeds_sql.PATIENT_ALERTS,
     feeds.daily_digest_job: feeds_sql.DIGESTS,
     feeds.feed_text_parse: feeds_sql.PARSED_ROWS,
@@ -88,6 +92,7 @@ EXPECTED = {
     feeds.data_ops_messages: feeds_sql.REWORDED_NOTICES,
     feeds.feed_outages: feeds_sql.OUTAGES,
     feeds.digest_coverage: feeds_sql.DIGEST_COVERAGE,
+    feeds.morning_rewrite_job: feeds_sql.MORNING_NOTICES,
     exports.csv_ingest_job: exports_sql.TYPED_LINES,
     exports.csv_reject_report: exports_sql.REJECTED_LINES,
     exports.csv_type_inference: exports_sql.INFERRED_TYPES,

@@ -170,11 +170,45 @@ def test_a_fit_does_not_depend_on_the_layout_of_the_records(spark, awkward_dir):
     assert_same_rows(first.score(records).collect(), second.score(records).collect())
 
 
-def test_the_encoding_keeps_the_commonest_categories(spark):
-    spellings = [{"department": f"ward {number}"} for number in range(100)]
-    encoding = Encoding.learn(frame(spark, stays({}, {}, *spellings)))
-    assert len(encoding.categories["department"]) == CODES_PER_INPUT
-    assert encoding.typical["department"] == "Cardiology"
+def with_rate(tenths: int, records: int, **inputs) -> list[dict]:
+    return [inputs | {"readmission_30d": int(number % 10 < tenths)} for number in range(records)]
+
+
+def test_each_of_a_hundred_departments_scores_near_its_own_rate(spark):
+    rare = [row for number in range(99) for row in with_rate(9, 10 + number // 10 * 10, department=f"ward {number}")]
+    records = frame(spark, stays(*with_rate(1, 2000), *rare))
+    scored = training.fit(records, training.Boosting(trees=10)).score(records)
+    for department, probability in scored.select("department", "readmission_probability").distinct().collect():
+        assert probability == pytest.approx(0.1 if department == "Cardiology" else 0.9, abs=0.05)
+
+
+def test_bins_come_from_all_values_and_a_tail_is_not_merged_while_codes_are_free(spark, as_if_large):
+    ages = [{"age": age} for age in [*range(1000), *range(3000)]]
+    records = frame(spark, stays(*ages, *[{"age": None, "prev_admissions_12m": count} for count in range(19)]))
+    encoding = Encoding.learn(records)
+    coded = encoding.with_codes(records).toPandas()
+    assert encoding.typical["age"] == 999 and encoding.typical["department"] == "Cardiology"
+    assert coded["_age_code"].nunique() == CODES_PER_INPUT and coded["_age_code"].value_counts().max() < 250
+    assert coded["_prev_admissions_12m_code"].nunique() == 19
+
+
+def test_one_outcome_gives_a_constant_model_that_is_saved_like_any_other(spark, tmp_path):
+    unlabelled = {"readmission_30d": None, "department": "Dermatology"}
+    data_dir = deliver(tmp_path / "data", discharges=stays({}, HIGH_RISK, unlabelled))
+    first = modelling.model_score_unlabelled(spark, data_dir, tmp_path).collect()
+    deliver(tmp_path / "data", discharges=stays({"record_id": 9, "readmission_30d": 1}))
+    assert [row.readmission_probability for row in first] == [0.25]
+    assert modelling.model_score_unlabelled(spark, data_dir, tmp_path).collect() == first
+
+
+def test_a_supplied_table_decides_the_alerts_and_the_raw_one_the_reports(spark, tmp_path):
+    supplied = frame(spark, stays({}, HIGH_RISK | {"total_bill_usd": -9999.0}))
+    supplied.withColumnRenamed("record_id", "line_id").write.parquet(f"{tmp_path}/own")
+    data_dir = deliver(tmp_path / "data", discharges=stays(*[HIGH_RISK] * 5))
+    alerts = alert_jobs.supplied_clean_alerts_job(spark, data_dir, tmp_path, f"{tmp_path}/own").collect()
+    assert [alert.line_id for alert in alerts] == [2]
+    assert read_csv_folder(tmp_path / "audit_summary")[0]["total_rows"] == "5"
+    assert read_csv_folder(tmp_path / "run_summary") == [{"scored_by": "rules", "alerts": "1"}]
 
 
 @pytest.mark.parametrize(

@@ -7,6 +7,8 @@ Placeholder ids that many patients share are spread over tasks by `spread_timeli
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlight.functions.numbers import finite
+from wardlight.operators.ordering import top_per_group
 from wardlight.operators.skew import LANE, spread_timelines
 from wardlight.schema import LABEL
 
@@ -57,5 +59,34 @@ def recover_outcomes(records: DataFrame, within_days: int = READMISSION_DAYS) ->
     )
 
 
+def episodes(records: DataFrame, within_days: int = READMISSION_DAYS) -> DataFrame:
+    """One row per run of a patient's stays in which each begins at most `within_days` after all earlier ones ended.
+
+    Transfers on the same day and overlapping stays belong to the episode but aren't readmissions. Records are first
+    reduced to one per patient and pair of dates, so the calendar bounds even a placeholder id's window.
+    """
+    dates = ["admit_date", "discharge_date"]
+    dated = records.where(F.col("patient_id").isNotNull() & (F.col("admit_date") <= F.col("discharge_date")))
+    stays = top_per_group(dated, ["patient_id", *dates], [F.desc("received_at"), F.desc("record_id")], 1)
+
+    in_order = Window.partitionBy("patient_id").orderBy(*dates)
+    last_discharge = F.max("discharge_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    is_readmission, bill = F.col("gap").between(1, within_days), finite(F.col("total_bill_usd"))
+    return (
+        stays.withColumn("gap", F.datediff("admit_date", last_discharge))
+        .withColumn("episode_no", (1 + F.count_if(F.col("gap") > within_days).over(so_far)).cast("int"))
+        .groupBy("patient_id", "episode_no")
+        .agg(
+            F.min("admit_date").alias("first_admit_date"),
+            F.max("discharge_date").alias("last_discharge_date"),
+            F.count("*").alias("stays"),
+            F.count_distinct("facility_id").alias("hospitals"),
+            F.count_if(is_readmission).alias("readmissions"),
+            F.sum(F.when(is_readmission & (bill > 0), bill).otherwise(0.0)).alias("readmission_bill_usd"),
+        )
+    )
+
+
 def _day(date_column: str) -> Column:
     return F.unix_date(date_column).cast("long").alias("day")

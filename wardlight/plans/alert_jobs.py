@@ -12,22 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight import presets
-from wardlight.annotators import Annotator, offline_notes
+from wardlight.annotators import Annotator
 from wardlight.frames import constant_rows
+from wardlight.functions.defects import has_binary_outcome, missing_patient_id
 from wardlight.functions.risk import ScoreCard, interval_tier
 from wardlight.model.assessment import METRICS, holdout_metrics
 from wardlight.model.training import DEFAULT_BOOSTING, Boosting, RuleFallback, Scorer, fit_with_holdout
 from wardlight.operators.alerts import ALERT_COLUMNS, high_risk_alerts
 from wardlight.operators.annotation import annotated_alerts
-from wardlight.operators.audit import count_defects
 from wardlight.operators.cleaning import clean, discharge_order
-from wardlight.operators.scoring import with_tiers
-from wardlight.plans.quality import data_audit_job, quality_checkpoint_job, rule_pass_totals
+from wardlight.operators.followup import followup_schedule
+from wardlight.operators.scoring import score_by_rules, with_tiers
+from wardlight.plans.exports import csv_ingest_job
 from wardlight.schema import DISCHARGE_COLUMNS
 from wardlight.sources.csv_files import write_csv
-from wardlight.sources.reports import write_report
+from wardlight.sources.quality_reports import audit_and_check, count_and_total
 from wardlight.sources.tables import read_discharges, write_table
-from wardlight.workspace import checkpoint, output_folder, run_together
+from wardlight.workspace import output_folder, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -40,20 +41,40 @@ def regenerate_alerts_job(
     Also stores `audit_summary` and `rule_report`. Without `boosting`, or if no model can be fitted, the
     default rule score is used.
     """
+    raw = read_discharges(spark, data_dir)
+    return alert_on(raw, clean(raw), output_folder(spark, output_dir), boosting)
+
+
+def supplied_clean_alerts_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clean_path: str | None = None,
+    boosting: Boosting | None = DEFAULT_BOOSTING,
+) -> DataFrame:
+    """The main job on two inputs: report on raw discharges, but train and alert on a clean table of your own.
+
+    `clean_path` is a Parquet table with a unique `line_id` and the discharge columns, and isn't cleaned again.
+    By default it is the loadable export lines that have a patient id and an outcome of 0 or 1.
+    """
     folder = output_folder(spark, output_dir)
-    records = clean(read_discharges(spark, data_dir))
+    if clean_path is None:
+        supplied = csv_ingest_job(spark, data_dir, folder).where(~missing_patient_id() & has_binary_outcome())
+    else:
+        supplied = spark.read.parquet(clean_path)
+    records = supplied.select(F.col("line_id").alias("record_id"), *DISCHARGE_COLUMNS)
+    alerts = alert_on(read_discharges(spark, data_dir), records, folder, boosting)
+    return alerts.withColumnRenamed("record_id", "line_id")
+
+
+def alert_on(raw: DataFrame, records: DataFrame, folder: str, boosting: Boosting | None) -> DataFrame:
+    """Audit and check `raw`, and train on, score and export the alerts of `records`."""
 
     def raise_alerts() -> DataFrame:
         scorer, _ = _fit(records, boosting, presets.DEFAULT_SCORE)
         return _export(high_risk_alerts(with_tiers(scorer.score(records))), scorer, folder)
 
-    alerts, *_ = run_together(
-        spark,
-        raise_alerts,
-        partial(data_audit_job, spark, data_dir, folder),
-        partial(quality_checkpoint_job, spark, data_dir, folder),
-    )
-    return alerts
+    return run_together(raw.sparkSession, raise_alerts, partial(audit_and_check, raw, folder))[0]
 
 
 def regenerate_alerts_job_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,10 +95,8 @@ def build_alerts_job(
     records = clean(raw)
 
     def raise_alerts() -> DataFrame:
-        defects = checkpoint(count_defects(raw))
-        write_report(defects, f"{folder}/defect_counts", "Discharge defect counts")
-        counts = defects.first()
-        scorer = _fit_and_evaluate(records, boosting, presets.FIRST_BUILD_SCORE, folder)
+        counts = count_and_total(raw, folder)
+        scorer = _evaluated(*_fit(records, boosting, presets.FIRST_BUILD_SCORE), folder)
         alerts = high_risk_alerts(with_tiers(scorer.score(records)), presets.FIRST_BUILD_NOTE)
         return _export(alerts, scorer, folder, raw_rows=counts.total_rows, clean_rows=counts.clean_rows)
 
@@ -86,7 +105,6 @@ def build_alerts_job(
         raise_alerts,
         partial(write_csv, raw.select(*DISCHARGE_COLUMNS), f"{folder}/raw_csv"),
         partial(write_csv, records.orderBy(*discharge_order()).select(*DISCHARGE_COLUMNS), f"{folder}/clean_csv"),
-        partial(rule_pass_totals, spark, data_dir, folder),
     )
     return alerts
 
@@ -105,7 +123,7 @@ def notebook_alerts_job(
     """
     folder = output_folder(spark, output_dir)
     records = clean(read_discharges(spark, data_dir))
-    scorer = _fit_and_evaluate(records, boosting, presets.DEFAULT_SCORE, folder)
+    scorer = _evaluated(*fit_with_holdout(records, boosting), folder)
     scored = with_tiers(scorer.score(records, decimals=None), interval_tier)
     return _export(high_risk_alerts(scored, presets.NOTEBOOK_NOTE), scorer, folder)
 
@@ -114,7 +132,7 @@ def language_model_alerts_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    annotator: Annotator = offline_notes,
+    annotator: Annotator | None = None,
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Train and evaluate the model, and export alerts whose three-sentence notes an annotator writes.
@@ -124,21 +142,31 @@ def language_model_alerts_job(
     """
     folder = output_folder(spark, output_dir)
     records = clean(read_discharges(spark, data_dir))
-    scorer = _fit_and_evaluate(records, boosting, presets.DEFAULT_SCORE, folder)
+    scorer = _evaluated(*fit_with_holdout(records, boosting), folder)
     return _export(annotated_alerts(with_tiers(scorer.score(records)), annotator), scorer, folder)
 
 
+def followup_schedule_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn each High-risk flag of the rule score into deadlines for review, outreach and escalation.
+
+    Stores them, with the hospital's number of open flags at that moment, as `followup_schedule` and nothing else.
+    """
+    schedule = followup_schedule(score_by_rules(clean(read_discharges(spark, data_dir))))
+    return write_table(schedule, f"{output_folder(spark, output_dir)}/followup_schedule")
+
+
 def _fit(records: DataFrame, boosting: Boosting | None, card: ScoreCard) -> tuple[Scorer, DataFrame]:
-    return fit_with_holdout(records, boosting, card) if boosting else (RuleFallback(card), records)
+    """The model and the split records, or the score card if no trees are wanted or can be fitted."""
+    model, split = fit_with_holdout(records, boosting) if boosting else (None, records)
+    return RuleFallback(card) if model is None or model.trees is None else model, split
 
 
-def _fit_and_evaluate(records: DataFrame, boosting: Boosting | None, card: ScoreCard, folder: str) -> Scorer:
-    scorer, split = _fit(records, boosting, card)
+def _evaluated(scorer: Scorer, split: DataFrame, folder: str) -> Scorer:
     if isinstance(scorer, RuleFallback):
         metrics = dict.fromkeys(METRICS)
     else:
         metrics = holdout_metrics(scorer, split).select(*METRICS).first().asDict()
-    _report(records.sparkSession, folder, "model_metrics", metrics)
+    _report(split.sparkSession, folder, "model_metrics", metrics)
     return scorer
 
 

@@ -25,3 +25,16 @@ SELECT record_id, patient_id, age, department, risk_tier, readmission_probabilit
         || 'and confirm follow-up appointments and medication access.' AS intervention_note
 FROM high
 """
+
+FOLLOWUP_SCHEDULE = f"""
+WITH {NOTED}, flags AS (
+    SELECT record_id, facility_id, patient_id, alert_priority, received_at AS flagged_at,
+        received_at::DATE AS review_due, received_at + INTERVAL 48 HOUR AS outreach_due
+    FROM scored WHERE risk_tier = 'High'
+    QUALIFY row_number() OVER (
+        PARTITION BY facility_id, patient_id, discharge_date ORDER BY received_at, record_id) = 1)
+SELECT *, outreach_due::DATE + CASE isodow(outreach_due) WHEN 5 THEN 3 WHEN 6 THEN 2 ELSE 1 END AS escalation_due,
+    (SELECT count(*) FROM flags other WHERE other.facility_id = flags.facility_id
+        AND other.flagged_at <= flags.flagged_at AND other.outreach_due > flags.flagged_at) AS open_flags
+FROM flags
+"""

@@ -5,14 +5,17 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.frames import on_all_cores
 from wardlight.functions.defects import has_binary_outcome, missing_outcome, missing_patient_id
-from wardlight.model import assessment, explanation, features
+from wardlight.model import assessment, drift, explanation, features
 from wardlight.model.training import DEFAULT_BOOSTING, Boosting, fit, fit_with_holdout, load_or_fit
 from wardlight.operators.alerts import is_high_risk
 from wardlight.operators.cleaning import clean
+from wardlight.operators.feed_gate import OK, gate, has_status
 from wardlight.operators.scoring import with_tiers
 from wardlight.schema import LABEL, PROBABILITY
-from wardlight.sources.tables import read_discharges
+from wardlight.sources.feed_text import distinct_files, explode_lines
+from wardlight.sources.tables import read_discharges, read_table
 from wardlight.workspace import output_folder
 
 BACKTEST_FROM = datetime.date(2024, 10, 1)
@@ -78,3 +81,10 @@ def model_patient_factors(spark: SparkSession, data_dir: str, boosting: Boosting
     records = clean(read_discharges(spark, data_dir))
     scorer, _ = fit_with_holdout(records, boosting)
     return explanation.leading_inputs(scorer, with_tiers(scorer.score(records)).where(is_high_risk()))
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the inputs in each hospital's accepted feed files have drifted from the clean discharges."""
+    files = gate(distinct_files(on_all_cores(read_table(spark, data_dir, "feed_files"))))
+    current = explode_lines(files.where(has_status(OK)), "facility_id")
+    return drift.input_drift(clean(read_discharges(spark, data_dir)), current)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.operators import audit, history
+from wardlight.plans.scores import read_scored
 from wardlight.sources.tables import read_discharges, read_table
 
 
@@ -29,3 +30,13 @@ def missing_outcome_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def prior_admissions_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the reported number of prior admissions, which decides urgency, against the stays on record."""
     return history.check_prior_admissions(read_discharges(spark, data_dir))
+
+
+def readmission_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain each patient's stays, across hospitals, into episodes of returns within 30 days, and cost them."""
+    return history.episodes(read_discharges(spark, data_dir))
+
+
+def risk_adjusted_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each hospital's readmissions with the number that its patients' rule scores predict."""
+    return audit.risk_adjusted_rates(read_scored(spark, data_dir))

@@ -1,5 +1,7 @@
 """Readmission rates and patient histories, in DuckDB SQL."""
 
+from wardlight.plans.shared_sql import SCORED
+
 _RATES = """count(*) AS known, sum(readmission_30d) / count(*) AS rate
     FROM discharges WHERE department IS NOT NULL AND readmission_30d IS NOT NULL GROUP BY ALL"""
 
@@ -49,3 +51,35 @@ FROM discharges d LEFT JOIN (SELECT DISTINCT patient_id, admit_date FROM dischar
 WHERE d.patient_id IS NOT NULL AND d.admit_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+EPISODES = """
+WITH stays AS (
+    SELECT * FROM discharges WHERE patient_id IS NOT NULL AND admit_date <= discharge_date
+    QUALIFY row_number() OVER (
+        PARTITION BY patient_id, admit_date, discharge_date ORDER BY received_at DESC, record_id DESC) = 1),
+gaps AS (
+    SELECT *, admit_date - max(discharge_date) OVER (PARTITION BY patient_id ORDER BY admit_date, discharge_date
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gap
+    FROM stays),
+numbered AS (
+    SELECT *, sum(if(gap <= 30, 0, 1)) OVER (PARTITION BY patient_id ORDER BY admit_date, discharge_date)::INT
+        AS episode_no
+    FROM gaps)
+SELECT patient_id, episode_no, min(admit_date) AS first_admit_date, max(discharge_date) AS last_discharge_date,
+    count(*) AS stays, count(DISTINCT facility_id) AS hospitals,
+    count(*) FILTER (WHERE gap BETWEEN 1 AND 30) AS readmissions,
+    sum(if(gap BETWEEN 1 AND 30 AND isfinite(total_bill_usd) AND total_bill_usd > 0, total_bill_usd, 0))
+        AS readmission_bill_usd
+FROM numbered GROUP BY patient_id, episode_no
+"""
+
+RISK_ADJUSTED_RATES = f"""
+WITH {SCORED}, chances AS (
+    SELECT *, avg(readmission_30d) OVER (PARTITION BY readmission_probability) AS p,
+        avg(readmission_30d) OVER () AS overall
+    FROM scored WHERE readmission_30d IN (0, 1))
+SELECT facility_id, count(*) AS records, sum(readmission_30d)::BIGINT AS readmitted, sum(p) AS expected,
+    sqrt(sum(p * (1 - p))) AS expected_std, readmitted / nullif(expected, 0) AS excess_ratio,
+    excess_ratio * max(overall) AS adjusted_rate
+FROM chances GROUP BY facility_id
+"""
