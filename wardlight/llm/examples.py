@@ -1,6 +1,6 @@
 """Choosing the rows that a classifier learns from."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.batches import identified_texts
@@ -22,10 +22,10 @@ def balanced_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     labels = labels.select("doc_id", "label").dropna()
     sizes = checkpoint(labels.groupBy("label").count())
     quota = max(max_examples // max(sizes.count(), 1), 1)
-    draw = F.pmod(F.xxhash64("doc_id"), 2**53) / 2**53
-    # Thinning first leaves each label's window about twice the quota, however many rows the label has.
-    thinned = lookup_join(labels, sizes, ["label"], ["doc_id"], "inner").where(draw * F.col("count") <= 2 * quota + 20)
-    ranked = thinned.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id")))
-    chosen = ranked.where(F.col("place") <= quota).select("doc_id", "label")
+    drawn = labels.withColumn("draw", F.pmod(F.xxhash64("doc_id"), 2**53) / 2**53)
+    # Thinning first keeps each label's list to about twice the quota, however many rows the label has.
+    thinned = lookup_join(drawn, sizes, ["label"], ["doc_id"], "inner").where(f"draw * count <= {2 * quota + 20}")
+    lowest = F.slice(F.sort_array(F.collect_set(F.struct("draw", "doc_id"))), 1, quota)
+    chosen = thinned.groupBy("label").agg(F.explode(lowest["doc_id"]).alias("doc_id"))
     examples = identified_texts(docs).join(F.broadcast(chosen), "doc_id")
     return checkpoint_as_table(examples.select("text", "label").distinct())
