@@ -6,6 +6,7 @@ Only partial counts are shuffled.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -114,25 +115,23 @@ def _with_base_counts(rows: DataFrame) -> DataFrame:
         words=_words(F.col("spaced")),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
     )
-    last_start = F.size("words") - REPEAT_WINDOW + 1
-    starts = F.when(last_start > 0, F.sequence(F.lit(1), last_start)).otherwise(F.array())
-    rows = with_computed_once(rows, hashes=F.transform(starts, lambda start: F.xxhash64(_window(start))))
 
-    # Distinct hashes prove that no window repeats. Only the other texts have their windows spelt out and sorted.
-    def spelt(start: Column) -> Column:
-        words = F.array_join(_window(start), " ")
-        return F.struct(F.element_at("hashes", start), words.alias("words"), start.alias("start"))
+    def spelt(marked: Column) -> Column:
+        start = marked.bitwiseAND(2**32 - 1).cast("int") + 1
+        return F.struct(F.array_join(F.slice("words", start, REPEAT_WINDOW), " ").alias("words"), start.alias("start"))
 
+    # Sorting brings equal hashes together, and only their windows are spelt out and compared as text.
+    rows = _with_window_hashes(rows)
+    marked = F.transform("hashes", lambda value, place: F.shiftleft(value, 32) + place)
     may_repeat = F.size(F.array_distinct("hashes")) < F.size("hashes")
-    rows = with_computed_once(rows, windows=F.when(may_repeat, F.sort_array(F.transform(starts, spelt))))
-
-    def has_twin(window: Column, place: Column) -> Column:
-        return window["words"].isin(F.get("windows", place - 1)["words"], F.get("windows", place + 1)["words"])
+    rows = with_computed_once(rows, hashes=F.when(may_repeat, F.sort_array(marked)))
+    suspects = _twins("hashes", lambda value: F.shiftright(value, 32))
+    rows = with_computed_once(rows, windows=F.sort_array(F.transform(suspects, spelt)))
 
     def newly_covered(start: Column, place: Column) -> Column:
         return F.least(start - F.get("repeats", place - 1), F.lit(REPEAT_WINDOW))
 
-    rows = with_computed_once(rows, repeats=F.sort_array(F.filter("windows", has_twin)["start"]))
+    rows = with_computed_once(rows, repeats=F.sort_array(_twins("windows", lambda window: window["words"])["start"]))
     return with_computed_once(
         rows,
         n_words=F.size("words").cast("bigint"),
@@ -143,6 +142,26 @@ def _with_base_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def _with_window_hashes(rows: DataFrame) -> DataFrame:
+    """Add `hashes`, one for each window of words. Every step joins two runs into one of twice the length."""
+    rows, covered = with_computed_once(rows, hashes=F.transform("words", lambda word: F.xxhash64(word))), 1
+    while covered < REPEAT_WINDOW:
+        step = min(covered, REPEAT_WINDOW - covered)
+        halves = [F.slice("hashes", start, F.greatest(F.size("hashes") - step, F.lit(0))) for start in (1, 1 + step)]
+        joined = F.zip_with(*halves, lambda first, second: F.shiftrightunsigned(first, 3 * step).bitwiseXOR(second))
+        rows, covered = with_computed_once(rows, hashes=joined), covered + step
+    return rows
+
+
+def _twins(ordered: str, key: Callable[[Column], Column]) -> Column:
+    """The members of a sorted array that have the same key as a neighbour."""
+
+    def has_twin(member: Column, place: Column) -> Column:
+        return (key(member) == key(F.get(ordered, place - 1))) | (key(member) == key(F.get(ordered, place + 1)))
+
+    return F.filter(ordered, has_twin)
+
+
 def _with_spaced_text(rows: DataFrame) -> DataFrame:
     """Add `spaced`, the text with all white space as spaces, which can be split without a regular expression."""
     spaced = F.col("text")
@@ -163,8 +182,10 @@ def _with_classes(rows: DataFrame) -> DataFrame:
 
 
 def _with_distances(rows: DataFrame, rules: QualityRules) -> DataFrame:
-    ranks = F.transform(_words(F.lower("spaced")), lambda word: F.array_position("common_words", word))
-    rows = with_computed_once(rows, ranks=F.array_remove(ranks, 0))
+    # Lower-cased words can't hold the \E that would end their quoting.
+    any_common = F.concat(F.lit(r" (\Q"), F.array_join("common_words", r"\E|\Q"), F.lit(r"\E)(?![^ ])"))
+    common = F.regexp_extract_all(F.concat(F.lit(" "), F.lower("spaced")), any_common, 1)
+    rows = with_computed_once(rows, ranks=F.transform(common, lambda word: F.array_position("common_words", word)))
     by_rank = F.transform("common_words", lambda _, place: F.size("ranks") - F.size(F.array_remove("ranks", place + 1)))
     rows = with_computed_once(
         rows,
@@ -195,10 +216,6 @@ def _words(spaced: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _window(start: Column) -> Column:
-    return F.slice("words", start, REPEAT_WINDOW)
-
-
 def _total(values: Column, kind: str = "bigint") -> Column:
     return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)
 
