@@ -12,7 +12,7 @@ from wardlight.model import training
 from wardlight.model.encoding import CODES_PER_INPUT, Encoding
 from wardlight.model.features import INPUTS
 from wardlight.operators.cleaning import clean
-from wardlight.plans import alert_jobs, alert_jobs_sql, modelling, streams, streams_sql
+from wardlight.plans import alert_jobs, alert_jobs_sql, exports_sql, modelling, streams, streams_sql
 from wardlight.plans.shared_sql import ALL_SCORED, CLEAN
 from wardlight.sources.tables import read_discharges
 
@@ -249,3 +249,9 @@ def test_a_month_with_one_outcome_has_no_auc(spark, tmp_path):
     data_dir = deliver(tmp_path, discharges=records)
     (month,) = modelling.model_time_backtest(spark, data_dir, boosting=FEW_TREES).collect()
     assert (month.records, month.readmitted, month.roc_auc) == (1, 0, None)
+
+
+def test_loadable_export_lines_are_the_default_supplied_table(spark, small_dir):
+    alerts = alert_jobs.supplied_clean_alerts_job(spark, small_dir, boosting=FEW_TREES).collect()
+    usable = f"FROM ({exports_sql.TYPED_LINES}) WHERE patient_id IS NOT NULL AND readmission_30d IN (0, 1)"
+    assert alerts and {row[:4] for row in alerts} <= {row[:4] for row in query(usable, small_dir).fetchall()}
