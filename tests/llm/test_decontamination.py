@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, documents, stored, words
 from tests.support import plan_of
@@ -69,6 +70,15 @@ def test_leaks_are_cut_out_and_mostly_leaked_documents_dropped(spark):
     assert "Exchange" not in plan_of(cleaned)
 
 
+def test_a_cut_that_joins_two_halves_of_an_item_leaves_no_leak(spark):
+    outer, inner, rest = words(16, "outer"), words(12, "inner"), words(40, "rest")
+    docs = documents(spark, [" ".join([*outer[:8], *inner, *outer[8:], *rest]), " ".join([*outer[:8], *inner, *rest])])
+    items = benchmark(spark, [" ".join(outer), " ".join(inner)])
+    cut_once = decontaminate(docs, items).select("doc_id", F.col("clean_text").alias("text"))
+    assert sorted(decontaminate(cut_once, items).select("doc_id", "n_hit").collect()) == [(0, 16), (1, 0)]
+    assert remove_leaks(docs, items).collect() == [(1, " ".join([*outer[:8], "\n", *rest]))]
+
+
 def test_a_short_run_is_a_leak_if_it_covers_enough_of_its_item(spark):
     docs, items = documents(spark, ["x b c d e x", "x b c d x"]), benchmark(spark, ["a b c d e"])
     assert [row.n_hit for row in decontaminate(docs, items, Limits(coverage=0.8)).collect()] == [4, 0]

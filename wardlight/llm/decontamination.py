@@ -57,10 +57,17 @@ def decontaminate(
 def remove_leaks(
     docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), max_hit_share: float = 0.5
 ) -> DataFrame:
-    """Cut the leaks out of `text`, and drop the documents in which they are over `max_hit_share` of the words."""
+    """Cut the leaks out of `text`, and drop the documents in which they are over `max_hit_share` of the words.
+
+    A cut can join its two sides into a new leak. The texts that were cut are therefore searched again, and such
+    a document is dropped too, so that the result holds no leak at all.
+    """
     found = decontaminate(docs.select("text", F.struct("*").alias("row")), benchmark, limits)
-    kept = found.where(F.col("n_hit") <= max_hit_share * F.col("n_words"))
-    return kept.select(F.col("row").withField("text", F.col("clean_text")).alias("row")).select("row.*")
+    kept = found.where(F.col("n_hit") <= max_hit_share * F.col("n_words")).select(
+        F.when(F.col("n_hit") > 0, F.col("clean_text")).alias("text"),
+        F.col("row").withField("text", F.col("clean_text")).alias("row"),
+    )
+    return decontaminate(kept, benchmark, limits).where(F.col("n_hit") == 0).select("row.*")
 
 
 def _parts(items: DataFrame, part_bytes: int) -> list[DataFrame]:
