@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, words
 from tests.support import plan_of
-from wardlight.llm.quality import jensen_shannon_distance, judge_quality
+from wardlight.llm.quality import drop_low_quality, jensen_shannon_distance, judge_quality
 from wardlight.llm.queries import quality_report
 
 
@@ -55,6 +55,14 @@ def test_text_unlike_its_language_goes_unless_there_is_too_little_to_judge(spark
     assert not re.search("Python|Arrow|Pandas", plan_of(judged))
 
 
+def test_dropping_returns_the_good_rows_unchanged_and_shuffles_none(spark):
+    texts = [None, "", prose(200, "loud").upper(), *(prose(200, seed) for seed in range(30))]
+    docs = documents(spark, texts, **dict.fromkeys(["lang", "kept", "row", "odd name."], ["xx"] * len(texts)))
+    kept = drop_low_quality(docs)
+    assert kept.columns == docs.columns and sorted(kept.collect()) == sorted(docs.collect())[3:]
+    assert not re.search(r"\bExchange|Python|Arrow|Pandas", plan_of(kept))
+
+
 def test_verdicts_agree_with_the_quality_labels(spark, medium_dir):
     report = by_id(quality_report(spark, medium_dir))
     judged = [(label["quality"], report[label["doc_id"]]) for label in stored(medium_dir, "labels")]

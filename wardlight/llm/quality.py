@@ -56,24 +56,24 @@ def judge_quality(
     A distance is null, and doesn't count, if the text is too short or its language is null or has no reference.
     `references` come from `language_references`, by default of `docs` itself.
     """
-    references = language_references(docs, rules) if references is None else references
-    rows = lookup_join(docs.select("doc_id", "lang", "text"), references, ["lang"], ["doc_id"])
-    rows = _with_distances(_with_base_counts(_with_classes(_with_spaced_text(rows))), rules)
-
-    n_words = F.col("n_words")
-    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    odd_characters = _exceeds("character_distance", rules.max_character_distance, "classes", "n_characters")
-    odd_words = _exceeds("word_distance", rules.max_word_distance, "word_counts", "n_words")
-    return rows.select(
+    return _with_verdict(docs.select("doc_id", "lang", "text"), rules, references).select(
         "doc_id",
         *[F.col(name).cast("bigint") for name in BASE_COUNTS],
-        base_failed.alias("base_failed"),
-        (~(base_failed | odd_characters | odd_words)).alias("kept"),
+        "base_failed",
+        "kept",
         "character_distance",
         "word_distance",
     )
 
 
+def drop_low_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), references: DataFrame | None = None
+) -> DataFrame:
+    """The rows that `judge_quality` keeps, unchanged. Unlike a join with its result, this shuffles no text."""
+    rows = docs.select("doc_id", "lang", "text", F.struct("*").alias("row"))
+    return _with_verdict(rows, rules, references).where("kept").select("row.*")
+
+
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One stored row per `lang` with enough words: `usual_classes`, `common_words` and `usual_words`.
 
@@ -109,6 +109,18 @@ def jensen_shannon_distance(shares: Column, other_shares: Column) -> Column:
     return F.sqrt(F.abs(divergence))
 
 
+def _with_verdict(docs: DataFrame, rules: QualityRules, references: DataFrame | None) -> DataFrame:
+    references = language_references(docs, rules) if references is None else references
+    rows = lookup_join(docs, references, ["lang"], ["doc_id"])
+    rows = _with_distances(_with_base_counts(_with_classes(_with_spaced_text(rows))), rules)
+
+    n_words = F.col("n_words")
+    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
+    odd_characters = _exceeds("character_distance", rules.max_character_distance, "classes", "n_characters")
+    odd_words = _exceeds("word_distance", rules.max_word_distance, "word_counts", "n_words")
+    return rows.withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_characters | odd_words)})
+
+
 def _with_base_counts(rows: DataFrame) -> DataFrame:
     rows = with_computed_once(
         rows,
