@@ -42,6 +42,13 @@ def test_a_group_limit_is_applied_before_the_shuffle(skewed):
     assert "Partial" in plan_of(ordering.top_per_group(skewed, ["key"], ["amount", "id"], 70))
 
 
+def test_a_large_group_limit_is_applied_to_each_partition_first(skewed):
+    top = ordering.top_per_group(skewed, ["key"], ["amount", "id"], 1100)
+    assert plan_of(top).count("Window [") == 2 and "hashpartitioning(_slice" in plan_of(top)
+    placed = skewed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("amount", "id")))
+    assert_same_rows(top.collect(), placed.where("place <= 1100").collect())
+
+
 def test_a_hot_key_is_dealt_over_lanes(skewed, as_if_large):
     lanes = skew.HotKeys.find(skewed, ["key"]).deal(skewed, ["id"]).groupBy("key", skew.LANE).count()
     assert lanes.agg(F.max("count")).first()[0] < ROWS / 3 / 6

@@ -102,10 +102,17 @@ def with_window_totals(rows: DataFrame, group_by: Sequence[str], order_by: Order
 def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: Order, count: int) -> DataFrame:
     """Each group's first `count` rows with their `place` from 1.
 
-    Spark applies a limit of up to 1000 in every task before the shuffle, so a large group never meets in one task.
+    Every input partition passes on only its own first rows, so a large group never meets in one task. Spark sees
+    to that for a small `count`; a larger one takes a window of its own.
     """
-    place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+    def first(candidates: DataFrame, *keys: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+        return candidates.withColumn("place", place).where(F.col("place") <= count)
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first(rows.withColumn("_slice", F.spark_partition_id()), "_slice", *group_by).drop("_slice")
+    return first(rows, *group_by)
 
 
 def _sorted_slices(rows: DataFrame, order_by: Order) -> DataFrame:
