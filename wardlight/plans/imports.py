@@ -11,7 +11,7 @@ from wardlight.operators.skew import lookup_join
 from wardlight.schema import TABLE_TYPES
 from wardlight.sources import landing
 from wardlight.sources.export_lines import parse_lines
-from wardlight.sources.tables import read_discharges, read_output, read_table, table_path
+from wardlight.sources.tables import append_partitioned, read_discharges, read_output, read_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -57,7 +57,10 @@ def import_discharges(
 def import_feed_files(
     spark: SparkSession, data_dir: str, csv_path: str, run_date: datetime.date, facility_id: int = 1
 ) -> DataFrame:
-    """Add the files that were pulled for a run date to `feed_files`. A second import counts as a repeat."""
+    """Add the files that were pulled for a run date to `feed_files`. A second import counts as a repeat.
+
+    A new table is partitioned by `run_date`, so that a morning's run opens no other day's files.
+    """
     files = landing.read_as_feed_files(spark, csv_path, facility_id, run_date)
-    files.write.mode("append").parquet(table_path(data_dir, "feed_files"))
+    append_partitioned(files, table_path(data_dir, "feed_files"), "run_date")
     return read_table(spark, data_dir, "feed_files")

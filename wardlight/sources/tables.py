@@ -15,13 +15,13 @@ _BYTES_PER_BATCH = 256 * 2**30
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies. It may be one Parquet file or a folder of them."""
+    """Where an input table lies. It may be one Parquet file, a folder of them, or a folder of partitions."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with its declared schema."""
-    return spark.read.schema(ddl(TABLE_TYPES[name])).parquet(table_path(data_dir, name))
+    return spark.read.schema(ddl(TABLE_TYPES[name])).parquet(table_path(data_dir, name)).select(*TABLE_TYPES[name])
 
 
 def read_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +33,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """An input table as a stream of the Parquet files that arrive in it, with its declared schema."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
     reader = spark.readStream.schema(ddl(TABLE_TYPES[name])).options(**limit)
-    # A stream source takes a single file only through a pattern; this one matches just the table.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    # A stream source takes a single file only through a pattern, and finds partitions only without one.
+    is_one_file = not matching_paths(spark, f"{table_path(data_dir, name)}/*")
+    return reader.parquet(table_path(data_dir, "{" + name + "}" if is_one_file else name)).select(*TABLE_TYPES[name])
 
 
 def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -50,6 +51,16 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return read_output(rows.sparkSession, path, rows.schema)
 
 
+def append_partitioned(rows: DataFrame, path: str, column: str) -> None:
+    """Add rows to a table that is partitioned by `column`, unless it was begun without partitions.
+
+    Spark overlooks files that lie beside partition folders, so the two layouts must never be mixed.
+    """
+    entries = [entry.rpartition("/")[2] for entry in matching_paths(rows.sparkSession, f"{path}/*")]
+    has_loose_files = any(not entry.startswith(("_", ".", f"{column}=")) for entry in entries)
+    rows.write.mode("append").partitionBy([] if has_loose_files else [column]).parquet(path)
+
+
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions that `rows` has rows for and leave the others, which makes a rerun harmless.
 
