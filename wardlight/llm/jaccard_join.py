@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from wardlight.frames import as_rows, on_all_cores
 from wardlight.llm.batches import identified_texts, map_chunks, whole_text, with_results
 from wardlight.llm.components import connected_components
+from wardlight.llm.lookups import join_to_documents
 from wardlight.llm.segments import SKETCH_WORDS, Similarity, parity_sketch, partitions
 from wardlight.operators.skew import lookup_join
 from wardlight.workspace import checkpoint_as_table
@@ -44,7 +45,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, with all their columns, the rows that have the smallest `doc_id` of their group."""
     later = later_duplicates(docs, similarity).select("doc_id")
-    return lookup_join(docs, later, ["doc_id"], ["text"], "left_anti").select(*[docs[name] for name in docs.columns])
+    return join_to_documents(docs, later, "left_anti").select(*[docs[name] for name in docs.columns])
 
 
 def later_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -224,4 +225,4 @@ def _with_components(rows: DataFrame, components: DataFrame, probe: DataFrame |
 
 
 def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    return lookup_join(texts, ids, ["doc_id"], ["text"], "left_semi")
+    return join_to_documents(texts, ids, "left_semi")

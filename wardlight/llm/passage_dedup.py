@@ -28,8 +28,8 @@ from wardlight.llm.compact_windows import (
     join_intervals,
     similar_passages,
 )
+from wardlight.llm.lookups import join_to_documents
 from wardlight.llm.words import Words, merged, per_text, run_hashes
-from wardlight.operators.skew import lookup_join
 from wardlight.workspace import checkpoint_as_table
 
 _SOURCE = ["source_id", "source_start", "source_end"]
@@ -78,7 +78,7 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
         return results
 
     schema = "n_words bigint, n_removed bigint, source_ids array<bigint>, _cut_text string"
-    joined = lookup_join(docs.drop("_repeats"), by_document, ["doc_id"], ["text"])
+    joined = join_to_documents(docs.drop("_repeats"), by_document)
     done = with_results(joined, cut, schema, F.col("_repeats"))
     return done.withColumn("text", F.coalesce("_cut_text", "text")).drop("_cut_text", "_repeats")
 
@@ -139,7 +139,7 @@ def _with_source_passages(texts: DataFrame, plans: DataFrame) -> DataFrame:
     wanted = candidates.select(*_SOURCE).distinct().groupBy(F.col("source_id").alias("doc_id"))
     wanted = checkpoint_as_table(wanted.agg(F.collect_list(F.struct(*_SOURCE)).alias("wanted")))
     cut_out = map_chunks(
-        lookup_join(texts, wanted, ["doc_id"], ["text"], "inner"),
+        join_to_documents(texts, wanted, "inner"),
         lambda batch: [*cut(batch)],
         "source_id bigint, source_start int, source_end int, passage string",
     )
@@ -159,7 +159,7 @@ def _verify(texts: DataFrame, plans: DataFrame, candidates: DataFrame, passages:
         documents = zip(rows, per_text(*Words.split(batch["text"]).shingles(passages.width)), strict=True)
         return [found | {"doc_id": row["doc_id"]} for row, own in documents for found in _findings(row, own, passages)]
 
-    planned = lookup_join(texts, plans.select("doc_id", "suspect"), ["doc_id"], ["text"], "inner")
+    planned = join_to_documents(texts, plans.select("doc_id", "suspect"), "inner")
     return map_chunks(planned.join(candidates, "doc_id", "left"), verify, f"{_REPEATS}, digest bigint")
 
 
