@@ -1,13 +1,17 @@
 import random
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import by_id, documents, stored, words
-from wardlight.llm.compact_windows import cartesian_nodes
+from wardlight.llm.compact_windows import Passages, cartesian_nodes, similar_passages
 from wardlight.llm.passage_dedup import remove_repeated_passages, repeated_passages
 from wardlight.llm.queries import passage_report
+from wardlight.llm.words import Words, per_text
 
 
 def exactly_repeated(texts: dict[int, list[str]]) -> dict[int, set[int]]:
@@ -20,6 +24,27 @@ def exactly_repeated(texts: dict[int, list[str]]) -> dict[int, set[int]]:
     return repeated
 
 
+def nearly_repeated(texts: dict[int, list[str]]) -> dict[int, set[int]]:
+    """The positions in 50 words that are similar to 50 of an earlier text, which have their first and last shingle."""
+    holding, repeated = defaultdict(set), {doc_id: set() for doc_id in texts}
+    for doc_id, own in sorted(texts.items()):
+        shingles = [hash(tuple(own[place : place + 5])) for place in range(len(own) - 4)]
+        windows = [frozenset(shingles[start : start + 46]) for start in range(len(own) - 49)]
+        for start, mine in enumerate(windows):
+            earlier = holding[shingles[start]] & holding[shingles[start + 45]]
+            if any(len(mine & theirs) / len(mine | theirs) >= 0.8 for theirs in earlier):
+                repeated[doc_id].update(range(start, start + 50))
+        for window in windows:
+            for shingle in window:
+                holding[shingle].add(window)
+    return repeated
+
+
+def changed(text: list[str], places, mark: object = "") -> list[str]:
+    """A copy with made-up words at the given places."""
+    return [f"changed{mark}at{place}" if place in places else word for place, word in enumerate(text)]
+
+
 def assert_sound_and_complete(spark, texts: dict[int, list[str]]) -> None:
     """Every reported repeat is as similar as it says, and together they cover all exact ones."""
     found = {doc_id: set() for doc_id in texts}
@@ -74,6 +99,21 @@ def test_exact_and_near_repeats_go_and_everything_else_stays(spark):
     assert all(cleaned[number].text == " ".join(texts[number]) for number in (0, 2, 4))
 
 
+@pytest.mark.parametrize("step", [20, 26, 33, 40, 44])
+def test_an_evenly_edited_copy_loses_what_a_search_of_all_windows_finds(step):
+    texts = {0: words(400, "long"), 1: changed(words(400, "long"), range(20, 400, step))}
+    source, own = per_text(*Words.split(pa.array(map(" ".join, texts.values()))).shingles(5))
+    repeats = [*similar_passages(own, source, [0], Passages())]
+    assert {place for repeat in repeats for place in range(repeat.start, repeat.end)} == nearly_repeated(texts)[1]
+    assert bool(repeats) == (step > 20)
+
+
+def test_similar_stretches_go_even_if_the_whole_copy_is_below_the_threshold(spark):
+    texts = [words(400, "long"), changed(words(400, "long"), range(20, 400, 40))]
+    cleaned = by_id(remove_repeated_passages(documents(spark, map(" ".join, texts))))
+    assert (cleaned[0].n_removed, cleaned[1].n_removed) == (0, 400)
+
+
 def test_report_holds_the_words_that_are_left(spark, small_dir):
     report = by_id(passage_report(spark, small_dir))
     for doc in stored(small_dir):

@@ -8,8 +8,9 @@ Positions count words. A passage is named by its start, and is `Passages.min_wor
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -158,21 +159,115 @@ def equal_starts(own: np.ndarray, source: np.ndarray, shift: int, passages: Pass
 
 
 def similar_passages(own: np.ndarray, source: np.ndarray, shifts: list[int], passages: Passages) -> Iterator[Repeat]:
-    """The longest passages of `own` that repeat a part of `source`, about one of the `shifts` further on."""
+    """The passages of `own` that repeat a part of `source`, which is about one of the `shifts` further on.
+
+    Ranges that are mostly shared are compared whole. In what that leaves, the stretches from one edit to another
+    are compared, and then the shortest passages one by one. Every repeat begins and ends with shared shingles.
+    """
     least, threshold, overhang = passages.min_shingles, passages.threshold, passages.width - 1
-    found = np.isin(own, source)
-    so_far = np.cumsum(np.append(0, found))
-    dense = _spans(so_far[least:] - so_far[:-least] >= least * 2 * threshold / (1 + threshold))
+    found, done = np.isin(own, source), np.zeros(len(own), bool)
+    dense = _spans(_sums(found, least) >= least * 2 * threshold / (1 + threshold))
     for start, end in merged((first, after + least - 1) for first, after in dense):
         start, end = _trimmed(found[start:end], start)
         nearby = slice(max(start + min(shifts), 0), max(end + max(shifts), 0))
         source_start, source_end = _trimmed(np.isin(source[nearby], own[start:end]), nearby.start)
         if min(end - start, source_end - source_start) >= least:
-            mine, theirs = set(own[start:end].tolist()), set(source[source_start:source_end].tolist())
-            shared = len(mine & theirs)
-            similarity = shared / (len(mine) + len(theirs) - shared)
+            similarity = _jaccard(set(own[start:end].tolist()), set(source[source_start:source_end].tolist()))
             if similarity >= threshold:
+                done[start:end] = True
+                yield Repeat(start, end + overhang, source_start, source_end + overhang, similarity)
+    if done[slice(*_trimmed(found, 0))].all():
+        return
+
+    possible = _possible_starts(own, found, passages)
+    ranges = [span for span in _possible_ranges(possible, found, passages) if not done[slice(*span)].all()]
+    for span in ranges:
+        for repeat in _similar_stretches(own, source, found, span, shifts, passages):
+            if not done[repeat.start : repeat.end - overhang].all():
+                done[repeat.start : repeat.end - overhang] = True
+                yield repeat
+    if ranges:
+        left = possible & found[: len(possible)] & found[least - 1 :] & (_sums(done, least) < least)
+        yield from _similar_windows(own, source, np.flatnonzero(left).tolist(), passages)
+
+
+def _possible_starts(own: np.ndarray, found: np.ndarray, passages: Passages) -> np.ndarray:
+    """For each start, whether enough of its passage's distinct shingles are `found` to reach the threshold."""
+    least, places, order = passages.min_shingles, np.arange(len(own)), np.argsort(own, kind="stable")
+    recurs = own[order[1:]] == own[order[:-1]]
+    # A shingle counts for the starts that lie after its previous occurrence.
+    since = np.zeros(len(own), np.int64)
+    since[order[1:][recurs]] = order[:-1][recurs] + 1
+    since = np.maximum(since, places - least + 1)
+    size, shared = (
+        np.cumsum(np.bincount(since[flags], minlength=len(own)) - flags) + flags
+        for flags in (np.ones(len(own), bool), found)
+    )
+    return (shared / size >= passages.threshold)[: max(len(own) - least + 1, 0)]
+
+
+def _possible_ranges(possible: np.ndarray, found: np.ndarray, passages: Passages) -> list[Span]:
+    """The ranges of shingles that the `possible` starts cover, if they are long enough between `found` ones."""
+    least = passages.min_shingles
+    covered = merged((first, after + least - 1) for first, after in _spans(possible))
+    trimmed = (_trimmed(found[start:end], start) for start, end in covered)
+    return [(start, end) for start, end in trimmed if end - start >= least]
+
+
+def _similar_stretches(
+    own: np.ndarray, source: np.ndarray, found: np.ndarray, span: Span, shifts: list[int], passages: Passages
+) -> Iterator[Repeat]:
+    """From each run of `found` shingles in `span`, the longest repeat that ends with a run and gets further."""
+
+    def in_source(place: int) -> int:
+        places = np.flatnonzero(source == own[place])
+        return places[np.abs(places - place - shifts[len(shifts) // 2]).argmin()]
+
+    starts, ends = (edges + span[0] for edges in runs_of(found[slice(*span)]))
+    source_ends = np.array([in_source(end - 1) + 1 for end in ends])
+    reached, overhang = 0, passages.width - 1
+    for start in starts.tolist():
+        source_start = int(in_source(start))
+        shared, mine, theirs = np.cumsum((ends - starts) * (starts >= start)), ends - start, source_ends - source_start
+        long_enough = (np.minimum(mine, theirs) >= passages.min_shingles) & (ends > reached)
+        for run in np.flatnonzero(long_enough & (shared + 1 > passages.threshold * (mine + theirs - shared)))[::-1]:
+            end, source_end = int(ends[run]), int(source_ends[run])
+            similarity = _jaccard(set(own[start:end].tolist()), set(source[source_start:source_end].tolist()))
+            if similarity >= passages.threshold:
+                reached = end
                 yield Repeat(start, end + overhang, source_start, source_end + overhang, similarity)
+                break
+
+
+def _similar_windows(own: np.ndarray, source: np.ndarray, starts: list[int], passages: Passages) -> Iterator[Repeat]:
+    """For each of the `starts`, a passage of `source` that is similar enough and has its first and last shingle."""
+    least, length = passages.min_shingles, passages.min_words
+
+    @lru_cache(4 * least)
+    def source_set(start: int) -> frozenset[int]:
+        return frozenset(source[start : start + least].tolist())
+
+    @lru_cache(least)
+    def holding(shingle: np.uint64) -> dict[frozenset[int], int]:
+        places = np.flatnonzero(_sums(source == shingle, least)).tolist()
+        return {source_set(start): start for start in places}
+
+    for start in starts:
+        mine, last = set(own[start : start + least].tolist()), int(own[start + least - 1])
+        for theirs, source_start in holding(own[start]).items():
+            if last in theirs and (similarity := _jaccard(mine, theirs)) >= passages.threshold:
+                yield Repeat(start, start + length, source_start, source_start + length, similarity)
+                break
+
+
+def _jaccard(mine: Set[int], theirs: Set[int]) -> float:
+    shared = len(mine & theirs)
+    return shared / (len(mine) + len(theirs) - shared)
+
+
+def _sums(flags: np.ndarray, length: int) -> np.ndarray:
+    so_far = np.cumsum(np.append(0, flags))
+    return so_far[length:] - so_far[:-length]
 
 
 def _alignments(matches: list[Match], passages: Passages) -> list[list[Match]]:
