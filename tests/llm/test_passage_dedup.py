@@ -45,8 +45,23 @@ def changed(text: list[str], places, mark: object = "") -> list[str]:
     return [f"changed{mark}at{place}" if place in places else word for place, word in enumerate(text)]
 
 
-def assert_sound_and_complete(spark, texts: dict[int, list[str]]) -> None:
-    """Every reported repeat is as similar as it says, and together they cover all exact ones."""
+def phrase_heavy(seed: int) -> dict[int, list[str]]:
+    """Phrases on their own, then variants of templates made of them. The first variant of each is a loose one."""
+    chance = random.Random(seed)
+    phrases = [words(chance.randint(8, 24), (seed, number)) for number in range(25)]
+    templates = [sum(chance.sample(phrases, 5), []) for _ in range(40)]
+    texts = [*phrases, *(changed(template, range(7, 120, 15)) for template in templates)]
+    for number in range(200):
+        variant = list(chance.choice(templates))
+        for _ in range(chance.randint(1, 2)):
+            place = chance.randrange(len(variant))
+            variant[place : place + chance.randint(0, 1)] = words(chance.randint(0, 1), (number, place))
+        texts.append([*words(chance.randint(0, 30), number), *variant])
+    return dict(enumerate(texts))
+
+
+def assert_sound_and_complete(spark, texts: dict[int, list[str]], repeated=exactly_repeated) -> None:
+    """Every reported repeat is as similar as it says, and together they cover all that is `repeated`."""
     found = {doc_id: set() for doc_id in texts}
     for repeat in repeated_passages(documents(spark, {key: " ".join(own) for key, own in texts.items()})).collect():
         own, source = (
@@ -56,7 +71,7 @@ def assert_sound_and_complete(spark, texts: dict[int, list[str]]) -> None:
         assert repeat.similarity == len(own & source) / len(own | source) >= 0.8
         assert repeat.source_id < repeat.doc_id and repeat.end - repeat.start >= 50
         found[repeat.doc_id].update(range(repeat.start, repeat.end))
-    expected = exactly_repeated(texts)
+    expected = repeated(texts)
     assert sum(map(len, expected.values())) > 5000
     assert all(expected[doc_id] <= found[doc_id] for doc_id in texts)
 
@@ -78,6 +93,17 @@ def test_no_exact_repeat_is_missed_even_if_its_phrases_occur_earlier(spark, as_i
     assert_sound_and_complete(spark, texts)
 
 
+def test_near_repeats_among_frequent_phrases_match_a_search_of_all_windows(spark, as_if_large):
+    assert_sound_and_complete(spark, phrase_heavy(0), nearly_repeated)
+
+
+def test_earlier_texts_that_share_only_phrases_do_not_hide_a_near_repeat(spark):
+    passage = words(70, "passage")
+    texts = [*(passage[start : start + 5] + ["la"] * 45 for start in range(66)), passage, changed(passage, [35])]
+    cleaned = by_id(remove_repeated_passages(documents(spark, map(" ".join, texts))))
+    assert {key: (row.n_removed, row.source_ids) for key, row in cleaned.items() if row.n_removed} == {67: (70, [66])}
+
+
 def test_repeats_of_the_sample_documents(spark, medium_dir):
     texts = {doc["doc_id"]: doc["text"].encode().lower().decode().split() for doc in stored(medium_dir)}
     assert_sound_and_complete(spark, texts)

@@ -28,7 +28,8 @@ class Passages:
     """What counts as a repeat, and how it is searched for.
 
     Two passages of at least `min_words` repeat each other if their sets of `width`-word shingles have a Jaccard
-    similarity of `threshold` or more. They are compared if `votes` of their `hashes` min-hashes agree.
+    similarity of `threshold` or more. They are compared at once if `votes` of their `hashes` min-hashes name the
+    same first holder. Otherwise one min-hash that agrees is enough for them to be found.
     """
 
     min_words: int = 50
@@ -125,10 +126,12 @@ def join_intervals(doc_id: int, matches: Iterable[Match], passages: Passages) ->
     Matches with the same source and nearly the same shift are one alignment. Windows of one hash function never
     overlap, so where `votes` of an alignment's do, as many min-hashes agree. Every exact repeat has all its
     min-hashes matched; such starts are suspect unless enough of them name this very place as the source.
+    The ranges of starts with any min-hash matched are `shared`, and also `earlier` if an earlier text has it.
     """
     matches = sorted(matches)
+    earlier = [match for match in matches if match.source_id != doc_id]
     candidates = []
-    for alignment in _alignments([match for match in matches if match.source_id != doc_id], passages):
+    for alignment in _alignments(earlier, passages):
         agreeing = _covered(alignment, passages.votes)
         for start, end in merged((first, after + passages.min_words - 1) for first, after in agreeing):
             shifts = sorted({match.shift for match in alignment if match.last >= start and match.first < end})
@@ -147,7 +150,9 @@ def join_intervals(doc_id: int, matches: Iterable[Match], passages: Passages) ->
     for flag, spans in ((True, _covered(matches, passages.hashes)), (False, _covered(own, passages.votes))):
         for first, after in spans:
             suspect[first:after] = flag
-    return {"doc_id": doc_id, "candidates": candidates, "suspect": _spans(suspect)}
+    kinds = {"shared": matches, "earlier": earlier}
+    ranges = {kind: merged((match.first, match.last + 1) for match in some) for kind, some in kinds.items()}
+    return {"doc_id": doc_id, "candidates": candidates, "suspect": _spans(suspect), **ranges}
 
 
 def equal_starts(own: np.ndarray, source: np.ndarray, shift: int, passages: Passages) -> list[Span]:
@@ -191,6 +196,40 @@ def similar_passages(own: np.ndarray, source: np.ndarray, shifts: list[int], pas
         yield from _similar_windows(own, source, np.flatnonzero(left).tolist(), passages)
 
 
+def further_passages(
+    own: np.ndarray, source: np.ndarray, shifts: list[int], removed: np.ndarray, passages: Passages
+) -> Iterator[Repeat]:
+    """Like `similar_passages`, without the ranges whose words are all `removed` already."""
+    ordered = np.sort(source)
+    found = ordered.take(np.searchsorted(ordered, own), mode="clip") == own
+    for start, end in _possible_ranges(_possible_starts(own, found, passages), found, passages):
+        if not removed[start : end + passages.width - 1].all():
+            for repeat in similar_passages(own[start:end], source, [start + shift for shift in shifts], passages):
+                if not removed[start + repeat.start : start + repeat.end].all():
+                    yield repeat._replace(start=start + repeat.start, end=start + repeat.end)
+
+
+def probe_places(own: np.ndarray, holders: np.ndarray, removed: np.ndarray, passages: Passages) -> np.ndarray:
+    """Places in `own` such that the source of a passage with words that aren't `removed` has one of their shingles.
+
+    `holders` is the price of each shingle, and 0 if no earlier text has it. A source can't lack all the rarest
+    shingles. Nor can it lack a repeat's ends, or all the shingles that are left. The cheaper choice is taken.
+    """
+    least, found, chosen = passages.min_shingles, holders > 0, np.zeros(len(own), bool)
+    possible = _possible_starts(own, found, passages)
+    is_left = _sums(removed, passages.width) < passages.width
+    unsettled = possible & (_sums(is_left, least) > 0)
+    for start, end in _possible_ranges(possible, found, passages):
+        for first in start + np.flatnonzero(unsettled[start : end - least + 1]):
+            window = np.arange(first, first + least)
+            places = first + np.unique(own[window], return_index=True)[1]
+            may_lack = np.count_nonzero(np.arange(len(places)) / len(places) >= passages.threshold)
+            rarest = places[np.argsort(holders[places], kind="stable")[: may_lack + 1]]
+            left = np.append(window[is_left[window]], min(window[0], window[-1], key=holders.__getitem__))
+            chosen[min(rarest, left, key=lambda choice: holders[choice[~chosen[choice]]].sum())] = True
+    return np.flatnonzero(chosen & found)
+
+
 def _possible_starts(own: np.ndarray, found: np.ndarray, passages: Passages) -> np.ndarray:
     """For each start, whether enough of its passage's distinct shingles are `found` to reach the threshold."""
     least, places, order = passages.min_shingles, np.arange(len(own)), np.argsort(own, kind="stable")

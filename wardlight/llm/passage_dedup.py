@@ -6,12 +6,16 @@
 3. The sources' passages are cut out, sent to the documents that ask for them, and compared there.
 4. A min-hash can first occur in a text that shares only a phrase, and so hide the true source. Passages that
    might be exact repeats but weren't confirmed are therefore grouped by a hash of all their words.
+5. For the same reason, the passages that still have words left are compared with every earlier text that could be
+   their source (`hidden_sources.py`).
 
-So every exact repeat of the minimum length is found, and near repeats with a probability that rises with their
-similarity and length. "Earlier" means a smaller `doc_id`; repetition inside one document is left alone.
+So every exact repeat of the minimum length is found, and so is every near one that agrees with its source in a
+min-hash, whatever else the corpus holds. "Earlier" means a smaller `doc_id`; repetition inside one document is
+left alone.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,7 @@ from wardlight.llm.compact_windows import (
     join_intervals,
     similar_passages,
 )
+from wardlight.llm.hidden_sources import REPEATS, hidden_repeats
 from wardlight.llm.lookups import join_to_documents
 from wardlight.llm.words import Words, merged, per_text, run_hashes
 from wardlight.workspace import checkpoint_as_table
@@ -38,8 +43,9 @@ _PLANS = """
     doc_id bigint,
     candidates array<struct<
         source_id: bigint, source_start: int, source_end: int, start: int, end: int, shifts: array<int>>>,
-    suspect array<struct<first: int, after: int>>"""
-_REPEATS = "doc_id bigint, start int, end int, source_id bigint, source_start int, source_end int, similarity double"
+    suspect array<struct<first: int, after: int>>,
+    shared array<struct<first: int, after: int>>,
+    earlier array<struct<first: int, after: int>>"""
 
 
 def repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
@@ -49,9 +55,18 @@ def repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataF
     """
     texts = identified_texts(docs)
     plans = _plans(_matches(texts, passages), passages)
-    findings = checkpoint_as_table(_verify(texts, plans, _with_source_passages(texts, plans), passages))
-    confirmed, suspects = findings.where("digest IS NULL").drop("digest"), findings.where("digest IS NOT NULL")
-    return checkpoint_as_table(confirmed.unionByName(_exact_rest(suspects, passages)))
+    direct = plans.where("size(candidates) + size(suspect) > 0")
+    findings = checkpoint_as_table(_verify(texts, direct, _with_source_passages(texts, direct), passages))
+    exact = checkpoint_as_table(_exact_rest(findings.where("digest IS NOT NULL"), passages))
+    confirmed = findings.where("source_id IS NOT NULL").drop("digest", "after").unionByName(exact)
+    marks = [
+        *(plans.select("doc_id", F.inline(kind), F.lit(kind).alias("kind")) for kind in ("shared", "earlier")),
+        findings.where("after IS NOT NULL").select("doc_id", "start", "after", F.lit("exact")),
+        exact.select("doc_id", "start", F.col("end") - passages.min_words + 1, F.lit("exact")),
+        confirmed.select("doc_id", "start", "end", F.lit("removed")),
+    ]
+    marked = reduce(lambda some, more: some.union(more), marks)
+    return checkpoint_as_table(confirmed.unionByName(hidden_repeats(texts, marked, passages)))
 
 
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
@@ -108,7 +123,7 @@ def _matches(texts: DataFrame, passages: Passages) -> DataFrame:
 
 
 def _plans(matches: DataFrame, passages: Passages) -> DataFrame:
-    """The result of the interval join for the documents where it found anything. A list is as long as its text."""
+    """The result of the interval join for the documents that have matches. A list is as long as its text."""
     columns = arrow_schema(_PLANS)
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,10 +132,10 @@ def _plans(matches: DataFrame, passages: Passages) -> DataFrame:
             fields = np.column_stack([field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten()])
             documents = zip(batch["doc_id"].to_pylist(), per_text(fields, np.diff(lists.offsets)), strict=True)
             plans = (join_intervals(doc_id, map(Match._make, own.tolist()), passages) for doc_id, own in documents)
-            yield as_batch([plan for plan in plans if plan["candidates"] or plan["suspect"]], columns)
+            yield as_batch([*plans], columns)
 
     by_document = matches.groupBy("doc_id").agg(F.collect_set(F.struct(*Match._fields)).alias("matches"))
-    return checkpoint_as_table(by_document.where(F.size("matches") >= passages.votes).mapInArrow(plan, _PLANS))
+    return checkpoint_as_table(by_document.mapInArrow(plan, _PLANS))
 
 
 def _with_source_passages(texts: DataFrame, plans: DataFrame) -> DataFrame:
@@ -148,7 +163,10 @@ def _with_source_passages(texts: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def _verify(texts: DataFrame, plans: DataFrame, candidates: DataFrame, passages: Passages) -> DataFrame:
-    """The confirmed repeats and, marked by a `digest` of their words, the suspect passages that remain."""
+    """The confirmed repeats and, marked by a `digest` of their words, the suspect passages that remain.
+
+    Rows with an `after` are the ranges of starts whose passages stand word for word in a source.
+    """
 
     def verify(batch: pa.RecordBatch) -> list[dict]:
         rows = batch.drop_columns("text").to_pylist()
@@ -160,7 +178,7 @@ def _verify(texts: DataFrame, plans: DataFrame, candidates: DataFrame, passages:
         return [found | {"doc_id": row["doc_id"]} for row, own in documents for found in _findings(row, own, passages)]
 
     planned = join_to_documents(texts, plans.select("doc_id", "suspect"), "inner")
-    return map_chunks(planned.join(candidates, "doc_id", "left"), verify, f"{_REPEATS}, digest bigint")
+    return map_chunks(planned.join(candidates, "doc_id", "left"), verify, f"{REPEATS}, digest bigint, after int")
 
 
 def _findings(plan: dict, shingles: np.ndarray, passages: Passages) -> Iterator[dict]:
@@ -176,6 +194,7 @@ def _findings(plan: dict, shingles: np.ndarray, passages: Passages) -> Iterator[
         for shift in shifts:
             for first, after in equal_starts(own, source, shift, passages):
                 suspect[origin + first : origin + after] = False
+                yield {"start": origin + first, "after": origin + after}
                 end = after + passages.min_words - 1
                 if not any(other.start <= first and end <= other.end for other in found):
                     found.append(Repeat(first, end, first + shift, end + shift, 1.0))
