@@ -10,7 +10,7 @@ from tests.llm.corpus import by_id, documents, words
 from tests.support import assert_same_rows
 from wardlight.llm import jaccard_join
 from wardlight.llm.components import connected_components
-from wardlight.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from wardlight.llm.jaccard_join import drop_near_duplicates, link_counts, near_duplicate_groups
 from wardlight.llm.queries import near_duplicate_report
 from wardlight.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from wardlight.llm.segments import Similarity
@@ -76,6 +76,19 @@ def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkey
     assert sum(verified) < 20 * len(texts)
 
 
+def test_link_counts_equal_those_of_all_pairs(spark):
+    texts = families()
+    texts |= dict(enumerate([*texts.values()][::9] * 2 + ["", " ", None], start=2000))
+    similarity, expected = Similarity(3, Fraction(9, 10)), dict.fromkeys(texts, 0)
+    split = {doc_id: text.split() for doc_id, text in texts.items() if text and text.split()}
+    sets = {key: {tuple(own[at : at + 3]) for at in range(max(len(own) - 2, 1))} for key, own in split.items()}
+    for one, other in combinations(sets, 2):
+        if 10 * len(sets[one] & sets[other]) >= 9 * len(sets[one] | sets[other]):
+            expected[one] += 1
+            expected[other] += 1
+    assert_same_rows(link_counts(documents(spark, texts), similarity).collect(), [*expected.items()])
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(0).sample(range(60), 60)
     ends = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 200)), (7, 7), (900, 900)]

@@ -69,6 +69,30 @@ def later_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return checkpoint_as_table(members.where("doc_id != component_id"))
 
 
+def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """For each row: `doc_id` and `n_links`, the number of other documents that it is linked with directly.
+
+    Links are verified between distinct texts and weighted by their copies. Unlike grouping, that takes every pair
+    of a group of near copies. A null or blank text has no links, and neither has a row without an id.
+    """
+    texts = identified_texts(docs)
+    copies = checkpoint_as_table(_first_copies(_only(texts, _unsettled_ids(texts, similarity))))
+    weights = checkpoint_as_table(copies.groupBy(F.col("first_id").alias("doc_id")).count())
+    sets = checkpoint_as_table(_only(texts, weights.select("doc_id")).dropDuplicates(["doc_id"]))
+
+    postings = _index(sets, similarity)
+    ungrouped = sets.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
+    pairs = _pairs_across_components(_allocate(postings), postings, ungrouped, sets, similarity)
+    links = checkpoint_as_table(_verified(pairs, sets, similarity))
+
+    ends = links.union(links.select("other_id", "doc_id")).toDF("first_id", "doc_id")
+    to_others = lookup_join(ends, weights, ["doc_id"], ["first_id"]).select("first_id", "count")
+    to_copies = weights.select("doc_id", F.col("count") - 1)
+    totals = checkpoint_as_table(to_others.union(to_copies).groupBy("first_id").agg(F.sum("count").alias("n_links")))
+    counted = checkpoint_as_table(lookup_join(copies, totals, ["first_id"], ["doc_id"]).drop("first_id"))
+    return lookup_join(docs.select("doc_id"), counted, ["doc_id"], ["doc_id"]).fillna({"n_links": 0})
+
+
 def _unsettled_ids(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that, in one of their bands, have fewer subsets of their own than units to allocate."""
 
