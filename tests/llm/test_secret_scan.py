@@ -74,6 +74,13 @@ def test_masking_replaces_overlapping_spans_once_and_leaves_the_rest(spark):
     assert (masked[1].text, masked[2].text) == (prose(100, 1), None)
 
 
+def test_report_spans_an_assignment_from_its_name_on(spark, tmp_path):
+    documents(spark, [f'🙂 Token = "{HEX}" passwd=short', None]).write.parquet(f"{tmp_path}/documents.parquet")
+    report = by_id(secret_report(spark, str(tmp_path)))
+    for doc_id, (counts, spans) in enumerate([((1, 0, 1), "assign:2:51,hex:11:51"), ((0, 0, 0), "")]):
+        assert report[doc_id][1:6] == (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_report_equals_a_plain_search(spark, medium_dir):
     searches = [
         ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -83,7 +90,7 @@ def test_report_equals_a_plain_search(spark, medium_dir):
     report = by_id(secret_report(spark, medium_dir))
     for doc in stored(medium_dir):
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(searches)
             for match in re.finditer(pattern, doc["text"])
             if len(match[group]) >= least

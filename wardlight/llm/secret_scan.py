@@ -28,17 +28,22 @@ PATTERNS = {
 _TOKEN = r"[A-Za-z0-9+/_-]{16,}"
 _TOKEN_PART = r"[A-Za-z0-9]{16,}"
 
-_SECRETS = "array<struct<kind: string, start: bigint, end: bigint, encoding: string, false_probability: double>>"
+_SECRETS = """array<struct<
+    kind: string, start: bigint, end: bigint, encoding: string, false_probability: double, name_length: bigint>>"""
 
 
 class Secret(NamedTuple):
-    """A span in code points, end exclusive. The last two fields are set for the kind 'random' only."""
+    """A span in code points, end exclusive. `encoding` and `false_probability` are set for the kind 'random' only.
+
+    The match of an assignment begins `name_length` before its secret, with the name that is assigned to.
+    """
 
     kind: str
     start: int
     end: int
     encoding: str | None = None
     false_probability: float | None = None
+    name_length: int = 0
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.1) -> DataFrame:
@@ -68,8 +73,11 @@ def _scan(texts: pa.Array, rate: float) -> list[list[Secret]]:
     found: list[list[Secret]] = [[] for _ in range(len(texts))]
     for kind, (pattern, least) in PATTERNS.items():
         for row, text in _holding(texts, pattern):
-            matches = re.finditer(pattern, text, re.ASCII)
-            found[row] += [Secret(kind, *match.span(1)) for match in matches if len(match[1]) >= least]
+            found[row] += [
+                Secret(kind, *match.span(1), name_length=match.start(1) - match.start())
+                for match in re.finditer(pattern, text, re.ASCII)
+                if len(match[1]) >= least
+            ]
     for row, text in _holding(texts, _TOKEN):
         found[row] += _random_tokens(text, found[row], rate)
     return [sorted(secrets, key=lambda secret: secret.start) for secrets in found]
