@@ -2,6 +2,8 @@
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from tests.support import assert_matches_sql, deliver, frame, plan_of, stays
 from wardlight.operators import history
 from wardlight.plans import outcomes, outcomes_sql
@@ -52,3 +54,22 @@ def test_a_placeholder_id_is_spread_over_lanes_with_the_same_results(spark, tmp_
         result = job(spark, data_dir)
         assert "explode(sequence(" in plan_of(result)
         assert_matches_sql(result, expected, data_dir)
+
+
+def test_more_records_make_more_episode_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "RECORDS_PER_TASK", 100, raising=False)
+    data_dir = deliver(tmp_path, discharges=stays(*[stay(f"P{number}", 0, 1) for number in range(3000)]))
+    sizes = dict(outcomes.readmission_episodes(spark, data_dir).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes.values()) == 3000 and max(sizes.values()) < 200
+
+
+def test_resent_records_of_a_placeholder_id_are_reduced_before_they_meet(spark, tmp_path, as_if_large):
+    def nth_record(number: int) -> dict:
+        admitted = number % 50 * 20 + number % 50 // 5 * 40
+        varying = {"facility_id": number % 7, "total_bill_usd": float(number)}
+        return stay(f"P{number % 900 if number % 3 else 0}", admitted, admitted + 2) | varying
+
+    data_dir = deliver(tmp_path, discharges=stays(*map(nth_record, range(6000))))
+    result = outcomes.readmission_episodes(spark, data_dir)
+    assert "Union" in plan_of(result)
+    assert_matches_sql(result, outcomes_sql.EPISODES, data_dir)

@@ -4,17 +4,21 @@ Each is one shuffle by patient and a running window; no stay is ever paired with
 Placeholder ids that many patients share are spread over tasks by `spread_timelines`.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import finite
 from wardlight.operators.ordering import top_per_group
-from wardlight.operators.skew import LANE, spread_timelines
+from wardlight.operators.skew import LANE, HotKeys, spread_timelines
 from wardlight.schema import LABEL
 
 LOOKBACK_DAYS = 365
 READMISSION_DAYS = 30
 
+RECORDS_PER_TASK = 200_000
+
 
 def check_prior_admissions(records: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Compare the `reported` prior admissions with the distinct admission days `observed` in the year before."""
@@ -62,12 +66,12 @@ def recover_outcomes(records: DataFrame, within_days: int = READMISSION_DAYS) ->
 def episodes(records: DataFrame, within_days: int = READMISSION_DAYS) -> DataFrame:
     """One row per run of a patient's stays in which each begins at most `within_days` after all earlier ones ended.
 
-    Transfers on the same day and overlapping stays belong to the episode but aren't readmissions. Records are first
-    reduced to one per patient and pair of dates, so the calendar bounds even a placeholder id's window.
+    Transfers on the same day and overlapping stays belong to the episode but aren't readmissions. Of the records
+    with the same patient and dates, the latest is the stay.
     """
     dates = ["admit_date", "discharge_date"]
     dated = records.where(F.col("patient_id").isNotNull() & (F.col("admit_date") <= F.col("discharge_date")))
-    stays = top_per_group(dated, ["patient_id", *dates], [F.desc("received_at"), F.desc("record_id")], 1)
+    stays = _latest_per_stay(_by_patient(dated))
 
     in_order = Window.partitionBy("patient_id").orderBy(*dates)
     last_discharge = F.max("discharge_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -88,5 +92,23 @@ def episodes(records: DataFrame, within_days: int = READMISSION_DAYS) -> DataFra
     )
 
 
+def _by_patient(records: DataFrame) -> DataFrame:
+    """Partition by patient, so that more records make more tasks and not larger ones.
+
+    The records of a placeholder id are reduced to its stays beforehand, and the calendar bounds those.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(records.count() / RECORDS_PER_TASK))
+    if hot := HotKeys.find(records, ["patient_id"], tasks):
+        is_hot = hot.lanes() > 1
+        records = records.where(~is_hot).unionByName(_latest_per_stay(records.where(is_hot)))
+    return records.repartition(tasks, "patient_id")
+
+
+def _latest_per_stay(records: DataFrame) -> DataFrame:
+    stay = ["patient_id", "admit_date", "discharge_date"]
+    return top_per_group(records, stay, [F.desc("received_at"), F.desc("record_id")], 1).drop("place")
+
+
 def _day(date_column: str) -> Column:
     return F.unix_date(date_column).cast("long").alias("day")

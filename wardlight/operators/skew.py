@@ -30,12 +30,13 @@ class HotKeys:
     by_lanes: dict[int, list[int]]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+    def find(cls, rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> "HotKeys":
         """Estimate which keys would fill half a shuffle partition, of which there are at most two per partition.
 
         Each gets a power of two of lanes, enough for a lane to be a small part of a partition.
+        `partitions` is the size of the shuffle, if it isn't the session's.
         """
-        partitions = shuffle_partitions(rows.sparkSession)
+        partitions = partitions or shuffle_partitions(rows.sparkSession)
         heaviest = dict(
             rows.select(F.xxhash64(*keys).alias("key"))
             .sample(_PROBE_FRACTION, seed=0)
