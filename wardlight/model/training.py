@@ -4,16 +4,15 @@ import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.frames import constant_rows, with_computed_once
 from wardlight.functions.defects import has_binary_outcome
 from wardlight.functions.numbers import round_half_even
 from wardlight.functions.risk import ScoreCard
-from wardlight.model.encoding import CODE_COLUMNS, CODES_PER_INPUT, Encoding
+from wardlight.model.boosting import Ensemble
+from wardlight.model.encoding import CODE_COLUMNS, Encoding
 from wardlight.operators.sampling import SEED, with_stratified_split
 from wardlight.schema import LABEL, PROBABILITY
 from wardlight.sources.files import matching_paths
@@ -48,15 +47,14 @@ class ReadmissionModel:
     """
 
     encoding: Encoding
-    trees: GBTClassificationModel | None
+    trees: Ensemble | None
     base_rate: float
 
     def score(self, records: DataFrame, decimals: int | None = 4) -> DataFrame:
         """Add `readmission_probability`. Missing values and unknown categories don't prevent a score."""
         predicted, probability = records, F.lit(self.base_rate)
         if self.trees is not None:
-            predicted = self.trees.transform(self.encoding.with_codes(records).select("*", _feature_vector()))
-            probability = vector_to_array("_probabilities")[1]
+            predicted, probability = self.encoding.with_codes(records), self.trees.probability()
         if decimals is not None:
             probability = round_half_even(probability, decimals)
         return with_computed_once(predicted, **{PROBABILITY: probability}).select(*records.columns, PROBABILITY)
@@ -69,7 +67,7 @@ class ReadmissionModel:
         """Save to a path that holds no complete model yet. The summary is written last and marks it as complete."""
         self.encoding.save(f"{path}/encoding")
         if self.trees is not None:
-            self.trees.write().overwrite().save(f"{path}/trees")
+            self.trees.save(spark, f"{path}/trees")
         summary = {"has_trees": self.trees is not None, "base_rate": self.base_rate}
         write_table(constant_rows(spark, [summary]), f"{path}/summary")
 
@@ -79,7 +77,7 @@ class ReadmissionModel:
         if not matching_paths(spark, f"{path}/summary/part-*"):
             return None
         has_trees, base_rate = spark.read.parquet(f"{path}/summary").first()
-        trees = GBTClassificationModel.load(f"{path}/trees") if has_trees else None
+        trees = Ensemble.load(spark, f"{path}/trees") if has_trees else None
         return cls(Encoding.load(spark, f"{path}/encoding"), trees, base_rate)
 
 
@@ -113,20 +111,9 @@ def fit(training: DataFrame, boosting: Boosting = DEFAULT_BOOSTING) -> Readmissi
         return ReadmissionModel(encoding, None, base_rate)
 
     tasks = _training_tasks(training.sparkSession, sum(row.patterns for row in outcomes))
-    # Boosting pairs rows with their residuals by position, so a lost partition must come back in the same order.
+    # Sums are rounded as they are added up, so a fixed order keeps the records' layout from changing the trees.
     ordered = patterns.repartition(tasks, *CODE_COLUMNS).sortWithinPartitions(*CODE_COLUMNS, LABEL)
-    trees = GBTClassifier(
-        featuresCol="_features",
-        labelCol=LABEL,
-        weightCol="count",
-        predictionCol="_class",
-        maxIter=boosting.trees,
-        maxDepth=boosting.depth,
-        maxBins=CODES_PER_INPUT,
-        stepSize=boosting.learning_rate,
-        seed=boosting.seed,
-    ).fit(checkpoint(ordered.select(_feature_vector(), LABEL, "count")))
-    trees.setRawPredictionCol("_margins").setProbabilityCol("_probabilities")
+    trees = Ensemble.fit(checkpoint(ordered), boosting.trees, boosting.depth, boosting.learning_rate, boosting.seed)
     return ReadmissionModel(encoding, trees, base_rate)
 
 
@@ -146,10 +133,6 @@ def load_or_fit(records: DataFrame, path: str, boosting: Boosting = DEFAULT_BOOS
     return ReadmissionModel.load(spark, path)
 
 
-def _feature_vector() -> Column:
-    return array_to_vector(F.array(*CODE_COLUMNS)).alias("_features")
-
-
 def _training_tasks(spark: SparkSession, patterns: int) -> int:
     one_per_core = min(spark.sparkContext.defaultParallelism, math.ceil(patterns / _FEWEST_PATTERNS_PER_TASK))
     return max(one_per_core, math.ceil(patterns / _MOST_PATTERNS_PER_TASK))
