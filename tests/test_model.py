@@ -1,6 +1,7 @@
 """The readmission model and the jobs built on it, measured on records that it hasn't seen."""
 
 import datetime
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import HIGH_RISK, assert_same_rows, deliver, frame, query, read_csv_folder, stays
-from wardlight.model import training
+from wardlight.model import explanation, training
 from wardlight.model.encoding import CODES_PER_INPUT, Encoding
 from wardlight.model.features import INPUTS
 from wardlight.operators.cleaning import clean
@@ -174,6 +175,19 @@ def with_rate(tenths: int, records: int, **inputs) -> list[dict]:
     return [inputs | {"readmission_30d": int(number % 10 < tenths)} for number in range(records)]
 
 
+def test_more_records_to_shuffle_make_more_scoring_tasks(spark, monkeypatch):
+    monkeypatch.setattr(explanation, "_RECORDS_PER_CIRCLE", 5)
+    tasks = []
+
+    def score(variants, decimals):
+        tasks.append(variants.rdd.getNumPartitions())
+        return variants.withColumn("readmission_probability", F.col("age") / 100)
+
+    records = frame(spark, stays(*with_rate(1, 1500, age=40), *with_rate(9, 1500, age=80)))
+    ranking = explanation.permutation_importance(SimpleNamespace(score=score), records)
+    assert tasks == [30] and [row.feature_name for row in ranking.collect() if row.importance] == ["age"]
+
+
 def test_each_of_a_hundred_departments_scores_near_its_own_rate(spark):
     rare = [row for number in range(99) for row in with_rate(9, 10 + number // 10 * 10, department=f"ward {number}")]
     records = frame(spark, stays(*with_rate(1, 2000), *rare))

@@ -15,6 +15,7 @@ from wardlight.workspace import shuffle_partitions
 
 _UNCHANGED = "unchanged"
 _RECORDS_PER_CIRCLE = 5_000
+_CIRCLES_PER_TASK = 20
 
 
 def permutation_importance(scorer: ReadmissionModel, records: DataFrame, seed: int = SEED) -> DataFrame:
@@ -24,12 +25,13 @@ def permutation_importance(scorer: ReadmissionModel, records: DataFrame, seed: i
     That is a true permutation, and it needs neither a global order nor a join.
     """
     circles = max(math.ceil(records.count() / _RECORDS_PER_CIRCLE), 1)
+    tasks = max(shuffle_partitions(records.sparkSession), math.ceil(circles / _CIRCLES_PER_TASK))
     seats = Window.partitionBy("circle").orderBy(random_draw("seat", seed))
     inputs = F.struct(*INPUTS)
     # The rows are narrow but each is scored eight times, so their partitions mustn't be merged by size.
     seated = (
         records.withColumn("circle", F.pmod(random_draw("circle", seed), F.lit(circles)))
-        .repartition(shuffle_partitions(records.sparkSession), "circle")
+        .repartition(tasks, "circle")
         .withColumn("neighbour", F.coalesce(F.lead(inputs).over(seats), F.first(inputs).over(seats)))
     )
     shuffled = _each_input_replaced({name: F.col("neighbour")[name] for name in INPUTS})
