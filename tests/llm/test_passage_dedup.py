@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import by_id, documents, stored, words
+from wardlight.llm import hidden_sources
 from wardlight.llm.compact_windows import Passages, cartesian_nodes, similar_passages
 from wardlight.llm.passage_dedup import remove_repeated_passages, repeated_passages
 from wardlight.llm.queries import passage_report
@@ -104,6 +105,31 @@ def test_earlier_texts_that_share_only_phrases_do_not_hide_a_near_repeat(spark):
     assert {key: (row.n_removed, row.source_ids) for key, row in cleaned.items() if row.n_removed} == {67: (70, [66])}
 
 
+def test_a_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compare, sizes = hidden_sources._compared, []
+
+    def counted(pairs, *rest):
+        sizes.append(pairs.count())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(hidden_sources, "_compared", counted)
+    passage = words(70, "passage")
+    phrases = [passage[start : start + 5] + ["la"] * 45 for start in range(66)]
+    texts = [*phrases, passage, *(changed(passage, [35], number) for number in range(300))]
+    cleaned = by_id(remove_repeated_passages(documents(spark, map(" ".join, texts))))
+    # In one copy, all but three passages have every min-hash on the changed word, and so match no other text.
+    assert [cleaned[number].n_removed for number in range(len(texts))] == [0] * 67 + [70] * 231 + [52] + [70] * 68
+    assert sum(sizes) < 30 * len(texts)
+
+
+def test_a_source_behind_many_other_holders_of_its_shingles_is_found(spark):
+    passage = words(70, "passage")
+    phrases = [passage[at : at + 25] + words(45, (at, number)) for number in range(20) for at in range(0, 46, 15)]
+    texts = [*phrases, passage, changed(passage, [35])]
+    cleaned = by_id(remove_repeated_passages(documents(spark, map(" ".join, texts))))
+    assert {key: (row.n_removed, row.source_ids) for key, row in cleaned.items() if row.n_removed} == {81: (70, [80])}
+
+
 def test_repeats_of_the_sample_documents(spark, medium_dir):
     texts = {doc["doc_id"]: doc["text"].encode().lower().decode().split() for doc in stored(medium_dir)}
     assert_sound_and_complete(spark, texts)

@@ -8,6 +8,7 @@ Positions count words. A passage is named by its start, and is `Passages.min_wor
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,6 +22,7 @@ from wardlight.llm.words import Span, Words, expand, merged, runs_of, salted
 _LOW_HALF = np.uint64(2**32 - 1)
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
+_STARTS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -202,6 +204,9 @@ def further_passages(
     """Like `similar_passages`, without the ranges whose words are all `removed` already."""
     ordered = np.sort(source)
     found = ordered.take(np.searchsorted(ordered, own), mode="clip") == own
+    first, after = _trimmed(found, 0)
+    if after - first < passages.min_shingles or removed[first : after + passages.width - 1].all():
+        return
     for start, end in _possible_ranges(_possible_starts(own, found, passages), found, passages):
         if not removed[start : end + passages.width - 1].all():
             for repeat in similar_passages(own[start:end], source, [start + shift for shift in shifts], passages):
@@ -215,29 +220,55 @@ def probe_places(own: np.ndarray, holders: np.ndarray, removed: np.ndarray, pass
     `holders` is the price of each shingle, and 0 if no earlier text has it. A source can't lack all the rarest
     shingles. Nor can it lack a repeat's ends, or all the shingles that are left. The cheaper choice is taken.
     """
-    least, found, chosen = passages.min_shingles, holders > 0, np.zeros(len(own), bool)
+    least, found = passages.min_shingles, holders > 0
     possible = _possible_starts(own, found, passages)
     is_left = _sums(removed, passages.width) < passages.width
     unsettled = possible & (_sums(is_left, least) > 0)
+    if not unsettled.any():
+        return np.zeros(0, np.int64)
+    prices, left_places = holders.tolist(), np.flatnonzero(is_left).tolist()
+    unpaid = list(prices)
     for start, end in _possible_ranges(possible, found, passages):
-        for first in start + np.flatnonzero(unsettled[start : end - least + 1]):
-            window = np.arange(first, first + least)
-            places = first + np.unique(own[window], return_index=True)[1]
-            may_lack = np.count_nonzero(np.arange(len(places)) / len(places) >= passages.threshold)
-            rarest = places[np.argsort(holders[places], kind="stable")[: may_lack + 1]]
-            left = np.append(window[is_left[window]], min(window[0], window[-1], key=holders.__getitem__))
-            chosen[min(rarest, left, key=lambda choice: holders[choice[~chosen[choice]]].sum())] = True
-    return np.flatnonzero(chosen & found)
+        firsts = np.flatnonzero(unsettled[start : end - least + 1])
+        choices = _rarest(own[start:end], holders[start:end], firsts, start, passages)
+        for first, rarest in zip((start + firsts).tolist(), choices, strict=True):
+            left = left_places[bisect_left(left_places, first) : bisect_left(left_places, first + least)]
+            left.append(min(first, first + least - 1, key=prices.__getitem__))
+            for place in min(rarest, left, key=lambda choice: sum(map(unpaid.__getitem__, choice))):
+                unpaid[place] = 0
+    return np.flatnonzero(holders != unpaid)
+
+
+def _rarest(
+    own: np.ndarray, holders: np.ndarray, firsts: np.ndarray, origin: int, passages: Passages
+) -> Iterator[list[int]]:
+    """Per start in `firsts`, the places from `origin` of its rarest shingles: one more than a source may lack."""
+    steps, since, order = np.arange(passages.min_shingles), _after_previous(own), np.lexsort((own, holders))
+    ranks = np.argsort(order)
+    for at in range(0, len(firsts), _STARTS_AT_ONCE):
+        starts = firsts[at : at + _STARTS_AT_ONCE, None]
+        is_new = since[starts + steps] <= starts
+        sizes = is_new.sum(axis=1, keepdims=True)
+        may_lack = ((steps < sizes) & (steps / sizes >= passages.threshold)).sum(axis=1)
+        lowest = np.sort(np.where(is_new, ranks[starts + steps], len(own) - 1))[:, : may_lack.max() + 1]
+        for places, count in zip((origin + order[lowest]).tolist(), may_lack.tolist(), strict=True):
+            yield places[: count + 1]
+
+
+def _after_previous(own: np.ndarray) -> np.ndarray:
+    """For each shingle, the place after its previous occurrence, or 0 if it has none."""
+    order = np.argsort(own, kind="stable")
+    recurs = own[order[1:]] == own[order[:-1]]
+    since = np.zeros(len(own), np.int64)
+    since[order[1:][recurs]] = order[:-1][recurs] + 1
+    return since
 
 
 def _possible_starts(own: np.ndarray, found: np.ndarray, passages: Passages) -> np.ndarray:
     """For each start, whether enough of its passage's distinct shingles are `found` to reach the threshold."""
-    least, places, order = passages.min_shingles, np.arange(len(own)), np.argsort(own, kind="stable")
-    recurs = own[order[1:]] == own[order[:-1]]
+    least, places = passages.min_shingles, np.arange(len(own))
     # A shingle counts for the starts that lie after its previous occurrence.
-    since = np.zeros(len(own), np.int64)
-    since[order[1:][recurs]] = order[:-1][recurs] + 1
-    since = np.maximum(since, places - least + 1)
+    since = np.maximum(_after_previous(own), places - least + 1)
     size, shared = (
         np.cumsum(np.bincount(since[flags], minlength=len(own)) - flags) + flags
         for flags in (np.ones(len(own), bool), found)

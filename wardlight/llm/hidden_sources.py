@@ -3,9 +3,10 @@
 1. The passages that share any min-hash with another text are cut out as pieces. Known exact repeats are left out,
    as their sources stand for them.
 2. All shingles of the pieces are counted. A passage goes on only if earlier texts have enough of its shingles.
-3. It probes a few shingles, of which a source must have one, and meets all their earlier holders. Holders with
-   the same words around the shingle are collapsed to the first.
-4. Each pair of pieces is compared once.
+3. It probes a few shingles, of which a source must have one, and is compared with their first few earlier holders.
+   Holders with the same words around the shingle are collapsed to the first.
+4. If a shingle has more holders, the passage probes again for the words that are still left, and is compared with
+   all earlier holders. So members of a large group of near copies stop once they have a source, and none is missed.
 """
 
 from collections.abc import Iterator
@@ -19,12 +20,16 @@ from wardlight.llm.batches import map_chunks
 from wardlight.llm.compact_windows import Passages, Repeat, further_passages, probe_places
 from wardlight.llm.lookups import join_to_documents
 from wardlight.llm.words import Words, expand, merged, per_text, runs_of
+from wardlight.operators.ordering import top_per_group
 from wardlight.operators.skew import lookup_join
 from wardlight.workspace import checkpoint_as_table, shuffle_partitions
 
 REPEATS = "doc_id bigint, start int, end int, source_id bigint, source_start int, source_end int, similarity double"
 
+FIRST_HOLDERS = 16
+
 _KINDS = ("shared", "earlier", "exact", "removed")
+_PIECES = "doc_id bigint, origin int, text string, removed binary"
 _PIECE = ["doc_id", "origin"]
 _SOURCE_PIECE = ["source_id", "source_origin"]
 
@@ -36,8 +41,15 @@ def hidden_repeats(texts: DataFrame, marks: DataFrame, passages: Passages) -> Da
     'shared' with any text or with an 'earlier' one, starts of 'exact' repeats, or words already 'removed'.
     """
     pieces = _pieces(texts, marks, passages)
-    probes = _probes(pieces.where("is_probing"), _shingle_counts(pieces, passages), passages)
-    found = _compared(_pairs(probes, pieces, passages), pieces, passages)
+    probing, counts = pieces.where("is_probing").drop("is_probing"), _shingle_counts(pieces, passages)
+    probes = _probes(probing, counts, passages)
+    first = top_per_group(_holders(probes, pieces, passages), ["key"], [*_SOURCE_PIECE, "source_place"], FIRST_HOLDERS)
+    pairs = _pairs(probes, first.withColumn("has_more", F.col("place") == FIRST_HOLDERS).drop("place"))
+    found = checkpoint_as_table(_compared(pairs, probing, pieces, passages))
+    waiting = _still_open(probing, pairs.where("has_more"), found)
+    if not waiting.isEmpty() and not (probes := _probes(waiting, counts, passages)).isEmpty():
+        pairs = _pairs(probes, _holders(probes, pieces, passages).withColumn("has_more", F.lit(False)))
+        found = found.unionByName(_compared(pairs, waiting, pieces, passages))
     earliest = F.min(F.struct("source_id", "source_start", "source_end", "similarity")).alias("source")
     return found.groupBy("doc_id", "start", "end").agg(earliest).select("doc_id", "start", "end", "source.*")
 
@@ -66,8 +78,7 @@ def _pieces(texts: DataFrame, marks: DataFrame, passages: Passages) -> DataFrame
     kind = (F.array_position(F.lit([*_KINDS]), F.col("kind")) - 1).cast("int")
     listed = marks.groupBy("doc_id").agg(F.collect_set(F.array(kind, "first", "after")).alias("marks"))
     marked = join_to_documents(texts, checkpoint_as_table(listed), "inner")
-    schema = "doc_id bigint, origin int, text string, removed binary, is_probing boolean"
-    return checkpoint_as_table(map_chunks(marked, lambda batch: [*cut(batch)], schema))
+    return checkpoint_as_table(map_chunks(marked, lambda batch: [*cut(batch)], f"{_PIECES}, is_probing boolean"))
 
 
 def _shingles(pieces: DataFrame, passages: Passages, schema: str) -> DataFrame:
@@ -127,11 +138,11 @@ def _probes(pieces: DataFrame, counts: DataFrame, passages: Passages) -> DataFra
     return checkpoint_as_table(map_chunks(with_texts, lambda batch: [*choose(batch)], schema))
 
 
-def _pairs(probes: DataFrame, pieces: DataFrame, passages: Passages) -> DataFrame:
-    """Each probing piece with the earlier pieces that hold one of its probes, and the `shifts` to those."""
+def _holders(probes: DataFrame, pieces: DataFrame, passages: Passages) -> DataFrame:
+    """For each probed `key`, the places in earlier pieces where it first stands among the same words."""
     keys = checkpoint_as_table(probes.groupBy("key").agg(F.max("doc_id").alias("last_id")))
     shingles = _shingles(pieces, passages, "key bigint, doc_id bigint, origin int, place int, context bigint")
-    holders = checkpoint_as_table(
+    return (
         lookup_join(shingles, keys, ["key"], _PIECE, "inner")
         .where("doc_id < last_id")
         .groupBy("key", "context")
@@ -139,12 +150,34 @@ def _pairs(probes: DataFrame, pieces: DataFrame, passages: Passages) -> DataFram
         .select("key", "first.*")
         .toDF("key", *_SOURCE_PIECE, "source_place")
     )
-    met = lookup_join(_dealt(holders, _SOURCE_PIECE), probes, ["key"], _SOURCE_PIECE, "inner")
+
+
+def _pairs(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each probing piece with the earlier `holders` of its probes, the `shifts` to those, and if any `has_more`."""
+    met = lookup_join(_dealt(checkpoint_as_table(holders), _SOURCE_PIECE), probes, ["key"], _SOURCE_PIECE, "inner")
     shifts = F.sort_array(F.collect_set(F.col("source_place") - F.col("place"))).alias("shifts")
-    return checkpoint_as_table(met.where("source_id < doc_id").groupBy(*_PIECE, *_SOURCE_PIECE).agg(shifts))
+    by_pair = met.where("source_id < doc_id").groupBy(*_PIECE, *_SOURCE_PIECE)
+    return checkpoint_as_table(by_pair.agg(shifts, F.bool_or("has_more").alias("has_more")))
+
+
+def _still_open(pieces: DataFrame, pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The probing pieces of `pairs` that have words left once the repeats `found` are `removed` too."""
+
+    def remove(batch: pa.RecordBatch) -> Iterator[dict]:
+        for row, n_words in zip(batch.to_pylist(), np.diff(Words.split(batch["text"]).offsets), strict=True):
+            removed = np.unpackbits(np.frombuffer(row["removed"], np.uint8), count=n_words)
+            for start, end in row["spans"] or ():
+                removed[start - row["origin"] : end - row["origin"]] = 1
+            if not removed.all():
+                yield row | {"removed": np.packbits(removed).tobytes()}
+
+    spans = found.groupBy(*_PIECE).agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    wanted = checkpoint_as_table(pairs.select(*_PIECE).distinct().join(spans, _PIECE, "left"))
+    with_spans = lookup_join(pieces, wanted, _PIECE, _PIECE, "inner")
+    return checkpoint_as_table(map_chunks(with_spans, lambda batch: [*remove(batch)], _PIECES))
 
 
-def _compared(pairs: DataFrame, pieces: DataFrame, passages: Passages) -> DataFrame:
+def _compared(pairs: DataFrame, probing: DataFrame, pieces: DataFrame, passages: Passages) -> DataFrame:
     def compare(batch: pa.RecordBatch) -> Iterator[dict]:
         names = ["text", "source_text"]
         shingles = [per_text(*Words.split(batch[name]).shingles(passages.width)) for name in names]
@@ -155,12 +188,12 @@ def _compared(pairs: DataFrame, pieces: DataFrame, passages: Passages) -> DataFr
                 spans = origin + start, origin + end, source_origin + source_start, source_origin + source_end
                 yield row | Repeat(*spans, similarity)._asdict()
 
-    mine, theirs = pieces.drop("is_probing"), pieces.select(*_PIECE, "text").toDF(*_SOURCE_PIECE, "source_text")
+    theirs = pieces.select(*_PIECE, "text").toDF(*_SOURCE_PIECE, "source_text")
     with_texts = _dealt(pairs, [*_PIECE, *_SOURCE_PIECE])
-    for texts, piece, other in ((mine, _PIECE, _SOURCE_PIECE), (theirs, _SOURCE_PIECE, _PIECE)):
+    for texts, piece, other in ((probing, _PIECE, _SOURCE_PIECE), (theirs, _SOURCE_PIECE, _PIECE)):
         needed = checkpoint_as_table(lookup_join(texts, pairs.select(*piece).distinct(), piece, piece, "left_semi"))
         with_texts = lookup_join(with_texts, needed, piece, other, "inner", probe=pairs)
-    return map_chunks(with_texts, lambda batch: [*compare(batch)], REPEATS)
+    return map_chunks(with_texts, lambda batch: [*compare(batch)], f"{REPEATS}, origin int")
 
 
 def _removed(piece: dict, shingles: np.ndarray, passages: Passages) -> np.ndarray:
