@@ -9,9 +9,10 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import by_id, documents, stored, words
 from wardlight.llm import hidden_sources
-from wardlight.llm.compact_windows import Passages, cartesian_nodes, similar_passages
+from wardlight.llm.compact_windows import Passages, cartesian_nodes, further_passages, similar_passages
 from wardlight.llm.passage_dedup import remove_repeated_passages, repeated_passages
 from wardlight.llm.queries import passage_report
+from wardlight.llm.repeat_bounds import RepeatBounds
 from wardlight.llm.words import Words, per_text
 
 
@@ -130,6 +131,48 @@ def test_a_source_behind_many_other_holders_of_its_shingles_is_found(spark):
     assert {key: (row.n_removed, row.source_ids) for key, row in cleaned.items() if row.n_removed} == {81: (70, [80])}
 
 
+def test_a_group_that_is_alike_below_the_threshold_is_not_stored_as_pairs(spark, monkeypatch):
+    store, tables = hidden_sources.checkpoint_as_table, []
+
+    def kept(rows):
+        tables.append(store(rows))
+        return tables[-1]
+
+    monkeypatch.setattr(hidden_sources, "checkpoint_as_table", kept)
+    texts = [changed(words(50, "passage"), [24, 26], number) for number in range(300)]
+    texts.append(changed(texts[250], [10]))
+    cleaned = by_id(remove_repeated_passages(documents(spark, map(" ".join, texts))))
+    assert {key: (row.n_removed, row.source_ids) for key, row in cleaned.items() if row.n_removed} == {300: (50, [250])}
+    assert max(table.count() for table in tables) < 30 * len(texts)
+
+
+def test_no_repeat_is_lost_between_the_blocks_of_a_group(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(hidden_sources, "FIRST_HOLDERS", 1)
+    monkeypatch.setattr(hidden_sources, "BLOCK_BYTES", 1000)
+    assert_sound_and_complete(spark, phrase_heavy(0), nearly_repeated)
+
+
+@pytest.mark.parametrize("passages", [Passages(), Passages(min_words=12, width=2, threshold=0.7)])
+def test_bounds_keep_every_pair_with_a_repeat_and_rule_out_most_others(passages):
+    chance, texts = random.Random(1), []
+    templates = [words(130, 0), words(40, 1) + ["la"] * 20 + words(50, 2), words(30, 3) * 2 + words(40, 4)]
+    for number in range(90):
+        text = list(templates[number % 3])
+        for _ in range(chance.randint(1, 300 // passages.min_words)):
+            place = chance.randrange(len(text))
+            text[place : place + chance.randint(0, 3)] = words(chance.randint(0, 3), (number, place))
+        texts.append(text)
+    shingled = Words.split(pa.array(map(" ".join, texts))).shingles(passages.width)
+    removed = [np.arange(len(text)) < chance.choice([0, 40, len(text) - 3]) for text in texts]
+    is_left = [np.convolve(flags, np.ones(passages.width), "valid") < passages.width for flags in removed]
+    pairs = [(text, source) for text in range(90) for source in range(text % 3, text, 3)]
+    bounds, own = RepeatBounds(shingled, np.concatenate(is_left), shingled, passages), per_text(*shingled)
+    kept = {pairs[index] for index in bounds.may_repeat(*np.array(pairs).T)}
+    repeating = {(a, b) for a, b in pairs if any(further_passages(own[a], own[b], [0], removed[a], passages))}
+    assert len(repeating) > 50 and repeating <= kept
+    assert len(kept - repeating) < (len(pairs) - len(repeating)) / 2
+
+
 def test_repeats_of_the_sample_documents(spark, medium_dir):
     texts = {doc["doc_id"]: doc["text"].encode().lower().decode().split() for doc in stored(medium_dir)}
     assert_sound_and_complete(spark, texts)

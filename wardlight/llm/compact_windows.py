@@ -80,9 +80,11 @@ def cartesian_nodes(hashes: np.ndarray, counts: np.ndarray, least: int) -> np.nd
     The trees of all texts are descended together, a level at a time. Ties are broken by a scrambled position,
     which keeps the tree of a repetitive text shallow.
     """
-    scrambled = expand(counts)[1].astype(np.uint64) * np.uint64(_SCRAMBLE) & _LOW_HALF
-    ranks = np.append(hashes & ~_LOW_HALF | scrambled, np.uint64(0))
     origins = np.cumsum(counts) - counts
+    places = np.arange(len(hashes), dtype=np.uint32) - np.repeat(origins.astype(np.uint32), counts)
+    ranks = np.append(hashes, np.uint64(0))
+    ranks &= ~_LOW_HALF
+    ranks[:-1] |= places * np.uint32(_SCRAMBLE)
     text, start, end = np.arange(len(counts)), np.zeros_like(counts), counts
     levels = [np.zeros((0, 4), np.int64)]
     while (wide := end - start >= least).any():
@@ -116,7 +118,7 @@ def compact_windows(batch: pa.RecordBatch, passages: Passages) -> dict[str, np.n
                 "place": place,
                 "back": place - first,
                 "starts": last - first + 1,
-                "is_single": ~np.isin(in_text[origins[text] + place], recurring),
+                "is_single": ~_among(in_text[origins[text] + place], recurring),
             }
         )
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
@@ -172,12 +174,12 @@ def similar_passages(own: np.ndarray, source: np.ndarray, shifts: list[int], pas
     are compared, and then the shortest passages one by one. Every repeat begins and ends with shared shingles.
     """
     least, threshold, overhang = passages.min_shingles, passages.threshold, passages.width - 1
-    found, done = np.isin(own, source), np.zeros(len(own), bool)
+    found, done = _among(own, source), np.zeros(len(own), bool)
     dense = _spans(_sums(found, least) >= least * 2 * threshold / (1 + threshold))
     for start, end in merged((first, after + least - 1) for first, after in dense):
         start, end = _trimmed(found[start:end], start)
         nearby = slice(max(start + min(shifts), 0), max(end + max(shifts), 0))
-        source_start, source_end = _trimmed(np.isin(source[nearby], own[start:end]), nearby.start)
+        source_start, source_end = _trimmed(_among(source[nearby], own[start:end]), nearby.start)
         if min(end - start, source_end - source_start) >= least:
             similarity = _jaccard(set(own[start:end].tolist()), set(source[source_start:source_end].tolist()))
             if similarity >= threshold:
@@ -202,8 +204,7 @@ def further_passages(
     own: np.ndarray, source: np.ndarray, shifts: list[int], removed: np.ndarray, passages: Passages
 ) -> Iterator[Repeat]:
     """Like `similar_passages`, without the ranges whose words are all `removed` already."""
-    ordered = np.sort(source)
-    found = ordered.take(np.searchsorted(ordered, own), mode="clip") == own
+    found = _among(own, source)
     first, after = _trimmed(found, 0)
     if after - first < passages.min_shingles or removed[first : after + passages.width - 1].all():
         return
@@ -243,7 +244,7 @@ def _rarest(
     own: np.ndarray, holders: np.ndarray, firsts: np.ndarray, origin: int, passages: Passages
 ) -> Iterator[list[int]]:
     """Per start in `firsts`, the places from `origin` of its rarest shingles: one more than a source may lack."""
-    steps, since, order = np.arange(passages.min_shingles), _after_previous(own), np.lexsort((own, holders))
+    steps, since, order = np.arange(passages.min_shingles), after_previous(own), np.lexsort((own, holders))
     ranks = np.argsort(order)
     for at in range(0, len(firsts), _STARTS_AT_ONCE):
         starts = firsts[at : at + _STARTS_AT_ONCE, None]
@@ -255,7 +256,7 @@ def _rarest(
             yield places[: count + 1]
 
 
-def _after_previous(own: np.ndarray) -> np.ndarray:
+def after_previous(own: np.ndarray) -> np.ndarray:
     """For each shingle, the place after its previous occurrence, or 0 if it has none."""
     order = np.argsort(own, kind="stable")
     recurs = own[order[1:]] == own[order[:-1]]
@@ -268,7 +269,7 @@ def _possible_starts(own: np.ndarray, found: np.ndarray, passages: Passages) ->
     """For each start, whether enough of its passage's distinct shingles are `found` to reach the threshold."""
     least, places = passages.min_shingles, np.arange(len(own))
     # A shingle counts for the starts that lie after its previous occurrence.
-    since = np.maximum(_after_previous(own), places - least + 1)
+    since = np.maximum(after_previous(own), places - least + 1)
     size, shared = (
         np.cumsum(np.bincount(since[flags], minlength=len(own)) - flags) + flags
         for flags in (np.ones(len(own), bool), found)
@@ -335,6 +336,14 @@ def _jaccard(mine: Set[int], theirs: Set[int]) -> float:
     return shared / (len(mine) + len(theirs) - shared)
 
 
+def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Like `np.isin`, which takes several times as long on arrays as short as a passage."""
+    if not len(others):
+        return np.zeros(len(values), bool)
+    ordered = np.sort(others)
+    return ordered.take(ordered.searchsorted(values), mode="clip") == values
+
+
 def _sums(flags: np.ndarray, length: int) -> np.ndarray:
     so_far = np.cumsum(np.append(0, flags))
     return so_far[length:] - so_far[:-length]

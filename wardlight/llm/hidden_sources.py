@@ -7,6 +7,8 @@
    Holders with the same words around the shingle are collapsed to the first.
 4. If a shingle has more holders, the passage probes again for the words that are still left, and is compared with
    all earlier holders. So members of a large group of near copies stop once they have a source, and none is missed.
+   These pairs never become rows: pieces that probe the same group meet its holders in blocks. There, each pair
+   costs a bound on its similarity (`repeat_bounds.py`), and only those that may reach the threshold are compared.
 """
 
 from collections.abc import Iterator
@@ -16,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.batches import map_chunks
+from wardlight.llm.batches import arrow_schema, as_batch, map_chunks
 from wardlight.llm.compact_windows import Passages, Repeat, further_passages, probe_places
 from wardlight.llm.lookups import join_to_documents
-from wardlight.llm.words import Words, expand, merged, per_text, runs_of
+from wardlight.llm.repeat_bounds import RepeatBounds
+from wardlight.llm.words import Words, distinct, expand, merged, per_text, runs_of
 from wardlight.operators.ordering import top_per_group
 from wardlight.operators.skew import lookup_join
 from wardlight.workspace import checkpoint_as_table, shuffle_partitions
@@ -27,11 +30,13 @@ from wardlight.workspace import checkpoint_as_table, shuffle_partitions
 REPEATS = "doc_id bigint, start int, end int, source_id bigint, source_start int, source_end int, similarity double"
 
 FIRST_HOLDERS = 16
+BLOCK_BYTES = 2**18
 
 _KINDS = ("shared", "earlier", "exact", "removed")
 _PIECES = "doc_id bigint, origin int, text string, removed binary"
 _PIECE = ["doc_id", "origin"]
 _SOURCE_PIECE = ["source_id", "source_origin"]
+_FOUND = f"{REPEATS}, origin int"
 
 
 def hidden_repeats(texts: DataFrame, marks: DataFrame, passages: Passages) -> DataFrame:
@@ -48,8 +53,8 @@ def hidden_repeats(texts: DataFrame, marks: DataFrame, passages: Passages) -> Da
     found = checkpoint_as_table(_compared(pairs, probing, pieces, passages))
     waiting = _still_open(probing, pairs.where("has_more"), found)
     if not waiting.isEmpty() and not (probes := _probes(waiting, counts, passages)).isEmpty():
-        pairs = _pairs(probes, _holders(probes, pieces, passages).withColumn("has_more", F.lit(False)))
-        found = found.unionByName(_compared(pairs, waiting, pieces, passages))
+        asking, holding = _blocks(probes, counts, waiting, pieces, passages)
+        found = found.unionByName(_compared_in_blocks(asking, holding, passages))
     earliest = F.min(F.struct("source_id", "source_start", "source_end", "similarity")).alias("source")
     return found.groupBy("doc_id", "start", "end").agg(earliest).select("doc_id", "start", "end", "source.*")
 
@@ -121,7 +126,8 @@ def _probes(pieces: DataFrame, counts: DataFrame, passages: Passages) -> DataFra
         for row, own, keys, holders in zip(batch.select([*_PIECE, "removed"]).to_pylist(), shingles, *fields):
             own, order = own.view(np.int64), np.argsort(keys)
             entry = order.take(np.searchsorted(keys[order], own), mode="clip")
-            places = probe_places(own, holders[entry] * (keys[entry] == own), _removed(row, own, passages), passages)
+            removed = _removed(row["removed"], own, passages)
+            places = probe_places(own, holders[entry] * (keys[entry] == own), removed, passages)
             for key, place in {int(own[place]): place for place in places[::-1].tolist()}.items():
                 yield row | {"key": key, "place": place}
 
@@ -138,17 +144,17 @@ def _probes(pieces: DataFrame, counts: DataFrame, passages: Passages) -> DataFra
     return checkpoint_as_table(map_chunks(with_texts, lambda batch: [*choose(batch)], schema))
 
 
-def _holders(probes: DataFrame, pieces: DataFrame, passages: Passages) -> DataFrame:
-    """For each probed `key`, the places in earlier pieces where it first stands among the same words."""
-    keys = checkpoint_as_table(probes.groupBy("key").agg(F.max("doc_id").alias("last_id")))
+def _holders(probes: DataFrame, pieces: DataFrame, passages: Passages, *group: str) -> DataFrame:
+    """For each `key` that a `group` probes, the places in earlier pieces where it first stands among the same words."""
+    keys = checkpoint_as_table(probes.groupBy(*group, "key").agg(F.max("doc_id").alias("last_id")))
     shingles = _shingles(pieces, passages, "key bigint, doc_id bigint, origin int, place int, context bigint")
     return (
         lookup_join(shingles, keys, ["key"], _PIECE, "inner")
         .where("doc_id < last_id")
-        .groupBy("key", "context")
+        .groupBy(*group, "key", "context")
         .agg(F.min(F.struct(*_PIECE, "place")).alias("first"))
-        .select("key", "first.*")
-        .toDF("key", *_SOURCE_PIECE, "source_place")
+        .select(*group, "key", "first.*")
+        .toDF(*group, "key", *_SOURCE_PIECE, "source_place")
     )
 
 
@@ -179,25 +185,112 @@ def _still_open(pieces: DataFrame, pairs: DataFrame, found: DataFrame) -> DataFr
 
 def _compared(pairs: DataFrame, probing: DataFrame, pieces: DataFrame, passages: Passages) -> DataFrame:
     def compare(batch: pa.RecordBatch) -> Iterator[dict]:
-        names = ["text", "source_text"]
-        shingles = [per_text(*Words.split(batch[name]).shingles(passages.width)) for name in names]
-        for row, own, source in zip(batch.drop_columns(names).to_pylist(), *shingles, strict=True):
-            origin, source_origin = row["origin"], row["source_origin"]
-            found = further_passages(own, source, row["shifts"], _removed(row, own, passages), passages)
-            for start, end, source_start, source_end, similarity in found:
-                spans = origin + start, origin + end, source_origin + source_start, source_origin + source_end
-                yield row | Repeat(*spans, similarity)._asdict()
+        rows = batch.select([*_PIECE, *_SOURCE_PIECE, "shifts"]).to_pylist()
+        own, texts = _distinct_pieces(batch, ["text", "removed"])
+        others, sources = _distinct_pieces(batch, ["source_text"])
+        comparison = _Comparison(own["text"], own["removed"], others["source_text"], passages)
+        for pair in comparison.bounds.may_repeat(texts, sources).tolist():
+            yield from comparison.repeats(texts[pair], sources[pair], rows[pair])
 
     theirs = pieces.select(*_PIECE, "text").toDF(*_SOURCE_PIECE, "source_text")
-    with_texts = _dealt(pairs, [*_PIECE, *_SOURCE_PIECE])
+    with_texts = _dealt(pairs, _PIECE).sortWithinPartitions(*_PIECE)
     for texts, piece, other in ((probing, _PIECE, _SOURCE_PIECE), (theirs, _SOURCE_PIECE, _PIECE)):
         needed = checkpoint_as_table(lookup_join(texts, pairs.select(*piece).distinct(), piece, piece, "left_semi"))
         with_texts = lookup_join(with_texts, needed, piece, other, "inner", probe=pairs)
-    return map_chunks(with_texts, lambda batch: [*compare(batch)], f"{REPEATS}, origin int")
+    return map_chunks(with_texts, lambda batch: [*compare(batch)], _FOUND)
 
 
-def _removed(piece: dict, shingles: np.ndarray, passages: Passages) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(piece["removed"], np.uint8), count=len(shingles) + passages.width - 1)
+def _blocks(
+    probes: DataFrame, counts: DataFrame, probing: DataFrame, pieces: DataFrame, passages: Passages
+) -> list[DataFrame]:
+    """The probing pieces and the holding ones, with their `keys`, placed so that each pair shares exactly one cell.
+
+    A piece's `family` is the first holder of its most common probe, so a group of near copies has few families,
+    however large it is. A family's probing pieces are dealt over the `row`s of a grid and its holders over the
+    `column`s, about `BLOCK_BYTES` of text to each.
+    """
+    keys = F.collect_list(F.struct("key", "place")).alias("keys")
+    family = F.max(F.struct("holders", "first_id"))["first_id"].alias("family")
+    asked = lookup_join(counts, probes, ["key"], ["key"], "inner").groupBy(*_PIECE).agg(family, keys)
+    asking = checkpoint_as_table(probing.join(asked, _PIECE))
+
+    holders = _holders(asking.select("family", "doc_id", F.inline("keys")), pieces, passages, "family")
+    held = checkpoint_as_table(holders.toDF("family", "key", *_PIECE, "place").groupBy("family", *_PIECE).agg(keys))
+    holding = checkpoint_as_table(lookup_join(pieces.select(*_PIECE, "text"), held, _PIECE, _PIECE, "inner"))
+
+    blocks = F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES)
+    grids = asking.groupBy("family").agg(blocks.alias("rows"))
+    grids = checkpoint_as_table(grids.join(holding.groupBy("family").agg(blocks.alias("columns")), "family"))
+    return [
+        lookup_join(side, grids, ["family"], _PIECE, "inner")
+        .withColumn(own, F.pmod(F.xxhash64(*_PIECE), f"{own}s"))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        .drop("rows", "columns")
+        for side, own, other in ((asking, "row", "column"), (holding, "column", "row"))
+    ]
+
+
+def _compared_in_blocks(asking: DataFrame, holding: DataFrame, passages: Passages) -> DataFrame:
+    """In each cell of `_blocks`, the repeats between a probing piece and the earlier holders of its `keys`."""
+    columns = arrow_schema(_FOUND)
+
+    def repeats(own: pa.Table, others: pa.Table) -> Iterator[dict]:
+        texts = (column.combine_chunks() for column in (own["text"], own["removed"], others["text"]))
+        comparison, lists = _Comparison(*texts, passages), others["keys"].combine_chunks()
+        ids, origins = (others[name].to_numpy() for name in _PIECE)
+        keys, places = (field.to_numpy() for field in lists.flatten().flatten())
+        order = np.argsort(keys)
+        keys, places, holder = keys[order], places[order], expand(np.diff(lists.offsets))[0][order]
+        for text, row in enumerate(own.select([*_PIECE, "keys"]).to_pylist()):
+            probed, probed_at = (np.array([probe[name] for probe in row["keys"]]) for name in ("key", "place"))
+            firsts = np.searchsorted(keys, probed)
+            probe, step = expand(np.searchsorted(keys, probed, "right") - firsts)
+            met, shifts = holder[firsts[probe] + step], places[firsts[probe] + step] - probed_at[probe]
+            sources = distinct(met[ids[met] < row["doc_id"]])
+            for source in sources[comparison.bounds.may_repeat(np.full_like(sources, text), sources)]:
+                pair = row | {"source_id": int(ids[source]), "source_origin": int(origins[source])}
+                yield from comparison.repeats(text, source, pair | {"shifts": distinct(shifts[met == source]).tolist()})
+
+    def compare(own: pa.Table, others: pa.Table) -> pa.Table:
+        found = [*repeats(own, others)] if len(own) and len(others) else []
+        return pa.Table.from_batches([as_batch(found, columns)])
+
+    cell = ["family", "row", "column"]
+    own, others = (_dealt(side, cell).groupBy(*cell) for side in (asking, holding))
+    return own.cogroup(others).applyInArrow(compare, _FOUND)
+
+
+class _Comparison:
+    """Probing pieces and possible sources, each shingled once and then named by its number."""
+
+    def __init__(self, texts: pa.Array, removed: pa.Array, source_texts: pa.Array, passages: Passages) -> None:
+        own, sources = (Words.split(side).shingles(passages.width) for side in (texts, source_texts))
+        self.own, self.sources, self.passages = per_text(*own), per_text(*sources), passages
+        packed = zip(removed.to_pylist(), self.own, strict=True)
+        self.removed = [_removed(bits, shingles, passages) for bits, shingles in packed]
+        width = np.ones(passages.width)
+        is_left = np.concatenate([np.convolve(flags, width, "valid") < passages.width for flags in self.removed])
+        self.bounds = RepeatBounds(own, is_left, sources, passages)
+
+    def repeats(self, text: int, source: int, pair: dict) -> Iterator[dict]:
+        """The repeats of one `pair`, which has the two pieces' origins and `shifts`, as places in their documents."""
+        origin, source_origin = pair["origin"], pair["source_origin"]
+        own, theirs, removed = self.own[text], self.sources[source], self.removed[text]
+        found = further_passages(own, theirs, pair["shifts"], removed, self.passages)
+        for start, end, source_start, source_end, similarity in found:
+            spans = origin + start, origin + end, source_origin + source_start, source_origin + source_end
+            yield pair | Repeat(*spans, similarity)._asdict()
+
+
+def _distinct_pieces(batch: pa.RecordBatch, names: list[str]) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The rows that differ in the columns `names`, and which of those each row of the batch equals."""
+    codes = np.column_stack([batch[name].dictionary_encode().indices for name in names])
+    _, firsts, numbers = np.unique(codes, axis=0, return_index=True, return_inverse=True)
+    return batch.select(names).take(firsts), numbers.ravel()
+
+
+def _removed(bits: bytes, shingles: np.ndarray, passages: Passages) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(bits, np.uint8), count=len(shingles) + passages.width - 1)
 
 
 def _dealt(rows: DataFrame, columns: list[str]) -> DataFrame:

@@ -12,6 +12,7 @@ Span = tuple[int, int]
 
 _SPACE = 0x20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_UNUSED_BITS = np.arange(64, -1, -8).astype(np.uint64)
 
 
 def _folding(separators: Iterable[int]) -> bytes:
@@ -50,12 +51,19 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, read eight bytes at a time."""
         lengths = self.ends - self.starts
-        blocks = (lengths + 7) // 8
-        word, place = expand(blocks)
         eight_bytes_from = np.ndarray(len(self.folded) + 1, "<u8", self.folded + bytes(8), strides=(1,))
-        left = (lengths[word] - 8 * place).astype(np.uint64)
-        block = eight_bytes_from[self.starts[word] + 8 * place] << (8 * (8 - np.minimum(left, 8)))
-        return np.add.reduceat(mix(mix(block) + left * _GOLDEN), np.cumsum(blocks) - blocks)
+
+        def hashed(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+            block = eight_bytes_from[starts]
+            block <<= _UNUSED_BITS.take(left, mode="clip")
+            return mix(mix(block) + left.astype(np.uint64) * _GOLDEN)
+
+        hashes, long = hashed(self.starts, lengths), np.flatnonzero(lengths > 8)
+        blocks = (lengths[long] - 1) // 8
+        word, place = expand(blocks)
+        starts = self.starts[long][word] + 8 * (place + 1)
+        hashes[long] += np.add.reduceat(hashed(starts, self.ends[long][word] - starts), np.cumsum(blocks) - blocks)
+        return hashes
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all runs of `width` words in text order, and their number in each text.
@@ -67,8 +75,8 @@ class Words:
         # Zeros between the texts complete the short ones.
         padded = np.zeros(len(self.starts) + width * len(n_words), np.uint64)
         padded[np.arange(len(self.starts)) + np.repeat(width * np.arange(len(n_words)), n_words)] = self.hashes()
-        text, place = expand(counts)
-        return run_hashes(padded, width)[self.offsets[text] + width * text + place], counts
+        skipped = self.offsets[:-1] + width * np.arange(len(counts)) - (np.cumsum(counts) - counts)
+        return run_hashes(padded, width)[np.arange(counts.sum()) + np.repeat(skipped, counts)], counts
 
     def byte_span(self, text: int, span: Span) -> Span:
         """Where a non-empty range of a text's words lies in its UTF-8 bytes."""
@@ -84,9 +92,13 @@ class Words:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finaliser of SplitMix64."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    mixed = values >> np.uint64(30)
+    mixed ^= values
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> np.uint64(27)
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> np.uint64(31)
+    return mixed
 
 
 def salted(hashes: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
