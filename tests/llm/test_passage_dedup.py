@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import by_id, documents, stored, words
-from wardlight.llm import hidden_sources
+from wardlight.llm import hidden_sources, passage_dedup
 from wardlight.llm.compact_windows import Passages, cartesian_nodes, further_passages, similar_passages
 from wardlight.llm.passage_dedup import remove_repeated_passages, repeated_passages
 from wardlight.llm.queries import passage_report
@@ -173,6 +173,29 @@ def test_bounds_keep_every_pair_with_a_repeat_and_rule_out_most_others(passages)
     assert len(kept - repeating) < (len(pairs) - len(repeating)) / 2
 
 
+def test_windows_are_built_once_and_only_holders_of_probes_are_shingled_again(spark, monkeypatch):
+    build, holders = passage_dedup.compact_windows, hidden_sources._holders
+    windowed, shingled = spark.sparkContext.accumulator(0), []
+
+    def counted_windows(batch, passages):
+        windowed.add(len(batch))
+        return build(batch, passages)
+
+    def counted_holders(probes, pieces, *rest):
+        shingled.append(pieces.count())
+        return holders(probes, pieces, *rest)
+
+    monkeypatch.setattr(passage_dedup, "compact_windows", counted_windows)
+    monkeypatch.setattr(hidden_sources, "_holders", counted_holders)
+    passage = words(70, "passage")
+    texts = [*(passage[start : start + 5] + ["la"] * 45 for start in range(66)), passage, changed(passage, [35])]
+    texts += [words(30, "phrase") + words(40, number) for number in range(300)]
+    cleaned = by_id(remove_repeated_passages(documents(spark, map(" ".join, texts))))
+    assert {key: (row.n_removed, row.source_ids) for key, row in cleaned.items() if row.n_removed} == {67: (70, [66])}
+    assert windowed.value == len(texts)
+    assert 0 < max(shingled) <= 68
+
+
 def test_repeats_of_the_sample_documents(spark, medium_dir):
     texts = {doc["doc_id"]: doc["text"].encode().lower().decode().split() for doc in stored(medium_dir)}
     assert_sound_and_complete(spark, texts)

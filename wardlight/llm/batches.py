@@ -5,7 +5,7 @@ Arrow batches are cut by bytes, so a task's memory depends on its longest text a
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import Any
 
 import numpy as np
@@ -72,6 +72,29 @@ def map_chunks(rows: DataFrame, compute: Callable[[pa.RecordBatch], Results], sc
     return rows.mapInArrow(over_chunks, schema)
 
 
+def map_documents(rows: DataFrame, compute: Callable[[pa.RecordBatch], Results], schema: str) -> DataFrame:
+    """Turn small rows about documents into rows of `schema`. A batch has all rows of its `doc_id`s, which ascend.
+
+    This costs far less than collecting a list for each document. No id may be null.
+    """
+    columns = arrow_schema(schema)
+
+    def over_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in filter(len, batches):
+            ids = batch["doc_id"].to_numpy()
+            if last := int(ids.searchsorted(ids[-1])):
+                held.append(batch[:last])
+            if held and held[0]["doc_id"][0].as_py() != ids[-1]:
+                yield as_batch(compute(pa.concat_batches(held)), columns)
+                held = []
+            held.append(batch[last:])
+        if held:
+            yield as_batch(compute(pa.concat_batches(held)), columns)
+
+    return rows.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(over_documents, schema)
+
+
 def limit_batches(spark: SparkSession) -> None:
     """Keep Arrow batches to a few chunks, unless the session sets its own limit. Results can be far larger."""
     if spark.conf.get(_BATCH_LIMIT, None) is None:
@@ -98,6 +121,14 @@ def byte_slices(content: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def struct_lists(lists: pa.ListArray) -> list[list[dict]]:
+    """Like `to_pylist`, but a field at a time, which is faster. A null list is empty, and no field may be null."""
+    structs, counts = lists.flatten(), pc.list_value_length(lists).fill_null(0).to_numpy().tolist()
+    names, fields = structs.type.names, (field.to_numpy(zero_copy_only=False).tolist() for field in structs.flatten())
+    rows = (dict(zip(names, values, strict=True)) for values in zip(*fields, strict=True))
+    return [[*islice(rows, count)] for count in counts]
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema string."""
     return to_arrow_schema(StructType.fromDDL(schema))

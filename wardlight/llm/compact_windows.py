@@ -8,21 +8,23 @@ Positions count words. A passage is named by its start, and is `Passages.min_wor
 """
 
 import math
+import re
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Set
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from wardlight.llm.words import Span, Words, expand, merged, runs_of, salted
+from wardlight.llm.ranges import Ranges
+from wardlight.llm.words import Span, Words, distinct, merged, salted
 
 _LOW_HALF = np.uint64(2**32 - 1)
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
 _STARTS_AT_ONCE = 4096
+_SET_FLAGS = re.compile(b"\x01+")
 
 
 @dataclass(frozen=True)
@@ -49,19 +51,19 @@ class Passages:
         return self.min_words - self.width + 1
 
 
-class Match(NamedTuple):
+class Matches(NamedTuple):
     """Under one hash `function`, the passages from `first` to `last` have a min-hash that other texts have too.
 
     The corpus has it first in `source_id`, `shift` further on. `is_single` says that its shingle occurs only once
-    in this text, so that the shift is beyond doubt.
+    in this text, so that the shift is beyond doubt. Each field has a 64-bit number for every match.
     """
 
-    source_id: int
-    shift: int
-    first: int
-    last: int
-    function: int
-    is_single: bool
+    source_id: np.ndarray
+    shift: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    function: np.ndarray
+    is_single: np.ndarray
 
 
 class Repeat(NamedTuple):
@@ -80,11 +82,12 @@ def cartesian_nodes(hashes: np.ndarray, counts: np.ndarray, least: int) -> np.nd
     The trees of all texts are descended together, a level at a time. Ties are broken by a scrambled position,
     which keeps the tree of a repetitive text shallow.
     """
-    origins = np.cumsum(counts) - counts
-    places = np.arange(len(hashes), dtype=np.uint32) - np.repeat(origins.astype(np.uint32), counts)
-    ranks = np.append(hashes, np.uint64(0))
-    ranks &= ~_LOW_HALF
-    ranks[:-1] |= places * np.uint32(_SCRAMBLE)
+    origins, places = np.cumsum(counts) - counts, np.arange(len(hashes), dtype=np.uint32)
+    places -= np.repeat(origins.astype(np.uint32), counts)
+    places *= np.uint32(_SCRAMBLE)
+    ranks = np.zeros(len(hashes) + 1, np.uint64)
+    np.bitwise_and(hashes, ~_LOW_HALF, out=ranks[:-1])
+    ranks[:-1] |= places
     text, start, end = np.arange(len(counts)), np.zeros_like(counts), counts
     levels = [np.zeros((0, 4), np.int64)]
     while (wide := end - start >= least).any():
@@ -124,39 +127,48 @@ def compact_windows(batch: pa.RecordBatch, passages: Passages) -> dict[str, np.n
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
-def join_intervals(doc_id: int, matches: Iterable[Match], passages: Passages) -> dict:
-    """From one document's matches: the `candidates` to verify, and the `suspect` ranges of starts.
+def join_intervals(ids: np.ndarray, text: np.ndarray, matches: Matches, passages: Passages) -> dict:
+    """For each of the `ids`, which `text` numbers for every match: the `candidates` to verify, and `suspect` starts.
 
     Matches with the same source and nearly the same shift are one alignment. Windows of one hash function never
     overlap, so where `votes` of an alignment's do, as many min-hashes agree. Every exact repeat has all its
     min-hashes matched; such starts are suspect unless enough of them name this very place as the source.
     The ranges of starts with any min-hash matched are `shared`, and also `earlier` if an earlier text has it.
     """
-    matches = sorted(matches)
-    earlier = [match for match in matches if match.source_id != doc_id]
-    candidates = []
-    for alignment in _alignments(earlier, passages):
-        agreeing = _covered(alignment, passages.votes)
-        for start, end in merged((first, after + passages.min_words - 1) for first, after in agreeing):
-            shifts = sorted({match.shift for match in alignment if match.last >= start and match.first < end})
-            candidates.append(
-                {
-                    "source_id": alignment[0].source_id,
-                    "source_start": max(start + shifts[0], 0),
-                    "source_end": end + shifts[-1],
-                    "start": start,
-                    "end": end,
-                    "shifts": shifts,
-                }
-            )
-    own = [match for match in matches if match.source_id == doc_id and match.is_single]
-    suspect = np.zeros(max(match.last for match in matches) + 1, bool)
-    for flag, spans in ((True, _covered(matches, passages.hashes)), (False, _covered(own, passages.votes))):
-        for first, after in spans:
-            suspect[first:after] = flag
-    kinds = {"shared": matches, "earlier": earlier}
-    ranges = {kind: merged((match.first, match.last + 1) for match in some) for kind, some in kinds.items()}
-    return {"doc_id": doc_id, "candidates": candidates, "suspect": _spans(suspect), **ranges}
+    text, *fields = _distinct_rows(text, *matches)
+    matches = Matches(*fields)
+    starts, is_earlier = Ranges(text, matches.first, matches.last + 1), matches.source_id != ids[text]
+    earlier, own = starts.where(is_earlier), starts.where(~is_earlier & (matches.is_single > 0))
+    suspect = starts.covered(passages.hashes).without(own.covered(passages.votes))
+    lists = {"candidates": _candidates(earlier, matches.source_id[is_earlier], matches.shift[is_earlier], passages)}
+    for kind, ranges in (("suspect", suspect), ("shared", starts.covered()), ("earlier", earlier.covered())):
+        lists[kind] = ranges.group, {"first": ranges.first, "after": ranges.after}
+    return {"doc_id": ids} | {
+        name: _listed(owners, len(ids), pa.record_batch(columns).to_struct_array())
+        for name, (owners, columns) in lists.items()
+    }
+
+
+def _candidates(starts: Ranges, sources: np.ndarray, shifts: np.ndarray, passages: Passages) -> tuple[np.ndarray, dict]:
+    """The text and the fields of each candidate, from matches in the order of text, source and shift."""
+    drift = math.ceil((1 - passages.threshold) * passages.min_shingles)
+    is_new = np.ones(len(shifts), bool)
+    is_new[1:] = (np.diff(starts.group) > 0) | (sources[1:] != sources[:-1]) | (np.diff(shifts) > drift)
+    aligned = starts._replace(group=np.cumsum(is_new) - 1)
+    agreeing = aligned.covered(passages.votes).lengthened(passages.min_words - 1)
+    candidate, match = agreeing.overlaps(aligned)
+    candidate, shifts = _distinct_rows(candidate, shifts[match])
+    leading = np.flatnonzero(is_new)[agreeing.group]
+    listed = _listed(candidate, len(leading), shifts)
+    offsets = listed.offsets.to_numpy()
+    return starts.group[leading], {
+        "source_id": sources[leading],
+        "source_start": np.maximum(agreeing.first + shifts[offsets[:-1]], 0),
+        "source_end": agreeing.after + shifts[offsets[1:] - 1],
+        "start": agreeing.first,
+        "end": agreeing.after,
+        "shifts": listed,
+    }
 
 
 def equal_starts(own: np.ndarray, source: np.ndarray, shift: int, passages: Passages) -> list[Span]:
@@ -181,23 +193,29 @@ def similar_passages(own: np.ndarray, source: np.ndarray, shifts: list[int], pas
         nearby = slice(max(start + min(shifts), 0), max(end + max(shifts), 0))
         source_start, source_end = _trimmed(_among(source[nearby], own[start:end]), nearby.start)
         if min(end - start, source_end - source_start) >= least:
-            similarity = _jaccard(set(own[start:end].tolist()), set(source[source_start:source_end].tolist()))
+            similarity = _jaccard(own[start:end], source[source_start:source_end])
             if similarity >= threshold:
                 done[start:end] = True
                 yield Repeat(start, end + overhang, source_start, source_end + overhang, similarity)
-    if done[slice(*_trimmed(found, 0))].all():
+    first, after = _trimmed(found, 0)
+    if after - first < least or done[first:after].all():
         return
 
-    possible = _possible_starts(own, found, passages)
+    size, shared = _distinct_sums(own, found.astype(np.int64), least)
+    possible = shared / size >= threshold
     ranges = [span for span in _possible_ranges(possible, found, passages) if not done[slice(*span)].all()]
     for span in ranges:
         for repeat in _similar_stretches(own, source, found, span, shifts, passages):
             if not done[repeat.start : repeat.end - overhang].all():
                 done[repeat.start : repeat.end - overhang] = True
                 yield repeat
-    if ranges:
+    if not all(done[slice(*span)].all() for span in ranges):
         left = possible & found[: len(possible)] & found[least - 1 :] & (_sums(done, least) < least)
-        yield from _similar_windows(own, source, np.flatnonzero(left).tolist(), passages)
+        if left.any():
+            # A passage must also make up for the other shingles that any passage of the source has.
+            source_size = least - (len(source) - _distinct_count(source))
+            left &= shared / (size + np.maximum(source_size - shared, 0)) >= threshold
+            yield from _similar_windows(own, source, left, passages)
 
 
 def further_passages(
@@ -233,9 +251,11 @@ def probe_places(own: np.ndarray, holders: np.ndarray, removed: np.ndarray, pass
         firsts = np.flatnonzero(unsettled[start : end - least + 1])
         choices = _rarest(own[start:end], holders[start:end], firsts, start, passages)
         for first, rarest in zip((start + firsts).tolist(), choices, strict=True):
+            if not (price := sum(map(unpaid.__getitem__, rarest))):
+                continue
             left = left_places[bisect_left(left_places, first) : bisect_left(left_places, first + least)]
             left.append(min(first, first + least - 1, key=prices.__getitem__))
-            for place in min(rarest, left, key=lambda choice: sum(map(unpaid.__getitem__, choice))):
+            for place in left if sum(map(unpaid.__getitem__, left)) < price else rarest:
                 unpaid[place] = 0
     return np.flatnonzero(holders != unpaid)
 
@@ -258,23 +278,29 @@ def _rarest(
 
 def after_previous(own: np.ndarray) -> np.ndarray:
     """For each shingle, the place after its previous occurrence, or 0 if it has none."""
-    order = np.argsort(own, kind="stable")
-    recurs = own[order[1:]] == own[order[:-1]]
-    since = np.zeros(len(own), np.int64)
-    since[order[1:][recurs]] = order[:-1][recurs] + 1
+    since, ordered = np.zeros(len(own), np.int64), np.sort(own)
+    if (recurs := ordered[1:] == ordered[:-1]).any():
+        order = own.argsort(kind="stable")
+        since[order[1:][recurs]] = order[:-1][recurs] + 1
     return since
 
 
 def _possible_starts(own: np.ndarray, found: np.ndarray, passages: Passages) -> np.ndarray:
     """For each start, whether enough of its passage's distinct shingles are `found` to reach the threshold."""
-    least, places = passages.min_shingles, np.arange(len(own))
+    size, shared = _distinct_sums(own, found.astype(np.int64), passages.min_shingles)
+    return shared / size >= passages.threshold
+
+
+def _distinct_sums(own: np.ndarray, values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of `least` shingles: how many distinct ones it has, and the sum of their 64-bit `values`."""
+    since, count = after_previous(own), max(len(own) - least + 1, 0)
+    if not since.any():
+        return np.full(count, least), _sums(values, least)
     # A shingle counts for the starts that lie after its previous occurrence.
-    since = np.maximum(after_previous(own), places - least + 1)
-    size, shared = (
-        np.cumsum(np.bincount(since[flags], minlength=len(own)) - flags) + flags
-        for flags in (np.ones(len(own), bool), found)
-    )
-    return (shared / size >= passages.threshold)[: max(len(own) - least + 1, 0)]
+    since, entering = np.maximum(since, np.arange(len(own)) - least + 1), np.zeros_like(values)
+    np.add.at(entering, since, values)
+    sizes, sums = (np.bincount(since, minlength=len(own)) - 1).cumsum() + 1, (entering - values).cumsum() + values
+    return sizes[:count], sums[:count]
 
 
 def _possible_ranges(possible: np.ndarray, found: np.ndarray, passages: Passages) -> list[Span]:
@@ -291,49 +317,82 @@ def _similar_stretches(
     """From each run of `found` shingles in `span`, the longest repeat that ends with a run and gets further."""
 
     def in_source(place: int) -> int:
-        places = np.flatnonzero(source == own[place])
-        return places[np.abs(places - place - shifts[len(shifts) // 2]).argmin()]
+        places = (source == own[place]).nonzero()[0]
+        return places[np.abs(places - place - shifts[len(shifts) // 2]).argmin() if len(places) > 1 else 0]
 
-    starts, ends = (edges + span[0] for edges in runs_of(found[slice(*span)]))
-    source_ends = np.array([in_source(end - 1) + 1 for end in ends])
+    starts, ends = np.array(_spans(found[slice(*span)])).T + span[0]
+    source_ends = np.array([in_source(end - 1) + 1 for end in ends.tolist()])
     reached, overhang = 0, passages.width - 1
     for start in starts.tolist():
+        if reached == span[1] or span[1] - start < passages.min_shingles:
+            return
         source_start = int(in_source(start))
-        shared, mine, theirs = np.cumsum((ends - starts) * (starts >= start)), ends - start, source_ends - source_start
+        shared = ((ends - starts) * (starts >= start)).cumsum()
+        mine, theirs = ends - start, source_ends - source_start
         long_enough = (np.minimum(mine, theirs) >= passages.min_shingles) & (ends > reached)
-        for run in np.flatnonzero(long_enough & (shared + 1 > passages.threshold * (mine + theirs - shared)))[::-1]:
+        for run in (long_enough & (shared + 1 > passages.threshold * (mine + theirs - shared))).nonzero()[0][::-1]:
             end, source_end = int(ends[run]), int(source_ends[run])
-            similarity = _jaccard(set(own[start:end].tolist()), set(source[source_start:source_end].tolist()))
+            similarity = _jaccard(own[start:end], source[source_start:source_end])
             if similarity >= passages.threshold:
                 reached = end
                 yield Repeat(start, end + overhang, source_start, source_end + overhang, similarity)
                 break
 
 
-def _similar_windows(own: np.ndarray, source: np.ndarray, starts: list[int], passages: Passages) -> Iterator[Repeat]:
-    """For each of the `starts`, a passage of `source` that is similar enough and has its first and last shingle."""
-    least, length = passages.min_shingles, passages.min_words
+def _similar_windows(own: np.ndarray, source: np.ndarray, wanted: np.ndarray, passages: Passages) -> Iterator[Repeat]:
+    """For each `wanted` start, a passage of `source` that is similar enough and has its first and last shingle.
+
+    Neighbouring passages have few shingles between them, so a small matrix product gives all their intersections.
+    """
+    least, length, left = passages.min_shingles, passages.min_words, wanted.nonzero()[0]
+    if not len(left) or len(source) < least:
+        return
+    sizes, digests = _distinct_sums(source, source.view(np.int64), least)
+    # Of the source's passages with equal sets of shingles, the last stands for all.
+    places = np.array([*dict(zip(digests.tolist(), range(len(digests)), strict=True)).values()])
+    while len(left):
+        count = left.searchsorted(left[0] + least)
+        starts, left = left[:count], left[count:]
+        shingles = distinct(own[starts[0] : starts[-1] + least])
+        codes = shingles.searchsorted(source)
+        codes[shingles.take(codes, mode="clip") != source] = len(shingles)
+        near = places[(_sums(codes < len(shingles), least) / sizes >= passages.threshold)[places]]
+        for at in range(0, len(near), _STARTS_AT_ONCE):
+            if not len(starts):
+                break
+            some, firsts = near[at : at + _STARTS_AT_ONCE], starts - starts[0]
+            own_codes = shingles.searchsorted(own[starts[0] : starts[-1] + least])
+            mine = _holding(own_codes, firsts, least, len(shingles))
+            theirs = _holding(codes, some, least, len(shingles)).T
+            shared = (mine @ theirs).astype(np.float64)
+            similarity = shared / (mine.sum(axis=1, keepdims=True) + sizes[some] - shared)
+            similarity *= theirs[own_codes[firsts]] * theirs[own_codes[firsts + least - 1]]
+            best = (similarity >= passages.threshold).argmax(axis=1)
+            similarity = similarity[np.arange(len(best)), best]
+            for start, place, value in zip(starts.tolist(), some[best].tolist(), similarity.tolist(), strict=True):
+                if value >= passages.threshold:
+                    yield Repeat(start, start + length, place, place + length, value)
+            starts = starts[similarity < passages.threshold]
+
 
-    @lru_cache(4 * least)
-    def source_set(start: int) -> frozenset[int]:
-        return frozenset(source[start : start + least].tolist())
+def _holding(codes: np.ndarray, starts: np.ndarray, least: int, count: int) -> np.ndarray:
+    """A row for each of the `starts`, with a 1 for those of the codes below `count` that its passage has."""
+    matrix = np.zeros((len(starts), count + 1), np.float32)
+    matrix.put(codes[starts[:, None] + np.arange(least)] + (count + 1) * np.arange(len(starts))[:, None], 1)
+    return matrix[:, :count]
 
-    @lru_cache(least)
-    def holding(shingle: np.uint64) -> dict[frozenset[int], int]:
-        places = np.flatnonzero(_sums(source == shingle, least)).tolist()
-        return {source_set(start): start for start in places}
 
-    for start in starts:
-        mine, last = set(own[start : start + least].tolist()), int(own[start + least - 1])
-        for theirs, source_start in holding(own[start]).items():
-            if last in theirs and (similarity := _jaccard(mine, theirs)) >= passages.threshold:
-                yield Repeat(start, start + length, source_start, source_start + length, similarity)
-                break
+def _jaccard(mine: np.ndarray, theirs: np.ndarray) -> float:
+    """The similarity of the sets of two runs of shingles."""
+    if mine.tobytes() == theirs.tobytes():
+        return 1.0
+    union = _distinct_count(np.concatenate([mine, theirs]))
+    return (_distinct_count(mine) + _distinct_count(theirs) - union) / union
 
 
-def _jaccard(mine: Set[int], theirs: Set[int]) -> float:
-    shared = len(mine & theirs)
-    return shared / (len(mine) + len(theirs) - shared)
+def _distinct_count(values: np.ndarray) -> int:
+    ordered = np.sort(values)
+    return 1 + int(np.count_nonzero(ordered[1:] != ordered[:-1]))
 
 
 def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -345,38 +404,33 @@ def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _sums(flags: np.ndarray, length: int) -> np.ndarray:
-    so_far = np.cumsum(np.append(0, flags))
+    so_far = np.zeros(len(flags) + 1, np.int64)
+    so_far[1:] = flags
+    np.add.accumulate(so_far, out=so_far)
     return so_far[length:] - so_far[:-length]
 
 
-def _alignments(matches: list[Match], passages: Passages) -> list[list[Match]]:
-    drift = math.ceil((1 - passages.threshold) * passages.min_shingles)
-    alignments: list[list[Match]] = []
-    for before, match in zip([None, *matches], matches):
-        if before is None or before.source_id != match.source_id or match.shift - before.shift > drift:
-            alignments.append([])
-        alignments[-1].append(match)
-    return [alignment for alignment in alignments if len(alignment) >= passages.votes]
+def _spans(flags: np.ndarray) -> list[Span]:
+    """The runs of set flags. Searching their bytes is several times faster than array code on a single passage."""
+    return [run.span() for run in _SET_FLAGS.finditer(flags.tobytes())]
 
 
-def _covered(matches: list[Match], times: int) -> list[Span]:
-    """The ranges of starts that at least so many of the matches cover, by a sweep over their ends."""
-    events = sorted([(match.first, 1) for match in matches] + [(match.last + 1, -1) for match in matches])
-    spans, depth = [], 0
-    for (position, change), (following, _) in zip(events, events[1:]):
-        depth += change
-        if depth >= times and position < following:
-            spans.append((position, following))
-    return spans
+def _trimmed(flags: np.ndarray, origin: int) -> Span:
+    content = flags.tobytes()
+    return origin + max(content.find(1), 0), origin + content.rfind(1) + 1
 
 
-def _spans(flags: np.ndarray) -> list[Span]:
-    return list(zip(*(edges.tolist() for edges in runs_of(flags)), strict=True))
+def _distinct_rows(*columns: np.ndarray) -> np.ndarray:
+    """The columns of the distinct rows, in the order of the first column, then the second, and so on."""
+    ordered = np.array(columns).take(np.lexsort(columns[::-1]), axis=1)
+    is_new = np.ones(ordered.shape[1], bool)
+    is_new[1:] = (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)
+    return ordered.compress(is_new, axis=1)
 
 
-def _trimmed(flags: np.ndarray, origin: int) -> Span:
-    places = np.flatnonzero(flags)
-    return (origin + int(places[0]), origin + int(places[-1]) + 1) if len(places) else (origin, origin)
+def _listed(owners: np.ndarray, count: int, values: np.ndarray | pa.Array) -> pa.ListArray:
+    """A list of its `values` for each number below `count`, where `owners` ascend."""
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)), values)
 
 
 def _interleaved(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.batches import arrow_schema, as_batch, map_chunks
+from wardlight.llm.batches import arrow_schema, as_batch, map_chunks, map_documents
 from wardlight.llm.compact_windows import Passages, Repeat, further_passages, probe_places
+from wardlight.llm.first_holders import shared_occurrences, with_first_holders
 from wardlight.llm.lookups import join_to_documents
+from wardlight.llm.ranges import Ranges
 from wardlight.llm.repeat_bounds import RepeatBounds
-from wardlight.llm.words import Words, distinct, expand, merged, per_text, runs_of
+from wardlight.llm.words import Words, distinct, expand, per_text
 from wardlight.operators.ordering import top_per_group
 from wardlight.operators.skew import lookup_join
 from wardlight.workspace import checkpoint_as_table, shuffle_partitions
@@ -34,6 +36,8 @@ BLOCK_BYTES = 2**18
 
 _KINDS = ("shared", "earlier", "exact", "removed")
 _PIECES = "doc_id bigint, origin int, text string, removed binary"
+_SHINGLES = "key bigint, doc_id bigint, origin int, place int"
+_SEEN = "doc_id bigint, origin int, seen binary"
 _PIECE = ["doc_id", "origin"]
 _SOURCE_PIECE = ["source_id", "source_origin"]
 _FOUND = f"{REPEATS}, origin int"
@@ -46,14 +50,17 @@ def hidden_repeats(texts: DataFrame, marks: DataFrame, passages: Passages) -> Da
     'shared' with any text or with an 'earlier' one, starts of 'exact' repeats, or words already 'removed'.
     """
     pieces = _pieces(texts, marks, passages)
-    probing, counts = pieces.where("is_probing").drop("is_probing"), _shingle_counts(pieces, passages)
-    probes = _probes(probing, counts, passages)
-    first = top_per_group(_holders(probes, pieces, passages), ["key"], [*_SOURCE_PIECE, "source_place"], FIRST_HOLDERS)
+    later = _later_shingles(pieces, passages)
+    probing, seen = pieces.where("is_probing").drop("is_probing"), _seen_shingles(later, passages)
+    probes = _probes(probing, seen, passages)
+    holders = _holders(probes, _holding_pieces(probes, pieces, later), passages)
+    first = top_per_group(holders, ["key"], [*_SOURCE_PIECE, "source_place"], FIRST_HOLDERS)
+    probes = probes.drop("holders", "first_id")
     pairs = _pairs(probes, first.withColumn("has_more", F.col("place") == FIRST_HOLDERS).drop("place"))
     found = checkpoint_as_table(_compared(pairs, probing, pieces, passages))
     waiting = _still_open(probing, pairs.where("has_more"), found)
-    if not waiting.isEmpty() and not (probes := _probes(waiting, counts, passages)).isEmpty():
-        asking, holding = _blocks(probes, counts, waiting, pieces, passages)
+    if not waiting.isEmpty() and not (probes := _probes(waiting, seen, passages)).isEmpty():
+        asking, holding = _blocks(probes, waiting, _holding_pieces(probes, pieces, later), passages)
         found = found.unionByName(_compared_in_blocks(asking, holding, passages))
     earliest = F.min(F.struct("source_id", "source_start", "source_end", "similarity")).alias("source")
     return found.groupBy("doc_id", "start", "end").agg(earliest).select("doc_id", "start", "end", "source.*")
@@ -62,42 +69,45 @@ def hidden_repeats(texts: DataFrame, marks: DataFrame, passages: Passages) -> Da
 def _pieces(texts: DataFrame, marks: DataFrame, passages: Passages) -> DataFrame:
     """A piece's `text` begins at word `origin` of its document. `removed` has a bit for each of its words."""
 
-    def cut(batch: pa.RecordBatch) -> Iterator[dict]:
-        words = Words.split(batch["text"])
-        for text, row in enumerate(batch.drop_columns("text").to_pylist()):
-            offset, n_words = words.offsets[text], words.offsets[text + 1] - words.offsets[text]
-            flags = {kind: np.zeros(n_words, bool) for kind in _KINDS}
-            for kind, first, after in row["marks"]:
-                flags[_KINDS[kind]][first:after] = True
-            firsts, afters = runs_of((flags["shared"] & ~flags["exact"])[: max(n_words - passages.min_words + 1, 0)])
-            for start, end in merged(zip(firsts.tolist(), (afters + passages.min_words - 1).tolist(), strict=True)):
-                removed = flags["removed"][start:end]
-                yield {
-                    "doc_id": row["doc_id"],
-                    "origin": start,
-                    "text": words.folded[words.starts[offset + start] : words.ends[offset + end - 1]],
-                    "removed": np.packbits(removed).tobytes(),
-                    "is_probing": bool(flags["earlier"][start:end].any() and not removed.all()),
-                }
+    def merge(batch: pa.RecordBatch) -> dict:
+        ids, text = np.unique(batch["doc_id"].to_numpy(), return_inverse=True)
+        kinds, *edges = (batch[name].to_numpy().astype(np.int64) for name in ("kind", "first", "after"))
+        group, *edges = Ranges(text * len(_KINDS) + kinds, *edges).covered()
+        triples = np.column_stack([group % len(_KINDS), *edges]).ravel()
+        offsets = 3 * group.searchsorted(np.arange(len(ids) + 1) * len(_KINDS))
+        return {"doc_id": ids, "marks": pa.ListArray.from_arrays(offsets, triples)}
+
+    def cut(batch: pa.RecordBatch) -> dict:
+        words, lists = Words.split(batch["text"]), batch["marks"]
+        kinds, *edges = lists.flatten().to_numpy().astype(np.int64).reshape(-1, 3).T
+        ranges = Ranges(expand(np.diff(lists.offsets) // 3)[0], *edges)
+        shared, earlier, exact, removed = (ranges.where(kinds == kind) for kind in range(len(_KINDS)))
+        starts = shared.without(exact).clipped(np.diff(words.offsets) - passages.min_words + 1)
+        text, origins, ends = starts.lengthened(passages.min_words - 1)
+        spans = np.column_stack([words.offsets[text] + origins, words.offsets[text] + ends]).tolist()
+        is_earlier, is_removed = earlier.flags(words.offsets), removed.flags(words.offsets)
+        return {
+            "doc_id": batch["doc_id"].take(text),
+            "origin": origins,
+            "text": [words.folded[words.starts[start] : words.ends[end - 1]] for start, end in spans],
+            "removed": [np.packbits(is_removed[start:end]).tobytes() for start, end in spans],
+            "is_probing": [is_earlier[start:end].any() and not is_removed[start:end].all() for start, end in spans],
+        }
 
     kind = (F.array_position(F.lit([*_KINDS]), F.col("kind")) - 1).cast("int")
-    listed = marks.groupBy("doc_id").agg(F.collect_set(F.array(kind, "first", "after")).alias("marks"))
+    listed = map_documents(marks.withColumn("kind", kind), merge, "doc_id bigint, marks array<int>")
     marked = join_to_documents(texts, checkpoint_as_table(listed), "inner")
-    return checkpoint_as_table(map_chunks(marked, lambda batch: [*cut(batch)], f"{_PIECES}, is_probing boolean"))
+    return checkpoint_as_table(map_chunks(marked, cut, f"{_PIECES}, is_probing boolean"))
 
 
-def _shingles(pieces: DataFrame, passages: Passages, schema: str) -> DataFrame:
-    """The columns of `schema` for every shingle. `context` is a hash of two passage lengths on each side of it."""
-
-    def rows(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        shingles, counts = Words.split(batch["text"]).shingles(passages.width)
-        piece, place = expand(counts)
-        columns = {name: batch[name].to_numpy()[piece] for name in _PIECE}
-        if "context" in schema:
-            columns["context"] = _contexts(shingles, place, counts[piece] - place - 1, 2 * passages.min_shingles)
-        return columns | {"key": shingles.view(np.int64), "place": place}
-
-    return map_chunks(pieces.select(*_PIECE, "text"), rows, schema)
+def _shingles(pieces: pa.RecordBatch, passages: Passages, with_context: bool = False) -> dict[str, np.ndarray]:
+    """Each shingle's `key` and `place`, with its piece's columns. `context` hashes two passage lengths each way."""
+    shingles, counts = Words.split(pieces["text"]).shingles(passages.width)
+    piece, place = expand(counts)
+    columns = {name: np.repeat(np.asarray(pieces[name]), counts) for name in pieces.column_names if name != "text"}
+    if with_context:
+        columns["context"] = _contexts(shingles, place, counts[piece] - place - 1, 2 * passages.min_shingles)
+    return columns | {"key": shingles.view(np.int64), "place": place}
 
 
 def _contexts(shingles: np.ndarray, before: np.ndarray, after: np.ndarray, reach: int) -> np.ndarray:
@@ -109,45 +119,64 @@ def _contexts(shingles: np.ndarray, before: np.ndarray, after: np.ndarray, reach
     return (sums * inverses).view(np.int64)
 
 
-def _shingle_counts(pieces: DataFrame, passages: Passages) -> DataFrame:
-    """The shingles that occur more than once, with their number of `holders` and the `first_id` of those."""
-    by_key = _shingles(pieces, passages, "key bigint, doc_id bigint").groupBy("key")
-    counts = by_key.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("holders"))
-    return checkpoint_as_table(counts.where("holders > 1"))
+def _later_shingles(pieces: DataFrame, passages: Passages) -> DataFrame:
+    """All places in pieces whose shingle an earlier document has, as rows of `shared_occurrences`."""
+    texts, schema = pieces.drop("removed"), f"{_SHINGLES}, is_probing boolean"
+    return shared_occurrences(texts, lambda batch: _shingles(batch, passages), schema, later_only=True)
+
+
+def _seen_shingles(later: DataFrame, passages: Passages) -> DataFrame:
+    """Per probing piece, the shingles `seen` in earlier documents, unless they span less than a passage.
+
+    They are three rows of 64-bit numbers: ascending keys, their number of holders, and the first id of those.
+    """
+
+    def gather(batch: pa.RecordBatch) -> Iterator[dict]:
+        ids, origins, places = (batch[name].to_numpy() for name in (*_PIECE, "place"))
+        seen, order = np.array([batch[name] for name in ("key", "holders", "first_id")]), np.lexsort((origins, ids))
+        firsts = np.append(0, np.flatnonzero(np.diff(ids[order]) | np.diff(origins[order])) + 1)
+        spans = np.maximum.reduceat(places[order], firsts) - np.minimum.reduceat(places[order], firsts) + 1
+        for first, after in np.column_stack([firsts, np.append(firsts[1:], len(ids))])[spans >= passages.min_shingles]:
+            own = order[first:after]
+            ordered = seen.take(own[seen[0, own].argsort()], axis=1)
+            yield {"doc_id": ids[own[0]], "origin": origins[own[0]], "seen": ordered.tobytes()}
+
+    probing = with_first_holders(later).where("is_probing AND first_id < doc_id").drop("is_probing", "first_place")
+    return checkpoint_as_table(map_documents(probing, lambda batch: [*gather(batch)], _SEEN))
 
 
-def _probes(pieces: DataFrame, counts: DataFrame, passages: Passages) -> DataFrame:
-    """The `key` and first `place` of each shingle whose earlier holders a piece has to meet."""
+def _probes(pieces: DataFrame, seen: DataFrame, passages: Passages) -> DataFrame:
+    """Each of the `seen` shingles whose earlier holders a piece has to meet, with its first `place` in the piece."""
 
     def choose(batch: pa.RecordBatch) -> Iterator[dict]:
         shingles = per_text(*Words.split(batch["text"]).shingles(passages.width))
-        lists = batch["seen"]
-        fields = [per_text(field.to_numpy(), np.diff(lists.offsets)) for field in lists.flatten().flatten()]
-        for row, own, keys, holders in zip(batch.select([*_PIECE, "removed"]).to_pylist(), shingles, *fields):
-            own, order = own.view(np.int64), np.argsort(keys)
-            entry = order.take(np.searchsorted(keys[order], own), mode="clip")
+        for row, hashes in zip(batch.drop_columns("text").to_pylist(), shingles, strict=True):
+            keys, holders, first_ids = np.frombuffer(row["seen"], np.int64).reshape(3, -1)
+            own = hashes.view(np.int64)
+            entry = np.minimum(keys.searchsorted(own), len(keys) - 1)
             removed = _removed(row["removed"], own, passages)
             places = probe_places(own, holders[entry] * (keys[entry] == own), removed, passages)
             for key, place in {int(own[place]): place for place in places[::-1].tolist()}.items():
-                yield row | {"key": key, "place": place}
-
-    schema = "key bigint, doc_id bigint, origin int, place int"
-    seen = (
-        _shingles(pieces, passages, schema)
-        .join(counts.hint("shuffle_hash"), "key")
-        .where("first_id < doc_id")
-        .groupBy(*_PIECE)
-        .agg(F.collect_list(F.struct("key", "holders")).alias("seen"), (F.max("place") - F.min("place")).alias("span"))
-        .where(F.col("span") >= passages.min_shingles - 1)
-    )
-    with_texts = pieces.join(seen.hint("merge"), _PIECE)
+                at = entry[place]
+                yield row | {"key": key, "place": place, "holders": holders[at], "first_id": first_ids[at]}
+
+    with_texts, schema = pieces.join(seen.hint("merge"), _PIECE), f"{_SHINGLES}, holders bigint, first_id bigint"
     return checkpoint_as_table(map_chunks(with_texts, lambda batch: [*choose(batch)], schema))
 
 
+def _holding_pieces(probes: DataFrame, pieces: DataFrame, later: DataFrame) -> DataFrame:
+    """The pieces of the documents that have a shingle before one that probes it. No others need shingling again."""
+    keys = checkpoint_as_table(probes.groupBy("key").agg(F.max("doc_id").alias("last_id")))
+    between = lookup_join(later.select("key", "doc_id"), keys, ["key"], ["doc_id"], "inner").where("doc_id < last_id")
+    ids = checkpoint_as_table(between.select("doc_id").union(probes.select("first_id")).distinct())
+    return lookup_join(pieces, ids, ["doc_id"], ["origin"], "left_semi")
+
+
 def _holders(probes: DataFrame, pieces: DataFrame, passages: Passages, *group: str) -> DataFrame:
     """For each `key` that a `group` probes, the places in earlier pieces where it first stands among the same words."""
     keys = checkpoint_as_table(probes.groupBy(*group, "key").agg(F.max("doc_id").alias("last_id")))
-    shingles = _shingles(pieces, passages, "key bigint, doc_id bigint, origin int, place int, context bigint")
+    texts, schema = pieces.select(*_PIECE, "text"), f"{_SHINGLES}, context bigint"
+    shingles = map_chunks(texts, lambda batch: _shingles(batch, passages, with_context=True), schema)
     return (
         lookup_join(shingles, keys, ["key"], _PIECE, "inner")
         .where("doc_id < last_id")
@@ -200,9 +229,7 @@ def _compared(pairs: DataFrame, probing: DataFrame, pieces: DataFrame, passages:
     return map_chunks(with_texts, lambda batch: [*compare(batch)], _FOUND)
 
 
-def _blocks(
-    probes: DataFrame, counts: DataFrame, probing: DataFrame, pieces: DataFrame, passages: Passages
-) -> list[DataFrame]:
+def _blocks(probes: DataFrame, probing: DataFrame, pieces: DataFrame, passages: Passages) -> list[DataFrame]:
     """The probing pieces and the holding ones, with their `keys`, placed so that each pair shares exactly one cell.
 
     A piece's `family` is the first holder of its most common probe, so a group of near copies has few families,
@@ -211,7 +238,7 @@ def _blocks(
     """
     keys = F.collect_list(F.struct("key", "place")).alias("keys")
     family = F.max(F.struct("holders", "first_id"))["first_id"].alias("family")
-    asked = lookup_join(counts, probes, ["key"], ["key"], "inner").groupBy(*_PIECE).agg(family, keys)
+    asked = probes.groupBy(*_PIECE).agg(family, keys)
     asking = checkpoint_as_table(probing.join(asked, _PIECE))
 
     holders = _holders(asking.select("family", "doc_id", F.inline("keys")), pieces, passages, "family")
