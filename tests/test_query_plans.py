@@ -13,7 +13,9 @@ from tests.support import deliver, plan_of
 from wardlight.operators.profile_report import report_sections
 from wardlight.plans import exports, feeds, outcomes, quality, samples, scores
 from wardlight.sources import quality_reports
-from wardlight.sources.tables import read_discharges
+from wardlight.sources.incremental import AppendTable
+from wardlight.sources.tables import read_discharges, read_table, stream_table
+from wardlight.streaming.feeds import take_in
 
 
 @pytest.mark.parametrize(
@@ -61,17 +63,22 @@ def test_a_very_long_feed_file_is_digested_whole_and_not_in_quadratic_time(spark
     assert re.findall(r"Patient P(\d+)", digest.message) == list(map(str, range(100_000)))
 
 
-def passes_over_discharges(spark, data_dir: str, work) -> float:
-    """How often `work` reads each record, as counted by a filter that every read has to pass."""
-    seen = spark.sparkContext.accumulator(0)
+def counting_reads(rows, id_column: str, seen):
+    """`rows` behind a filter that every read has to pass, and that adds their number to the accumulator `seen`."""
 
     @F.pandas_udf("boolean")
     def note(ids: pd.Series) -> pd.Series:
         seen.add(len(ids))
         return ids.notna()
 
+    return rows.where(note.asNondeterministic()(id_column))
+
+
+def passes_over_discharges(spark, data_dir: str, work) -> float:
+    """How often `work` reads each record."""
+    seen = spark.sparkContext.accumulator(0)
     records = read_discharges(spark, data_dir)
-    work(records.where(note.asNondeterministic()("record_id")))
+    work(counting_reads(records, "record_id", seen))
     return seen.value / records.count()
 
 
@@ -82,3 +89,27 @@ def test_the_profile_report_reads_the_records_six_times(spark, small_dir):
 @pytest.mark.parametrize("report", [quality_reports.audit_and_check, quality_reports.count_and_total])
 def test_defects_and_rules_are_counted_in_one_scan(spark, small_dir, tmp_path, report):
     assert passes_over_discharges(spark, small_dir, lambda records: report(records, str(tmp_path))) == 1
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_the_intake_stream_reads_each_delivery_once(spark, awkward_dir, tmp_path, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    seen = spark.sparkContext.accumulator(0)
+    take_in(counting_reads(stream_table(spark, awkward_dir, "feed_files"), "file_id", seen), str(tmp_path))
+    assert seen.value == read_table(spark, awkward_dir, "feed_files").count()
+
+
+def test_a_later_intake_batch_searches_the_stored_rows_once(spark, tmp_path, monkeypatch):
+    # These files are made up for the test. One is accepted and one fails, which stores a row in each table.
+    pull = {"facility_id": 1, "run_date": datetime.date(2025, 1, 2)}
+    files = [pull | {"file_id": 1, "body": "patient_id,readmission_30d\nP1,0"}, pull | {"file_id": 2, "body": ""}]
+    stream = stream_table(spark, deliver(tmp_path / "data", feed_files=files), "feed_files")
+    take_in(stream, str(tmp_path))
+
+    seen, read = spark.sparkContext.accumulator(0), AppendTable.read
+    monkeypatch.setattr(AppendTable, "read", lambda table, **when: counting_reads(read(table, **when), "file_id", seen))
+    deliver(tmp_path / "data", feed_files=[*files, files[0] | {"file_id": 3}])
+    care = take_in(stream, str(tmp_path))
+    assert seen.value == 2
+    assert sorted(row.file_id for row in care.collect()) == [1, 3]

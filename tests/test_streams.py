@@ -1,5 +1,6 @@
 """Streams give the same tables for any batch boundaries, and survive a stop at the worst moment."""
 
+import datetime
 from functools import partial
 
 import pytest
@@ -67,6 +68,33 @@ def test_each_failed_file_is_reported_once(spark, awkward_dir, tmp_path):
     assert_same_rows(reported.collect(), expected.fetchall())
 
 
+def test_intake_of_repeated_ids_and_of_files_without_id_date_or_text(spark, tmp_path):
+    # These files are made up for the test.
+    header = "patient_id,readmission_30d"
+    good, blocked, day = f"{header}\nP1,0\nP1,0", f"{header}\nP1,0\n,1", datetime.date(2025, 1, 2)
+    deliveries = {
+        1: [good, good, good],
+        2: [blocked, blocked],
+        3: [None, None],
+        4: [""],
+        5: [header],
+        6: [good, blocked],
+        7: [blocked, good],
+        None: [good, good, blocked, blocked],
+    }
+    files = [{"file_id": key, "run_date": day, "body": body} for key, bodies in deliveries.items() for body in bodies]
+    data_dir = deliver(tmp_path / "data", feed_files=[*files, {"file_id": 8, "body": good}])
+
+    care = streams.stream_feed_intake(spark, data_dir, tmp_path).select("file_id", "run_date", "line_no", "patient_id")
+    accepted = [(1, day), (6, day), (8, None), (None, day), (None, day)]
+    assert_same_rows(care.collect(), [(*file, line_no, "P1") for file in accepted for line_no in (1, 2)])
+    failed = spark.read.parquet(str(tmp_path / "intake_stream" / "failed_files"))
+    assert_same_rows(
+        failed.select("file_id", "status", "total_rows", "missing_patient_ids").collect(),
+        [(key, "BLOCKED", 2, 1) for key in (2, 7, None)] + [(key, "ERROR", 0, 0) for key in (3, 4, 5)],
+    )
+
+
 def test_a_restarted_scoring_stream_keeps_its_model(spark, tmp_path):
     tables = awkward.tables()
     files = tables["feed_files"]

@@ -52,8 +52,9 @@ def take_in(files: DataFrame, folder: str) -> DataFrame:
     failed = AppendTable(spark, f"{folder}/failed_files", _FAILED_FILES, "run_date")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        gated = gate(distinct_files(batch)).drop("body", "header")
-        with not_yet_handled(gated, ["file_id"], [care, failed], batch_id) as new:
+        # Only the counts of a failed file are written, so its lines aren't kept.
+        gated = gate(batch).drop("body", "header").withColumn("lines", F.when(has_status(OK), F.col("lines")))
+        with not_yet_handled(gated, ["file_id"], [care, failed], batch_id, drop_repeats=distinct_files) as new:
             failures = gate_report(new.where(~has_status(OK)), "facility_id", "run_date")
             run_together(
                 spark, partial(care.append, accepted_rows(new), batch_id), partial(failed.append, failures, batch_id)

@@ -3,12 +3,13 @@
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.frames import on_dates_of
 from wardlight.sources.incremental import AppendTable
-from wardlight.workspace import cached, shuffle_partitions
+from wardlight.workspace import cached, checkpoint_as_table, shuffle_partitions
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -53,20 +54,31 @@ def drain(
 
 @contextmanager
 def not_yet_handled(
-    rows: DataFrame, key: Sequence[str], outputs: Sequence[AppendTable], batch_id: int
+    rows: DataFrame,
+    key: Sequence[str],
+    outputs: Sequence[AppendTable],
+    batch_id: int,
+    drop_repeats: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Iterator[DataFrame]:
     """The rows of a batch, computed once, whose key no earlier batch has written to any of the `outputs`.
 
     A repeat may come any time later, so state with a watermark can't catch it, and state without one would
     grow for ever. The outputs already say what was handled, and since repeats share their date, only the
     partitions of the batch's own dates are read.
+
+    `drop_repeats` removes the repeats within the batch. It gets the computed rows, so it may pass over them
+    several times without reading the stream's input again.
     """
-    with cached(rows) as fresh:
+    with cached(rows):
+        fresh = drop_repeats(rows) if drop_repeats else rows
         if batch_id > 0:
             same_dates = on_dates_of(rows, outputs[0].date_column)
-            for table in outputs:
-                handled = table.read(before_batch=batch_id).where(same_dates).select(*key).distinct()
-                fresh = fresh.join(handled, [fresh[name].eqNullSafe(handled[name]) for name in key], "left_anti")
+            written = [table.read(before_batch=batch_id).where(same_dates).select(*key) for table in outputs]
+            handled = reduce(DataFrame.union, written).distinct()
+            if len(outputs) > 1:
+                # Each output has a write of its own, and each write would search all the outputs again.
+                handled = checkpoint_as_table(handled.intersect(rows.select(*key).distinct()))
+            fresh = fresh.join(handled, [fresh[name].eqNullSafe(handled[name]) for name in key], "left_anti")
         yield fresh
 
 
