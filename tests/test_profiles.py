@@ -1,12 +1,15 @@
 """Estimates against the exact figures, and the full report."""
 
+import math
 from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.support import deliver, query, stays
+from tests.support import assert_matches_sql, assert_same_rows, deliver, query, stays
+from wardlight.operators import profiling
 from wardlight.plans import profiles, profiles_sql
 from wardlight.plans.shared_sql import TEXTS, for_each
+from wardlight.schema import DISCHARGE_COLUMNS
 from wardlight.sources.tables import read_discharges
 
 
@@ -65,6 +68,44 @@ def test_patient_totals_count_a_returning_patient_once(spark, data_dir):
         assert abs(estimates[network, month].patient_estimate - patients) <= max(2, 0.05 * patients)
 
 
+@pytest.fixture
+def resent_dir(tmp_path) -> str:
+    """5,000 different stays, of which 100 were sent twice."""
+    return deliver(tmp_path, discharges=stays(*[{"patient_id": f"P{number % 5000}"} for number in range(5100)]))
+
+
+def test_few_records_without_a_copy_are_grouped_by_all_their_columns(spark, resent_dir, monkeypatch):
+    monkeypatch.setattr(profiling, "duplicate_records", lambda records, columns: records)
+    assert 200 <= profiles.profile_duplicate_rows(spark, resent_dir).count() < 300
+
+
+@pytest.mark.parametrize(("words", "is_screened"), [(25, True), (4, True), (3, False)])
+def test_duplicates_are_exact_however_full_the_bounded_filter_is(spark, resent_dir, monkeypatch, words, is_screened):
+    monkeypatch.setattr(profiling, "FILTER_WORDS", words)
+    duplicates = profiles.profile_duplicate_rows(spark, resent_dir)
+    assert_matches_sql(duplicates, profiles_sql.DUPLICATE_ROWS, resent_dir)
+    filter_files = [path for path in duplicates.inputFiles() if "discharges.parquet" not in path]
+    assert bool(filter_files) == is_screened
+    assert sum(spark.read.parquet(path).count() for path in filter_files) <= words
+
+
+def test_screening_keeps_duplicates_with_odd_values_and_ids(spark, tmp_path):
+    nothing = dict.fromkeys(DISCHARGE_COLUMNS)
+    rows = stays(
+        *[{"total_bill_usd": bill} for bill in (0.0, -0.0, math.nan, -math.nan, None, None)],
+        *[nothing, nothing, nothing],
+        # A hash skips nulls, so these two differ and yet hash alike.
+        *[nothing | {"age": 7}, nothing | {"num_medications": 7}],
+        *[{"department": name} for name in (None, "", " ", "ward", "Ward", "ward ", "\u00e9", "e\u0301")],
+        *[{"age": 1, "record_id": 100}] * 2,
+        *[{"age": 2, "record_id": None}] * 2,
+    )
+    data_dir = deliver(tmp_path, discharges=rows)
+    found = profiles.profile_duplicate_rows(spark, data_dir).collect()
+    assert_same_rows([row[:2] for row in found], [(1, 2), (3, 2), (5, 2), (7, 3), (100, 2), (None, 2)])
+    assert_same_rows(found, profiling.duplicate_records(read_discharges(spark, data_dir), DISCHARGE_COLUMNS).collect())
+
+
 def test_the_report_has_every_section_and_warns_of_what_stands_out(spark, tmp_path):
     varied = [{"age": 30 + number, "num_medications": number, "patient_id": f"P{number}"} for number in range(20)]
     rows = stays(*varied, varied[0], {"patient_id": None, "department": "<b>ward</b>", "total_bill_usd": -9999.0})

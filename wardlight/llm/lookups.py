@@ -1,20 +1,13 @@
 """Joining findings about some documents back to the corpus, while moving as few texts as possible."""
 
-import uuid
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators import skew
-from wardlight.workspace import checkpoint_as_table
 
 # The filter has at most this many rows of two numbers, which is what the limit on broadcasts allows.
 FILTER_WORDS = 2**21
 
-# With more ids to a word, about half of the other documents would pass the filter too.
-_MAX_IDS_PER_WORD = 32
-
 
 def join_to_documents(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join stored `findings` to `docs` by `doc_id`. `how` is 'inner' or one of the left joins; a null id matches none.
@@ -25,7 +18,7 @@ def join_to_documents(docs: DataFrame, findings: DataFrame, how: str = "left") -
     """
     if skew.size_in_bytes(findings) <= skew.BROADCAST_LIMIT_BYTES:
         return docs.join(F.broadcast(findings), "doc_id", how)
-    if findings.count() > _MAX_IDS_PER_WORD * FILTER_WORDS:
+    if findings.count() > skew.MAX_KEYS_PER_WORD * FILTER_WORDS:
         return skew.spread_join(docs, findings, ["doc_id"], ["text"], how)
     passed, unlisted = _screened(docs, findings)
     joined = skew.spread_join(passed, findings, ["doc_id"], ["text"], how, probe=docs)
@@ -34,14 +27,5 @@ def join_to_documents(docs: DataFrame, findings: DataFrame, how: str = "left") -
 
 
 def _screened(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents that may have findings, and those that can't. An id sets three bits of one 64-bit word."""
-    hashed = F.xxhash64(F.col("doc_id").cast("bigint"))
-    one = F.lit(1).cast("bigint")
-    places = [F.shiftright(hashed, start).bitwiseAND(63).cast("int") for start in (40, 46, 52)]
-    own_bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place) for place in places])
-    own_word = F.pmod(hashed, FILTER_WORDS)
-
-    word, bits = uuid.uuid4().hex, uuid.uuid4().hex
-    bloom = checkpoint_as_table(findings.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits)))
-    passes = (own_word == F.col(word)) & (F.col(bits).bitwiseAND(own_bits) == own_bits)
-    return docs.join(F.broadcast(bloom), passes, "left_semi"), docs.join(F.broadcast(bloom), passes, "left_anti")
+    """The documents that may have findings, and those that can't."""
+    return skew.screen(docs, findings, F.xxhash64(F.col("doc_id").cast("bigint")), FILTER_WORDS)

profile_duplicate_rows: shuffle hashes, not every record

Symptom: Finding re-sent discharges shuffled about two and a half times the size of the table.
Evidence: Grouping by all twelve columns combines almost nothing before the shuffle: 2,204,233 of 2,238,500 records crossed it whole (136 MB) to give 33,000 groups.
Fix: Count a hash of each record first, and group only the records that pass a filter of the repeated hashes; the columns themselves still decide what is equal. The filter is the one that document lookups use, now shared. It is capped at 2^20 rows, and skipped beyond 33 million repeated stays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 292 -> 193 s, shuffle 1.41 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.75 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 919 -> 730 s, shuffle 8.45 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 4.48 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 280 -> 285 s, shuffle 1.41 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.75 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -15,6 +15,7 @@ from pyspark.sql.types import DateType
 
 from wardlight.frames import constant_rows, with_every_key
 from wardlight.functions.numbers import finite, nan_to_null
+from wardlight.operators import skew
 from wardlight.operators.ordering import top_per_group, with_running_totals
 from wardlight.workspace import checkpoint, checkpoint_as_table
 
@@ -22,6 +23,12 @@ Ranges = Mapping[str, tuple[float, float]]
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
+# The filter of repeated records has at most this many rows of two numbers, for any number of records.
+FILTER_WORDS = 2**20
+
+# With so few hashes to a word, under a hundredth of the other records pass the filter.
+_HASHES_PER_WORD = 4
+
 
 @dataclass(frozen=True)
 class ValueCounts:
@@ -220,6 +227,21 @@ def text_stats(texts: ValueCounts) -> DataFrame:
     return _with_every_column(_per_column(texts.known(), lengths | counts), texts.columns, list(counts))
 
 
+def possible_duplicates(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every record that agrees with another in all the columns, and some that don't, for `duplicate_records`.
+
+    Most records have no copy, and grouping would shuffle them whole. Here only their hashes are counted, and the
+    records are read again and screened for those that repeat. If they would overfill the filter, all records pass.
+    """
+    hashed = records.withColumn("_hash", F.xxhash64(*columns))
+    repeated = checkpoint(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    hashes = repeated.count()
+    if hashes > skew.MAX_KEYS_PER_WORD * FILTER_WORDS:
+        return records
+    passed, _ = skew.screen(hashed, repeated, F.col("_hash"), min(hashes // _HASHES_PER_WORD + 1, FILTER_WORDS))
+    return passed.drop("_hash")
+
+
 def duplicate_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The groups of records that agree in all the columns, with their size and lowest `record_id`."""
     return (

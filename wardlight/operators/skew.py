@@ -1,15 +1,17 @@
 """Joins and timelines that stay balanced when one key holds a large share of the rows."""
 
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from wardlight.workspace import shuffle_partitions
+from wardlight.workspace import checkpoint_as_table, shuffle_partitions
 
 LANE = "_lane"
 
@@ -18,6 +20,9 @@ MIN_HOT_ROWS = 10_000
 _LANES_PER_PARTITION = 16
 _PROBE_FRACTION = 0.01
 
+# With more keys to a word of its filter, about half of the other rows would pass `screen` too.
+MAX_KEYS_PER_WORD = 32
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -102,6 +107,23 @@ def lookup_join(
     return spread_join(rows, table, keys, spread_by, how, probe)
 
 
+def screen(rows: DataFrame, table: DataFrame, hashed: Column, words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in `table`, and those whose key can't be, without shuffling either.
+
+    `hashed` is a 64-bit hash of the key, on both sides. Only a Bloom filter is broadcast, which has at most `words`
+    rows however large `table` is. A key sets three bits of one 64-bit word.
+    """
+    one = F.lit(1).cast("bigint")
+    places = [F.shiftright(hashed, start).bitwiseAND(63).cast("int") for start in (40, 46, 52)]
+    own_bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place) for place in places])
+    own_word = F.pmod(hashed, words)
+
+    word, bits = uuid.uuid4().hex, uuid.uuid4().hex
+    bloom = checkpoint_as_table(table.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits)))
+    passes = (own_word == F.col(word)) & (F.col(bits).bitwiseAND(own_bits) == own_bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi"), rows.join(F.broadcast(bloom), passes, "left_anti")
+
+
 def spread_timelines(events: DataFrame, context: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """Prepare `events` for a window partitioned by `key` and `LANE`.
 

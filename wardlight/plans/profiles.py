@@ -74,7 +74,8 @@ def profile_interactions(spark: SparkSession, data_dir: str, bins: int = 10) ->
 
 def profile_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the discharges that were delivered more than once."""
-    return profiling.duplicate_records(read_discharges(spark, data_dir), DISCHARGE_COLUMNS)
+    candidates = profiling.possible_duplicates(read_discharges(spark, data_dir), DISCHARGE_COLUMNS)
+    return profiling.duplicate_records(candidates, DISCHARGE_COLUMNS)
 
 
 def profile_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
