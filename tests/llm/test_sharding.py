@@ -3,6 +3,7 @@ import zlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, stored
 from tests.support import plan_of
@@ -42,6 +43,27 @@ def test_texts_are_exchanged_once_and_never_reach_python(spark, small_dir):
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_the_exchange_carries_only_documents_and_their_part(spark, capsys):
+    docs = documents(spark, ["one", "two"])
+    assign_shards(docs, 3).explain("formatted")
+    (exchanged,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert re.findall(r"(\w+)#", exchanged) == [*docs.columns, "_part"]
+
+
+def test_null_empty_and_repeated_rows_are_placed_by_hash_and_then_by_id(spark):
+    pairs = [(1, None), (2, ""), (3, None), (None, "é"), (4, "é"), (4, "é"), (-1, "é"), (4, "other"), (None, None)]
+    docs = spark.createDataFrame([("stale", *pair) for pair in pairs], "size string, doc_id bigint, text string")
+    placed = assign_shards(docs, 2)
+    assert placed.columns == [*docs.columns, "shard", "slot"]
+
+    rows = placed.withColumn("hash", F.xxhash64(F.coalesce("text", F.lit("")))).orderBy("shard", "slot").collect()
+    assert sorted(((row.doc_id, row.text) for row in rows), key=repr) == sorted(pairs, key=repr)
+    assert all(row.size == len((row.text or "").encode()) + 8 for row in rows)
+    unsigned_keys = [(row.hash % 2**64, (row.doc_id or 0) % 2**64) for row in rows]
+    assert unsigned_keys == sorted(unsigned_keys)
+    assert_balanced_and_gapless(rows, 2)
+
+
 def test_report_describes_the_stored_shards(spark, medium_dir, tmp_path):
     rows = shard_report(spark, medium_dir, str(tmp_path)).collect()
     texts = {doc["doc_id"]: doc["text"].encode() for doc in stored(medium_dir)}

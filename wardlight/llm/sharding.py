@@ -50,8 +50,8 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.002) -> Dat
         raise ValueError("There must be at least one shard.")
     parts = math.ceil(shuffle_partitions(docs.sparkSession) / shards)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_OVERHEAD_BYTES
-    keyed = with_computed_once(docs.withColumn("size", size), _key=_sort_key())
-    cells = _refined_histogram(checkpoint_as_table(keyed.select("_key", "size")), shards, parts, tolerance)
+    keyed = with_computed_once(docs, _key=_sort_key())
+    cells = _refined_histogram(checkpoint_as_table(keyed.select("_key", size.alias("size"))), shards, parts, tolerance)
 
     below = [0, *accumulate(cell.size for cell in cells)]
     cuts = [_nearest(below, below[-1] * part / (shards * parts)) for part in range(shards * parts)]
@@ -60,13 +60,15 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.002) -> Dat
     # "g" is above every key, which leaves a part empty.
     splitters = [cells[cut].prefix if cut < len(cells) else "g" for cut in cuts[1:]]
 
-    placed = with_computed_once(keyed, _part=_count_at_most(splitters, F.col("_key")))
-    place = F.row_number().over(Window.partitionBy("_part").orderBy("_key")) - 1
+    # Keys hardly compress and follow from the row, as sizes do, so both are worked out again after the exchange.
+    placed = with_computed_once(keyed, _part=_count_at_most(splitters, F.col("_key"))).drop("_key")
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(_sort_key())) - 1
     return (
         placed.repartitionById(shards * parts, "_part")
+        .withColumn("size", size)
         .withColumn("shard", F.floor(F.col("_part") / parts).cast("int"))
         .withColumn("slot", _constant(first_slots, "bigint")[F.col("_part")] + place)
-        .drop("_key", "_part")
+        .drop("_part")
     )
 
 
